@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_values as json
 from tillhouse.functions.numbers import AMOUNT, INTEGER
 from tillhouse.operators import placement
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.lists import joined_pieces, value_pieces
 from tillhouse.operators.ranking import with_position
 from tillhouse.sinks.files import set_aside, store
@@ -72,8 +73,8 @@ def customer_buckets(
 ) -> DataFrame:
     """List each customer's amounts in cents and store the customers in one folder per bucket.
 
-    `rule` is a SQL expression over `customer_id` that gives the bucket's number. Folders keep the
-    buckets apart without forcing a whole bucket through one task.
+    `rule` is a SQL expression over `customer_id` that gives the bucket's number, null meaning 0.
+    Folders keep the buckets apart without forcing a whole bucket through one task.
     """
     cents = (F.col("amount") * 100).cast("bigint").alias("cents")
     amounts = PAYMENT.parse(payments, rejects).select("customer_id", cents)
@@ -81,20 +82,20 @@ def customer_buckets(
         value_pieces(amounts, ["customer_id"], "cents", ",")
         .groupBy("customer_id")
         .agg(
-            F.expr(rule).cast("int").alias("bucket_no"),
+            _bucket_no(rule).alias("bucket_no"),
             F.sum("n_values").alias("n_payments"),
             joined_pieces(",").alias("amounts_cents"),
         )
     )
     stored = store(customers, output, partition_by=["bucket_no"])
-    return stored.withColumn("bucket_customers", _bucket_size(stored))
+    sizes = stored.groupBy("bucket_no").agg(F.count("*").alias("bucket_customers"))
+    # Written out, the sizes are known to be small, and the long lists need no second shuffle.
+    with_sizes = join_lookup(stored, placement.materialize(sizes), ["bucket_no"])
+    return with_sizes.select(*stored.columns, "bucket_customers")
 
 
-def _bucket_size(customers: DataFrame) -> Column:
-    """The size of a row's bucket, from a map with one entry per bucket rather than by a join."""
-    bucket = F.struct("bucket_no")
-    sizes = customers.groupBy("bucket_no").count()
-    return sizes.agg(F.map_from_entries(F.collect_list(F.struct(bucket, "count")))).scalar()[bucket]
+def _bucket_no(rule: str) -> Column:
+    return F.zeroifnull(F.expr(rule).cast("int"))
 
 
 def bucket_partition_sizes(
@@ -105,7 +106,7 @@ def bucket_partition_sizes(
 ) -> DataFrame:
     """Try a bucket rule out: place the customers by it and show what each partition gets."""
     customers = PAYMENT.parse(payments).groupBy("customer_id").count()
-    bucketed = customers.withColumn("bucket_no", F.expr(rule).cast("int"))
+    bucketed = customers.withColumn("bucket_no", _bucket_no(rule))
     placed = placement.place_by_rule(
         bucketed, F.col("bucket_no"), n_buckets, "customer_id", partitions_per_bucket
     )

@@ -51,9 +51,9 @@ def classify(records: DataFrame, text: str, city: str) -> DataFrame:
 
     Kept persons are rendered in `record_text`. Valid persons of other cities are left out.
     """
-    is_local = json.scalar_text(_value("city")) == city
+    is_local = json.as_text(_value("city")) == city
     outcome = F.when(~_fits_person_schema(), "bad").when(is_local, "kept")
-    texts = (json.scalar_text(_value(name)) for name in NAME_FIELDS + ADDRESS_FIELDS)
+    texts = (json.as_text(_value(name)) for name in NAME_FIELDS + ADDRESS_FIELDS)
     record_text = F.when(F.col("outcome") == "kept", F.format_string(RECORD_FORMAT, *texts))
     return (
         with_computed_once(_parsed(records, F.col(text)), "outcome", outcome)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import register_sql_functions
-from tillhouse.operators.placement import as_lookup
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sinks.files import store
 from tillhouse.sources.layouts import TEXT, LineLayout
 from tillhouse.sources.lines import Feed, SideFile
@@ -26,10 +26,8 @@ def split_by_block_list(signups: SignupLines, block_list: BlockListLines, output
     """
     user = list(USER.fields)
     blocked = USER.parse(block_list).select(user).distinct().withColumn("listed", F.lit(True))
-    screened = (
-        USER.parse(signups)
-        .join(as_lookup(blocked), user, "left")
-        .select("file_path", "line_no", *user, F.col("listed").isNotNull().alias("is_blocked"))
+    screened = join_lookup(USER.parse(signups), blocked, user, "left").select(
+        "file_path", "line_no", *user, F.col("listed").isNotNull().alias("is_blocked")
     )
     return store(screened, output, partition_by=["is_blocked"])
 

@@ -9,6 +9,7 @@ from typing import Annotated
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.folders import scratch_path
 from tillhouse.functions.numbers import INTEGER
 from tillhouse.operators.lists import joined_pieces, value_pieces
 from tillhouse.operators.ranking import first_per_group
@@ -24,6 +25,7 @@ DeltaLines = Annotated[DataFrame, DELTA_FEED]
 
 PERSON_LINE = LineLayout("person", {"person_id": INTEGER}, surplus=True)
 
+# A day's batch in the person table is numbered by the day's ordinal; the base comes before all.
 _BASE_BATCH = 0
 
 
@@ -80,17 +82,26 @@ def apply_daily_deltas(
     persons = person_table(base.sparkSession, table)
     set_aside(PERSON_LINE.rejected(base.unionByName(delta)), rejects, "person lines")
 
-    def apply(lines: DataFrame, day: date | None) -> None:
-        latest = first_per_group(PERSON_LINE.parse(lines), ["person_id"], last_delivered_first())
-        batch = latest.select("person_id", "line", F.lit(day).cast("date").alias("drop_date"))
-        persons.merge(batch, day.toordinal() if day else _BASE_BATCH, skip_empty=False)
-
-    apply(base, None)
-    for (day,) in sorted(delta.select("drop_date").distinct().collect()):
-        apply(delta.where(F.col("drop_date") == day), day)
+    last_applied, pending = persons.last_number(), delta
+    if last_applied < _BASE_BATCH:
+        undated = _last_lines(base, "person_id").withColumn("drop_date", F.lit(None).cast("date"))
+        persons.merge(undated, _BASE_BATCH, skip_empty=False)
+    elif last_applied > _BASE_BATCH:
+        pending = delta.where(F.col("drop_date") > date.fromordinal(last_applied))
+
+    # One pass sorts all pending days into folders, so that each day then reads only its own.
+    changes = _last_lines(pending, "person_id", "drop_date")
+    by_day = store(changes, scratch_path(persons.spark, "days"), partition_by=["drop_date"])
+    for (day,) in sorted(by_day.select("drop_date").distinct().collect()):
+        persons.merge(by_day.where(F.col("drop_date") == day), day.toordinal())
     return _daily_changes(persons.read_batches(), PERSON_LINE.rejected(delta))
 
 
+def _last_lines(lines: DataFrame, *keys: str) -> DataFrame:
+    last = first_per_group(PERSON_LINE.parse(lines), keys, last_delivered_first())
+    return last.select("person_id", "line", "drop_date")
+
+
 def _daily_changes(history: DataFrame, rejected: DataFrame) -> DataFrame:
     """Count each day's changes. Both windows here hold at most one row per day."""
     line_before = F.lag("line").over(Window.partitionBy("person_id").orderBy("drop_date"))

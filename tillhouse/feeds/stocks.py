@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import AMOUNT, INTEGER
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.layouts import TEXT, LineLayout
 from tillhouse.sources.lines import Feed, SideFile
 
@@ -58,4 +59,5 @@ def sector_volumes(
         .where(F.col("symbol") != "")
         .select("symbol", F.nullif("sector", F.lit("")).alias("sector"))
     )
-    return busy.join(sectors, "symbol").select("symbol", "sector", "quote_date", "volume")
+    joined = join_lookup(busy, sectors, ["symbol"])
+    return joined.select("symbol", "sector", "quote_date", "volume")

@@ -49,9 +49,14 @@ def is_nested(value: Column) -> Column:
     return F.coalesce(F.schema_of_variant(value).endswith(">"), F.lit(False))
 
 
+def as_text(value: Column) -> Column:
+    """Any value as text: a string without its quotes, an object or array as JSON."""
+    return F.try_variant_get(value, "$", "string")
+
+
 def scalar_text(value: Column) -> Column:
     """A string, number or boolean as text; otherwise null."""
-    return F.when(~is_nested(value), F.try_variant_get(value, "$", "string"))
+    return F.when(~is_nested(value), as_text(value))
 
 
 def string_value(value: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Where rows are computed and kept: in which task, in a written table or on every executor."""
+"""Where and how often rows are computed: in which task, and whether once or at each use."""
 
 from urllib.parse import unquote
 
@@ -17,7 +17,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _input_bytes(rows: DataFrame, max_files: int) -> float:
+def input_bytes(rows: DataFrame, max_files: int) -> float:
     """The size of the files behind the rows; infinite if there are none or too many to ask."""
     files = rows._jdf.inputFiles()
     if not 0 < len(files) <= max_files:
@@ -32,24 +32,11 @@ def spread(rows: DataFrame, min_bytes: int = 2**20) -> DataFrame:
     not worth a shuffle; both are returned as they are.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if min_bytes <= _input_bytes(rows, max_files=cores // 2) < cores // 2 * _SPLIT_BYTES:
+    if min_bytes <= input_bytes(rows, max_files=cores // 2) < cores // 2 * _SPLIT_BYTES:
         return rows.repartition(cores)
     return rows
 
 
-def as_lookup(side: DataFrame) -> DataFrame:
-    """Prepare a deduplicated side table, such as a dictionary, for a join with a large one.
-
-    It is broadcast if the files it comes from are within the session's broadcast threshold.
-    Otherwise it is written out first, because Spark splits the hot keys of a shuffled join only
-    when neither side comes straight out of an aggregation.
-    """
-    limit = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if _input_bytes(side, max_files=100) <= limit:
-        return F.broadcast(side)
-    return materialize(side)
-
-
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read rather than recompute.
 
@@ -65,10 +52,3 @@ def place_by_rule(
     """Give each bucket, numbered from 0, partitions of its own; equal keys share a partition."""
     partition = bucket * partitions_per_bucket + F.pmod(F.hash(key), F.lit(partitions_per_bucket))
     return rows.repartitionById(n_buckets * partitions_per_bucket, partition.cast("int"))
-
-
-def partition_sizes(rows: DataFrame, *keys: str) -> DataFrame:
-    """The rows in each non-empty partition, and per key if any: a quick look at skew."""
-    return rows.groupBy(F.spark_partition_id().alias("partition_no"), *keys).agg(
-        F.count("*").alias("n_rows")
-    )

@@ -34,6 +34,11 @@ class SlidingWindow:
         """The starts of all windows that hold a pane."""
         return F.sequence(pane - (self.length - self.slide), pane, F.lit(self.slide))
 
+    def neighbours(self, pane: Column) -> Column:
+        """All panes that share a window with a pane."""
+        reach = self.length - self.slide
+        return F.sequence(pane - reach, pane + reach, F.lit(self.slide))
+
     def counts(self, panes: DataFrame, key: str) -> DataFrame:
         """Turn one row per (key, `pane`) with `n_times` into one per (key, window `start`).
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import AMOUNT, INTEGER, NumberFormat
 from tillhouse.functions.times import duration_text
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.pos.codes import code_dictionary, dictionary_key, with_code
 from tillhouse.pos.tables import (
@@ -37,7 +38,8 @@ def _with_day_names(rows: DataFrame, day_segments: DataFrame, calendar: DataFram
     """Add the weekday and the day segment's name; null where the side table lacks the key."""
     weekdays = calendar.select(F.col("cal_dt").alias("pos_busn_dt"), "dy_of_cal_wk_ds")
     segments = day_segments.select("dypt_id_nu", "dypt_ds")
-    return rows.join(weekdays, "pos_busn_dt", "left").join(segments, "dypt_id_nu", "left")
+    with_weekday = join_lookup(rows, weekdays, ["pos_busn_dt"], "left")
+    return join_lookup(with_weekday, segments, ["dypt_id_nu"], "left")
 
 
 def offer_datamart(
@@ -82,9 +84,9 @@ def offer_datamart(
             *(value.alias(name) for name, value in defaulted.items()),
             INTEGER.parse("lgcy_lcl_rfr_def_cd").alias("restaurant_no"),
         )
-        .join(listings, "restaurant_no")
     )
-    mart = _with_day_names(offer_sales, day_segments, calendar).select(
+    listed_sales = join_lookup(offer_sales, listings, ["restaurant_no"])
+    mart = _with_day_names(listed_sales, day_segments, calendar).select(
         *own_columns, "dy_of_cal_wk_ds", "dypt_ds", *defaulted, F.lit(market).alias("market_cd")
     )
     views = {

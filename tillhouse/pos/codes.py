@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ascii_upper
-from tillhouse.operators.placement import as_lookup
+from tillhouse.operators.joins import join_lookup
 from tillhouse.pos.tables import CodeLines
 from tillhouse.sinks.files import set_aside
 
@@ -45,4 +45,4 @@ def with_code(
         "terr_cd", F.col("description").alias("_key"), F.col("code").alias(name)
     )
     keyed = rows.withColumn("_key", dictionary_key(description))
-    return keyed.join(as_lookup(entries), ["terr_cd", "_key"], "left").drop("_key")
+    return join_lookup(keyed, entries, ["terr_cd", "_key"], "left").drop("_key")

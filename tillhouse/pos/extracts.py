@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import AMOUNT, INTEGER
+from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.workflow import Run
 from tillhouse.pos.codes import code_dictionary, with_code
 from tillhouse.pos.tables import (
@@ -120,7 +121,7 @@ def run_extract_chain(
     times = run.step("service_times", lambda: service_times(valid))
 
     def timed_sales() -> DataFrame:
-        joined = headers.join(times.select(*ORDER_KEY, "total_seconds"), ORDER_KEY, "left")
+        joined = join_lookup(headers, times.select(*ORDER_KEY, "total_seconds"), ORDER_KEY, "left")
         return joined if n_files is None else joined.repartition(n_files)
 
     return run.deliver("timed_sales", timed_sales, output, maxRecordsPerFile=0)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, Hub
+from tillhouse.session import setting
 from tillhouse.sinks.batch_table import BatchTable
 from tillhouse.sinks.files import balanced, save, set_aside
 from tillhouse.sources.formats import read_files
@@ -53,8 +54,10 @@ def read_stored_hub(
 
 def control_totals(hub: DataFrame) -> DataFrame:
     """Rows, orders and filled cells per territory and date, to check a load against its source."""
-    filled_cells = " + ".join(f"int({name} IS NOT NULL)" for name in HUB_COLUMNS)
-    cells = hub.selectExpr("terr_cd", "pos_busn_dt", "pos_ord_key_id", f"{filled_cells} AS filled")
+    # Written as one long sum, this would compile to a method too large for the JVM to optimise.
+    flags = ", ".join(f"{name} IS NOT NULL" for name in HUB_COLUMNS)
+    filled = F.size(F.array_remove(F.expr(f"array({flags})"), False)).alias("filled")
+    cells = hub.select("terr_cd", "pos_busn_dt", "pos_ord_key_id", filled)
     return cells.groupBy("terr_cd", "pos_busn_dt").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("pos_ord_key_id").alias("n_orders"),
@@ -86,7 +89,9 @@ def merge_load(hub: Hub, table: str, rejects: str, compact: bool = False) -> Dat
     `compact` also rewrites the table without its outdated versions, which makes reads cheaper.
     """
     has_key = F.col("pos_ord_key_id").isNotNull() & F.col("pos_itm_line_seq_nu").isNotNull()
-    set_aside(hub.where(~has_key), rejects, "hub rows")
+    # Lets Spark test the key on column batches instead of first assembling every wide row.
+    with setting(hub.sparkSession, "spark.sql.codegen.maxFields", len(HUB_COLUMNS)):
+        set_aside(hub.where(~has_key), rejects, "hub rows")
     current = current_hub(hub.sparkSession, table)
     current.merge(latest_lines(hub.where(has_key)))
     if compact:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import AMOUNT, INTEGER
-from tillhouse.operators.placement import as_lookup
+from tillhouse.operators.joins import join_lookup
 from tillhouse.pos.codes import code_dictionary, with_code
 from tillhouse.pos.extracts import coded_sales, product_mix
 from tillhouse.pos.tables import (
@@ -19,6 +19,7 @@ from tillhouse.pos.tables import (
     in_territories,
 )
 from tillhouse.sinks.files import save_text
+from tillhouse.sources.lines import read_partitioned_text
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def owned_by(hub: DataFrame, owners: DataFrame, ownership: Sequence[str]) -> Dat
     if not ownership:
         return hub
     chosen = owners.where(F.col("ownership").isin(list(ownership)))
-    return hub.join(chosen, "gbal_lcat_id_nu", "left_semi")
+    return join_lookup(hub, chosen, ["gbal_lcat_id_nu"], "left_semi")
 
 
 def with_replaced_item_codes(hub: DataFrame, item_codes: DataFrame) -> DataFrame:
@@ -77,8 +78,8 @@ def with_replaced_item_codes(hub: DataFrame, item_codes: DataFrame) -> DataFrame
     An item listed with several codes gets the greatest, so that no line is counted twice.
     """
     key = ["terr_cd", "sld_menu_itm_id"]
-    codes = as_lookup(item_codes.groupBy(key).agg(F.max("item_code").alias("item_code")))
-    coded = hub.join(codes, key, "left")
+    codes = item_codes.groupBy(key).agg(F.max("item_code").alias("item_code"))
+    coded = join_lookup(hub, codes, key, "left")
     return coded.withColumn("sld_menu_itm_id", F.coalesce("item_code", "sld_menu_itm_id"))
 
 
@@ -105,8 +106,8 @@ def partner_records(
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     """The `record_type` and `record` of every line in a delivered folder."""
-    lines = spark.read.schema("record string, record_type string").text(path)
-    return lines.select("record_type", "record")
+    lines = read_partitioned_text(spark, path, "record_type")
+    return lines.select("record_type", F.col("value").alias("record"))
 
 
 def export_for_partners(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_finite, money
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import first_per_group, top_per_group
 from tillhouse.operators.selections import select_each
 from tillhouse.shop.tables import Items, Orders, Products
@@ -23,7 +24,7 @@ def _per_order(items: DataFrame, *measures: Column) -> DataFrame:
 
 def order_item_join(orders: Orders, items: Items) -> DataFrame:
     """Every item that belongs to a known order, with that order's columns."""
-    return items.join(orders, "order_id").select(
+    return join_lookup(items, orders, ["order_id"]).select(
         "item_id",
         *orders.columns,
         F.substring(F.col("order_id").cast("string"), 1, 1).alias("order_first_char"),
@@ -141,7 +142,7 @@ def category_revenue_leaders(
     )
     # Totalled before the catalogue is joined, so that a best seller is one row per month there.
     revenue = (
-        items.join(months, "order_id")
+        join_lookup(items.select("order_id", "product_id", "subtotal"), months, ["order_id"])
         .groupBy("order_month", "product_id")
         .agg(F.sum(money("subtotal")).alias("revenue"))
         .dropna(subset="revenue")

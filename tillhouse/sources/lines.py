@@ -10,6 +10,7 @@ from typing import Annotated
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.placement import materialize
 from tillhouse.sources.formats import Paths, format_of, path_list, read_files
 from tillhouse.sources.tables import Table
 
@@ -24,18 +25,28 @@ def read_text(spark: SparkSession, paths: Paths, **options) -> DataFrame:
     return read_files(spark, paths, "text", recursiveFileLookup=True, **options)
 
 
+def read_partitioned_text(spark: SparkSession, path: str, column: str) -> DataFrame:
+    """The lines, in `value`, of text that was saved in one folder per value of `column`."""
+    lines = spark.read.schema(f"value string, {column} string").text(path)
+    # Without any folder, Spark would look for the second column inside the text and refuse.
+    return lines if len(lines._jdf.inputFiles()) else lines.limit(0)
+
+
 def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """`file_path`, `line_no` (from 1), `drop_date` and `line` of text files.
 
-    Large files are still read in parallel splits: a first pass counts the lines of each split,
-    and a line's number is its index in its split plus the lines of the file's earlier splits.
+    Large files are still read in parallel splits: a line's number is its index in its split plus
+    the lines of the file's earlier splits. The splits depend on how many executors there are at
+    the moment, so the files are read once, into a table, and counted there.
     """
-    lines = read_text(spark, paths).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"),
-        _drop_date().alias("drop_date"),
-        F.col("value").alias("line"),
+    lines = materialize(
+        read_text(spark, paths).select(
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("row"),
+            _drop_date().alias("drop_date"),
+            F.col("value").alias("line"),
+        )
     )
     so_far = Window.partitionBy("file_path").orderBy("split")
     lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")

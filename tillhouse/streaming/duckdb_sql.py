@@ -27,7 +27,8 @@ LONG_WINDOW_WORD_COUNT = _in_windows(_WORDS, "word", 600, 2)
 
 CLOSED_WINDOW_WORD_COUNT = f"""
 SELECT * FROM ({WORD_COUNT})
-WHERE window_start + INTERVAL 10 SECOND + INTERVAL 30 MINUTE
+WHERE window_start >= TIMESTAMP '1970-01-01'
+  AND window_start + INTERVAL 10 SECOND + INTERVAL 30 MINUTE
       <= (SELECT max(sent_ts) FROM topic_messages WHERE topic = 'words')
 """
 

@@ -5,7 +5,7 @@ each batch adds its counts to a table of panes, and the windows that it touched
 from the panes around them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Annotated
 
@@ -39,17 +39,26 @@ def _pane_counts(statuses: DataFrame, slide: int) -> DataFrame:
     )
 
 
-def _ranking(panes: DataFrame, fresh: DataFrame, window: SlidingWindow, k: int) -> DataFrame:
-    """The top k of every window of one length that holds a fresh pane."""
-    fresh_panes = fresh.select("pane").distinct()
-    touched = fresh_panes.select(F.explode(window.starts(F.col("pane"))).alias("start"))
-    counts = window.counts(panes, "hashtag")
-    variety = counts.groupBy("start").agg(F.count("*").alias("n_hashtags"))
+def _rank_around(
+    panes: DataFrame, fresh: DataFrame, windows: Sequence[SlidingWindow], k: int
+) -> DataFrame:
+    """The top k of every window that holds one of the `fresh` panes."""
+    pane, window_key = F.col("pane"), ["window_seconds", "start"]
+
+    def per_length(rows: Callable[[SlidingWindow], DataFrame]) -> DataFrame:
+        parts = (rows(each).withColumn("window_seconds", F.lit(each.length)) for each in windows)
+        return reduce(DataFrame.unionByName, parts)
+
+    longest = max(windows, key=lambda each: each.length)
+    needed = fresh.select(F.explode(longest.neighbours(pane)).alias("pane")).distinct()
+    nearby = panes.join(needed, "pane", "left_semi")
+    counts = per_length(lambda each: each.counts(nearby, "hashtag"))
+    touched = per_length(lambda each: fresh.select(F.explode(each.starts(pane)).alias("start")))
+    variety = counts.groupBy(window_key).agg(F.count("*").alias("n_hashtags"))
     return (
-        top_per_group(counts, ["start"], [F.desc("n_times"), "hashtag"], k)
-        .join(variety, "start")
-        .join(touched, "start", "left_semi")
-        .withColumn("window_seconds", F.lit(window.length))
+        top_per_group(counts, window_key, [F.desc("n_times"), "hashtag"], k)
+        .join(variety, window_key)
+        .join(touched.distinct(), window_key)
         .withColumn("window_start", from_epoch_seconds(F.col("start")))
         .drop("start")
     )
@@ -72,12 +81,12 @@ def popular_hashtags(
 
     def rank_anew(batch: DataFrame, number: int) -> None:
         panes.merge(_pane_counts(batch, slide), number)
-        fresh = panes.read_batches(since=number)
+        fresh = panes.read_batches(since=number).select("pane")
         first, last = fresh.agg(F.min("pane"), F.max("pane")).first()
         if first is None:
             return
-        nearby = panes.read().where(F.col("pane").between(first - reach, last + reach))
-        ranked = reduce(DataFrame.unionByName, (_ranking(nearby, fresh, w, k) for w in windows))
+        in_reach = panes.read().where(F.col("pane").between(first - reach, last + reach))
+        ranked = _rank_around(in_reach, fresh.distinct(), windows, k)
         rankings.merge(ranked.withColumn("batch_no", F.lit(number).cast("bigint")), number)
 
     tagged = messages.where(F.col("sent_ts").isNotNull() & F.col("payload").contains("#"))

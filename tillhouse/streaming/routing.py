@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ascii_upper, single_line
 from tillhouse.sinks import topics
+from tillhouse.sources.lines import read_partitioned_text
 from tillhouse.sources.messages import KAFKA, MESSAGE_LOG, Messages
 from tillhouse.streaming.hashtags import StatusMessages
 from tillhouse.streaming.jobs import StreamJob, counted, into_files
@@ -73,8 +74,8 @@ def archive(messages: AnyMessages, folder: str) -> StreamJob:
 
     Each batch adds files of its own. Read through Spark, the archive shows only finished batches.
     """
-    path = f"{folder}/archive"
+    spark, path = messages.sparkSession, f"{folder}/archive"
     with_payload = counted(messages).where(F.col("payload").isNotNull())
     lines = with_payload.select(single_line("payload").alias("value"), "topic")
     writer = lines.writeStream.format("text").partitionBy("topic").option("path", path)
-    return StreamJob(writer, folder, lambda: lines.sparkSession.read.schema(lines.schema).text(path))
+    return StreamJob(writer, folder, lambda: read_partitioned_text(spark, path, "topic"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import words
 from tillhouse.functions.times import epoch_seconds, from_epoch_seconds, in_utc
-from tillhouse.operators.placement import as_lookup
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.windows import SlidingWindow, pane_start
 from tillhouse.sinks.batch_table import BatchTable, counts_add_up
 from tillhouse.sources.lines import SideFile
@@ -70,7 +70,8 @@ def closed_window_counts(
     """Deliver each window's word counts once, when no more messages are expected for it.
 
     A window closes when a message sent `lateness` seconds after its end has been seen. Messages
-    that come later than that are not counted, which lets Spark drop the window's state.
+    that come later than that are not counted, which lets Spark drop the window's state. Spark's
+    watermark starts at 1970, so earlier windows are closed from the outset.
     """
     sent = F.timestamp_seconds(epoch_seconds(F.col("sent_ts")))
     counts = (
@@ -97,7 +98,7 @@ def counts_over_baseline(
     Words that the text lacks are left out, or with `keep_new_words` get a baseline of 0.
     """
     window = SlidingWindow(length, length)
-    known = as_lookup(word_count(baseline).withColumnRenamed("n_times", "n_baseline"))
+    known = materialize(word_count(baseline).withColumnRenamed("n_times", "n_baseline"))
 
     def with_baseline(batch: DataFrame) -> DataFrame:
         streamed = _count_windows(batch, window).withColumnRenamed("n_times", "n_stream")

@@ -35,13 +35,9 @@ def compact_text(
     even however often a line repeats, and the same when a task runs again.
     """
     pattern = "*" if file_type == "*" else f"*.{file_type}"
-    depth = folders.absolute(spark, source).rstrip("/").count("/")
-    # Skips the scheme, the host and the source's own folders, and a `feed=` prefix if there is one.
-    below_source = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth}}}/(?:feed=)?([^/]+)/"
-    folder_name = F.regexp_extract("_metadata.file_path", below_source, 1)
     split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
     lines = read_text(spark, source, pathGlobFilter=pattern).select(
-        F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B"))).alias("feed"),
+        _feed_name(folders.absolute(spark, source)).alias("feed"),
         F.pmod(split, F.lit(n_files)).alias("file_no"),
         "value",
     )
@@ -49,6 +45,14 @@ def compact_text(
     return save(combined, output, "text", partition_by=["feed"], maxRecordsPerFile=0)
 
 
+def _feed_name(source: str) -> Column:
+    """The folder in `source` that a line comes from; for a loose file, `source` itself."""
+    scheme_and_host, depth = "[^/]*(?://[^/]*)?+", source.rstrip("/").count("/")
+    pattern = f"^{scheme_and_host}(?:/[^/]+){{0,{depth}}}/(?:feed=)?([^/]+)/"
+    encoded = F.regexp_extract("_metadata.file_path", pattern, 1)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+
+
 def convert(
     spark: SparkSession,
     source: Paths,
