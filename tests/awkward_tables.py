@@ -1,4 +1,4 @@
-"""A tiny data folder full of edge cases. All of it, damaged text included, is made up for the tests."""
+"""A tiny data folder of edge cases. All of it, damaged text included, is made up for the tests."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -18,9 +18,9 @@ NAN, INF = float("nan"), float("inf")
 
 # The last four sort differently by code point than by UTF-16 unit or after normalisation.
 TEXTS = [None, "", " ", "a", "a ", "A", "NULL", 'q"q', '"', "a,b", "a|b", "a\tb", "a\nb", "a\r\nb"]
-TEXTS += ["\\", "#", "é", "é", "Ｚ", "\U0001f600"]
+TEXTS += ["\\", "#", "é", "e\u0301", "\uff3a", "\U0001f600"]
 INTEGERS = ["1", "7", " 12 ", "007", "0", "-0", "-1", "90000", None, "", "1.0", "+5", "1e3", "5\n"]
-INTEGERS += ["\t5", "٥", "1" * 13, "1" * 19]
+INTEGERS += ["\t5", "\u0665", "1" * 13, "1" * 19]
 AMOUNTS = ["0.1", "0.2", "12.30", " 7 ", "-3.5", "999999999999.99", None, "", "1,50", "1.234", ".5"]
 AMOUNTS += ["5.", "NaN", "1" * 13]
 DOUBLES = [0.1, 0.2, 1.005, 2.675, -0.125, 0.0, 500.0, 500.0, 1000.0, None, NAN, INF, -INF]
@@ -109,8 +109,18 @@ FEEDS = {
         '[{"customerId":1}]',
         '{"customerId":1}}',
     ],
-    "people": ["a,b,13", "a,b, 19 ", "a ,b,26", ",,0", "c,d,99", "e,f,100", "e,f,-1", "a,b", "a,b,1,"],
-    "person_base": ["1, a, x", "001, b, x", "2", "3,", " 4 , \U0001f600, x", "4, Ｚ", "5, a\nb"],
+    "people": [
+        "a,b,13",
+        "a,b, 19 ",
+        "a ,b,26",
+        ",,0",
+        "c,d,99",
+        "e,f,100",
+        "e,f,-1",
+        "a,b",
+        "a,b,1,",
+    ],
+    "person_base": ["1, a, x", "001, b", "2", "3,", " 4 , \U0001f600, x", "4, \uff3a", "5, a\nb"],
     "person_delta": ["1, a, x", "1, c, x", "2", "3, ,", "4, z", "4, z", "-6, n", "7, n", "x, y"],
     "person_json": PERSONS,
     "products": ["1,2,n,d,3.5,u", ' 1 ,2,"n",,3,', '1,2,"a,b",d,3,u', "1,2,n,d,3", "x,2,n,d,3,u"],
@@ -177,11 +187,11 @@ SIDE_FILES = {
     "blocked_users.csv": ["eve,eve@example.com", "eve,eve@example.com,again", ",", "bob", ""],
 }
 
-LINES = ["", " ", "a", " a  b  ", "the  que", "with\ttab", "a\r", "é\U0001f600\U0001f600 a"]
+LINES = ["", " ", "a", " a  b  ", "the  que", "with\ttab", "a\r", "e\u0301\U0001f600\U0001f600 a"]
 PAYLOADS = {
     "words": [None, *LINES, "a\nb"],
-    "statuses": [None, "", "# #a #a", "#A x#b  #Ｚ #\U0001f600", "COUPON queue", "coupons\tqueue"]
-    + [" ".join(f"#t{no}" for no in range(12))],
+    "statuses": [None, "", "# #a #a", "#A x#b  #\uff3a #\U0001f600", "COUPON queue"]
+    + ["coupons\tqueue", " ".join(f"#t{no}" for no in range(12))],
     "staff": [None, "", "1|a|5", " 01 || 6 |x", "1|b\r\nc|7", "2|a|x", "2|a", "3|c|-1"],
     "weblog": [None, "", "no terrors\n", "Error", "error"],
 }
@@ -195,7 +205,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     chance = random.Random(seed)
 
     def draw(n_rows: int, first_id: tuple[str, int] | None = None, **choices: list) -> list[dict]:
-        rows = [{name: chance.choice(each) for name, each in choices.items()} for _ in range(n_rows)]
+        rows = [{name: chance.choice(choices[name]) for name in choices} for _ in range(n_rows)]
         if first_id:
             for number, row in enumerate(rows, first_id[1]):
                 row[first_id[0]] = number
@@ -222,18 +232,20 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             TEXTS,
         ),
         **dict.fromkeys(
-            "lgcy_lcl_rfr_def_cd pos_itm_tot_qt pos_tot_itm_qt tot_ord_tm_sc_qt untl_srv_sc_qt".split(),
+            """lgcy_lcl_rfr_def_cd pos_itm_tot_qt pos_tot_itm_qt tot_ord_tm_sc_qt
+            untl_srv_sc_qt""".split(),
             INTEGERS,
         ),
         **dict.fromkeys(
-            "pos_tot_net_trn_am pos_tot_tax_am pos_itm_net_tot_am t1_pos_tend_am t5_pos_tend_am".split(),
+            """pos_tot_net_trn_am pos_tot_tax_am pos_itm_net_tot_am t1_pos_tend_am
+            t5_pos_tend_am""".split(),
             AMOUNTS,
         ),
     )
     feed_lines = [
         (f"{feed}/{name}", line_no, feed, date(2024, 3, day), line)
         for feed, lines in FEEDS.items()
-        for name, day in [("z", 11), ("Ｚ", 12), ("\U0001f600", 12), ("a", 14)]
+        for name, day in [("z", 11), ("\uff3a", 12), ("\U0001f600", 12), ("a", 14)]
         for line_no, line in enumerate(chance.sample([*lines, "", "  "], len(lines) + 2), start=1)
     ]
     feed_lines.append(("person_delta/junk", 1, "person_delta", date(2024, 3, 13), "no id"))
@@ -295,7 +307,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
             image_url=TEXTS,
         ),
         BIDS: bids + bids[:10],
-        WholeFiles("person_docs").archive: [(f"{no}.json", body) for no, body in enumerate(PERSONS)],
+        WholeFiles("person_docs").archive: [(str(no), body) for no, body in enumerate(PERSONS)],
         FEED_LINES: feed_lines,
         LOOKUP_LINES: [
             (name, line_no, line)
@@ -319,5 +331,6 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         table_folder = Path(table.path_in(str(folder)))
         table_folder.mkdir()
         for half in (0, 1):
-            pq.write_table(arrow_table(table.schema, rows[half::2]), table_folder / f"{half}.parquet")
+            part = arrow_table(table.schema, rows[half::2])
+            pq.write_table(part, table_folder / f"{half}.parquet")
     return str(folder)

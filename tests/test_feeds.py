@@ -81,14 +81,16 @@ def test_partition_sizes_add_up_to_the_buckets(spark, data_dir):
         assert row.partition_no // 16 == row.bucket_no
         customers[row.bucket_no] += row.n_customers
         payment_counts[row.bucket_no] += row.n_payments
-    for _, bucket_no, n_payments, *_ in run_duckdb(duckdb_sql.CUSTOMER_PAYMENT_BUCKETS, data_dir).fetchall():
+    per_customer = run_duckdb(duckdb_sql.CUSTOMER_PAYMENT_BUCKETS, data_dir).fetchall()
+    for _, bucket_no, n_payments, *_ in per_customer:
         customers[bucket_no] -= 1
         payment_counts[bucket_no] -= n_payments
     assert not any(customers.values()) and not any(payment_counts.values())
 
 
 def test_rejected_products_are_quarantined_unchanged(spark, tmp_path, job_log):
-    products.ingest_products(feed(spark, ["1,2,a,,3.5,", "", "1,2,a, b,,3.5,u"]), str(tmp_path / "p"))
+    lines = feed(spark, ["1,2,a,,3.5,", "", "1,2,a, b,,3.5,u"])
+    products.ingest_products(lines, str(tmp_path / "p"))
     quarantine = spark.read.parquet(str(tmp_path / "p" / "accepted=false"))
     assert rows_of(quarantine.select("file_path", "line_no", "line", "reason")) == [
         ("a.txt", 3, "1,2,a, b,,3.5,u", "too many fields")

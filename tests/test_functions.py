@@ -22,7 +22,7 @@ def test_words_drop_only_trailing_empty_pieces(spark):
 
 
 def test_characters_are_code_points(spark):
-    cases = {"a\U0001f600\r": ["a", "\U0001f600", "\r"], "é": ["e", "́"], "": []}
+    cases = {"a\U0001f600\r": ["a", "\U0001f600", "\r"], "e\u0301": ["e", "\u0301"], "": []}
     assert_maps(spark, text.characters, "string", cases)
 
 
@@ -31,7 +31,7 @@ def test_ascii_upper_leaves_other_letters(spark):
 
 
 def test_integers_are_strict(spark):
-    malformed = dict.fromkeys(["+5", "1.0", "1e3", "5\n", "\t5", "٥", "9" * 19, "", None])
+    malformed = dict.fromkeys(["+5", "1.0", "1e3", "5\n", "\t5", "\u0665", "9" * 19, "", None])
     cases = {" 007 ": 7, "-0": 0, "9" * 18: 10**18 - 1}
     assert_maps(spark, INTEGER.parse, "string", cases | malformed)
 

@@ -134,8 +134,11 @@ def is_close(estimate, exact):
 
 
 def test_estimates_are_close_to_the_exact_counts(spark, data_dir):
-    exact = {row[:2]: row[2:] for row in run_duckdb(duckdb_sql.EXACT_DISTINCT_ORDERS, data_dir).fetchall()}
-    estimates = {row[:2]: row[2:] for row in queries.approx_distinct_orders(spark, data_dir).collect()}
+    def by_group(rows):
+        return {row[:2]: row[2:] for row in rows}
+
+    exact = by_group(run_duckdb(duckdb_sql.EXACT_DISTINCT_ORDERS, data_dir).fetchall())
+    estimates = by_group(queries.approx_distinct_orders(spark, data_dir).collect())
     assert estimates.keys() == exact.keys()
     for group, (n_rows, *counts) in exact.items():
         assert estimates[group][0] == n_rows
@@ -158,4 +161,5 @@ def test_the_mart_is_a_view_and_never_shuffles_the_hub(spark, sample_dir):
     plan = physical_plan(mart)
     assert plan.count("BroadcastHashJoin") == 3 and "Exchange hash" not in plan
     assert spark.table("offer_mart").count() == mart.count() > 0
-    assert all(map(spark.catalog.tableExists, ["pos_hub", "offer_list", "day_segments", "cal_days"]))
+    for name in ("pos_hub", "offer_list", "day_segments", "cal_days"):
+        assert spark.catalog.tableExists(name)

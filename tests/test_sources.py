@@ -32,8 +32,8 @@ def test_whole_files_include_empty_ones(spark, tmp_path):
 
 @pytest.mark.parametrize("header", [False, True])
 def test_delimited_tables_lose_no_row_with_or_without_header(spark, tmp_path, header):
-    first_line = "id\tname\tflag\n" if header else ""
-    write_files(tmp_path, {"a/1": first_line + "01\t Dawn \t\n", "b/1": first_line + "2\tNULL\t1\n"})
+    names = "id\tname\tflag\n" if header else ""
+    write_files(tmp_path, {"a/1": names + "01\t Dawn \t\n", "b/1": names + "2\tNULL\t1\n"})
     table = DAY_SEGMENTS.read(spark, [str(tmp_path / "a"), str(tmp_path / "b")], header=header)
     assert rows_of(table) == [("01", " Dawn ", None), ("2", "NULL", "1")]
 

@@ -4,7 +4,8 @@ from tillhouse.text import words
 
 
 def test_stop_words_match_whole_words_and_counts_are_saved(spark, tmp_path):
-    lines, stop_words = feed(spark, ["5,Tea Room", "7,Tea  Room", "5,Tea"]), feed(spark, ["Room Tea", ""])
+    lines = feed(spark, ["5,Tea Room", "7,Tea  Room", "5,Tea"])
+    stop_words = feed(spark, ["Room Tea", ""])
     words.word_count_without(lines, stop_words, str(tmp_path / "counts"))
     assert text_lines(tmp_path) == ["(5,Tea,2)", "(7,Tea,1)"]
 

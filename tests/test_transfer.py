@@ -23,7 +23,7 @@ def test_a_copy_loses_and_doubles_nothing_when_run_twice(spark, tmp_path):
 
 
 def test_each_feed_is_combined_into_few_files(spark, tmp_path, many_partitions):
-    small = {f"{name}/day/{no}.csv": f"same\n\n{no}\n" for name in ("a", "b+ c") for no in range(12)}
+    small = {f"{name}/x/{no}.csv": f"same\n\n{no}\n" for name in ("a", "b+ c") for no in range(12)}
     source = write_files(tmp_path / "in put", small | {"a/skipped.json": "{}", "loose.csv": "z"})
     assert files.compact_text(spark, source, str(tmp_path / "out"), 2, file_type="csv") == 73
     for name in ("a", "b+ c"):
@@ -84,7 +84,11 @@ def test_an_export_fills_named_columns_and_can_be_repeated(spark, shop_database,
     stored = databases.export_orders(orders, shop_database, "orders")
     assert rows_of(stored.select(orders.columns)) == ORDER_ROWS
     databases.pipe_dump(spark, shop_database, "orders", "order_id", str(tmp_path / "dump"))
-    assert text_lines(tmp_path) == [f"1|COMPLETE|day |{2**62}|9", "2||NULL|NULL|9", "30|NULL|a|b|7|9"]
+    assert text_lines(tmp_path) == [
+        f"1|COMPLETE|day |{2**62}|9",
+        "2||NULL|NULL|9",
+        "30|NULL|a|b|7|9",
+    ]
 
 
 def test_an_export_survives_a_task_that_ran_twice(spark, shop_database, monkeypatch):

@@ -32,7 +32,8 @@ class _KeyValues(argparse.Action):
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     """The parameters that the user sets: all but the session."""
-    return [each for each in inspect.signature(function).parameters.values() if each.name != "spark"]
+    parameters = inspect.signature(function).parameters.values()
+    return [each for each in parameters if each.name != "spark"]
 
 
 def _source_of(parameter: inspect.Parameter):

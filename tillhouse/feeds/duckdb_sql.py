@@ -90,7 +90,9 @@ def _person_outcomes(records: str, keys: str, text: str) -> str:
     paths = ["$.first", "$.last", *(f"$.address.{name}" for name in address)]
     types = ", ".join(f"json_type(doc, '{path}')" for path in paths)
     texts = ", ".join(f"coalesce(json_extract_string(doc, '{path}'), 'null')" for path in paths)
-    form = "Person(first=%s, last=%s, address=Address(line1=%s, line2=%s, city=%s, state=%s, zip=%s))"
+    form = (
+        "Person(first=%s, last=%s, address=Address(line1=%s, line2=%s, city=%s, state=%s, zip=%s))"
+    )
     return f"""
     WITH checked AS (
         SELECT *, coalesce(

@@ -128,7 +128,9 @@ def payments_of_customer(
     return found.withColumn("amount", F.col("amount").cast("double"))
 
 
-def json_report(payments: JsonLines, rejects: str | None = None, view: str = "payments") -> DataFrame:
+def json_report(
+    payments: JsonLines, rejects: str | None = None, view: str = "payments"
+) -> DataFrame:
     """The paying customers in item name order, each row with the total of all payments.
 
     A line must be one JSON object; a field of the wrong type is null. The lines are parsed once,

@@ -1,12 +1,13 @@
 """How clean each day's delimited deliveries were."""
 
+from functools import reduce
 from typing import Annotated
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import cars, payments, people, products, signups, snapshots, staff, stocks
-from tillhouse.sources.lines import FEED_LINES
+from tillhouse.sources.lines import FEED_LINES, Feed
 
 ArchivedLines = Annotated[DataFrame, FEED_LINES]
 
@@ -28,17 +29,12 @@ def delivery_quality(lines: ArchivedLines) -> DataFrame:
 
     A sender whose format has drifted shows here before the reports quietly lose its rows.
     """
-    outcomes = [
-        F.when(
-            (F.col("feed") == feed.name) & layout.is_data(),
-            F.when(layout.fits(), "accepted").otherwise(layout.reason()),
-        )
-        for feed, layout in LAYOUTS.items()
-    ]
-    return (
-        lines.where(F.col("feed").isin([feed.name for feed in LAYOUTS]))
-        .select("feed", "drop_date", F.coalesce(*outcomes).alias("outcome"))
-        .groupBy("feed", "drop_date", "outcome")
-        .agg(F.count("outcome").alias("n_lines"))
-        .where(F.col("n_lines") > 0)
-    )
+
+    def outcomes(feed: Feed) -> DataFrame:
+        layout = LAYOUTS[feed]
+        outcome = F.when(layout.fits(), "accepted").otherwise(layout.reason()).alias("outcome")
+        data_lines = lines.where((F.col("feed") == feed.name) & layout.is_data())
+        return data_lines.select("feed", "drop_date", outcome)
+
+    checked = reduce(DataFrame.unionByName, map(outcomes, LAYOUTS))
+    return checked.groupBy(checked.columns).agg(F.count("*").alias("n_lines"))

@@ -4,9 +4,10 @@ A line is `id, first, last`. Only the id is checked, and it counts as a number:
 """
 
 from datetime import date
+from itertools import accumulate
 from typing import Annotated
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.folders import scratch_path
@@ -103,7 +104,7 @@ def _last_lines(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def _daily_changes(history: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Count each day's changes. Both windows here hold at most one row per day."""
+    """Count each day's changes. The history has at most one row per person and day."""
     line_before = F.lag("line").over(Window.partitionBy("person_id").orderBy("drop_date"))
     outcome = (
         F.when(line_before.isNull(), "inserted")
@@ -113,13 +114,13 @@ def _daily_changes(history: DataFrame, rejected: DataFrame) -> DataFrame:
     outcomes = history.select("drop_date", outcome.alias("outcome")).unionByName(
         rejected.select("drop_date", F.lit("rejected").alias("outcome"))
     )
-
-    def count(name: str) -> Column:
-        return F.count_if(F.col("outcome") == name).alias(f"n_{name}")
-
-    return (
-        outcomes.groupBy("drop_date")
-        .agg(count("inserted"), count("updated"), count("unchanged"), count("rejected"))
-        .withColumn("n_persons", F.sum("n_inserted").over(Window.orderBy("drop_date")))
-        .dropna(subset="drop_date")
+    counts = (
+        F.count_if(F.col("outcome") == name).alias(f"n_{name}")
+        for name in ("inserted", "updated", "unchanged", "rejected")
     )
+    per_day = outcomes.groupBy("drop_date").agg(*counts)
+    # One row per day. That of the base has no date: it starts the total and is not reported.
+    days = sorted(per_day.collect(), key=lambda day: day.drop_date or date.min)
+    sizes = accumulate(day.n_inserted for day in days)
+    report = [(*day, size) for day, size in zip(days, sizes, strict=True) if day.drop_date]
+    return history.sparkSession.createDataFrame(report, per_day.schema.add("n_persons", "long"))

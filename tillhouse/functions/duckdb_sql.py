@@ -41,7 +41,8 @@ def single_line(text: str) -> str:
 
 
 def json_object(text: str) -> str:
-    return f"CASE WHEN json_type(try_cast({text} AS JSON)) = 'OBJECT' THEN try_cast({text} AS JSON) END"
+    parsed = f"try_cast({text} AS JSON)"
+    return f"CASE WHEN json_type({parsed}) = 'OBJECT' THEN {parsed} END"
 
 
 def json_scalar(document: str, path: str) -> str:

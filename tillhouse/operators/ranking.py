@@ -1,6 +1,7 @@
 """Top-k lists and row positions, overall and within groups."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,10 +15,17 @@ Order = Sequence[Column | str]
 _ROW_IN_PARTITION = 2**33 - 1
 
 
-def top_overall(rows: DataFrame, order: Order, k: int) -> DataFrame:
-    """The first k rows, numbered in `place`. Each task keeps k rows; nothing else is sorted."""
-    winners = rows.orderBy(*order).limit(k)
-    return winners.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+def top_lists(candidates: Mapping[str, DataFrame], order: Order, k: int) -> DataFrame:
+    """The first k rows of each named input, with its `list_name` and numbered in `place`.
+
+    Each task keeps k rows as it scans; nothing else is sorted or shuffled.
+    """
+    winners = (
+        rows.orderBy(*order).limit(k).withColumn("list_name", F.lit(name))
+        for name, rows in candidates.items()
+    )
+    place = F.row_number().over(Window.partitionBy("list_name").orderBy(*order))
+    return reduce(DataFrame.unionByName, winners).withColumn("place", place)
 
 
 def top_per_group(

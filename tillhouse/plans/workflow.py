@@ -29,7 +29,7 @@ class Run:
 
     @classmethod
     def start(cls, spark: SparkSession, work: str, run_id: str | None, settings: dict) -> "Run":
-        """Begin a run under `work`, or take up the one with this id if its settings are the same."""
+        """Begin a run under `work`, or resume the one with this id and the same settings."""
         folder = f"{work}/{run_id or folders.unique_name()}"
         note = f"{folder}/settings.json"
         if not folders.exists(spark, note):

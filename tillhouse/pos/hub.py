@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, Hub
-from tillhouse.session import setting
+from tillhouse.session import tuned
 from tillhouse.sinks.batch_table import BatchTable
 from tillhouse.sinks.files import balanced, save, set_aside
 from tillhouse.sources.formats import read_files
@@ -90,7 +90,7 @@ def merge_load(hub: Hub, table: str, rejects: str, compact: bool = False) -> Dat
     """
     has_key = F.col("pos_ord_key_id").isNotNull() & F.col("pos_itm_line_seq_nu").isNotNull()
     # Lets Spark test the key on column batches instead of first assembling every wide row.
-    with setting(hub.sparkSession, "spark.sql.codegen.maxFields", len(HUB_COLUMNS)):
+    with tuned(hub.sparkSession, {"spark.sql.codegen.maxFields": len(HUB_COLUMNS)}):
         set_aside(hub.where(~has_key), rejects, "hub rows")
     current = current_hub(hub.sparkSession, table)
     current.merge(latest_lines(hub.where(has_key)))
@@ -100,7 +100,7 @@ def merge_load(hub: Hub, table: str, rejects: str, compact: bool = False) -> Dat
 
 
 def export_audit(hub: Hub, output: str) -> DataFrame:
-    """Write business date, item level and update time of every line as CSV; return the files' rows."""
+    """Write every line's business date, item level and update time as CSV, and read them back."""
     audit = hub.select(*AUDIT_COLUMNS)
     save(audit, output, "csv")
     return read_files(hub.sparkSession, output, "csv", audit.schema, multi_line=True)

@@ -14,7 +14,7 @@ def code_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order line's latest version, after merging the first sendings and then the corrections."""
+    """Each order line's latest version, after loading the originals and then the corrections."""
     rows, work = HUB.load(spark, data_dir), scratch_path(spark, "hub")
     is_correction = F.col("last_updt_ts").isNotNull()
     hub.merge_load(rows.where(~is_correction), f"{work}/table", f"{work}/keyless/first")

@@ -122,6 +122,6 @@ def sale_headers(hub: DataFrame) -> DataFrame:
 
 
 def seconds(name: str) -> Column:
-    """A service time; null if it is malformed or negative, as tills write -1 for an untimed step."""
+    """A service time; null if malformed or negative, as tills write -1 for an untimed step."""
     value = INTEGER.parse(name)
     return F.when(value >= 0, value)

@@ -29,11 +29,13 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
-    """Change a tuning setting for the actions inside the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings that affect only speed, for the actions inside the block."""
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -7,7 +7,7 @@ from tillhouse.shop.tables import Bids
 
 
 def auction_bid_counts(bids: Bids, view: str = "bids") -> DataFrame:
-    """Rows, bids and the highest closing price per auction and item. SQL sees the bids as `view`."""
+    """Bids and the highest closing price per auction and item. SQL sees the bids as `view`."""
     bids.createOrReplaceTempView(view)
     return bids.sparkSession.sql(
         """

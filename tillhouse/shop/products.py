@@ -1,7 +1,5 @@
 """The product catalogue sorted and ranked by price. Ids break ties, so every order is total."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,21 +47,20 @@ def products_sorted_by_price(products: Products) -> DataFrame:
 
 def product_top_lists(products: Products, k: int = 5) -> DataFrame:
     """The k dearest and the k cheapest products, and the k with the lowest and highest ids."""
-    top_lists = {
-        "dearest": (_priced(products), [F.desc("price"), F.desc("product_id")]),
-        "cheapest": (_priced(products), ["price", "product_id"]),
-        "lowest_id": (products, ["product_id"]),
-        "highest_id": (products, [F.desc("product_id")]),
+
+    def sorted_by(rows: DataFrame, price_key: Column, id_key: Column) -> DataFrame:
+        return rows.select(*_LISTED, price_key.alias("price_key"), id_key.alias("id_key"))
+
+    price, any_price = F.col("price"), F.lit(0.0)
+    rising_id, falling_id = F.col("product_id"), F.bitwise_not("product_id")
+    candidates = {
+        "dearest": sorted_by(_priced(products), -price, falling_id),
+        "cheapest": sorted_by(_priced(products), price, rising_id),
+        "lowest_id": sorted_by(products, any_price, rising_id),
+        "highest_id": sorted_by(products, any_price, falling_id),
     }
-    return reduce(
-        DataFrame.unionByName,
-        (
-            ranking.top_overall(rows.select(*_LISTED), order, k).select(
-                F.lit(name).alias("list_name"), "place", *_LISTED
-            )
-            for name, (rows, order) in top_lists.items()
-        ),
-    )
+    top = ranking.top_lists(candidates, ["price_key", "id_key"], k)
+    return top.select("list_name", "place", *_LISTED)
 
 
 def category_price_ranking(products: Products) -> DataFrame:

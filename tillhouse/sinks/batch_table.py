@@ -70,7 +70,11 @@ class BatchTable:
     compact_after: int | None = 32
 
     def merge(self, rows: DataFrame, number: int | None = None, **options) -> int | None:
-        """Add a batch, by default after the last one. Numbers must rise; a replay is ignored."""
+        """Add a batch that holds each key once, and return its row count.
+
+        Batch numbers must rise, and by default do so by one. A number that does not is a replay:
+        nothing is written and None is returned.
+        """
         first, batches = self._state()
         next_number = max(batches, default=first - 1) + 1
         if number is not None and number < next_number:
@@ -84,8 +88,9 @@ class BatchTable:
         """The table as it is now. A table that does not exist yet is empty."""
         first, batches = self._state()
         snapshot = [self._snapshot(first)] if first else []
-        rows = self._scan(snapshot + self._batch_folders(first, batches))
-        return self.merge_rule(rows).selectExpr(*rows.columns) if batches else rows
+        parts = snapshot + self._batch_folders(first, batches)
+        rows = self._scan(parts)
+        return self.merge_rule(rows).selectExpr(*rows.columns) if len(parts) > 1 else rows
 
     def read_batches(self, since: int = 0) -> DataFrame:
         """The unmerged rows of the newest generation's batches, from number `since` on."""

@@ -12,6 +12,6 @@ _WRITABLES = {"string": "Text", "int": "IntWritable", "void": "NullWritable"}
 
 def save_pairs(pairs: DataFrame, path: str, output_format: str = SEQUENCE_FILE) -> None:
     """Write two columns, key and value, as SequenceFiles or with another OutputFormat class."""
-    key_class, value_class = (f"org.apache.hadoop.io.{_WRITABLES[kind]}" for _, kind in pairs.dtypes)
+    writables = [f"org.apache.hadoop.io.{_WRITABLES[kind]}" for _, kind in pairs.dtypes]
     with folders.publishing(pairs.sparkSession, path) as staging:
-        pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(staging, output_format, key_class, value_class)
+        pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(staging, output_format, *writables)

@@ -22,8 +22,11 @@ class Database:
     def named(cls, spark: SparkSession, name: str) -> "Database":
         """The database whose JDBC options are set as `spark.tillhouse.database.<name>.<option>`."""
         prefix = f"{SETTINGS_PREFIX}.{name}."
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(prefix): text for key, text in settings if key.startswith(prefix)}
+        options = {
+            key.removeprefix(prefix): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(prefix)
+        }
         if "url" not in options:
             raise ValueError(f"{prefix}url is not set")
         return cls(spark, options)

@@ -74,9 +74,9 @@ def _report_batches(query: StreamingQuery, last_reported: int) -> int:
 
 def into_files(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream's rows to Parquet files, each row exactly once."""
-    path = f"{folder}/rows"
+    spark, path = rows.sparkSession, f"{folder}/rows"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: rows.sparkSession.read.schema(rows.schema).parquet(path))
+    return StreamJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def into_table(

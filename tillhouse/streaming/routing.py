@@ -37,7 +37,10 @@ def error_lines(messages: LogMessages, folder: str, marker: str = "error") -> St
 def keyword_statuses(
     messages: StatusMessages, folder: str, keywords: Sequence[str] = ()
 ) -> StreamJob:
-    """Collect the statuses that have a keyword as a word, in any ASCII case; all without keywords."""
+    """Collect the statuses that have a keyword as a word, in any ASCII case.
+
+    Without keywords, every status passes.
+    """
     if keywords:
         tracked = F.array([ascii_upper(F.lit(keyword)) for keyword in keywords])
         messages = messages.where(F.arrays_overlap(F.split(ascii_upper("payload"), " "), tracked))

@@ -14,6 +14,7 @@ from tillhouse.functions.text import words
 from tillhouse.functions.times import epoch_seconds, from_epoch_seconds, in_utc
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.windows import SlidingWindow, pane_start
+from tillhouse.session import tuned
 from tillhouse.sinks.batch_table import BatchTable, counts_add_up
 from tillhouse.sources.lines import SideFile
 from tillhouse.sources.messages import Messages
@@ -38,6 +39,10 @@ def _timed_lines(messages: DataFrame) -> DataFrame:
     return timed.select("sent_ts", F.col("payload").alias("line"))
 
 
+def _counts_table(rows: DataFrame, folder: str, schema: str, count: str = "n_times") -> BatchTable:
+    return BatchTable(rows.sparkSession, f"{folder}/counts", schema, counts_add_up(count))
+
+
 def _count_windows(lines: DataFrame, window: SlidingWindow) -> DataFrame:
     pane = pane_start(F.col("sent_ts"), window.slide)
     panes = (
@@ -59,8 +64,13 @@ def window_counts(
     """
     window = SlidingWindow(length, slide or length)
     schema = "window_start timestamp_ntz, word string, n_times bigint"
-    counts = BatchTable(messages.sparkSession, f"{folder}/counts", schema, counts_add_up("n_times"))
-    writer = into_table(_timed_lines(messages), counts, lambda batch: _count_windows(batch, window))
+    counts = _counts_table(messages, folder, schema)
+
+    def add_counts(batch: DataFrame, number: int) -> None:
+        with tuned(batch.sparkSession, window.partition_sizes):
+            counts.merge(_count_windows(batch, window), number)
+
+    writer = _timed_lines(messages).writeStream.foreachBatch(add_counts)
     return StreamJob(writer, folder, counts.read)
 
 
@@ -106,7 +116,7 @@ def counts_over_baseline(
         return joined.fillna(0, "n_baseline")
 
     schema = "window_start timestamp_ntz, word string, n_stream bigint, n_baseline bigint"
-    counts = BatchTable(messages.sparkSession, f"{folder}/counts", schema, counts_add_up("n_stream"))
+    counts = _counts_table(messages, folder, schema, "n_stream")
     n_total = F.col("n_stream") + F.col("n_baseline")
     writer = into_table(_timed_lines(messages), counts, with_baseline)
     return StreamJob(writer, folder, lambda: counts.read().withColumn("n_total", n_total))
@@ -115,7 +125,7 @@ def counts_over_baseline(
 def delivery_counts(lines: WatchedLines, folder: str) -> StreamJob:
     """Write the word counts of each batch of newly arrived files; the result is their sum."""
     schema = "word string, n_times bigint"
-    counts = BatchTable(lines.sparkSession, f"{folder}/counts", schema, counts_add_up("n_times"))
+    counts = _counts_table(lines, folder, schema)
     return StreamJob(into_table(_lines(lines), counts, word_count), folder, counts.read)
 
 

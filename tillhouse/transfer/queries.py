@@ -30,7 +30,7 @@ def key_value_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def managed_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders per month in a new catalog table, loaded with the complete orders and then the rest."""
+    """Orders per month in a new catalog table, loaded with the complete orders, then the rest."""
     orders, is_complete = ORDERS.load(spark, data_dir), F.col("order_status").eqNullSafe("COMPLETE")
     table, location = f"orders_{uuid.uuid4().hex}", scratch_path(spark, "orders")
     catalog.append_orders(orders.where(is_complete), table, location)
