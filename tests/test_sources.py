@@ -38,6 +38,19 @@ def test_delimited_tables_lose_no_row_with_or_without_header(spark, tmp_path, he
     assert rows_of(table) == [("01", " Dawn ", None), ("2", "NULL", "1")]
 
 
+def test_a_header_is_recognised_by_its_names(spark, tmp_path):
+    files = {"with": "DYPT_ID_NU\tdypt_ds\tflag\n1\tDawn\t1\n", "without": "2\tdypt_ds\t1\n\t\t0\n"}
+    table = DAY_SEGMENTS.read(spark, write_files(tmp_path, files))
+    assert rows_of(table) == [(None, None, "0"), ("1", "Dawn", "1"), ("2", "dypt_ds", "1")]
+
+
+def test_only_multi_line_reading_keeps_a_line_of_nothing_but_tabs(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": "1\tDawn\t1\n\t\t\n"})
+    whole_files = DAY_SEGMENTS.read(spark, folder, multi_line=True)
+    assert rows_of(whole_files) == [(None, None, None), ("1", "Dawn", "1")]
+    assert rows_of(DAY_SEGMENTS.read(spark, folder)) == [("1", "Dawn", "1")]
+
+
 def test_a_malformed_row_fails_unless_allowed(spark, tmp_path):
     folder = write_files(tmp_path, {"orders": "1,day,7,COMPLETE\nx,day,7,COMPLETE\n"})
     with pytest.raises(Exception, match="MALFORMED_RECORD|FAILED_READ_FILE"):

@@ -17,6 +17,7 @@ from tillhouse.plans import reports
 from tillhouse.pos import analysis, codes, extracts, hub, partners
 from tillhouse.shop import auctions, orders, products
 from tillhouse.sinks import sharded_table
+from tillhouse.sources.sequence_files import read_sequence_files
 from tillhouse.streaming import hashtags, monitoring, routing, word_counts
 from tillhouse.streaming import staff as staff_stream
 from tillhouse.text import words
@@ -25,6 +26,7 @@ from tillhouse.transfer import catalog, databases, files
 COMMANDS = {
     # Point of sale
     "load-hub": hub.load_hub,
+    "read-hub": hub.read_stored_hub,
     "merge-hub": hub.merge_load,
     "export-audit": hub.export_audit,
     "code-dictionary": codes.code_dictionary,
@@ -107,6 +109,7 @@ COMMANDS = {
     "convert": files.convert,
     "archive-records": files.archive_records,
     "to-sequence-files": files.to_sequence_files,
+    "read-sequence-files": read_sequence_files,
     "export-pairs": files.export_pairs,
     "field-names": files.field_names,
     "describe-source": files.describe_source,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import times
 from tillhouse.functions.json_values import scalar_text
+from tillhouse.operators.placement import spread
 from tillhouse.sources.events import Events
 from tillhouse.sources.layouts import with_json_fields
 from tillhouse.sources.lines import Feed
@@ -44,7 +45,7 @@ def event_time_fields(events: EventLines, view: str = "event_times") -> DataFram
 def time_folder_keys(events: Events) -> DataFrame:
     """The names of the minute, hour, day and month folders in and around each event's time."""
     moment = F.col("ts")
-    return events.select(
+    return spread(events).select(
         "event_id",
         times.run_stamp(moment).alias("run_stamp"),
         times.minute_folder(moment).alias("minute_folder"),

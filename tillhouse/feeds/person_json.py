@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.functions import json_values as json
-from tillhouse.operators.placement import spread, with_computed_once
+from tillhouse.operators.placement import with_computed_once
 from tillhouse.sinks.files import save_text, set_aside, store
 from tillhouse.sources.layouts import with_json_fields
 from tillhouse.sources.lines import Feed, WholeFiles
@@ -27,7 +27,7 @@ RECORD_FORMAT = (
 
 def _parsed(records: DataFrame, text: Column) -> DataFrame:
     """Add the person's `fields` and those of its `address`, each parsed once."""
-    persons = with_json_fields(spread(records), text)
+    persons = with_json_fields(records, text)
     return with_computed_once(persons, "address", json.object_fields(F.col("fields")["address"]))
 
 

@@ -1,4 +1,4 @@
-"""The hub export and its side tables. All come as tab-delimited text and hold only text.
+"""The hub export and its side tables. All are tab-delimited text, with or without a header.
 
 The hub has one row per order line, with the order's own values repeated on each line.
 """
@@ -77,25 +77,20 @@ HUB_COLUMNS = (
 )
 
 
-def _text_table(name: str, columns: Iterable[str], *, header: bool) -> Table:
-    return Table(name, ", ".join(f"{column} string" for column in columns), "\t", header)
+def _text_table(name: str, columns: Iterable[str]) -> Table:
+    return Table(name, ", ".join(f"{column} string" for column in columns), "\t", header=None)
 
 
-HUB = _text_table("pos_hub", HUB_COLUMNS, header=True)
-OFFER_LIST = _text_table(
-    "offer_list", ("terr_cd", "pos_rest_id", "eff_strt_dt", "eff_end_dt"), header=True
-)
-DAY_SEGMENTS = _text_table(
-    "day_segments", ("dypt_id_nu", "dypt_ds", "dypt_real_dy_seg_fl"), header=False
-)
+HUB = _text_table("pos_hub", HUB_COLUMNS)
+OFFER_LIST = _text_table("offer_list", ("terr_cd", "pos_rest_id", "eff_strt_dt", "eff_end_dt"))
+DAY_SEGMENTS = _text_table("day_segments", ("dypt_id_nu", "dypt_ds", "dypt_real_dy_seg_fl"))
 CALENDAR = _text_table(
     "cal_days",
     """cal_dt yr_nu mo_nu mo_dy_nu cal_qtr_id_nu wk_end_sun_beg_dt wk_ds dy_of_cal_wk_ds
     cal_ly_dy_dt cal_ly_dt""".split(),
-    header=False,
 )
-OWNERS = _text_table("restaurant_owners", ("gbal_lcat_id_nu", "ownership"), header=True)
-ITEM_CODES = _text_table("item_codes", ("terr_cd", "sld_menu_itm_id", "item_code"), header=True)
+OWNERS = _text_table("restaurant_owners", ("gbal_lcat_id_nu", "ownership"))
+ITEM_CODES = _text_table("item_codes", ("terr_cd", "sld_menu_itm_id", "item_code"))
 CODE_VALUES = SideFile("code_values.psv")
 
 Hub = Annotated[DataFrame, HUB]

@@ -35,9 +35,10 @@ def read_files(
     """Read several files or folders as one table. Without a schema, the types are inferred.
 
     `multi_line` allows line breaks inside a record: in quoted CSV values, or anywhere in a JSON
-    document. Such files cannot be split between tasks, so it is off by default. Multi-line CSV
-    records end with a line feed unless the option `lineSep` says otherwise; left to guess, the
-    parser takes the first line break it meets, even one inside a value.
+    document. It also keeps a tab-delimited row whose fields are all empty, which Spark otherwise
+    skips as a blank line. Files read that way cannot be split between tasks, so it is off by
+    default. Multi-line CSV records end with a line feed unless the option `lineSep` says
+    otherwise; left to guess, the parser takes the first line break it meets, even inside a value.
     """
     if multi_line:
         options = {"multiLine": True} | options

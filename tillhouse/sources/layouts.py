@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values
 from tillhouse.functions.numbers import NumberFormat
-from tillhouse.operators.placement import with_computed_once
+from tillhouse.operators.placement import spread, with_computed_once
 from tillhouse.sinks.files import set_aside
 
 TEXT = None
@@ -132,6 +132,6 @@ def _unquoted(text: Column) -> Column:
 
 def with_json_fields(records: DataFrame, text: Column) -> DataFrame:
     """Add `fields`, the fields of the JSON object in `text`; null unless it is exactly one."""
-    parsed = with_computed_once(records, "parsed", json_values.parse_whole(text))
+    parsed = with_computed_once(spread(records), "parsed", json_values.parse_whole(text))
     fields = json_values.whole_object(F.col("parsed"), text)
     return with_computed_once(parsed, "fields", fields).drop("parsed")

@@ -3,18 +3,23 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources.formats import Paths, format_of, read_files
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema, and how its text exports are usually written."""
+    """A table's name and schema, and how its text exports are usually written.
+
+    A table of text columns may leave `header` open as None. Each file is then read from its first
+    line, and a line that begins with the first two column names is dropped as a header.
+    """
 
     name: str
     schema: str
     delimiter: str = ","
-    header: bool = False
+    header: bool | None = False
 
     def path_in(self, data_dir: str) -> str:
         return f"{data_dir.rstrip('/')}/{self.name}.parquet"
@@ -38,13 +43,19 @@ class Table:
         A delimited row that does not fit the schema fails the job rather than turning into nulls
         unnoticed; `mode` PERMISSIVE or DROPMALFORMED relaxes that.
         """
-        return read_files(
+        file_format = file_format or format_of(paths, "csv")
+        header = self.header if header is None else header
+        rows = read_files(
             spark,
             paths,
-            file_format or format_of(paths, "csv"),
+            file_format,
             self.schema,
-            header=self.header if header is None else header,
+            header=bool(header),
             delimiter=self.delimiter,
             multi_line=multi_line,
             mode=mode,
         )
+        if header is None and file_format == "csv":
+            first, second = (F.lower(name).eqNullSafe(name) for name in rows.columns[:2])
+            return rows.where(~(first & second))
+        return rows

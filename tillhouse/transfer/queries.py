@@ -34,5 +34,9 @@ def managed_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, is_complete = ORDERS.load(spark, data_dir), F.col("order_status").eqNullSafe("COMPLETE")
     table, location = f"orders_{uuid.uuid4().hex}", scratch_path(spark, "orders")
     catalog.append_orders(orders.where(is_complete), table, location)
-    catalog.append_orders(orders.where(~is_complete), table, location)
-    return catalog.reconcile_months(spark, table)
+    try:
+        catalog.append_orders(orders.where(~is_complete), table, location)
+        return catalog.reconcile_months(spark, table)
+    finally:
+        # Only the name goes, which must not outlive the scratch files that the result reads.
+        spark.sql(f"DROP TABLE {table}")
