@@ -1,5 +1,6 @@
+import random
 from datetime import datetime, timedelta
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def test_money_goes_half_up_and_skips_what_is_not_finite(spark):
     assert_maps(spark, money, "double", cases | {float("nan"): None})
 
 
+def test_money_is_the_printed_value_at_every_magnitude(spark):
+    chance = random.Random(0)
+    values = [
+        chance.randrange(-(10**digits), 10**digits) / 10**decimals
+        for digits in range(1, 16)
+        for decimals in range(5)
+        for _ in range(20)
+    ]
+    cases = {x: Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP) for x in [*values, 1e20]}
+    assert_maps(spark, money, "double", cases)
+
+
 def test_delimited_keeps_the_place_of_nulls(spark):
     rows = frame(spark, "`a.b` int, c string, d string", [(1, None, "")])
     assert rows.select(text.delimited(rows.columns, "|")).first()[0] == "1|NULL|"

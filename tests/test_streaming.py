@@ -1,25 +1,25 @@
 """Streams give the same result however their messages are batched, stopped and replayed."""
 
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, data_files, rows_of, write_files
+from tests.support import arrow_table, assert_matches_sql, data_files, feed, rows_of, write_files
 from tillhouse.sources.messages import MESSAGE_LOG
 from tillhouse.streaming import duckdb_sql, monitoring, queries, routing, staff, word_counts
 
 NOON = datetime(2024, 3, 1, 12)
 
 
-def deliver(log: Path, topic: str, *payloads: str | None) -> str:
+def deliver(log: Path, topic: str, *payloads: str | None, sent: datetime = NOON) -> str:
     """Add one file of messages to a log folder."""
     log.mkdir(exist_ok=True)
     file_no = len(list(log.iterdir()))
-    rows = [(topic, 0, file_no * 100 + no, NOON, NOON, text) for no, text in enumerate(payloads)]
+    rows = [(topic, 0, file_no * 100 + no, sent, NOON, text) for no, text in enumerate(payloads)]
     pq.write_table(arrow_table(MESSAGE_LOG.schema, rows), log / f"{file_no}.parquet")
     return str(log)
 
@@ -108,6 +108,27 @@ def test_a_watched_folder_counts_every_new_file_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(second_batch))) == [("x", 2), ("y", 1)]
 
 
+def test_a_backlog_in_small_batches_keeps_new_words_on_request(spark, tmp_path):
+    for payload in ("old new", "old", "new"):
+        log = deliver(tmp_path / "log", "words", payload)
+    messages = word_counts.WORDS.read(spark, log, options={"maxFilesPerTrigger": "1"})
+    baseline, folder = feed(spark, ["old old old unused"]), tmp_path / "job"
+    job = word_counts.counts_over_baseline(messages, baseline, str(folder), keep_new_words=True)
+    assert rows_of(job.run()) == [(NOON, "new", 2, 0, 2), (NOON, "old", 2, 3, 5)]
+    assert len(list(folder.glob("counts/*/batch-*"))) == 3
+
+
+def test_a_closed_window_is_delivered_once_and_takes_no_latecomers(spark, tmp_path):
+    log = deliver(tmp_path / "log", "words", "a")
+    messages = word_counts.WORDS.read(spark, log)
+    job = word_counts.closed_window_counts(messages, str(tmp_path / "job"), lateness=60)
+    assert rows_of(job.run()) == []
+    deliver(tmp_path / "log", "words", "b", sent=NOON + timedelta(seconds=70))
+    assert rows_of(job.run()) == [(NOON, "a", 1)]
+    deliver(tmp_path / "log", "words", "a")
+    assert rows_of(job.run()) == [(NOON, "a", 1)]
+
+
 def test_counts_can_be_read_while_the_stream_runs(spark, tmp_path):
     messages = word_counts.WORDS.read(spark, deliver(tmp_path / "log", "words", "a"))
     job = word_counts.window_counts(messages, str(tmp_path / "job"))

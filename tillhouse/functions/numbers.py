@@ -1,6 +1,7 @@
 """Numbers held as text, and exact money."""
 
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,7 +41,12 @@ def money(value: Column | str) -> Column:
 
     Sums of the result are exact, so they do not depend on how the rows are partitioned.
     """
-    return (F.col(value) if isinstance(value, str) else value).try_cast("decimal(38,2)")
+    value = F.col(value) if isinstance(value, str) else value
+    # Spark casts a double to a decimal by way of its text. Whole cents, the usual case, need not.
+    cents = F.rint(value * 100)
+    is_whole_cents = (F.abs(value) < 1e12) & (cents / 100 == value)
+    from_cents = cents.try_cast("bigint").try_cast("decimal(15,0)") * F.lit(Decimal("0.01"))
+    return F.when(is_whole_cents, from_cents).otherwise(value.try_cast("decimal(38,2)"))
 
 
 def is_finite(name: str) -> Column:

@@ -1,4 +1,4 @@
-"""Running a declared report over an event table."""
+"""Running a declared report over any table of timed events."""
 
 from datetime import datetime, timedelta
 from importlib import resources
@@ -13,7 +13,7 @@ from tillhouse.functions.text import column
 from tillhouse.functions.times import in_utc
 from tillhouse.operators.ranking import with_position
 from tillhouse.plans.report_spec import AGGREGATES, ReportSpec, one_of
-from tillhouse.sources.events import Events
+from tillhouse.sources.formats import AnyTable
 
 
 def standard_spec(name: str) -> ReportSpec:
@@ -23,7 +23,7 @@ def standard_spec(name: str) -> ReportSpec:
 
 
 def run_report(
-    events: Events, spec_file: str, page: int | None = None, time_column: str = "ts"
+    events: AnyTable, spec_file: str, page: int | None = None, time_column: str = "ts"
 ) -> DataFrame:
     """Run the report in a JSON specification file.
 

@@ -78,7 +78,7 @@ def latest_lines(hub: DataFrame) -> DataFrame:
 
 def current_hub(spark: SparkSession, table: str) -> BatchTable:
     """The table that `merge_load` keeps: every order line once, with all its columns."""
-    return BatchTable(spark, table, HUB.schema, latest_lines)
+    return BatchTable(spark, table, HUB.schema, latest_lines, compact_after=4)
 
 
 def merge_load(hub: Hub, table: str, rejects: str, compact: bool = False) -> DataFrame:
@@ -93,9 +93,11 @@ def merge_load(hub: Hub, table: str, rejects: str, compact: bool = False) -> Dat
     with tuned(hub.sparkSession, {"spark.sql.codegen.maxFields": len(HUB_COLUMNS)}):
         set_aside(hub.where(~has_key), rejects, "hub rows")
     current = current_hub(hub.sparkSession, table)
-    current.merge(latest_lines(hub.where(has_key)))
-    if compact:
-        current.compact()
+    # Short batches of so many columns stay in the processor's cache while they become rows.
+    with tuned(hub.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": 512}):
+        current.merge(latest_lines(hub.where(has_key)))
+        if compact:
+            current.compact()
     return current.read()
 
 

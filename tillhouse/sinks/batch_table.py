@@ -13,8 +13,10 @@ from tillhouse.sinks.files import save
 
 MergeRule = Callable[[DataFrame], DataFrame]
 
-# How much of a snapshot compaction may rewrite, on average, for each batch that came in.
-_REWRITE_BYTES_PER_BATCH = 2**30
+# A compaction is due when the batches have earned it: each may have this much of the snapshot
+# rewritten, plus a multiple of its own size.
+_REWRITE_BYTES_PER_BATCH = 2**28
+_REWRITE_FACTOR = 4
 
 
 def latest_wins(keys: Sequence[str], newest_first: Order) -> MergeRule:
@@ -119,7 +121,9 @@ class BatchTable:
         if self.compact_after is None or n_batches < self.compact_after:
             return False
         snapshot_bytes = folders.size_in_bytes(self.spark, self._snapshot(first)) if first else 0
-        return n_batches * _REWRITE_BYTES_PER_BATCH >= snapshot_bytes
+        batch_bytes = folders.size_in_bytes(self.spark, self._generation(first)) - snapshot_bytes
+        earned = n_batches * _REWRITE_BYTES_PER_BATCH + batch_bytes * _REWRITE_FACTOR
+        return earned >= snapshot_bytes
 
     def _generation(self, first: int) -> str:
         return _folder(self.path, "generation", first)

@@ -1,6 +1,7 @@
 """Sources whose format is named at run time."""
 
 from collections.abc import Mapping, Sequence
+from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -50,6 +51,24 @@ def read_files(
     return spark.read.load(path_list(paths), file_format, schema, **options)
 
 
+class AnyFiles:
+    """Files of any format and schema, for jobs that work on whatever columns they are given."""
+
+    def read(
+        self,
+        spark: SparkSession,
+        paths: Paths,
+        *,
+        file_format: str = "parquet",
+        schema: str | None = None,
+        header: bool = False,
+    ) -> DataFrame:
+        return read_files(spark, paths, file_format, schema, header=header)
+
+
+AnyTable = Annotated[DataFrame, AnyFiles()]
+
+
 def read_connector(spark: SparkSession, connector: str, options: Mapping[str, str]) -> DataFrame:
     """Open a table of an external store. Spark hands later filters and column lists to it."""
     return spark.read.format(CONNECTOR_ALIASES.get(connector, connector)).options(**options).load()

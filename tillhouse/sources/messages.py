@@ -1,6 +1,6 @@
 """Streams of messages. Whatever the source, a message has the columns of `MESSAGE_LOG`."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +20,12 @@ MESSAGE_LOG = Table(
 KAFKA = "kafka://"
 SOCKET = "socket://"
 
-# A backlog is worked off in batches of this size, each of them committed by itself.
-MAX_BATCH_BYTES = 64 * 2**30
+_FOLDER_OPTIONS = {
+    # A backlog is worked off in batches of this size, each of them committed by itself.
+    "maxBytesPerTrigger": 64 * 2**30,
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 @dataclass(frozen=True)
@@ -41,35 +45,36 @@ class Messages:
         *,
         topics: Sequence[str] = (),
         file_format: str | None = None,
-        max_batch_bytes: int = MAX_BATCH_BYTES,
+        options: Mapping[str, str] | None = None,
     ) -> DataFrame:
         """Open kafka://host:port[,host:port], socket://host:port, or a folder to watch.
 
         A folder holds a message log as Parquet or, with `file_format` text, one message per line.
         Text and sockets have no topics to choose from, and a socket cannot replay after a stop.
+        `options` go to Spark's reader, for instance Kafka's security settings or a batch limit.
         """
-        topics = list(topics or self.topics)
+        topics, options = list(topics or self.topics), dict(options or {})
+
+        def reader(defaults: dict) -> DataStreamReader:
+            chosen = defaults | options
+            if "maxFilesPerTrigger" in options:
+                chosen.pop("maxBytesPerTrigger", None)
+            return spark.readStream.options(**chosen)
+
         if source.startswith(KAFKA):
-            reader = spark.readStream.format("kafka").options(**kafka_options(source, topics))
-            return from_kafka(reader.load())
+            return from_kafka(reader(kafka_options(source, topics)).load(format="kafka"))
         if source.startswith(SOCKET):
             host, _, port = source.removeprefix(SOCKET).rpartition(":")
-            options = {"host": host, "port": port, "includeTimestamp": True}
-            lines = spark.readStream.format("socket").options(**options).load()
-            return _from_lines(lines, "socket", F.col("timestamp"))
-        reader, path = _file_reader(spark, max_batch_bytes), _as_pattern(spark, source)
+            socket = reader({"host": host, "port": port, "includeTimestamp": True})
+            return _from_lines(socket.load(format="socket"), "socket", F.col("timestamp"))
+        files, path = reader(_FOLDER_OPTIONS), _as_pattern(spark, source)
         if (file_format or self.file_format) == "text":
-            lines = reader.text(path, recursiveFileLookup=True)
+            lines = files.text(path, recursiveFileLookup=True)
             return _from_lines(lines, "files", F.col("_metadata.file_modification_time"))
-        log = reader.schema(MESSAGE_LOG.schema).parquet(path)
+        log = files.schema(MESSAGE_LOG.schema).parquet(path)
         return log.where(F.col("topic").isin(topics)) if topics else log
 
 
-def _file_reader(spark: SparkSession, max_batch_bytes: int) -> DataStreamReader:
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    return spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
-
-
 def _as_pattern(spark: SparkSession, path: str) -> str:
     """A file stream takes a folder or a pattern, so a single file is named by a pattern."""
     if not folders.is_file(spark, path):

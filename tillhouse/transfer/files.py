@@ -6,11 +6,10 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from tillhouse import folders
 from tillhouse.functions.text import column, single_line
-from tillhouse.shop.tables import Products
 from tillhouse.sinks.files import save, save_text
 from tillhouse.sinks.hadoop_files import SEQUENCE_FILE, save_pairs
 from tillhouse.sources.documents import Lines
-from tillhouse.sources.formats import Paths, read_files
+from tillhouse.sources.formats import AnyTable, Paths, read_files
 from tillhouse.sources.lines import read_text
 from tillhouse.sources.sequence_files import read_sequence_files
 
@@ -68,7 +67,7 @@ def convert(
     return save(rows, output, output_format, replace=replace, header=header)
 
 
-def archive_records(records: Products, output: str) -> DataFrame:
+def archive_records(records: AnyTable, output: str) -> DataFrame:
     """Save records as self-describing binary files, and load them back with no schema given."""
     save(records, output)
     return records.sparkSession.read.parquet(output)
