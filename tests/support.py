@@ -76,9 +76,7 @@ def run_duckdb(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _bag(rows: Iterable[tuple]) -> Counter:
     def comparable(value: object) -> object:
-        if isinstance(value, float):
-            return "NaN" if math.isnan(value) else float(f"{value:.14g}")
-        return value
+        return "NaN" if isinstance(value, float) and math.isnan(value) else value
 
     return Counter(tuple(map(comparable, row)) for row in rows)
 

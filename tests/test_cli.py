@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import rows_of, text_lines, write_files
@@ -18,6 +20,11 @@ def test_every_job_explains_itself(capsys):
         assert f"tillhouse {name}" in capsys.readouterr().out
 
 
+def test_every_job_is_in_the_catalogue():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in COMMANDS if f"| `{name}` |" not in catalogue] == []
+
+
 def test_a_report_from_headerless_files(spark, tmp_path):
     write_files(
         tmp_path,

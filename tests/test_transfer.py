@@ -5,12 +5,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support import data_files, feed, frame, physical_plan, rows_of, text_lines, write_files
-from tillhouse.shop.tables import ORDERS
+from tillhouse.shop.orders import revenue_per_day
+from tillhouse.shop.tables import ITEMS, ORDERS
 from tillhouse.sinks.files import save
 from tillhouse.sinks.hadoop_files import save_pairs
 from tillhouse.sources.database import SETTINGS_PREFIX, Database
 from tillhouse.sources.sequence_files import read_sequence_files
-from tillhouse.transfer import databases, files
+from tillhouse.transfer import catalog, databases, files
 
 ORDER_ROWS = [(1, "day ", 2**62, "COMPLETE"), (2, None, None, ""), (30, "a|b", 7, None)]
 
@@ -64,6 +65,27 @@ def test_pairs_in_other_output_formats(spark, tmp_path):
     assert text_lines(tmp_path / "custom") == ["1\t a1"]
 
 
+def test_appending_keeps_the_files_of_a_table_that_the_catalog_has_forgotten(spark, tmp_path):
+    orders, location = frame(spark, ORDERS.schema, ORDER_ROWS), str(tmp_path / "orders")
+    catalog.append_orders(orders.where("order_id = 1"), "forgotten", location)
+    spark.sql("DROP TABLE forgotten")
+    catalog.append_orders(orders.where("order_id > 1"), "forgotten", location)
+    assert rows_of(spark.table("forgotten")) == ORDER_ROWS
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, sample_dir, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plain, bucketed = [], []
+    for table in (ORDERS, ITEMS):
+        name = f"bucketed_{table.name}"
+        plain.append(table.load(spark, sample_dir))
+        catalog.create_bucketed(plain[-1], name, "order_id", 4, str(tmp_path / name))
+        bucketed.append(table.read(spark, name, file_format="table"))
+    revenue = revenue_per_day(*bucketed)
+    assert "hashpartitioning(order_id" not in physical_plan(revenue)
+    assert rows_of(revenue) == rows_of(revenue_per_day(*plain))
+
+
 @pytest.fixture
 def shop_database(spark, configure):
     """An embedded in-memory database, configured as 'shop', with an empty orders table."""

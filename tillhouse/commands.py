@@ -120,6 +120,7 @@ COMMANDS = {
     "look-up-employees": databases.look_up_employees,
     "query-source": databases.query_source,
     "append-orders": catalog.append_orders,
+    "create-bucketed": catalog.create_bucketed,
     "reconcile-months": catalog.reconcile_months,
     # Streams
     "stream-window-counts": word_counts.window_counts,

@@ -36,7 +36,7 @@ DEFAULT_BUCKET_RULE = "IF(customer_id >= 2, 1, 0)"
 
 
 def csv_to_parquet(payments: CsvLines, output: str, header: bool = True) -> DataFrame:
-    """Convert the files to Parquet with text columns. An existing `output` is an error.
+    """Convert payment files to Parquet with text columns. An existing `output` is an error.
 
     Nothing is validated or trimmed: missing and empty fields are null, further ones are dropped.
     """
@@ -53,7 +53,7 @@ def csv_to_parquet(payments: CsvLines, output: str, header: bool = True) -> Data
 
 
 def amount_summary(payments: CsvLines, rejects: str | None = None) -> DataFrame:
-    """Count, total, mean, least and greatest amount, and the number of lines rejected."""
+    """Count, total, mean, least and greatest payment, and the number of lines rejected."""
     set_aside(PAYMENT.rejected(payments), rejects, "payment lines")
     amount = F.when(PAYMENT.fits(), PAYMENT.values()["amount"]).alias("amount")
     total, n_payments = F.sum("amount").cast("double"), F.count("amount")

@@ -31,7 +31,7 @@ PRODUCT = LineLayout(
 
 
 def ingest_products(products: ProductLines, output: str) -> DataFrame:
-    """Sort the lines into a typed table and a quarantine in one pass; return every line's fate.
+    """Sort product lines into a typed table and a quarantine in one pass, and return them all.
 
     The typed rows are in `output`/accepted=true. The rejected lines are in `output`/accepted=false,
     unchanged, with their file, line number and the reason.

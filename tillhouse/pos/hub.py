@@ -27,7 +27,7 @@ def _folder_name(value: Column, pattern: str) -> Column:
 
 
 def load_hub(hub: Hub, output: str) -> DataFrame:
-    """Store the export as Parquet by territory and business date; return its control totals.
+    """Store the hub export as Parquet by territory and business date; return its control totals.
 
     The files keep all columns as they came. Missing and damaged values share the folder `other`,
     so a bad export cannot create countless folders or names that a file system refuses.

@@ -28,7 +28,7 @@ def write_sharded(rows: DataFrame, path: str, key: str, n_shards: int) -> None:
 
 
 def look_up(spark: SparkSession, path: str, value: int | str | None) -> DataFrame:
-    """The rows with this key. Only its shard is read, and there only row groups that span it."""
+    """Fetch one key's rows from a sharded table, reading only the shard that can hold them."""
     layout = folders.read_note(spark, f"{path}/{_LAYOUT_NOTE}")
     schema = StructType.fromJson(layout["schema"])
     wanted = F.lit(value).cast(schema[layout["key"]].dataType)

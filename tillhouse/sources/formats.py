@@ -1,6 +1,7 @@
 """Sources whose format is named at run time."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,12 +36,16 @@ def read_files(
 ) -> DataFrame:
     """Read several files or folders as one table. Without a schema, the types are inferred.
 
+    With the format `table`, the paths are names in the session's catalog.
+
     `multi_line` allows line breaks inside a record: in quoted CSV values, or anywhere in a JSON
     document. It also keeps a tab-delimited row whose fields are all empty, which Spark otherwise
     skips as a blank line. Files read that way cannot be split between tasks, so it is off by
     default. Multi-line CSV records end with a line feed unless the option `lineSep` says
     otherwise; left to guess, the parser takes the first line break it meets, even inside a value.
     """
+    if file_format == "table":
+        return reduce(DataFrame.unionByName, map(spark.table, path_list(paths)))
     if multi_line:
         options = {"multiLine": True} | options
     if file_format == "csv":

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 def read_sequence_files(
     spark: SparkSession, path: str, key_type: str = "string", min_splits: int | None = None
 ) -> DataFrame:
-    """Each record's `record_key`, null in files without keys, and its text `record_value`."""
+    """Read SequenceFiles as `record_key`, null if they have no keys, and text `record_value`."""
     records = spark.sparkContext.sequenceFile(path, minSplits=min_splits)
     schema = f"record_key {key_type}, record_value string"
     return spark.createDataFrame(records, schema)

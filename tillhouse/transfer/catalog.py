@@ -1,15 +1,35 @@
-"""Orders kept as a named table of the session's catalog."""
+"""Named tables of the session's catalog."""
 
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import folders
 from tillhouse.shop.tables import Orders
+from tillhouse.sources.formats import AnyTable
 
 
 def append_orders(orders: Orders, table: str, location: str | None = None) -> None:
     """Append a load to the table. The first creates it, in `location` or else in the warehouse."""
-    orders.write.saveAsTable(table, format="parquet", mode="append", path=location)
+    spark = orders.sparkSession
+    # Left to create the table itself, an appending writer would first empty the location.
+    if not spark.catalog.tableExists(table):
+        if location:
+            folders.create(spark, location)
+        spark.catalog.createTable(table, location, "parquet", orders.schema)
+    orders.write.saveAsTable(table, format="parquet", mode="append")
+
+
+def create_bucketed(
+    rows: AnyTable, table: str, key: str, n_buckets: int, location: str | None = None
+) -> None:
+    """Create a table hashed and sorted by `key`, so that joins and totals on it need no shuffle.
+
+    It pays for tables that many reports join, such as orders and items by order_id. Give both the
+    same number of buckets. A bucket is one task's work, so the key must not have hot values.
+    """
+    writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+    writer.saveAsTable(table, format="parquet", path=location)
 
 
 def location_of(spark: SparkSession, table: str) -> str:
