@@ -49,7 +49,7 @@ def test_loads_merge_in_any_order_and_twice(spark, tmp_path):
     expected = [("o1", "corrected"), ("o2", "as sent")]
     assert current.columns == list(HUB_COLUMNS)
     assert rows_of(current.select("pos_ord_key_id", "pos_itm_sds")) == expected
-    assert spark.read.parquet(rejects).count() == 1
+    assert rows_of(spark.read.parquet(rejects).groupBy("load").count().drop("load")) == [(1,), (1,)]
 
 
 def test_the_last_dictionary_line_wins_and_broken_ones_are_set_aside(spark, tmp_path):

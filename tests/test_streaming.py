@@ -129,6 +129,13 @@ def test_a_closed_window_is_delivered_once_and_takes_no_latecomers(spark, tmp_pa
     assert rows_of(job.run()) == [(NOON, "a", 1)]
 
 
+def test_a_restart_must_keep_the_window(spark, tmp_path):
+    messages = word_counts.WORDS.read(spark, deliver(tmp_path / "log", "words", "a"))
+    word_counts.window_counts(messages, str(tmp_path / "job"), length=10).run()
+    with pytest.raises(ValueError, match="other settings"):
+        word_counts.window_counts(messages, str(tmp_path / "job"), length=20).run()
+
+
 def test_counts_can_be_read_while_the_stream_runs(spark, tmp_path):
     messages = word_counts.WORDS.read(spark, deliver(tmp_path / "log", "words", "a"))
     job = word_counts.window_counts(messages, str(tmp_path / "job"))

@@ -66,6 +66,15 @@ def read_note(spark: SparkSession, path: str) -> dict:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Record the settings that a folder's work began with, and refuse to go on with others."""
+    note = f"{folder}/settings.json"
+    if not exists(spark, note):
+        write_note(spark, note, settings)
+    elif (pinned := read_note(spark, note)) != settings:
+        raise ValueError(f"the work in {folder} was started with other settings: {pinned}")
+
+
 def run_stamp(moment: datetime | None = None) -> str:
     """The UTC time of a run as dd-MM-yyyy-HH-mm-ss, for naming its output folder."""
     return (moment or datetime.now(UTC)).astimezone(UTC).strftime("%d-%m-%Y-%H-%M-%S")

@@ -19,6 +19,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def input_bytes(rows: DataFrame, max_files: int) -> float:
     """The size of the files behind the rows; infinite if there are none or too many to ask."""
+    # Left in the JVM, since `rows.inputFiles()` would fetch a million names one call at a time.
     files = rows._jdf.inputFiles()
     if not 0 < len(files) <= max_files:
         return float("inf")

@@ -31,11 +31,7 @@ class Run:
     def start(cls, spark: SparkSession, work: str, run_id: str | None, settings: dict) -> "Run":
         """Begin a run under `work`, or resume the one with this id and the same settings."""
         folder = f"{work}/{run_id or folders.unique_name()}"
-        note = f"{folder}/settings.json"
-        if not folders.exists(spark, note):
-            folders.write_note(spark, note, settings)
-        elif folders.read_note(spark, note) != settings:
-            raise ValueError(f"run {run_id} was started with other settings; use a new run id")
+        folders.pin_settings(spark, folder, settings)
         return cls(spark, folder)
 
     def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:

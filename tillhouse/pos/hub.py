@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.folders import unique_name
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, Hub
 from tillhouse.session import tuned
@@ -85,13 +86,13 @@ def merge_load(hub: Hub, table: str, rejects: str, compact: bool = False) -> Dat
     """Merge one load of re-sent, late and corrected lines into the current table and return it.
 
     A row's own times decide which version wins, so loads may come in any order or twice. Rows
-    without an order key or line number cannot be matched and are quarantined in `rejects`.
-    `compact` also rewrites the table without its outdated versions, which makes reads cheaper.
+    without an order key or line number cannot be matched and are quarantined, load by load, in
+    `rejects`. `compact` also rewrites the table without its outdated versions, for cheaper reads.
     """
     has_key = F.col("pos_ord_key_id").isNotNull() & F.col("pos_itm_line_seq_nu").isNotNull()
     # Lets Spark test the key on column batches instead of first assembling every wide row.
     with tuned(hub.sparkSession, {"spark.sql.codegen.maxFields": len(HUB_COLUMNS)}):
-        set_aside(hub.where(~has_key), rejects, "hub rows")
+        set_aside(hub.where(~has_key), f"{rejects}/load={unique_name()}", "hub rows")
     current = current_hub(hub.sparkSession, table)
     # Short batches of so many columns stay in the processor's cache while they become rows.
     with tuned(hub.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": 512}):

@@ -17,8 +17,8 @@ def hub_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's latest version, after loading the originals and then the corrections."""
     rows, work = HUB.load(spark, data_dir), scratch_path(spark, "hub")
     is_correction = F.col("last_updt_ts").isNotNull()
-    hub.merge_load(rows.where(~is_correction), f"{work}/table", f"{work}/keyless/first")
-    current = hub.merge_load(rows.where(is_correction), f"{work}/table", f"{work}/keyless/later")
+    hub.merge_load(rows.where(~is_correction), f"{work}/table", f"{work}/keyless")
+    current = hub.merge_load(rows.where(is_correction), f"{work}/table", f"{work}/keyless")
     return current.select(
         *hub.LINE_KEY, hub.version_ts().alias("version_ts"), "pos_itm_tot_qt", "pos_itm_net_tot_am"
     )

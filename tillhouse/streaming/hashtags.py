@@ -91,4 +91,5 @@ def popular_hashtags(
 
     tagged = messages.where(F.col("sent_ts").isNotNull() & F.col("payload").contains("#"))
     writer = tagged.select("sent_ts", "payload").writeStream.foreachBatch(rank_anew)
-    return StreamJob(writer, folder, lambda: rankings.read().drop("batch_no"))
+    settings = {"lengths": sorted(lengths), "slide": slide, "k": k}
+    return StreamJob(writer, folder, lambda: rankings.read().drop("batch_no"), settings)

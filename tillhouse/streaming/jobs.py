@@ -5,10 +5,11 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillhouse import folders
 from tillhouse.sinks.batch_table import BatchTable
 
 log = logging.getLogger(__name__)
@@ -24,14 +25,18 @@ class StreamJob:
     Attributes:
         result: Reads the output as of the last finished batch. It needs no running stream, so
             any application can define the job on the same folder and call it.
+        settings: The parameters that shape the output. A restart must not change them.
     """
 
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame | None]
+    settings: dict | None = None
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch at this interval, such as '2 seconds'; without one, stop when caught up."""
+        if self.settings:
+            folders.pin_settings(SparkSession.active(), self.folder, self.settings)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoint"
         return self.writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
@@ -72,11 +77,11 @@ def _report_batches(query: StreamingQuery, last_reported: int) -> int:
     return batches[-1].batchId if batches else last_reported
 
 
-def into_files(rows: DataFrame, folder: str) -> StreamJob:
+def into_files(rows: DataFrame, folder: str, settings: dict | None = None) -> StreamJob:
     """Append a stream's rows to Parquet files, each row exactly once."""
     spark, path = rows.sparkSession, f"{folder}/rows"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
+    return StreamJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(path), settings)
 
 
 def into_table(

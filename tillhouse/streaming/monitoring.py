@@ -60,4 +60,5 @@ def interval_traffic(messages: AnyMessages, folder: str, seconds: int = 5) -> St
             )
         )
 
-    return StreamJob(into_table(arrivals, intervals, _combined), folder, traffic)
+    writer = into_table(arrivals, intervals, _combined)
+    return StreamJob(writer, folder, traffic, {"seconds": seconds})

@@ -5,6 +5,7 @@ Instead each batch's own counts are merged into a table that adds them up, and t
 holds no state. `closed_window_counts` is the alternative for those who accept a deadline.
 """
 
+from dataclasses import asdict
 from typing import Annotated
 
 from pyspark.sql import DataFrame
@@ -71,7 +72,7 @@ def window_counts(
             counts.merge(_count_windows(batch, window), number)
 
     writer = _timed_lines(messages).writeStream.foreachBatch(add_counts)
-    return StreamJob(writer, folder, counts.read)
+    return StreamJob(writer, folder, counts.read, asdict(window))
 
 
 def closed_window_counts(
@@ -93,7 +94,7 @@ def closed_window_counts(
         .agg(F.count("*").alias("n_times"))
     )
     window_start = in_utc(F.col("window.start")).alias("window_start")
-    return into_files(counts.select(window_start, "word", "n_times"), folder)
+    return into_files(counts.select(window_start, "word", "n_times"), folder, {"length": length})
 
 
 def counts_over_baseline(
@@ -119,7 +120,8 @@ def counts_over_baseline(
     counts = _counts_table(messages, folder, schema, "n_stream")
     n_total = F.col("n_stream") + F.col("n_baseline")
     writer = into_table(_timed_lines(messages), counts, with_baseline)
-    return StreamJob(writer, folder, lambda: counts.read().withColumn("n_total", n_total))
+    settings = {"length": length, "keep_new_words": keep_new_words}
+    return StreamJob(writer, folder, lambda: counts.read().withColumn("n_total", n_total), settings)
 
 
 def delivery_counts(lines: WatchedLines, folder: str) -> StreamJob:
