@@ -1,5 +1,7 @@
 """Every query against its statement in SQL, on the sample tables and on the awkward ones."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from inspect import getmembers, isfunction
 
@@ -9,7 +11,7 @@ from tests.support import assert_matches_sql
 
 PACKAGES = ["feeds", "plans", "pos", "shop", "streaming", "text", "transfer"]
 
-# SQL cannot state these; they are checked by brute force in their packages' tests.
+# These are checked by brute force in their packages' tests instead.
 WITHOUT_SQL = {"approx_distinct_orders", "customer_partition_sizes", "feed_delivery_quality"}
 
 
@@ -25,6 +27,21 @@ def queries_with_sql() -> list:
     return cases
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[str, Future]]:
+    """Start the comparisons of all selected tests. One at a time would leave most cores idle."""
+    data_dirs = {"sample": sample_dir, "awkward": awkward_dir}
+
+    def compare(query, sql, tables):
+        assert_matches_sql(query(spark.newSession(), data_dirs[tables]), sql, data_dirs[tables])
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_matches_sql(query(spark, data_dir), sql, data_dir)
+def test_query_matches_its_sql(request, comparisons, query, sql, tables):
+    comparisons[request.node.name].result()
