@@ -160,6 +160,9 @@ def test_daily_deltas_go_on_after_a_stop(spark, tmp_path, monkeypatch):
     current = snapshots.person_table(spark, table).read().select("line")
     assert rows_of(current) == [("02, b",), ("1, z",), ("3, c",), ("4, d",)]
 
+    only_the_next_day = snapshots.apply_daily_deltas(base, feed(spark, ["5, e"], day=14), table)
+    assert rows_of(only_the_next_day) == [(date(2024, 3, 14), 1, 0, 0, 0, 5)]
+
 
 def outcome_of(layout, line):
     """What a layout should make of a line, worked out without Spark."""

@@ -29,6 +29,11 @@ PERSON_LINE = LineLayout("person", {"person_id": INTEGER}, surplus=True)
 # A day's batch in the person table is numbered by the day's ordinal; the base comes before all.
 _BASE_BATCH = 0
 
+_REPORT_SCHEMA = (
+    "drop_date date, n_inserted bigint, n_updated bigint, n_unchanged bigint, n_rejected bigint, "
+    "n_persons bigint"
+)
+
 
 def _together(base: DataFrame, delta: DataFrame) -> DataFrame:
     marked_base = base.withColumn("is_delta", F.lit(False))
@@ -78,7 +83,8 @@ def apply_daily_deltas(
     """Upsert the deltas into the stored table day by day, and report what each day changed.
 
     A day is applied whole or not at all and costs only its own lines. A later call goes on with
-    the first day after the last one applied, so a day's files must be complete when it runs.
+    the first day after the last one applied, so a day's files must be complete when it runs. The
+    report covers the days in `delta` and takes one pass over the table's history.
     """
     persons = person_table(base.sparkSession, table)
     set_aside(PERSON_LINE.rejected(base.unionByName(delta)), rejects, "person lines")
@@ -95,7 +101,7 @@ def apply_daily_deltas(
     by_day = store(changes, scratch_path(persons.spark, "days"), partition_by=["drop_date"])
     for (day,) in sorted(by_day.select("drop_date").distinct().collect()):
         persons.merge(by_day.where(F.col("drop_date") == day), day.toordinal())
-    return _daily_changes(persons.read_batches(), PERSON_LINE.rejected(delta))
+    return _daily_changes(persons.read_batches(), delta)
 
 
 def _last_lines(lines: DataFrame, *keys: str) -> DataFrame:
@@ -103,24 +109,26 @@ def _last_lines(lines: DataFrame, *keys: str) -> DataFrame:
     return last.select("person_id", "line", "drop_date")
 
 
-def _daily_changes(history: DataFrame, rejected: DataFrame) -> DataFrame:
+def _daily_changes(history: DataFrame, delta: DataFrame) -> DataFrame:
     """Count each day's changes. The history has at most one row per person and day."""
     line_before = F.lag("line").over(Window.partitionBy("person_id").orderBy("drop_date"))
-    outcome = (
+    change = (
         F.when(line_before.isNull(), "inserted")
         .when(line_before != F.col("line"), "updated")
         .otherwise("unchanged")
     )
-    outcomes = history.select("drop_date", outcome.alias("outcome")).unionByName(
-        rejected.select("drop_date", F.lit("rejected").alias("outcome"))
-    )
-    counts = (
-        F.count_if(F.col("outcome") == name).alias(f"n_{name}")
-        for name in ("inserted", "updated", "unchanged", "rejected")
+    validity = F.when(PERSON_LINE.fits(), "accepted").otherwise("rejected")
+    outcomes = history.select("drop_date", change.alias("outcome")).unionByName(
+        delta.select("drop_date", validity.alias("outcome"))
     )
-    per_day = outcomes.groupBy("drop_date").agg(*counts)
-    # One row per day. That of the base has no date: it starts the total and is not reported.
-    days = sorted(per_day.collect(), key=lambda day: day.drop_date or date.min)
-    sizes = accumulate(day.n_inserted for day in days)
-    report = [(*day, size) for day, size in zip(days, sizes, strict=True) if day.drop_date]
-    return history.sparkSession.createDataFrame(report, per_day.schema.add("n_persons", "long"))
+    kinds = ("inserted", "updated", "unchanged", "accepted", "rejected")
+    counts = (F.count_if(F.col("outcome") == kind).alias(kind) for kind in kinds)
+    # One row per day. That of the base has no date and starts the running total.
+    days = outcomes.groupBy("drop_date").agg(*counts).collect()
+    days.sort(key=lambda day: day.drop_date or date.min)
+    report = [
+        (day.drop_date, day.inserted, day.updated, day.unchanged, day.rejected, n_persons)
+        for day, n_persons in zip(days, accumulate(day.inserted for day in days), strict=True)
+        if day.accepted or day.rejected
+    ]
+    return history.sparkSession.createDataFrame(report, _REPORT_SCHEMA)

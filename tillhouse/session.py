@@ -21,9 +21,8 @@ PREFERRED_SETTINGS = {
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from spark-submit or `settings`."""
     spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
-    already_set = spark.conf.getAll
     for key, value in PREFERRED_SETTINGS.items():
-        if key not in already_set:
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
@@ -31,11 +30,14 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
 @contextmanager
 def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change settings that affect only speed, for the actions inside the block."""
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
