@@ -1,5 +1,6 @@
 """Every query against its statement in SQL, on the sample tables and on the awkward ones."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
@@ -7,7 +8,7 @@ from inspect import getmembers, isfunction
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 PACKAGES = ["feeds", "plans", "pos", "shop", "streaming", "text", "transfer"]
 
@@ -33,7 +34,9 @@ def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[str, F
     data_dirs = {"sample": sample_dir, "awkward": awkward_dir}
 
     def compare(query, sql, tables):
-        assert_matches_sql(query(spark.newSession(), data_dirs[tables]), sql, data_dirs[tables])
+        result = query(spark.newSession(), data_dirs[tables])
+        assert_matches_sql(result, sql, data_dirs[tables])
+        assert not re.search("Cartesian|NestedLoop|EvalPython", physical_plan(result))
 
     selected = [test for test in request.session.items if test.module is request.module]
     with ThreadPoolExecutor(4) as pool:

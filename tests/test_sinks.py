@@ -1,3 +1,4 @@
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -43,10 +44,13 @@ def test_a_job_may_rewrite_its_own_input(spark, tmp_path):
     assert rows_of(spark.read.parquet(output)) == [(1,), (2,)]
 
 
-def test_csv_keeps_every_value_but_empty_text(spark, tmp_path):
-    rows = frame(spark, "a string, no int, b string", [(t, no, t) for no, t in enumerate(TEXTS)])
-    save(rows, str(tmp_path / "csv"), "csv")
-    back = read_files(spark, str(tmp_path / "csv"), "csv", rows.schema, multi_line=True)
+@pytest.mark.parametrize("delimiter", [",", "\t"])
+def test_csv_keeps_every_value_but_empty_text(spark, tmp_path, delimiter):
+    texts = TEXTS + ["".join(each) for each in product(["", *'a ,"\\#\t\r\n'], repeat=4)]
+    rows = frame(spark, "a string, no int, b string", [(t, no, t) for no, t in enumerate(texts)])
+    path = str(tmp_path / "csv")
+    save(rows, path, "csv", sep=delimiter)
+    back = read_files(spark, path, "csv", rows.schema, delimiter=delimiter, multi_line=True)
     assert rows_of(back) == rows_of(rows.replace("", None))
 
 
