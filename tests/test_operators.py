@@ -79,6 +79,14 @@ def test_a_hot_list_is_built_in_pieces_and_joined_in_order(skewed):
     assert {key: n_pieces for key, _, n_pieces in joined}["hot"] > 1
 
 
+def test_pieces_are_bounded_however_large_a_partition_is(spark, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    rows = spark.range(10_000).withColumn("key", F.col("id") * 0)
+    pieces = lists.value_pieces(rows, ["key"], "id", ",").orderBy("piece_no").collect()
+    assert max(piece.n_values for piece in pieces) == lists.PIECE_ROWS
+    assert ",".join(piece.text for piece in pieces) == ",".join(map(str, range(10_000)))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_join(spark, configure, how):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+PIECE_ROWS = 2048
+
 
 def _in_order(entry: Column, separator: str) -> Column:
     """Aggregate: sort structs whose last field is `text`, and join their texts."""
@@ -29,11 +31,13 @@ def list_pieces(
 ) -> DataFrame:
     """Rows of the keys, `piece_no`, `text` and `totals`: each group's list in rising `order`.
 
-    By default the pieces are even ranges of the sorted input. A caller who knows a `piece_no` that
-    rises with the order and bounds the pieces saves the shuffle into ranges.
+    The order must leave no ties. The rows are sorted into ranges and cut every `PIECE_ROWS` rows.
+    A caller who knows a `piece_no` that rises with the order and bounds the pieces saves that sort.
     """
     if piece_no is None:
-        rows, piece_no = rows.repartitionByRange(*keys, *order), F.spark_partition_id()
+        in_ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        rows, order = in_ranges.withColumn("_row", F.monotonically_increasing_id()), ["_row"]
+        piece_no = F.expr(f"_row DIV {PIECE_ROWS}")
     entry = F.struct(*order, text.alias("text"))
     return rows.groupBy(*keys, piece_no.alias("piece_no")).agg(
         _in_order(entry, separator).alias("text"), *totals

@@ -22,8 +22,6 @@ log = logging.getLogger(__name__)
 STOP_WORDS = SideFile("stop_words.txt")
 StopWordLines = Annotated[DataFrame, STOP_WORDS]
 
-_LINES_PER_PIECE = 50_000
-
 
 def word_count(lines: Lines) -> DataFrame:
     """How often each word occurs. Each task counts its own lines before anything is shuffled."""
@@ -92,7 +90,7 @@ def concatenate_files(lines: AllFeeds) -> DataFrame:
         text=F.col("line"),
         separator="",
         totals=[F.count("*").alias("n_lines"), F.sum(F.size(words("line"))).alias("n_words")],
-        piece_no=F.expr(f"line_no DIV {_LINES_PER_PIECE}"),
+        piece_no=F.expr(f"line_no DIV {lists.PIECE_ROWS}"),
     )
     return pieces.groupBy("file_path").agg(
         lists.joined_pieces("").alias("joined_text"),
