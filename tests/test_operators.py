@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of
 from tillhouse.operators import lists, placement, ranking
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, join_summary
 from tillhouse.operators.windows import SlidingWindow
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -116,6 +116,14 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, configur
     assert "Broadcast" not in physical_plan(join_lookup(rows, lookup, ["key"]))
 
 
+def test_a_small_summary_spares_a_large_table_the_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    rows = placement.materialize(spark.range(100_000).selectExpr("id % 3 AS key", "hash(id) AS x"))
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert "Exchange hash" not in physical_plan(joined)
+    assert rows_of(joined.drop("x").distinct()) == [(0, 33_334), (1, 33_333), (2, 33_333)]
+
+
 def test_only_inputs_with_few_splits_are_spread(skewed):
     one_file = placement.materialize(skewed.coalesce(1))
     cores = skewed.sparkSession.sparkContext.defaultParallelism

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import json_values as json
 from tillhouse.functions.numbers import AMOUNT, INTEGER
 from tillhouse.operators import placement
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_summary
 from tillhouse.operators.lists import joined_pieces, value_pieces
 from tillhouse.operators.ranking import with_position
 from tillhouse.sinks.files import set_aside, store
@@ -89,9 +89,7 @@ def customer_buckets(
     )
     stored = store(customers, output, partition_by=["bucket_no"])
     sizes = stored.groupBy("bucket_no").agg(F.count("*").alias("bucket_customers"))
-    # Written out, the sizes are known to be small, and the long lists need no second shuffle.
-    with_sizes = join_lookup(stored, placement.materialize(sizes), ["bucket_no"])
-    return with_sizes.select(*stored.columns, "bucket_customers")
+    return join_summary(stored, sizes, ["bucket_no"]).select(*stored.columns, "bucket_customers")
 
 
 def _bucket_no(rule: str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.placement import input_bytes
+from tillhouse.operators.placement import input_bytes, materialize
 
 _SAMPLE_FRACTION = 0.01
 _HOT_KEY_ROWS = 20_000
@@ -36,6 +36,18 @@ def join_lookup(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`join_lookup` with an aggregate that has one row per key.
+
+    The summary of a large table is often small, but that is known only once it is computed. It is
+    written out first, so that a small one spares the rows a shuffle.
+    """
+    known_size = summary if _fits_broadcast(summary) else materialize(summary)
+    return join_lookup(rows, known_size, keys, how)
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return input_bytes(lookup, max_files=100) <= limit

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_summary
 from tillhouse.operators.placement import materialize
 
 Order = Sequence[Column | str]
@@ -97,4 +98,4 @@ def with_position_in_group(
         .select("_group", "_slice", (rows_before - F.col("_first_row") + 1).alias("_shift"))
     )
     position = (F.col("_row") + F.col("_shift")).alias(name)
-    return sliced.join(shifts, ["_group", "_slice"]).select(*rows.columns, position)
+    return join_summary(sliced, shifts, ["_group", "_slice"]).select(*rows.columns, position)

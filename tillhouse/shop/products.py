@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import lists, ranking
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_summary
 from tillhouse.shop.tables import Products
 
 _LISTED = ("product_id", "product_name", "price")
@@ -40,7 +40,7 @@ def products_sorted_by_price(products: Products) -> DataFrame:
     )
     n_dearer = priced.agg(F.count("*")).scalar() - F.col("n_not_dearer")
     desc_pos = n_dearer + F.col("asc_pos") - F.col("n_cheaper")
-    return join_lookup(rising, runs, ["known_price"], "left").select(
+    return join_summary(rising, runs, ["known_price"], "left").select(
         *_LISTED, "asc_pos", F.coalesce(desc_pos, "asc_pos").alias("desc_pos")
     )
 

@@ -10,6 +10,7 @@ from typing import Annotated
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_summary
 from tillhouse.operators.placement import materialize
 from tillhouse.sources.formats import Paths, format_of, path_list, read_files
 from tillhouse.sources.tables import Table
@@ -55,7 +56,7 @@ def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
         .select("file_path", "split", (lines_before - F.col("first_row") + 1).alias("shift"))
     )
-    return lines.join(shifts, ["file_path", "split"]).select(
+    return join_summary(lines, shifts, ["file_path", "split"]).select(
         "file_path", (F.col("row") + F.col("shift")).alias("line_no"), "drop_date", "line"
     )
 
