@@ -1,11 +1,13 @@
-"""Every query against its statement in SQL, on the sample tables and on the awkward ones."""
+"""Every query against its statement in SQL, on sample, awkward and empty tables."""
 
 import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from inspect import getmembers, isfunction
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_matches_sql, physical_plan
@@ -29,9 +31,17 @@ def queries_with_sql() -> list:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[str, Future]]:
+def empty_dir(awkward_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_table(table).slice(0, 0), folder / table.name)
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir, empty_dir) -> Iterator[dict[str, Future]]:
     """Start the comparisons of all selected tests. One at a time would leave most cores idle."""
-    data_dirs = {"sample": sample_dir, "awkward": awkward_dir}
+    data_dirs = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
     def compare(query, sql, tables):
         result = query(spark.newSession(), data_dirs[tables])
@@ -44,7 +54,7 @@ def comparisons(request, spark, sample_dir, awkward_dir) -> Iterator[dict[str, F
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
 def test_query_matches_its_sql(request, comparisons, query, sql, tables):
     comparisons[request.node.name].result()
