@@ -77,21 +77,22 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     running.add_argument("--conf", nargs="+", action=_KeyValues, metavar="KEY=VALUE")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     as_written = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("tillhouse", description=__doc__, formatter_class=as_written)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in COMMANDS.items():
+    for name, job in commands.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         options = jobs.add_parser(name, help=summary, description=about, formatter_class=as_written)
+        options.set_defaults(job_function=job)
         _add_job_options(options, job)
     return parser
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read the job's inputs, run it, and save or show what it returns."""
-    job, given = COMMANDS[options.job], vars(options)
+    job, given = options.job_function, vars(options)
     arguments = {"spark": spark} if "spark" in inspect.signature(job).parameters else {}
     for parameter in _parameters(job):
         name = parameter.name
@@ -112,8 +113,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, commands: Mapping[str, Callable] = COMMANDS) -> None:
+    options = build_parser(commands).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     run_job(build_session(f"tillhouse {options.job}", options.conf), options)

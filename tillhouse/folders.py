@@ -38,6 +38,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, as a process without Hadoop's settings needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
@@ -52,12 +58,16 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if name[0] not in "._")
 
 
-def write_note(spark: SparkSession, path: str, note: dict) -> None:
-    """Store a small JSON document, such as the settings or the details of a run."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     with publishing(spark, path) as staging:
         file_system, location = _locate(spark, staging)
         with closing(file_system.create(location, False)) as stream:
-            stream.write(json.dumps(note).encode())
+            stream.write(content)
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a small JSON document, such as the settings or the details of a run."""
+    write_bytes(spark, path, json.dumps(note).encode())
 
 
 def read_note(spark: SparkSession, path: str) -> dict:
