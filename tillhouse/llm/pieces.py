@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable, Iterable
 from itertools import islice
 from pathlib import Path
+from string import ascii_letters
 from struct import pack
 
 import numpy as np
@@ -24,7 +25,7 @@ _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # The split pattern of word-level vocabularies; none of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# Tokenizer steps that never join text across the last space or line feed before a word.
+# Tokenizer steps that never join text across the cuts of a `PieceEncoder`.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -64,18 +65,20 @@ def _splits_at_spaces(definition: dict) -> bool:
 class PieceEncoder:
     """Cuts texts where the tokenizer would cut them anyway, and encodes each new piece once.
 
-    A cut lies before the space or line feed that precedes a word. With a tokenizer that is not
-    known to split there, each whole text is one piece.
+    A cut lies before the space or line feed that precedes a word, and between a letter and a comma
+    or full stop. With a tokenizer that is not known to split there, each whole text is one piece.
     """
 
     def __init__(self, tokenizer_json: str, encode: Callable[[list[str]], Iterable[list[int]]]):
         definition = json.loads(tokenizer_json)
         self._encode, self._cache = encode, {}
-        self._starts_word = np.full(256, _splits_at_spaces(definition))
-        self._starts_word[_MAY_START_SPACE] = False
-        # White space before an added token ends a stretch of text, where it is split differently.
-        for token in definition["added_tokens"]:
-            self._starts_word[token["content"].encode()[0]] = False
+        self._starts_word, self._ends_word = np.zeros((2, 256), bool)
+        if _splits_at_spaces(definition):
+            added = [token["content"].encode() for token in definition["added_tokens"]]
+            # White space before an added token ends a stretch of text, and is split differently.
+            never = [*_MAY_START_SPACE, *(token[0] for token in added)]
+            self._starts_word = ~np.isin(np.arange(256), never)
+            self._ends_word[list(ascii_letters.encode())] = set(b",.").isdisjoint(b"".join(added))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and their bounds."""
@@ -83,6 +86,8 @@ class PieceEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        is_cut[before_marks + 1] = self._ends_word[data[before_marks]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = to_binaries(data, cuts).dictionary_encode()

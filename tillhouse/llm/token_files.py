@@ -7,9 +7,10 @@ only those of attempts that Spark commits reach the manifest, so retries cannot
 Tasks open the shards with `pyarrow.fs`: a shared mount, HDFS, S3 or GCS.
 """
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ _PIECES_PER_CALL = 256
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> PieceEncoder:
     """One encoder per worker process, so that its tasks share the pieces encoded so far."""
+    # Spark already runs one task on each core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -41,9 +44,8 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     def encode(pieces: list[str]) -> Iterator[list[int]]:
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             some = pieces[first : first + _PIECES_PER_CALL]
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids, edges = encoding.ids, np.searchsorted(encoding.word_ids, range(len(some) + 1))
-            yield from (ids[start:end] for start, end in pairwise(edges.tolist()))
+            encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            yield from [encoding.ids for encoding in encodings]
 
     return PieceEncoder(tokenizer_json, encode)
 
