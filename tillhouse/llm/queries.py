@@ -4,8 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
-from tillhouse.llm import bpe, decontamination, secret_scan, token_files
-from tillhouse.llm.tables import BENCHMARK, CORPUS
+from tillhouse.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    language_model,
+    licenses,
+    near_duplicates,
+    quality,
+    secret_scan,
+    token_files,
+)
+from tillhouse.llm.tables import BENCHMARK, CORPUS, LABELS
 from tillhouse.operators.placement import spread
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -31,6 +41,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_duplicates.duplicate_classes(_documents(spark, data_dir))
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return licenses.license_report(_documents(spark, data_dir))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and report each document as the shards give it back."""
     folder = folders.scratch_path(spark, "tokens")
@@ -40,6 +58,10 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return language_model.score_with_held_out(_documents(spark, data_dir))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and a digest of each document's credentials of known form, and all its spans."""
 
@@ -57,3 +79,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*forms)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.grade_from_labels(_documents(spark, data_dir), LABELS.load(spark, data_dir))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return language_id.identify_languages(_documents(spark, data_dir))

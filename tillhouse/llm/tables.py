@@ -2,7 +2,8 @@
 
 from typing import Annotated
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.sources.tables import Table
 
@@ -15,3 +16,8 @@ LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
 Corpus = Annotated[DataFrame, CORPUS]
 Benchmark = Annotated[DataFrame, BENCHMARK]
 Labels = Annotated[DataFrame, LABELS]
+
+
+def held_out(n_folds: int, fold: int) -> Column:
+    """Whether a document is in the fold kept from training, by its id's CRC-32. No null id is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
