@@ -86,6 +86,7 @@ class PieceEncoder:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[offsets - 1] = False
         before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
         is_cut[before_marks + 1] = self._ends_word[data[before_marks]]
         is_cut[offsets] = True
