@@ -27,7 +27,7 @@ def kmers(words: np.ndarray, bounds: np.ndarray, k: int) -> tuple[np.ndarray, np
 
 def labelled(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The k-mers made distinct within each text by their occurrence numbers."""
-    return mix(hashes + occurrence_numbers(hashes, bounds))
+    return mix(hashes + occurrence_numbers(hashes, bounds) * GOLDEN)
 
 
 def sketches(

@@ -26,7 +26,8 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, taken eight bytes at a time."""
         eights, sizes = eight_byte_view(self.data), self.ends - self.starts
-        hashes = mix(eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+        heads = eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+        hashes = mix(heads + sizes.view(np.uint64) * GOLDEN)
         long = np.flatnonzero(sizes > 8)
         n_more = (sizes[long] - 1) // 8
         word, offset = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
