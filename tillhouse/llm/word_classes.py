@@ -90,11 +90,11 @@ def cluster_units(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and the counts of class pairs, from counts `n` of `left`, `right`.
 
-    The first units start in classes of their own and all others share the last. Sweeps go on while
-    they raise the likelihood.
+    The units are first dealt out to the classes in turn. Sweeps go on while they raise the
+    likelihood.
     """
     neighbours = materialize(_neighbour_lists(bigrams))
-    classes = np.minimum(np.arange(n_units), n_classes - 1)
+    classes = np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1))
     profiles = _profiles(neighbours, classes, n_classes)
     transitions = _class_totals(profiles, classes)[:, :n_classes]
     for _ in range(max_sweeps):
