@@ -28,7 +28,8 @@ _FEATURE_BITS = 20
 _PREFIX_BYTES = (4, 6)
 _REPETITION_LEVELS = 10
 _ROWS_PER_PART = 128
-_PRIOR_SPREAD = 4.0
+_SPREAD_PER_LOG_RATIO = 20
+_STANDARD_ERRORS = 1.5
 
 # Stands "a" for lower-case and non-ASCII bytes, "A" for capitals and "0" for digits.
 _SHAPES = bytes.maketrans(
@@ -130,16 +131,20 @@ def _examples(
 
 
 def _prior_spreads(parts: list[SparseRows], levels: np.ndarray, n_columns: int) -> np.ndarray:
-    """More room for the weights of features that are much more common in one grade than another.
+    """More room for the weights of features that are clearly more common in one grade than another.
 
-    A few telling words among hundreds would otherwise be regularised away (Wang and Manning, 2012).
+    A few telling words among hundreds would otherwise be regularised away. The measure is the
+    log-count ratio of Wang and Manning (ACL 2012), taken at the cautious end of each count.
     """
     present = np.zeros((levels.max() + 1, n_columns), np.float32)
     for number, part in enumerate(parts):
-        np.add.at(present, (levels[number * _ROWS_PER_PART + owners(part.bounds)], part.columns), 1)
-    shares = np.bincount(levels)[:, None] / len(levels)
-    rates = np.log(present / shares + len(shares))
-    return _PRIOR_SPREAD * np.ptp(rates, axis=0)
+        cells = levels[number * _ROWS_PER_PART + owners(part.bounds)] * n_columns + part.columns
+        np.add.at(present.ravel(), cells, np.float32(1))
+    # The square root of a count has a standard error of about one half.
+    roots, margin, totals = np.sqrt(present), _STANDARD_ERRORS / 2, present.sum(axis=1)[:, None]
+    at_least = (np.maximum(roots - margin, 0) ** 2 / totals).max(axis=0)
+    at_most = ((roots + margin) ** 2 / totals).min(axis=0)
+    return 1 + _SPREAD_PER_LOG_RATIO * np.log(np.maximum(at_least / at_most, 1))
 
 
 def train_quality_model(
