@@ -22,6 +22,7 @@ from tillhouse.llm.arrays import bounds_of, to_lists
 from tillhouse.llm.batches import Columns, map_slices, map_texts
 from tillhouse.llm.pieces import PieceEncoder, read_tokenizer
 from tillhouse.llm.tables import Corpus
+from tillhouse.sources.formats import AnyTable
 
 # For two neighbouring ids: the rank of their merge, and the id that it gives.
 Merges = Mapping[tuple[int, int], tuple[int, int]]
@@ -153,7 +154,7 @@ def encode(documents: Corpus, tokenizer: str) -> DataFrame:
     return map_texts(documents, lambda texts: [_codec(definition).encode(texts)], "ids array<int>")
 
 
-def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
+def decode(encoded: AnyTable, tokenizer: str) -> DataFrame:
     """Turn each row's `ids` back into `text` by joining their vocabulary strings.
 
     A byte-level vocabulary gives the original text. One without a decoder gives its tokens with a

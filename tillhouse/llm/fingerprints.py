@@ -30,6 +30,7 @@ from tillhouse.llm.arrays import (
 )
 from tillhouse.llm.batches import Columns, map_slices, whole_text
 from tillhouse.llm.tables import Corpus
+from tillhouse.sources.formats import AnyTable
 
 N_CELLS = 24
 
@@ -131,7 +132,7 @@ def fingerprint_documents(documents: Corpus, n_cells: int = N_CELLS) -> DataFram
     return compare_versions(documents, [], n_cells=n_cells)
 
 
-def compare_fingerprints(pairs: DataFrame, n_cells: int = N_CELLS) -> DataFrame:
+def compare_fingerprints(pairs: AnyTable, n_cells: int = N_CELLS) -> DataFrame:
     """Find what changed from the stored fingerprints `old` and `new` alone, without the texts.
 
     Returns doc_id, `removed`, `added` and `likeness`. They are null where a fingerprint is null or
