@@ -10,8 +10,8 @@ from tests.support import frame
 
 # Names that the operators use for their own work and results.
 CLASHING_COLUMNS = """
-    row row_key node root digest document sketches words bucket count ids spans score keep grade draw
-    start place label tokens held_out n_tokens item_id class_id fingerprint similarity
+    row row_key node root digest document sketches words bucket count ids spans score keep grade
+    draw start place label tokens held_out n_tokens item_id class_id fingerprint similarity
 """.split()
 
 _SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe ri so tu va".split()

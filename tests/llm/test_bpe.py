@@ -96,5 +96,6 @@ def test_the_sample_corpus_equals_the_library(spark, sample_dir):
     for document in CORPUS.load(spark, sample_dir).collect():
         ids = library_ids(WORD_TOKENIZER, document.text)
         texts = " ".join(map(str, ids)), library(WORD_TOKENIZER).decode(ids, False)
-        expected.append((document.doc_id, len(ids), *(sha256(t.encode()).hexdigest() for t in texts)))
+        digests = (sha256(text.encode()).hexdigest() for text in texts)
+        expected.append((document.doc_id, len(ids), *digests))
     assert rows_of(queries.bpe_round_trip(spark, sample_dir)) == in_order(expected)

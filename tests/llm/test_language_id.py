@@ -66,6 +66,6 @@ def test_nothing_to_learn_from(spark):
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     truth = dict(CORPUS.load(spark, sample_dir).select("doc_id", "lang").collect())
-    found = [row for row in queries.language_predictions(spark, sample_dir).collect() if row.held_out]
+    found = queries.language_predictions(spark, sample_dir).where("held_out").collect()
     assert {row.doc_id for row in found} == {n for n in truth if zlib.crc32(b"%d" % n) % 5 == 0}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in found]) >= 0.95

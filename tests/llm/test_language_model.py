@@ -38,7 +38,8 @@ def model(spark):
 def assert_base_scores_match_sql(scored, rows):
     folds = [(*row, row[0] is not None and zlib.crc32(b"%d" % row[0]) % 7 == 2) for row in rows]
     table = arrow_table("doc_id bigint, text string, held_out boolean", folds)
-    expected = in_order(duckdb.connect().register("documents", table).sql(UNIGRAM_SCORES).fetchall())
+    connection = duckdb.connect().register("documents", table)
+    expected = in_order(connection.sql(UNIGRAM_SCORES).fetchall())
     found = rows_of(scored)
     assert [row[:6] for row in found] == [(*row[:5], pytest.approx(row[5])) for row in expected]
     assert all(-math.inf < row[6] < 0 for row in found)
@@ -46,7 +47,8 @@ def assert_base_scores_match_sql(scored, rows):
 
 def test_exchange_clustering_finds_the_parts_of_speech(model):
     groups = ARTICLES, [*NOUNS, "n3ling", "unseenling"], VERBS
-    assert sorted(tuple(set(model.bigrams.classes_of(words))) for words in groups) == [(1,), (2,), (3,)]
+    classes = (tuple(set(model.bigrams.classes_of(words))) for words in groups)
+    assert sorted(classes) == [(1,), (2,), (3,)]
 
 
 def test_scores_equal_the_formula_word_by_word(spark, model):

@@ -109,7 +109,8 @@ def hard_texts() -> list[str]:
 
 def test_classes_equal_aligning_all_pairs(spark):
     texts = hard_texts()
-    assert rows_of(duplicate_classes(corpus(spark, enumerate(texts)))) == classes_by_all_pairs(texts)
+    found = duplicate_classes(corpus(spark, enumerate(texts)))
+    assert rows_of(found) == classes_by_all_pairs(texts)
 
 
 def test_no_link_inside_a_bucket_is_lost(spark, configure, monkeypatch):

@@ -109,7 +109,8 @@ def test_the_sample_keeps_its_bounds(spark, bound):
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
     documents = CORPUS.load(spark, data_dir)
-    ratings, is_held_out = quality.grades_from_labels(LABELS.load(spark, data_dir)), "doc_id % 4 = 0"
+    ratings = quality.grades_from_labels(LABELS.load(spark, data_dir))
+    is_held_out = "doc_id % 4 = 0"
     trained = quality.train_quality_model(documents, ratings.where(f"NOT {is_held_out}"))
     graded = quality.grade_documents(documents.where(is_held_out), trained).join(ratings, "doc_id")
     kept = dict(graded.groupBy("grade").agg(F.avg(F.col("keep").cast("int"))).collect())

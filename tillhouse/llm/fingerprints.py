@@ -79,7 +79,7 @@ def _changes(rows: np.ndarray, keys: np.ndarray, signs: np.ndarray, n_old: np.nd
 
 
 def _reconciled(old: _Paragraphs, new: _Paragraphs, n_cells: int) -> Columns:
-    """The changes of each pair, and the cells it took. Pairs that fail are retried twice as large."""
+    """The changes of each pair, and the cells it took. A failure is retried twice as large."""
     pending, cells_used, found = np.arange(len(old.sizes)), np.zeros(len(old.sizes), int), []
     while len(pending):
         tables = bloom_tables.subtract(old.tables(pending, n_cells), new.tables(pending, n_cells))

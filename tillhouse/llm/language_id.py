@@ -38,7 +38,7 @@ _WAITING_GRAMS = 2**21
 
 
 def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length: the n-grams of the texts' words with single spaces around, and their texts."""
+    """For each length: the n-grams of the words with single spaces around, and their texts."""
     words = plain_words(texts, r"[\p{L}\p{M}]")
     sizes = words.ends - words.starts
     places = bounds_of(sizes + 1)

@@ -85,7 +85,7 @@ class _Lexicon:
 
 @dataclass(frozen=True)
 class ClassBigrams:
-    """The bounded part of a model: the lexicon, its units' classes and the counts of class pairs."""
+    """The bounded part of a model: the lexicon, its units' classes and class pair counts."""
 
     lexicon: _Lexicon
     classes: np.ndarray
@@ -170,7 +170,8 @@ def train_language_model(
     pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
     classes, transitions = cluster_units(pairs, lexicon.n_units, n_classes, max_sweeps)
     n_texts, bigrams = int(transitions[BOUNDARY].sum()), ClassBigrams(lexicon, classes, transitions)
-    return LanguageModel(vocabulary, bigrams, n_texts, n_words + n_texts, n_distinct + (n_texts > 0))
+    n_tokens, n_distinct = n_words + n_texts, n_distinct + min(n_texts, 1)
+    return LanguageModel(vocabulary, bigrams, n_texts, n_tokens, n_distinct)
 
 
 def score_documents(
@@ -198,7 +199,8 @@ def score_documents(
 
     log_end = float(np.log10(model.n_texts + 1))
     log_all = float(np.log10(model.n_tokens + model.n_distinct + 1))
-    base_score = total("log_counts_plus_one", "rest_plus_one") + log_end - F.col("n_tokens") * log_all
+    log_words = total("log_counts_plus_one", "rest_plus_one")
+    base_score = log_words + log_end - F.col("n_tokens") * log_all
     score = total("log_classes", "log_counts", "rest")
     return partial.join(rest, "row", "left").select(
         *partial.columns[: len(keep)],

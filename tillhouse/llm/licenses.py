@@ -59,7 +59,7 @@ class _Scanner:
             raise ValueError(f"templates need two words each and {MAX_TEMPLATE_TOKENS} at most")
         self._vocabulary, tokens = np.unique(hashes, return_inverse=True)
         self.template_tokens = [set(part.tolist()) for part in np.split(tokens, bounds)[1:-1]]
-        self._phrases = [(_words(pa.array([text])).hashes(), name) for text, name in phrases.items()]
+        self._phrases = [(_words(pa.array([text])).hashes(), phrases[text]) for text in phrases]
 
     def __call__(self, texts: pa.Array) -> Columns:
         words = _words(texts)

@@ -121,8 +121,8 @@ def _examples(
     ratings = ratings.select("doc_id", "grade", F.xxhash64("doc_id").alias("draw")).dropna()
     drawn = ratings.distinct().orderBy("draw", "grade").limit(max_examples)
     rated = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = map_texts(rated, _packed_features, "columns binary, values binary", ["draw", "grade"])
-    examples = materialize(examples.distinct())
+    schema = "columns binary, values binary"
+    examples = materialize(map_texts(rated, _packed_features, schema, ["draw", "grade"]).distinct())
 
     sizes = examples.groupBy("draw").agg(F.sum(F.length("columns") / 4)).collect()
     draws, n_features = zip(*sorted(sizes)) if sizes else ([0], [0])
@@ -214,6 +214,6 @@ def select_documents(
 def grade_from_labels(
     documents: Corpus, labels: Labels, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
-    """Learn from the labelled documents, and grade all of them as junk (0), toxic (1) or good (2)."""
+    """Learn from the labelled documents, and grade each as junk (0), toxic (1) or good (2)."""
     model = train_quality_model(documents, grades_from_labels(labels), max_examples)
     return grade_documents(documents, model)
