@@ -65,6 +65,22 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """How many rows went into shuffles when the result was collected."""
+
+    def count(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(count(children.apply(number)) for number in range(children.size()))
+        return below + (written.get().value() if written.isDefined() else 0)
+
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def run_duckdb(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Run SQL with each table of the data folder as a view."""
     connection = duckdb.connect()

@@ -116,6 +116,20 @@ def test_a_lookup_is_broadcast_only_within_the_threshold(spark, skewed, configur
     assert "Broadcast" not in physical_plan(join_lookup(rows, lookup, ["key"]))
 
 
+def test_a_well_compressed_lookup_is_not_forced_into_a_broadcast(spark):
+    lookup = placement.materialize(spark.range(2_000_000, numPartitions=2).selectExpr("7L AS key"))
+    rows = placement.materialize(spark.range(10, numPartitions=1).toDF("key"))
+    assert "BuildLeft" in physical_plan(join_lookup(rows, lookup, ["key"]))
+
+
+def test_the_repeats_of_one_value_span_bounded_pieces(spark, monkeypatch):
+    monkeypatch.setattr(lists, "PIECE_ROWS", 4)
+    rows = spark.range(101).selectExpr("'k' AS key", "IF(id = 50, 1, 7) AS value")
+    pieces = lists.value_pieces(rows, ["key"], "value", ",").orderBy("piece_no").collect()
+    assert ",".join(piece.text for piece in pieces) == "1" + ",7" * 100
+    assert max(piece.n_values for piece in pieces) <= 16
+
+
 def test_a_small_summary_spares_a_large_table_the_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
     rows = placement.materialize(spark.range(100_000).selectExpr("id % 3 AS key", "hash(id) AS x"))

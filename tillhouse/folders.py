@@ -9,6 +9,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+_SETTINGS_NOTE = "settings.json"
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -78,13 +80,16 @@ def read_note(spark: SparkSession, path: str) -> dict:
 
 def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
     """Record the settings that a folder's work began with, and refuse to go on with others."""
-    note = f"{folder}/settings.json"
-    if not exists(spark, note):
-        write_note(spark, note, settings)
-    elif (pinned := read_note(spark, note)) != settings:
+    if not exists(spark, f"{folder}/{_SETTINGS_NOTE}"):
+        write_note(spark, f"{folder}/{_SETTINGS_NOTE}", settings)
+    elif (pinned := pinned_settings(spark, folder)) != settings:
         raise ValueError(f"the work in {folder} was started with other settings: {pinned}")
 
 
+def pinned_settings(spark: SparkSession, folder: str) -> dict:
+    return read_note(spark, f"{folder}/{_SETTINGS_NOTE}")
+
+
 def run_stamp(moment: datetime | None = None) -> str:
     """The UTC time of a run as dd-MM-yyyy-HH-mm-ss, for naming its output folder."""
     return (moment or datetime.now(UTC)).astimezone(UTC).strftime("%d-%m-%Y-%H-%M-%S")
@@ -101,10 +106,10 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-    return context.getCheckpointDir()
+    # In local mode there is one machine, so its own folder for temporary files is shared.
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -17,14 +17,17 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join that holds up when a few keys dominate `rows`.
 
-    The lookup is broadcast if the files it comes from are within the session's broadcast
-    threshold. Otherwise both sides are shuffled, and the hot keys are salted: their rows stay as
-    spread out as they were read, and their lookup rows are copied to meet them. Which keys count
-    as hot changes the balance of the work, never the result.
+    If the lookup is within the session's broadcast threshold, the join is left to Spark, which
+    broadcasts the smaller side. Otherwise both sides are shuffled, and the hot keys are salted:
+    their rows stay as spread out as they were read, and their lookup rows are copied to meet them.
+    Which keys count as hot changes the balance of the work, never the result.
     """
     keys = list(keys)
-    if _fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+    if not fits_broadcast(lookup) and input_bytes(lookup, 100) <= _broadcast_limit(lookup):
+        # Spark overrates what joins make of small files; a written table has its true size.
+        lookup = materialize(lookup)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, keys, how)
     hot_hashes = _hot_key_hashes(rows, keys)
     if not hot_hashes:
         return rows.join(lookup, keys, how)
@@ -44,13 +47,18 @@ def join_summary(
     The summary of a large table is often small, but that is known only once it is computed. It is
     written out first, so that a small one spares the rows a shuffle.
     """
-    known_size = summary if _fits_broadcast(summary) else materialize(summary)
+    known_size = summary if fits_broadcast(summary) else materialize(summary)
     return join_lookup(rows, known_size, keys, how)
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(lookup, max_files=100) <= limit
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows of its own accord."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def _hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

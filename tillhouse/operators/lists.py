@@ -47,13 +47,16 @@ def list_pieces(
 def value_pieces(rows: DataFrame, keys: Sequence[str], value: str, separator: str) -> DataFrame:
     """`list_pieces` of each group's sorted values, repeats included, with `n_values` per piece.
 
-    Equal values are counted before the shuffle and travel as one row.
+    Equal values are counted before the shuffle and travel as runs of at most `PIECE_ROWS`.
     """
-    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("n_values"))
+    counted = rows.groupBy(*keys, value).count()
+    run_starts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(PIECE_ROWS)))
+    run_length = F.least(F.col("count") - F.col("_run"), F.lit(PIECE_ROWS))
+    runs = counted.withColumn("_run", run_starts).withColumn("n_values", run_length)
     text = F.col(value).cast("string")
     repeats = F.repeat(F.concat(F.lit(separator), text), (F.col("n_values") - 1).cast("int"))
-    totals = [F.sum("n_values").alias("n_values")]
-    return list_pieces(counted, keys, [value], F.concat(text, repeats), separator, totals=totals)
+    order, totals = [value, "_run"], [F.sum("n_values").alias("n_values")]
+    return list_pieces(runs, keys, order, F.concat(text, repeats), separator, totals=totals)
 
 
 def joined_pieces(separator: str, where: Column | None = None) -> Column:
