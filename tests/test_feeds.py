@@ -3,13 +3,17 @@
 import re
 from collections import Counter
 from datetime import date
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.support import data_files, feed, frame, physical_plan, rows_of, run_duckdb, text_lines
 from tillhouse.feeds import (
     cars,
+    daily_deltas,
     duckdb_sql,
+    events,
     payments,
     people,
     person_json,
@@ -17,7 +21,6 @@ from tillhouse.feeds import (
     quality,
     queries,
     signups,
-    snapshots,
     staff,
 )
 from tillhouse.sinks.batch_table import BatchTable
@@ -44,10 +47,11 @@ def test_teenagers_as_view_and_as_maps(spark):
     assert spark.table("everyone").count() == 3
 
 
-@pytest.mark.parametrize(("rows_per_file", "n_files"), [(100, 1), (1, 2)])
-def test_the_rollup_is_one_text_file_unless_it_is_huge(spark, tmp_path, rows_per_file, n_files):
+@pytest.mark.parametrize(("options", "n_files"), [({}, 1), ({"n_files": 2}, 2)])
+def test_the_rollup_is_one_text_file_unless_asked(spark, tmp_path, configure, options, n_files):
+    configure("spark.sql.files.maxRecordsPerFile", 1)
     lines = feed(spark, ["header", "1|a|x|10|1|", "", "1|a|x|30|2", "1|b||50|1"])
-    staff.salary_rollup(lines, str(tmp_path), rows_per_file=rows_per_file)
+    staff.salary_rollup(lines, str(tmp_path), **options)
     assert text_lines(tmp_path) == ["1|a|x|40|3|30|50|50", "1|b||50|1|50|50|50"]
     assert len(data_files(tmp_path)) == n_files
     assert re.fullmatch(RUN_STAMP, data_files(tmp_path)[0].parent.name)
@@ -130,38 +134,86 @@ def test_a_person_is_parsed_once(spark, sample_dir):
     assert physical_plan(classified).count("parseJson") == 1
 
 
-def test_daily_deltas_go_on_after_a_stop(spark, tmp_path, monkeypatch):
-    table = str(tmp_path / "persons")
+def test_only_the_forgiving_json_jobs_take_repeated_keys(spark):
+    bodies = [
+        '{"first":"A","x":{"k":1,"k":2},"address":{"city":"mumbai"}}',
+        '{"first":"Z","first":"A","address":{"k":1,"k":2,"zip":{"k":1,"k":2},"city":"mumbai"}}',
+        '{"first":"A","k":1,"k":2,"address":"mumbai"}',
+    ]
+    documents = frame(spark, "file_path string, body string", zip("abc", bodies))
+    flat = person_json.flatten_addresses(documents).select("first_name", "city", "zip")
+    assert rows_of(flat) == [("A", None, None), ("A", "mumbai", None), ("A", "mumbai", None)]
+    strict = person_json.classify(documents, "body", "mumbai")
+    assert rows_of(strict.select("outcome")) == [("bad",)] * 3
+    event = '{"event":"a","timestamp":"2024-03-01 10:00:00","x":{"k":1,"k":2}}'
+    assert events.event_time_fields(feed(spark, [event])).first().event_hour == 10
+
+
+def test_the_total_paid_loses_no_magnitude(spark):
+    amounts = ["1e300", "0.1", "0.2", "1e-15", "-1e300", "12345678.9", "-12345678.9"]
+    lines = feed(spark, [f'{{"amountPaid":{amount}}}' for amount in amounts])
+    assert payments.json_report(lines).first().total_paid == 0.300000000000001
+
+
+DELTAS = {
+    11: ["1, a", "02, b", "3, c", ""],
+    12: ["junk", "4, d"],
+    13: ["3, x", "3, c", "1, z", "4, d"],
+}
+DAILY_REPORT = [
+    (date(2024, 3, 11), 1, 1, 1, 1, 3),
+    (date(2024, 3, 12), 1, 0, 0, 1, 4),
+    (date(2024, 3, 13), 0, 1, 2, 0, 4),
+]
+
+
+def apply_days(spark, folder, *days, more=()):
     base = feed(spark, ["1, a", "2, old", "2, b"])
-    delta = (
-        feed(spark, ["1, a", "02, b", "3, c", ""], day=11)
-        .union(feed(spark, ["junk"], day=12))
-        .union(feed(spark, ["3, x", "3, c", "1, z", "4, d"], day=13))
-    )
+    delta = reduce(DataFrame.union, [*(feed(spark, DELTAS[day], day=day) for day in days), *more])
+    return rows_of(daily_deltas.apply_daily_deltas(base, delta, f"{folder}/t", f"{folder}/rejects"))
+
+
+def person_lines(spark, folder):
+    persons = daily_deltas.person_table(spark, f"{folder}/t").read()
+    return sorted(row.line for row in persons.collect())
+
+
+def test_daily_deltas_go_on_after_a_stop(spark, tmp_path, monkeypatch):
     merge, merged = BatchTable.merge, []
 
-    def stop_once_at_the_last_day(self, rows, number, **options):
-        merged.append(number)
+    def stop_once_after_the_second_day(self, rows):
+        merged.append(rows.first().day)
+        merge(self, rows)
         if len(merged) == 3:
             raise RuntimeError("made-up stop")
-        return merge(self, rows, number, **options)
 
-    monkeypatch.setattr(BatchTable, "merge", stop_once_at_the_last_day)
+    monkeypatch.setattr(BatchTable, "merge", stop_once_after_the_second_day)
     with pytest.raises(RuntimeError, match="made-up stop"):
-        snapshots.apply_daily_deltas(base, delta, table)
-    assert snapshots.person_table(spark, table).read().count() == 3
-
-    assert rows_of(snapshots.apply_daily_deltas(base, delta, table)) == [
-        (date(2024, 3, 11), 1, 1, 1, 1, 3),
-        (date(2024, 3, 12), 0, 0, 0, 1, 3),
-        (date(2024, 3, 13), 1, 1, 1, 0, 4),
-    ]
-    assert merged[3:] == [date(2024, 3, 13).toordinal()]
-    current = snapshots.person_table(spark, table).read().select("line")
-    assert rows_of(current) == [("02, b",), ("1, z",), ("3, c",), ("4, d",)]
-
-    only_the_next_day = snapshots.apply_daily_deltas(base, feed(spark, ["5, e"], day=14), table)
-    assert rows_of(only_the_next_day) == [(date(2024, 3, 14), 1, 0, 0, 0, 5)]
+        apply_days(spark, tmp_path, 11, 12, 13)
+    assert apply_days(spark, tmp_path, 11, 12, 13) == DAILY_REPORT
+    assert merged[3:] == ["2024-03-12", "2024-03-13"]
+    assert person_lines(spark, tmp_path) == ["02, b", "1, z", "3, c", "4, d"]
+
+
+def test_a_day_out_of_turn_and_a_late_file_are_not_lost(spark, tmp_path):
+    assert apply_days(spark, tmp_path, 11) == DAILY_REPORT[:1]
+    assert apply_days(spark, tmp_path, 13) == [(date(2024, 3, 13), 1, 1, 1, 0, 4)]
+    assert apply_days(spark, tmp_path, 11, 12, 13) == DAILY_REPORT
+    assert person_lines(spark, tmp_path) == ["02, b", "1, z", "3, c", "4, d"]
+
+    late_file = feed(spark, ["1, y", "5, e", "?"], day=12, file="b.txt")
+    assert apply_days(spark, tmp_path, more=[late_file]) == [(date(2024, 3, 12), 2, 1, 0, 2, 5)]
+    assert person_lines(spark, tmp_path) == ["02, b", "1, z", "3, c", "4, d", "5, e"]
+    rejects = spark.read.parquet(f"{tmp_path}/rejects").select("line")
+    assert rows_of(rejects) == [("",), ("?",), ("junk",)]
+
+
+def test_the_next_day_does_not_read_the_earlier_ones(spark, tmp_path):
+    apply_days(spark, tmp_path, 11, 12)
+    # The stored days are deliberately corrupted, so that reading one would fail.
+    for file in data_files(tmp_path / "t" / "days"):
+        file.write_bytes(b"corrupted")
+    assert apply_days(spark, tmp_path, 13) == DAILY_REPORT[2:]
 
 
 def outcome_of(layout, line):

@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_tables import TEXTS
-from tests.support import frame, rows_of, text_lines
+from tests.support import data_files, frame, physical_plan, rows_of, shuffled_rows
 from tillhouse import folders
+from tillhouse.sinks import keyed_store, upsert_table
 from tillhouse.sinks.batch_table import BatchTable, counts_add_up, latest_wins
 from tillhouse.sinks.files import save, save_text
 from tillhouse.sinks.sharded_table import look_up, write_sharded
@@ -54,9 +55,10 @@ def test_csv_keeps_every_value_but_empty_text(spark, tmp_path, delimiter):
     assert rows_of(back) == rows_of(rows.replace("", None))
 
 
-def test_text_keeps_a_record_on_one_line(spark, tmp_path):
-    save_text(frame(spark, "t string", [("a\r\nb",), ("",)]), "t", str(tmp_path / "text"))
-    assert text_lines(tmp_path) == ["", "a  b"]
+def test_text_is_saved_exactly(spark, tmp_path):
+    rows = frame(spark, "t string", [("a\r\nb",), ("",)]).coalesce(1)
+    save_text(rows, "t", str(tmp_path / "text"))
+    assert [file.read_bytes() for file in data_files(tmp_path)] == [b"a\r\nb\n\n"]
 
 
 def test_scratch_space_is_in_the_configured_folder(spark):
@@ -65,8 +67,9 @@ def test_scratch_space_is_in_the_configured_folder(spark):
         assert folders.shared_folder(spark) == configured.rstrip("/")
 
 
-def test_a_cluster_gets_no_local_scratch_space():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_local_scratch_space(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         folders.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -99,6 +102,51 @@ def test_empty_and_failed_batches_leave_the_table_as_it_was(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 2), ("b", 1)]
 
 
+@pytest.fixture
+def versions(spark, tmp_path):
+    """Keys 0 to 19,999 in version 1, in four shards."""
+    newest = latest_wins(["id"], [F.desc("version")])
+    schema = "id bigint, version int"
+    table = upsert_table.UpsertTable(spark, str(tmp_path), schema, ["id"], newest, n_shards=4)
+    table.merge(spark.range(20_000).withColumn("version", F.lit(1)))
+    return table
+
+
+def test_a_correction_shuffles_and_rewrites_no_other_rows(spark, tmp_path, versions, configure):
+    before = set(data_files(tmp_path))
+    versions.merge(frame(spark, versions.schema, [(7, 2), (7, 0)]))
+    expected = [(key, 1 + (key == 7)) for key in range(20_000)]
+    current = versions.read()
+    assert rows_of(current) == expected and shuffled_rows(current) == 2
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    current = versions.read()
+    assert rows_of(current) == expected and shuffled_rows(current) < 5500
+
+    versions.compact()
+    written = set(data_files(tmp_path)) - before
+    assert len(written) <= 3 and len({file.parent.name for file in written}) == 1
+    assert rows_of(versions.read()) == expected and "Exchange" not in physical_plan(versions.read())
+
+
+def test_a_shard_is_compacted_when_its_parts_pile_up(spark, tmp_path, versions, monkeypatch):
+    monkeypatch.setattr(upsert_table, "_MAX_LATER_PARTS", 2)
+    with pytest.raises(Exception, match="made-up failure"):
+        versions.merge(failing(versions.read()))
+    for version in (4, 3, 2):
+        versions.merge(frame(spark, versions.schema, [(7, version)]))
+    assert len(list(tmp_path.glob("data/*-compacted/shard=*"))) == 1
+    assert rows_of(versions.read().groupBy("version").count()) == [(1, 19_999), (4, 1)]
+
+
+def test_a_keyed_folder_is_created_and_keeps_the_last_write(spark, tmp_path):
+    store = keyed_store.KEYED_FOLDER, {"path": str(tmp_path / "store")}
+    keyed_store.upsert(frame(spark, COUNTS, []), ["word"], *store)
+    assert keyed_store.read_connector(spark, *store).dtypes == [("word", "string"), ("n", "bigint")]
+    for rows in ([("a", 5), ("b", 1)], [("a", 2)]):
+        keyed_store.upsert(frame(spark, COUNTS, rows), ["word"], *store)
+    assert rows_of(keyed_store.read_connector(spark, *store)) == [("a", 2), ("b", 1)]
+
+
 def test_a_lookup_reads_one_shard(spark, tmp_path):
     table = str(tmp_path / "table")
     write_sharded(spark.range(200).selectExpr("nullif(id % 50, 0) AS key", "id"), table, "key", 8)

@@ -1,14 +1,18 @@
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 
-from tests.support import feed, physical_plan, rows_of, write_files
+from tests.support import feed, frame, physical_plan, rows_of, write_files
 from tillhouse.functions.numbers import INTEGER
-from tillhouse.pos.tables import DAY_SEGMENTS, HUB, HUB_COLUMNS
+from tillhouse.pos.tables import DAY_SEGMENTS, HUB, HUB_COLUMNS, OWNERS
 from tillhouse.shop.tables import ORDERS
+from tillhouse.sinks.files import save_text
 from tillhouse.sources import messages
 from tillhouse.sources.layouts import TEXT, LineLayout
-from tillhouse.sources.lines import Feed, WholeFiles, read_numbered_lines
+from tillhouse.sources.lines import Feed, WholeFiles
+from tillhouse.sources.tab_files import escaped_line
+from tillhouse.sources.text_files import read_numbered_lines, read_text_in_splits
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, configure):
@@ -25,9 +29,20 @@ def test_a_feed_is_picked_out_by_the_scan(spark, sample_dir):
     assert "EqualTo(feed,cars)" in physical_plan(Feed("cars").load(spark, sample_dir))
 
 
-def test_whole_files_include_empty_ones(spark, tmp_path):
-    folder = write_files(tmp_path, {"a.json": "{\r\n}\n", "b.json": ""})
-    assert [body for _, body in rows_of(WholeFiles("docs").read(spark, folder))] == ["{\r\n}\n", ""]
+def test_whole_files_include_empty_ones_and_stay_in_the_jvm(spark, tmp_path):
+    folder = write_files(tmp_path, {"a 1%.json": "{\r\n}\n", "b é.json": "", "c/d.json": "é"})
+    files = WholeFiles("docs").read(spark, folder)
+    assert [body for _, body in rows_of(files)] == ["{\r\n}\n", "", "é"]
+    assert "ExistingRDD" not in physical_plan(files)
+
+
+@pytest.mark.parametrize(("n_files", "min_splits"), [(1, 2), (1, 16), (15, 16), (3, 40)])
+def test_text_is_read_in_at_least_the_requested_splits(spark, tmp_path, n_files, min_splits):
+    lines = ["", "é😀", *map(str, range(20)), ""]
+    write_files(tmp_path, {f"{no}.txt": "\r\n".join(lines) + "\n" for no in range(n_files)})
+    read = read_text_in_splits(spark, str(tmp_path), min_splits)
+    assert read.rdd.getNumPartitions() >= min_splits
+    assert [line for (line,) in rows_of(read)] == sorted(lines * n_files)
 
 
 @pytest.mark.parametrize("header", [False, True])
@@ -44,11 +59,35 @@ def test_a_header_is_recognised_by_its_names(spark, tmp_path):
     assert rows_of(table) == [(None, None, "0"), ("1", "Dawn", "1"), ("2", "dypt_ds", "1")]
 
 
-def test_only_multi_line_reading_keeps_a_line_of_nothing_but_tabs(spark, tmp_path):
-    folder = write_files(tmp_path, {"a": "1\tDawn\t1\n\t\t\n"})
-    whole_files = DAY_SEGMENTS.read(spark, folder, multi_line=True)
-    assert rows_of(whole_files) == [(None, None, None), ("1", "Dawn", "1")]
-    assert rows_of(DAY_SEGMENTS.read(spark, folder)) == [("1", "Dawn", "1")]
+def test_tab_files_keep_quotes_backslashes_and_empty_rows(spark, tmp_path):
+    text = '1\t"Big"\t1\n2\t"open\t0\n\t\t\n\n3\ta\\tb\tshut"\n'
+    assert rows_of(DAY_SEGMENTS.read(spark, write_files(tmp_path, {"a": text}))) == [
+        (None, None, None),
+        ("1", '"Big"', "1"),
+        ("2", '"open', "0"),
+        ("3", "a\\tb", 'shut"'),
+    ]
+
+
+def test_one_escaped_tab_file_is_split_and_keeps_every_value(spark, tmp_path, configure):
+    texts = sorted({"".join(each) for each in product(["", *'tn"\\\t\r\n'], repeat=4)})
+    rows = frame(spark, DAY_SEGMENTS.schema, [(text, None, text) for text in texts])
+    save_text(rows.coalesce(1), escaped_line(rows.columns), str(tmp_path / "export"))
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    back = DAY_SEGMENTS.read(spark, str(tmp_path / "export"), escaped=True)
+    assert back.rdd.getNumPartitions() > 4
+    assert rows_of(back) == rows_of(rows.replace("", None))
+
+
+@pytest.mark.parametrize(
+    ("line", "lenient"), [("2", (2, None)), ("2\ta\tb", (2, "a")), ("two\ta", (None, "a"))]
+)
+def test_a_malformed_tab_line_fails_unless_allowed(spark, tmp_path, line, lenient):
+    folder = write_files(tmp_path, {"owners": f"1\tCOMPANY\n{line}\n"})
+    with pytest.raises(Exception, match="does not fit the 2 declared"):
+        OWNERS.read(spark, folder).count()
+    assert rows_of(OWNERS.read(spark, folder, mode="DROPMALFORMED")) == [(1, "COMPANY")]
+    assert set(rows_of(OWNERS.read(spark, folder, mode="PERMISSIVE"))) == {(1, "COMPANY"), lenient}
 
 
 def test_a_malformed_row_fails_unless_allowed(spark, tmp_path):
@@ -105,4 +144,4 @@ def test_every_message_source_has_the_same_columns(spark, sample_dir, tmp_path):
     source = messages.Messages()
     log = source.load(spark, sample_dir)
     assert source.read(spark, "socket://localhost:1").dtypes == log.dtypes
-    assert source.read(spark, str(tmp_path), file_format="text").dtypes == log.dtypes
+    assert source.read(spark, str(tmp_path), file_format="text").drop("split").dtypes == log.dtypes

@@ -1,5 +1,6 @@
 """Streams give the same result however their messages are batched, stopped and replayed."""
 
+import os
 import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -9,17 +10,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import arrow_table, assert_matches_sql, data_files, feed, rows_of, write_files
+from tillhouse.sinks.keyed_store import KEYED_FOLDER, read_connector
 from tillhouse.sources.messages import MESSAGE_LOG
-from tillhouse.streaming import duckdb_sql, monitoring, queries, routing, staff, word_counts
+from tillhouse.streaming import (
+    duckdb_sql,
+    monitoring,
+    queries,
+    routing,
+    staff,
+    web_traffic,
+    word_counts,
+)
 
 NOON = datetime(2024, 3, 1, 12)
 
 
-def deliver(log: Path, topic: str, *payloads: str | None, sent: datetime = NOON) -> str:
+def deliver(
+    log: Path, topic: str, *payloads: str | None, sent: datetime = NOON, arrived: datetime = NOON
+) -> str:
     """Add one file of messages to a log folder."""
     log.mkdir(exist_ok=True)
     file_no = len(list(log.iterdir()))
-    rows = [(topic, 0, file_no * 100 + no, sent, NOON, text) for no, text in enumerate(payloads)]
+    rows = [(topic, 0, file_no * 100 + no, sent, arrived, text) for no, text in enumerate(payloads)]
     pq.write_table(arrow_table(MESSAGE_LOG.schema, rows), log / f"{file_no}.parquet")
     return str(log)
 
@@ -36,6 +48,7 @@ def forget_last_commit(folder: Path) -> None:
     "name",
     [
         "archive_to_files",
+        "closed_window_word_count",
         "error_lines",
         "fan_out",
         "idle_intervals",
@@ -44,6 +57,7 @@ def forget_last_commit(folder: Path) -> None:
         "running_word_totals",
         "static_count_join",
         "topic_relay",
+        "weblog_traffic",
     ],
 )
 def test_a_crash_between_two_deliveries_changes_nothing(
@@ -118,15 +132,44 @@ def test_a_backlog_in_small_batches_keeps_new_words_on_request(spark, tmp_path):
     assert len(list(folder.glob("counts/*/batch-*"))) == 3
 
 
-def test_a_closed_window_is_delivered_once_and_takes_no_latecomers(spark, tmp_path):
-    log = deliver(tmp_path / "log", "words", "a")
+def test_only_the_log_closes_a_window_and_latecomers_are_counted(spark, tmp_path):
+    next_year, later = NOON + timedelta(days=365), NOON + timedelta(seconds=70)
+    log = deliver(tmp_path / "log", "words", "b", sent=next_year)
     messages = word_counts.WORDS.read(spark, log)
     job = word_counts.closed_window_counts(messages, str(tmp_path / "job"), lateness=60)
-    assert rows_of(job.run()) == []
-    deliver(tmp_path / "log", "words", "b", sent=NOON + timedelta(seconds=70))
-    assert rows_of(job.run()) == [(NOON, "a", 1)]
+    assert rows_of(job.run()) == [(next_year, "b", 1, 0, False)]
     deliver(tmp_path / "log", "words", "a")
-    assert rows_of(job.run()) == [(NOON, "a", 1)]
+    assert rows_of(job.run())[0] == (NOON, "a", 1, 0, False)
+    deliver(tmp_path / "log", "words", "a a", arrived=later)
+    assert rows_of(job.run()) == [(NOON, "a", 3, 2, True), (next_year, "b", 1, 0, False)]
+
+
+def test_a_long_window_stores_one_row_per_pane_and_word(spark, tmp_path):
+    for number in range(4):
+        log = deliver(tmp_path / "log", "words", "a b a", sent=NOON + timedelta(seconds=2 * number))
+    messages = word_counts.WORDS.read(spark, log, options={"maxFilesPerTrigger": "1"})
+    windows = word_counts.window_counts(messages, str(tmp_path / "job"), 600, 2).run()
+    assert sum(row.n_times for row in windows.collect()) == 12 * 300
+    assert sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "job")) == 8
+
+
+def test_the_last_line_of_the_last_text_file_wins(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 200)
+    lines = "".join(f"{number % 3}|a|{number}\n" for number in range(99, -1, -1))
+    inbox = write_files(tmp_path / "inbox", {"a.txt": lines, "b.txt": "1|old|1\n1|new|3\n"})
+    for file in Path(inbox).iterdir():
+        os.utime(file, (1e9, 1e9))
+    store = KEYED_FOLDER, {"path": str(tmp_path / "store")}
+    messages = staff.STAFF.read(spark, inbox, file_format="text")
+    staff.fan_out(messages, str(tmp_path / "job"), *store).run()
+    assert rows_of(read_connector(spark, *store)) == [(0, "a", 0), (1, "new", 3), (2, "a", 2)]
+
+
+def test_unreadable_access_lines_are_set_aside(spark, tmp_path, job_log):
+    log = deliver(tmp_path / "log", "weblog", 'a - - [t] "GET /" 200 5', "junk", None)
+    job = web_traffic.traffic_per_minute(routing.WEB_LOG.read(spark, log), str(tmp_path / "job"))
+    assert rows_of(job.run()) == [(NOON, 200, 1, 5, 1)]
+    assert "set aside 2 rejected access lines" in job_log.text
 
 
 def test_a_restart_must_keep_the_window(spark, tmp_path):

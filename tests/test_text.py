@@ -4,10 +4,10 @@ from tillhouse.text import words
 
 
 def test_stop_words_match_whole_words_and_counts_are_saved(spark, tmp_path):
-    lines = feed(spark, ["5,Tea Room", "7,Tea  Room", "5,Tea"])
+    lines = feed(spark, ["5,Tea Room", "7,Tea  Room", "5,Tea a\r"])
     stop_words = feed(spark, ["Room Tea", ""])
     words.word_count_without(lines, stop_words, str(tmp_path / "counts"))
-    assert text_lines(tmp_path) == ["(5,Tea,2)", "(7,Tea,1)"]
+    assert text_lines(tmp_path) == ["(5,Tea,2)", "(7,Tea,1)", "(a\r,1)"]
 
 
 def test_a_frequent_word_gives_its_characters_once(spark):

@@ -13,7 +13,7 @@ from tillhouse.sources.database import SETTINGS_PREFIX, Database
 from tillhouse.sources.sequence_files import read_sequence_files
 from tillhouse.transfer import catalog, databases, files
 
-ORDER_ROWS = [(1, "day ", 2**62, "COMPLETE"), (2, None, None, ""), (30, "a|b", 7, None)]
+ORDER_ROWS = [(1, "day ", 2**62, "COMPLETE"), (2, None, None, ""), (30, "a|\r", 7, None)]
 
 
 def test_a_copy_loses_and_doubles_nothing_when_run_twice(spark, tmp_path):
@@ -52,6 +52,8 @@ def test_sequence_files_with_integer_keys_or_no_records(spark, tmp_path):
     pairs = frame(spark, "key int, value string", [(1, "é"), (1, "")])
     save_pairs(pairs, str(tmp_path / "some"))
     assert rows_of(read_sequence_files(spark, str(tmp_path / "some"), "int")) == [(1, ""), (1, "é")]
+    lineage = read_sequence_files(spark, str(tmp_path / "some"), "int")._jdf.rdd().toDebugString()
+    assert "PythonRDD" not in lineage
     save_pairs(pairs.where("key > 1"), str(tmp_path / "none"))
     assert rows_of(read_sequence_files(spark, str(tmp_path / "none"))) == []
 
@@ -100,16 +102,17 @@ def shop_database(spark, configure):
     return "shop"
 
 
-def test_an_export_fills_named_columns_and_can_be_repeated(spark, shop_database, tmp_path):
+def test_an_export_fills_named_columns_and_can_be_repeated(spark, shop_database, tmp_path, job_log):
     orders = frame(spark, ORDERS.schema, ORDER_ROWS)
     databases.export_orders(orders.where("order_id = 2"), shop_database, "orders")
     stored = databases.export_orders(orders, shop_database, "orders")
     assert rows_of(stored.select(orders.columns)) == ORDER_ROWS
+    assert "skipped 1 rows" in job_log.text
     databases.pipe_dump(spark, shop_database, "orders", "order_id", str(tmp_path / "dump"))
     assert text_lines(tmp_path) == [
         f"1|COMPLETE|day |{2**62}|9",
         "2||NULL|NULL|9",
-        "30|NULL|a|b|7|9",
+        "30|NULL|a|\r|7|9",
     ]
 
 
@@ -127,6 +130,13 @@ def test_an_export_survives_a_task_that_ran_twice(spark, shop_database, monkeypa
     assert rows_of(stored.select(orders.columns)) == ORDER_ROWS
 
 
+def test_an_export_does_not_retry_a_permanent_error(spark, shop_database, job_log):
+    with pytest.raises(Exception, match="NULL"):
+        keyless = frame(spark, ORDERS.schema, [(None, "day", 1, "x")])
+        databases.export_orders(keyless, shop_database, "orders")
+    assert "attempt" not in job_log.text
+
+
 def test_slices_neither_lose_nor_double_rows_at_their_edges(spark, shop_database, tmp_path):
     database = Database.named(spark, shop_database)
     rows = [(key, f"line\n{key}") for key in [None, *range(12)]]

@@ -23,7 +23,7 @@ def event_time_fields(events: EventLines, view: str = "event_times") -> DataFram
     """
     fields, moment = F.col("fields"), F.col("moment")
     with_fields = (
-        with_json_fields(events.where(F.trim("line") != ""), F.col("line"))
+        with_json_fields(events.where(F.trim("line") != ""), F.col("line"), ["event", "timestamp"])
         .withColumn("event_time", scalar_text(fields["timestamp"]))
         .withColumn("moment", times.parse_timestamp(F.col("event_time")))
         .select(

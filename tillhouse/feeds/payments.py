@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_values as json
-from tillhouse.functions.numbers import AMOUNT, INTEGER
+from tillhouse.functions.numbers import AMOUNT, INTEGER, exact_sum
 from tillhouse.operators import placement
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.lists import joined_pieces, value_pieces
@@ -19,6 +19,8 @@ from tillhouse.sources.lines import Feed
 
 log = logging.getLogger(__name__)
 
+_JSON_FIELDS = ("transactionId", "customerId", "itemId", "itemName", "amountPaid")
+
 CSV_FEED = Feed("payments")
 JSON_FEED = Feed("payments_json")
 CsvLines = Annotated[DataFrame, CSV_FEED]
@@ -68,6 +70,13 @@ def amount_summary(payments: CsvLines, rejects: str | None = None) -> DataFrame:
     )
 
 
+def customer_amount_pieces(payments: CsvLines, rejects: str | None = None) -> DataFrame:
+    """Each customer's rising amounts in cents, in numbered pieces, for lists of any length."""
+    cents = (F.col("amount") * 100).cast("bigint").alias("cents")
+    amounts = PAYMENT.parse(payments, rejects).select("customer_id", cents)
+    return value_pieces(amounts, ["customer_id"], "cents", ",")
+
+
 def customer_buckets(
     payments: CsvLines, output: str, rejects: str | None = None, rule: str = DEFAULT_BUCKET_RULE
 ) -> DataFrame:
@@ -76,10 +85,8 @@ def customer_buckets(
     `rule` is a SQL expression over `customer_id` that gives the bucket's number, null meaning 0.
     Folders keep the buckets apart without forcing a whole bucket through one task.
     """
-    cents = (F.col("amount") * 100).cast("bigint").alias("cents")
-    amounts = PAYMENT.parse(payments, rejects).select("customer_id", cents)
     customers = (
-        value_pieces(amounts, ["customer_id"], "cents", ",")
+        customer_amount_pieces(payments, rejects)
         .groupBy("customer_id")
         .agg(
             _bucket_no(rule).alias("bucket_no"),
@@ -136,7 +143,7 @@ def json_report(
     """
     fields, is_rejected = F.col("fields"), F.col("line").isNotNull()
     parsed = placement.materialize(
-        with_json_fields(payments, F.col("line")).select(
+        with_json_fields(payments, F.col("line"), wanted=_JSON_FIELDS).select(
             "file_path",
             "line_no",
             F.when(fields.isNull(), F.col("line")).alias("line"),
@@ -154,12 +161,5 @@ def json_report(
 
     order = ["item_name", "file_path", "line_no"]
     listing = with_position(typed.select(*order, "customer_id"), order, "sort_pos")
-    total = typed.agg(_stable_sum("amount_paid")).scalar()
+    total = F.lit(exact_sum(typed, "amount_paid")).cast("double")
     return listing.select("sort_pos", "customer_id", "item_name", total.alias("total_paid"))
-
-
-def _stable_sum(name: str) -> Column:
-    """Aggregate: a sum of doubles taken in decimals, so that it does not vary with row order."""
-    exact = F.col(name).try_cast("decimal(38,12)")
-    is_exact = F.count(exact) == F.count(name)
-    return F.coalesce(F.when(is_exact, F.try_sum(exact).cast("double")), F.sum(name))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.functions import json_values as json
+from tillhouse.functions.text import single_line
 from tillhouse.operators.placement import with_computed_once
 from tillhouse.sinks.files import save_text, set_aside, store
 from tillhouse.sources.layouts import with_json_fields
@@ -25,10 +26,13 @@ RECORD_FORMAT = (
 )
 
 
-def _parsed(records: DataFrame, text: Column) -> DataFrame:
-    """Add the person's `fields` and those of its `address`, each parsed once."""
-    persons = with_json_fields(records, text)
-    return with_computed_once(persons, "address", json.object_fields(F.col("fields")["address"]))
+def _parsed(records: DataFrame, text: Column, forgiving: bool = False) -> DataFrame:
+    """Add the person's `fields` and those of its `address`. If `forgiving`, keys may repeat."""
+    persons = with_json_fields(records, text, NAME_FIELDS if forgiving else ())
+    address = json.object_fields(F.col("fields")["address"])
+    if forgiving:
+        address = F.coalesce(address, json.named_fields(text, ADDRESS_FIELDS, within="address"))
+    return with_computed_once(persons, "address", address)
 
 
 def _value(name: str) -> Column:
@@ -68,7 +72,7 @@ def _ingest(records: DataFrame, text: str, output: str, city: str) -> DataFrame:
     classified = classify(records, text, city).withColumn(text, F.when(is_bad, F.col(text)))
     with folders.publishing(records.sparkSession, output) as staging:
         outcomes = store(classified, f"{staging}/outcomes")
-        save_text(outcomes.where(~is_bad), "record_text", f"{staging}/kept")
+        save_text(outcomes.where(~is_bad), single_line("record_text"), f"{staging}/kept")
         bad = outcomes.where(is_bad).select(records.columns)
         set_aside(bad, f"{staging}/quarantine", "person records")
     published = records.sparkSession.read.schema(classified.schema).parquet(f"{output}/outcomes")
@@ -99,7 +103,7 @@ def flatten_addresses(documents: PersonDocuments, view: str = "persons") -> Data
         "state_code": "state",
         "zip": "zip",
     }
-    flat = _parsed(documents, F.replace("body", F.lit("\n"))).select(
+    flat = _parsed(documents, F.replace("body", F.lit("\n")), forgiving=True).select(
         "file_path", *(json.scalar_text(_value(key)).alias(name) for name, key in columns.items())
     )
     flat.createOrReplaceTempView(view)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import (
     cars,
+    daily_deltas,
     events,
     payments,
     people,
@@ -68,7 +69,7 @@ def person_base_delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's delta changed in the person table."""
     base, delta = _base_and_delta(spark, data_dir)
-    return snapshots.apply_daily_deltas(base, delta, _output(spark), _rejects(spark))
+    return daily_deltas.apply_daily_deltas(base, delta, _output(spark), _rejects(spark))
 
 
 def common_key_lists(spark: SparkSession, data_dir: str) -> DataFrame:

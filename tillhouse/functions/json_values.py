@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELDS = "map<string,variant>"
+_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_whole(text: Column) -> Column:
@@ -29,6 +30,28 @@ def whole_object(parsed: Column, text: Column) -> Column:
     return F.when(is_whole, F.try_variant_get(parsed, "$[0]", _FIELDS))
 
 
+def named_fields(text: Column, names: Sequence[str], within: str | None = None) -> Column:
+    """Some fields of an object, or of its field `within`; null unless the text is one object.
+
+    Keys may repeat anywhere, and the last one counts. Variants cannot hold such objects, so each
+    field is picked out by a parse of its own that skips all else. Use `whole_object` first.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+
+    def parsed(fields: str) -> Column:
+        return F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_SYNTAX)
+
+    def value(name: str) -> Column:
+        if within is None:
+            return F.get(parsed(f"`{name}` variant"), 0)[name]
+        return F.get(parsed(f"`{within}` struct<`{name}` variant>"), 0)[within][name]
+
+    objects = parsed("_seal string")
+    is_whole = F.get(objects, 0).isNotNull() & (F.get(objects, 1)["_seal"] == seal)
+    return F.when(is_whole, F.map_from_arrays(F.lit(list(names)), F.array(*map(value, names))))
+
+
 def object_fields(value: Column) -> Column:
     """The fields of a nested value; null unless it is an object."""
     return F.try_variant_get(value, "$", _FIELDS)

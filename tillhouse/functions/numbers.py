@@ -1,9 +1,9 @@
 """Numbers held as text, and exact money."""
 
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -49,6 +49,19 @@ def money(value: Column | str) -> Column:
     return F.when(is_whole_cents, from_cents).otherwise(value.try_cast("decimal(38,2)"))
 
 
+def exact_sum(rows: DataFrame, name: str) -> float | None:
+    """The sum of a column's finite doubles as they are written, rounded once; None without any.
+
+    Each value's digits are summed as decimals with those of the same power of ten, of which there
+    are about 630. So no magnitude is lost, and the sum does not vary with the order of the rows.
+    """
+    written = F.split(F.col(name).cast("string"), "E")
+    by_power = rows.where(is_finite(name)).groupBy(F.nvl(F.get(written, 1), F.lit("0")))
+    sums = by_power.agg(F.sum(written[0].cast("decimal(28,20)"))).collect()
+    with localcontext(prec=700):
+        return float(sum(digits.scaleb(int(power)) for power, digits in sums)) if sums else None
+
+
 def is_finite(name: str) -> Column:
     """True for a number that is neither infinite nor NaN, which Spark sorts above infinity."""
     return F.abs(name) < float("inf")

@@ -30,15 +30,6 @@ class SlidingWindow:
         if not 0 < self.slide <= self.length or self.length % self.slide:
             raise ValueError("a window's length must be a positive multiple of its slide")
 
-    @property
-    def partition_sizes(self) -> dict[str, int]:
-        """Settings for computing `counts`. Spark sizes tasks by their panes, not their windows."""
-        overlap = self.length // self.slide
-        return {
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": 64 * 2**20 // overlap + 1,
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": 2**20 // overlap + 1,
-        }
-
     def starts(self, pane: Column) -> Column:
         """The starts of all windows that hold a pane."""
         return F.sequence(pane - (self.length - self.slide), pane, F.lit(self.slide))
@@ -71,8 +62,11 @@ class SlidingWindow:
         in_block = Window.partitionBy(key, "block").orderBy("at")
         next_change = F.coalesce(F.lead("at").over(in_block), F.col("block") + self.length)
         so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # Left to itself, Spark would size these tasks by their few panes, not their many windows.
+        n_tasks = int(panes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         steady_stretches = (
             panes.select(key, F.inline(changes))
+            .repartition(n_tasks, key, "block")
             .withColumns({"until": next_change, "n_times": F.sum("by").over(so_far)})
             .where((F.col("until") > F.col("at")) & (n_times > 0))
         )

@@ -78,7 +78,7 @@ HUB_COLUMNS = (
 
 
 def _text_table(name: str, columns: Iterable[str]) -> Table:
-    return Table(name, ", ".join(f"{column} string" for column in columns), "\t", header=None)
+    return Table(name, ", ".join(f"{column} string" for column in columns), "tsv", header=None)
 
 
 HUB = _text_table("pos_hub", HUB_COLUMNS)
@@ -89,8 +89,10 @@ CALENDAR = _text_table(
     """cal_dt yr_nu mo_nu mo_dy_nu cal_qtr_id_nu wk_end_sun_beg_dt wk_ds dy_of_cal_wk_ds
     cal_ly_dy_dt cal_ly_dt""".split(),
 )
-OWNERS = _text_table("restaurant_owners", ("gbal_lcat_id_nu", "ownership"))
-ITEM_CODES = _text_table("item_codes", ("terr_cd", "sld_menu_itm_id", "item_code"))
+OWNERS = Table("restaurant_owners", "gbal_lcat_id_nu bigint, ownership string", "tsv", header=None)
+ITEM_CODES = Table(
+    "item_codes", "terr_cd string, sld_menu_itm_id bigint, item_code string", "tsv", header=None
+)
 CODE_VALUES = SideFile("code_values.psv")
 
 Hub = Annotated[DataFrame, HUB]

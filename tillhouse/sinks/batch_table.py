@@ -24,9 +24,10 @@ def latest_wins(keys: Sequence[str], newest_first: Order) -> MergeRule:
     return lambda rows: first_per_group(rows, keys, newest_first)
 
 
-def counts_add_up(count: str) -> MergeRule:
-    """Merge rule of a counter: rows that are equal in all other columns are summed."""
-    return lambda rows: rows.groupBy(rows.drop(count).columns).agg(F.sum(count).alias(count))
+def counts_add_up(*counts: str) -> MergeRule:
+    """Merge rule of counters: rows that are equal in all other columns are summed."""
+    totals = [F.sum(name).alias(name) for name in counts]
+    return lambda rows: rows.groupBy(rows.drop(*counts).columns).agg(*totals)
 
 
 def save_batch(
@@ -86,12 +87,15 @@ class BatchTable:
             first = next_number
         return save_batch(rows, self._generation(first), number or next_number, **options)
 
-    def read(self) -> DataFrame:
-        """The table as it is now. A table that does not exist yet is empty."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as it is now. A table that does not exist yet is empty.
+
+        `narrow` may pick some keys' rows before the merge rule, so that no others are shuffled.
+        """
         first, batches = self._state()
         snapshot = [self._snapshot(first)] if first else []
         parts = snapshot + self._batch_folders(first, batches)
-        rows = self._scan(parts)
+        rows = narrow(self._scan(parts))
         return self.merge_rule(rows).selectExpr(*rows.columns) if len(parts) > 1 else rows
 
     def read_batches(self, since: int = 0) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse import folders
-from tillhouse.functions.text import single_line
 
 log = logging.getLogger(__name__)
 
@@ -55,8 +54,12 @@ def store(rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), **opt
 
 
 def save_text(rows: DataFrame, line: Column | str, path: str, **options) -> int:
-    """Save one line of text per row. Line breaks inside it become spaces."""
-    lines = rows.select(*options.get("partition_by", ()), single_line(line).alias("value"))
+    """Save each row's text exactly, followed by a line feed.
+
+    Where a reader must get one line per row, pass the text through `single_line` first.
+    """
+    value = F.col(line) if isinstance(line, str) else line
+    lines = rows.select(*options.get("partition_by", ()), value.alias("value"))
     return save(lines, path, "text", **options)
 
 

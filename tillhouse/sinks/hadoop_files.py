@@ -1,17 +1,32 @@
-"""Writing keys and values with a Hadoop OutputFormat, which Spark offers only for RDDs."""
+"""Writing keys and values with a Hadoop OutputFormat, which Spark offers only for RDDs.
+
+The records stay in the JVM, and pass through the converter that PySpark's own RDD writers use.
+"""
 
 from pyspark.sql import DataFrame
 
 from tillhouse import folders
+from tillhouse.sources.sequence_files import converted_pairs, pair_encoder
 
 SEQUENCE_FILE = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
 # The Hadoop class that stores each Spark type. A key of type void, F.lit(None), stores no key.
-_WRITABLES = {"string": "Text", "int": "IntWritable", "void": "NullWritable"}
+_WRITABLES = {
+    "string": "Text",
+    "int": "IntWritable",
+    "bigint": "LongWritable",
+    "void": "NullWritable",
+}
 
 
 def save_pairs(pairs: DataFrame, path: str, output_format: str = SEQUENCE_FILE) -> None:
     """Write two columns, key and value, as SequenceFiles or with another OutputFormat class."""
-    writables = [f"org.apache.hadoop.io.{_WRITABLES[kind]}" for _, kind in pairs.dtypes]
-    with folders.publishing(pairs.sparkSession, path) as staging:
-        pairs.rdd.map(tuple).saveAsNewAPIHadoopFile(staging, output_format, *writables)
+    spark, kinds = pairs.sparkSession, [kind for _, kind in pairs.dtypes]
+    java = spark._jvm.org.apache.spark
+    tuples = getattr(pairs._jdf, "as")(pair_encoder(spark, *kinds)).rdd()
+    writables = converted_pairs(spark, tuples, java.api.python.JavaToWritableConverter())
+    names = [*(f"org.apache.hadoop.io.{_WRITABLES[kind]}" for kind in kinds), output_format]
+    classes = [java.util.Utils.classForName(name, True, False) for name in names]
+    with folders.publishing(spark, path) as staging:
+        records = java.api.java.JavaPairRDD.fromJavaRDD(writables.toJavaRDD())
+        records.saveAsNewAPIHadoopFile(staging, *classes)

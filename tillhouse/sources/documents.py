@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.placement import spread
 from tillhouse.sources.formats import Paths, format_of
-from tillhouse.sources.lines import read_numbered_lines, read_text
 from tillhouse.sources.tables import Table
+from tillhouse.sources.text_files import read_numbered_lines, read_text
 
 DOCUMENTS = Table("documents", "doc_id bigint, text string")
 

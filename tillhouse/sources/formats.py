@@ -1,6 +1,6 @@
 """Sources whose format is named at run time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from typing import Annotated
 
@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 
 Paths = str | Sequence[str]
 
-# Short names for connectors. Their jars are added with spark-submit --packages.
-CONNECTOR_ALIASES = {"cassandra": "org.apache.spark.sql.cassandra"}
-
 
 def path_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -39,10 +36,9 @@ def read_files(
     With the format `table`, the paths are names in the session's catalog.
 
     `multi_line` allows line breaks inside a record: in quoted CSV values, or anywhere in a JSON
-    document. It also keeps a tab-delimited row whose fields are all empty, which Spark otherwise
-    skips as a blank line. Files read that way cannot be split between tasks, so it is off by
-    default. Multi-line CSV records end with a line feed unless the option `lineSep` says
-    otherwise; left to guess, the parser takes the first line break it meets, even inside a value.
+    document. Files read that way cannot be split between tasks, so it is off by default.
+    Multi-line CSV records end with a line feed unless the option `lineSep` says otherwise; left to
+    guess, the parser takes the first line break it meets, even inside a value.
     """
     if file_format == "table":
         return reduce(DataFrame.unionByName, map(spark.table, path_list(paths)))
@@ -72,8 +68,3 @@ class AnyFiles:
 
 
 AnyTable = Annotated[DataFrame, AnyFiles()]
-
-
-def read_connector(spark: SparkSession, connector: str, options: Mapping[str, str]) -> DataFrame:
-    """Open a table of an external store. Spark hands later filters and column lists to it."""
-    return spark.read.format(CONNECTOR_ALIASES.get(connector, connector)).options(**options).load()

@@ -1,6 +1,6 @@
 """Declared layouts that turn raw lines into typed records and a pile of rejects."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -130,8 +130,14 @@ def _unquoted(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_QUOTED}\z"), inside).otherwise(text)
 
 
-def with_json_fields(records: DataFrame, text: Column) -> DataFrame:
-    """Add `fields`, the fields of the JSON object in `text`; null unless it is exactly one."""
+def with_json_fields(records: DataFrame, text: Column, wanted: Sequence[str] = ()) -> DataFrame:
+    """Add `fields`, the fields of the JSON object in `text`; null unless it is exactly one.
+
+    An object in which a key repeats is null too, except to a reader that names its `wanted`
+    fields and ignores all others.
+    """
     parsed = with_computed_once(spread(records), "parsed", json_values.parse_whole(text))
     fields = json_values.whole_object(F.col("parsed"), text)
+    if wanted:
+        fields = F.coalesce(fields, json_values.named_fields(text, wanted))
     return with_computed_once(parsed, "fields", fields).drop("parsed")

@@ -7,13 +7,12 @@ rejected line came from.
 from dataclasses import dataclass
 from typing import Annotated
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_summary
-from tillhouse.operators.placement import materialize
-from tillhouse.sources.formats import Paths, format_of, path_list, read_files
+from tillhouse.sources.formats import Paths, format_of
 from tillhouse.sources.tables import Table
+from tillhouse.sources.text_files import read_numbered_lines, read_whole_files
 
 FEED_LINES = Table(
     "feed_lines", "file_path string, line_no bigint, feed string, drop_date date, line string"
@@ -21,58 +20,11 @@ FEED_LINES = Table(
 LOOKUP_LINES = Table("lookup_lines", "file_name string, line_no bigint, line string")
 
 
-def read_text(spark: SparkSession, paths: Paths, **options) -> DataFrame:
-    """The lines, in `value`, of all files in and below the paths."""
-    return read_files(spark, paths, "text", recursiveFileLookup=True, **options)
-
-
-def read_partitioned_text(spark: SparkSession, path: str, column: str) -> DataFrame:
-    """The lines, in `value`, of text that was saved in one folder per value of `column`."""
-    lines = spark.read.schema(f"value string, {column} string").text(path)
-    # Without any folder, Spark would look for the second column inside the text and refuse.
-    return lines if len(lines._jdf.inputFiles()) else lines.limit(0)
-
-
-def read_numbered_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """`file_path`, `line_no` (from 1), `drop_date` and `line` of text files.
-
-    Large files are still read in parallel splits: a line's number is its index in its split plus
-    the lines of the file's earlier splits. The splits depend on how many executors there are at
-    the moment, so the files are read once, into a table, and counted there.
-    """
-    lines = materialize(
-        read_text(spark, paths).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row"),
-            _drop_date().alias("drop_date"),
-            F.col("value").alias("line"),
-        )
-    )
-    so_far = Window.partitionBy("file_path").orderBy("split")
-    lines_before = F.sum("n_lines").over(so_far) - F.col("n_lines")
-    shifts = (
-        lines.groupBy("file_path", "split")
-        .agg(F.count("*").alias("n_lines"), F.min("row").alias("first_row"))
-        .select("file_path", "split", (lines_before - F.col("first_row") + 1).alias("shift"))
-    )
-    return join_summary(lines, shifts, ["file_path", "split"]).select(
-        "file_path", (F.col("row") + F.col("shift")).alias("line_no"), "drop_date", "line"
-    )
-
-
 def last_delivered_first() -> list[Column]:
     """The order in which a feed's later lines come before the earlier ones that they correct."""
     return [F.desc("drop_date"), F.desc("file_path"), F.desc("line_no")]
 
 
-def _drop_date() -> Column:
-    """A file's delivery day: its innermost yyyy-MM-dd folder, else the UTC day it was written."""
-    folder = F.regexp_extract("_metadata.file_path", r"^.*/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
-    days = F.floor(F.unix_seconds("_metadata.file_modification_time") / 86_400)
-    return F.coalesce(folder.try_cast("date"), F.date_from_unix_date(days.cast("int")))
-
-
 @dataclass(frozen=True)
 class Feed:
     """Text files that are dropped day after day, with the columns of `FEED_LINES`.
@@ -141,7 +93,4 @@ class WholeFiles:
         """Read each file whole as one record, or a Parquet archive of such files."""
         if (file_format or format_of(paths, "text")) == "parquet":
             return self.archive.read(spark, paths, file_format="parquet")
-        # The DataFrame reader skips files of zero bytes, and those must be reported as bad.
-        context = spark.sparkContext
-        files = context.wholeTextFiles(",".join(path_list(paths)), context.defaultParallelism)
-        return spark.createDataFrame(files, self.archive.schema, verifySchema=False)
+        return read_whole_files(spark, paths)

@@ -17,6 +17,15 @@ MESSAGE_LOG = Table(
     "arrived_ts timestamp_ntz, payload string",
 )
 
+# What tells the later of two messages, in order of precedence, with the columns' types.
+ARRIVAL = {
+    "arrived_ts": "timestamp_ntz",
+    "partition_no": "bigint",
+    "offset_no": "bigint",
+    "split": "struct<file_path: string, file_block_start: bigint>",
+    "place": "bigint",
+}
+
 KAFKA = "kafka://"
 SOCKET = "socket://"
 
@@ -70,7 +79,8 @@ class Messages:
         files, path = reader(_FOLDER_OPTIONS), _as_pattern(spark, source)
         if (file_format or self.file_format) == "text":
             lines = files.text(path, recursiveFileLookup=True)
-            return _from_lines(lines, "files", F.col("_metadata.file_modification_time"))
+            split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+            return _from_lines(lines, "files", F.col("_metadata.file_modification_time"), split)
         log = files.schema(MESSAGE_LOG.schema).parquet(path)
         return log.where(F.col("topic").isin(topics)) if topics else log
 
@@ -102,7 +112,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def _from_lines(lines: DataFrame, topic: str, moment: Column) -> DataFrame:
+def _from_lines(lines: DataFrame, topic: str, moment: Column, *origin: Column) -> DataFrame:
     return lines.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("bigint").alias("partition_no"),
@@ -110,4 +120,16 @@ def _from_lines(lines: DataFrame, topic: str, moment: Column) -> DataFrame:
         in_utc(moment).alias("sent_ts"),
         in_utc(moment).alias("arrived_ts"),
         F.col("value").alias("payload"),
+        *origin,
     )
+
+
+def with_arrival(batch: DataFrame) -> DataFrame:
+    """Complete the columns of `ARRIVAL` on a batch that is still in the order it was read in.
+
+    The lines of a text file share one time and have no offsets. They are ordered by their `split`,
+    which only they have, and by their place in it.
+    """
+    if "split" not in batch.columns:
+        batch = batch.withColumn("split", F.lit(None).cast(ARRIVAL["split"]))
+    return batch.withColumn("place", F.monotonically_increasing_id())

@@ -1,12 +1,35 @@
-"""Reading Hadoop SequenceFiles, which Spark offers only through its RDD interface."""
+"""Reading Hadoop SequenceFiles, which Spark offers only through its RDD interface.
 
+The records stay in the JVM, and pass through the converter that PySpark's own RDD reader uses.
+"""
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+_ENCODERS = {"string": "STRING", "int": "INT", "bigint": "LONG", "void": "STRING"}
+
+
+def pair_encoder(spark: SparkSession, key_type: str, value_type: str) -> JavaObject:
+    """The JVM's encoder between rows of two columns and tuples."""
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    key, value = (getattr(encoders, _ENCODERS[kind])() for kind in (key_type, value_type))
+    return encoders.tuple(key, value)
+
+
+def converted_pairs(spark: SparkSession, pairs: JavaObject, converter: JavaObject) -> JavaObject:
+    """A JVM RDD of tuples with the converter applied to their keys and values."""
+    utilities = spark._jvm.org.apache.spark.api.python.PythonHadoopUtil
+    return utilities.convertRDD(pairs, converter, converter)
+
 
 def read_sequence_files(
-    spark: SparkSession, path: str, key_type: str = "string", min_splits: int | None = None
+    spark: SparkSession, path: str, key_type: str = "string", min_splits: int = 2
 ) -> DataFrame:
     """Read SequenceFiles as `record_key`, null if they have no keys, and text `record_value`."""
-    records = spark.sparkContext.sequenceFile(path, minSplits=min_splits)
-    schema = f"record_key {key_type}, record_value string"
-    return spark.createDataFrame(records, schema)
+    java, context = spark._jvm.org.apache.spark, spark._jsc
+    writable = java.util.Utils.classForName("org.apache.hadoop.io.Writable", True, False)
+    settings = context.broadcast(java.util.SerializableConfiguration(context.hadoopConfiguration()))
+    stored = context.sequenceFile(path, writable, writable, min_splits).rdd()
+    pairs = converted_pairs(spark, stored, java.api.python.WritableToJavaConverter(settings))
+    records = spark._jsparkSession.createDataset(pairs, pair_encoder(spark, key_type, "string"))
+    return DataFrame(records.toDF(), spark).toDF("record_key", "record_value")

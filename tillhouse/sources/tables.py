@@ -3,22 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.sources.formats import Paths, format_of, read_files
+from tillhouse.sources.tab_files import read_tab_files
 
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and schema, and how its text exports are usually written.
 
-    A table of text columns may leave `header` open as None. Each file is then read from its first
-    line, and a line that begins with the first two column names is dropped as a header.
+    A `tsv` table may leave `header` open as None, to have a header recognised by its names.
     """
 
     name: str
     schema: str
-    delimiter: str = ","
+    text_format: str = "csv"
     header: bool | None = False
 
     def path_in(self, data_dir: str) -> str:
@@ -36,26 +35,19 @@ class Table:
         file_format: str | None = None,
         header: bool | None = None,
         multi_line: bool = False,
+        escaped: bool = False,
         mode: str = "FAILFAST",
     ) -> DataFrame:
         """Read files or folders: Parquet if they are named *.parquet, else delimited text.
 
-        A delimited row that does not fit the schema fails the job rather than turning into nulls
-        unnoticed; `mode` PERMISSIVE or DROPMALFORMED relaxes that.
+        Text is `csv` with quoting, whose values may hold line breaks if `multi_line`, or `tsv`
+        without (see `tab_files`), whose values may be `escaped`. A row that does not fit the schema
+        fails the job rather than turning into nulls unnoticed; `mode` PERMISSIVE or DROPMALFORMED
+        relaxes that.
         """
-        file_format = file_format or format_of(paths, "csv")
+        file_format = file_format or format_of(paths, self.text_format)
         header = self.header if header is None else header
-        rows = read_files(
-            spark,
-            paths,
-            file_format,
-            self.schema,
-            header=bool(header),
-            delimiter=self.delimiter,
-            multi_line=multi_line,
-            mode=mode,
-        )
-        if header is None and file_format == "csv":
-            first, second = (F.lower(name).eqNullSafe(name) for name in rows.columns[:2])
-            return rows.where(~(first & second))
-        return rows
+        if file_format == "tsv":
+            return read_tab_files(spark, paths, self.schema, header, escaped, mode)
+        options = {"header": bool(header), "multi_line": multi_line, "mode": mode}
+        return read_files(spark, paths, file_format, self.schema, **options)

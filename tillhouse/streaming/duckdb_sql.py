@@ -19,17 +19,31 @@ def _in_windows(tokens: str, name: str, length: int, slide: int) -> str:
 
 
 _WORDS = f"""(
-    SELECT sent_ts, unnest({words("payload")}) AS word FROM topic_messages WHERE topic = 'words')"""
+    SELECT *, unnest({words("payload")}) AS word FROM topic_messages WHERE topic = 'words')"""
 
 WORD_COUNT = _in_windows(_WORDS, "word", 10, 10)
 SLIDING_WORD_COUNT = _in_windows(_WORDS, "word", 30, 10)
 LONG_WINDOW_WORD_COUNT = _in_windows(_WORDS, "word", 600, 2)
 
 CLOSED_WINDOW_WORD_COUNT = f"""
-SELECT * FROM ({WORD_COUNT})
-WHERE window_start >= TIMESTAMP '1970-01-01'
-  AND window_start + INTERVAL 10 SECOND + INTERVAL 30 MINUTE
-      <= (SELECT max(sent_ts) FROM topic_messages WHERE topic = 'words')
+WITH timed AS (
+    SELECT *, {_floor("sent_ts", 10)} AS window_start, window_start + INTERVAL 1810 SECOND AS closes
+    FROM {_WORDS} WHERE sent_ts IS NOT NULL)
+SELECT window_start, word, count(*) AS n_times, count(*) FILTER (arrived_ts >= closes) AS n_late,
+       closes <= (SELECT max(arrived_ts) FROM timed) AS is_final
+FROM timed GROUP BY window_start, closes, word
+"""
+
+WEBLOG_TRAFFIC = rf"""
+WITH parsed AS (
+    SELECT sent_ts, regexp_extract(
+        payload, '^([^ ]+) [^ ]+ [^ ]+ \[[^\]]+\] "[^"]+" ([0-9]{{3}}) ([0-9]{{1,12}}|-)(?: |$)',
+        ['client', 'status', 'size']) AS part
+    FROM topic_messages WHERE topic = 'weblog' AND sent_ts IS NOT NULL)
+SELECT {_floor("sent_ts", 60)} AS minute_start, part.status::INTEGER AS status,
+       count(*) AS n_requests, sum(coalesce(try_cast(part.size AS BIGINT), 0))::BIGINT AS n_bytes,
+       count(DISTINCT part.client) AS n_clients
+FROM parsed WHERE part.client <> '' GROUP BY ALL
 """
 
 RUNNING_WORD_TOTALS = f"SELECT word, count(*) AS n_times FROM {_WORDS} GROUP BY word"

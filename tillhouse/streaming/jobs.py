@@ -14,6 +14,8 @@ from tillhouse.sinks.batch_table import BatchTable
 
 log = logging.getLogger(__name__)
 
+Output = Callable[[DataFrame, int], None]
+
 _RECEIVED = "received"
 _REPORT_SECONDS = 5
 
@@ -77,11 +79,11 @@ def _report_batches(query: StreamingQuery, last_reported: int) -> int:
     return batches[-1].batchId if batches else last_reported
 
 
-def into_files(rows: DataFrame, folder: str, settings: dict | None = None) -> StreamJob:
+def into_files(rows: DataFrame, folder: str) -> StreamJob:
     """Append a stream's rows to Parquet files, each row exactly once."""
     spark, path = rows.sparkSession, f"{folder}/rows"
     writer = rows.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(path), settings)
+    return StreamJob(writer, folder, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def into_table(
@@ -93,3 +95,17 @@ def into_table(
         table.merge(summarize(batch), number)
 
     return rows.writeStream.foreachBatch(merge)
+
+
+def to_each(*outputs: Output) -> Output:
+    """Read a batch once for all outputs. Each of them takes a replayed batch without harm."""
+
+    def deliver(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            for output in outputs:
+                output(batch, number)
+        finally:
+            batch.unpersist()
+
+    return deliver

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import scratch_path
-from tillhouse.streaming import hashtags, monitoring, routing, staff, word_counts
+from tillhouse.streaming import hashtags, monitoring, routing, staff, web_traffic, word_counts
 from tillhouse.streaming.hashtags import STATUSES
 from tillhouse.streaming.routing import ALL_TOPICS, WEB_LOG
 from tillhouse.streaming.staff import STAFF
@@ -31,7 +31,7 @@ def long_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_window_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words per 10-second interval, for the intervals that are half an hour old."""
+    """Words per 10-second interval, marked final when the log is half an hour further."""
     return word_counts.closed_window_counts(WORDS.load(spark, data_dir), _folder(spark)).run()
 
 
@@ -62,6 +62,11 @@ def error_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.error_lines(WEB_LOG.load(spark, data_dir), _folder(spark)).run()
 
 
+def weblog_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web log's requests, bytes and clients per minute and status."""
+    return web_traffic.traffic_per_minute(WEB_LOG.load(spark, data_dir), _folder(spark)).run()
+
+
 def topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff messages as relayed to the topic 'test'."""
     return routing.relay(STAFF.load(spark, data_dir), _folder(spark)).run()

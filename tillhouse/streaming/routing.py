@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import ascii_upper, single_line
 from tillhouse.sinks import topics
-from tillhouse.sources.lines import read_partitioned_text
 from tillhouse.sources.messages import KAFKA, MESSAGE_LOG, Messages
+from tillhouse.sources.text_files import read_partitioned_text
 from tillhouse.streaming.hashtags import StatusMessages
 from tillhouse.streaming.jobs import StreamJob, counted, into_files
 from tillhouse.streaming.staff import StaffMessages

@@ -1,7 +1,7 @@
 """Employee messages, id|name|salary, kept as a table with each employee's latest values."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,31 +9,27 @@ from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.feeds.staff import EMPLOYEE_MESSAGE, employee_messages
+from tillhouse.functions.text import single_line
 from tillhouse.operators.ranking import first_per_group
-from tillhouse.sinks import topics
+from tillhouse.sinks import keyed_store, topics
 from tillhouse.sinks.batch_table import BatchTable, save_batch
 from tillhouse.sinks.files import save_text
-from tillhouse.sources.formats import CONNECTOR_ALIASES
-from tillhouse.sources.lines import read_text
-from tillhouse.sources.messages import Messages
-from tillhouse.streaming.jobs import StreamJob
+from tillhouse.sources.messages import ARRIVAL, Messages, with_arrival
+from tillhouse.sources.text_files import read_text
+from tillhouse.streaming.jobs import Output, StreamJob, to_each
 
 log = logging.getLogger(__name__)
 
 STAFF = Messages(("staff",))
 StaffMessages = Annotated[DataFrame, STAFF]
 
-Output = Callable[[DataFrame, int], None]
-
-_ARRIVAL = ("arrived_ts", "partition_no", "offset_no")
-_EMPLOYEES = (
-    "empid bigint, emp_name string, salary bigint, "
-    "arrived_ts timestamp_ntz, partition_no bigint, offset_no bigint"
+_EMPLOYEES = ", ".join(
+    ["empid bigint, emp_name string, salary bigint", *map(" ".join, ARRIVAL.items())]
 )
 
 
 def _latest(employees: DataFrame) -> DataFrame:
-    return first_per_group(employees, ["empid"], [F.desc(name) for name in _ARRIVAL])
+    return first_per_group(employees, ["empid"], [F.desc(name) for name in ARRIVAL])
 
 
 def _employee_table(spark: SparkSession, folder: str) -> BatchTable:
@@ -46,8 +42,8 @@ def _to_table(table: BatchTable, rejects: str) -> Output:
         lines = batch.withColumnRenamed("payload", "line")
         if n_rejected := save_batch(EMPLOYEE_MESSAGE.rejected(lines), rejects, number):
             log.info("batch %d: set aside %d rejected messages", number, n_rejected)
-        valid = EMPLOYEE_MESSAGE.parse(lines).select(*EMPLOYEE_MESSAGE.fields, *_ARRIVAL)
-        table.merge(_latest(valid), number)
+        valid = EMPLOYEE_MESSAGE.parse(with_arrival(lines))
+        table.merge(_latest(valid.select(*EMPLOYEE_MESSAGE.fields, *ARRIVAL)), number)
 
     return upsert
 
@@ -55,16 +51,24 @@ def _to_table(table: BatchTable, rejects: str) -> Output:
 def _to_store(table: BatchTable, connector: str, options: Mapping[str, str]) -> Output:
     def mirror(_batch: DataFrame, number: int) -> None:
         # Taken from the table, so that a message out of order cannot overwrite a newer value.
-        changed = table.read().join(table.read_batches(since=number), "empid", "left_semi")
-        writer = changed.select(*EMPLOYEE_MESSAGE.fields).write.mode("append").options(**options)
-        writer.format(CONNECTOR_ALIASES.get(connector, connector)).save()
+        in_batch = table.read_batches(since=number).select("empid")
+        changed = table.read(lambda rows: rows.join(in_batch, "empid", "left_semi"))
+        keyed_store.upsert(changed.select(*EMPLOYEE_MESSAGE.fields), ["empid"], connector, options)
 
     return mirror
 
 
+def _to_tables(
+    table: BatchTable, folder: str, connector: str | None, options: Mapping[str, str] | None
+) -> list[Output]:
+    store = [_to_store(table, connector, options or {})] if connector else []
+    return [_to_table(table, f"{folder}/rejects"), *store]
+
+
 def _to_text_files(path: str) -> Output:
     def append(batch: DataFrame, number: int) -> None:
-        save_batch(batch.dropna(subset="payload"), path, number, save_text, line="payload")
+        payloads = batch.dropna(subset="payload")
+        save_batch(payloads, path, number, save_text, line=single_line("payload"))
 
     return append
 
@@ -77,20 +81,6 @@ def _to_console(batch: DataFrame, number: int) -> None:
         batch.show()
 
 
-def _to_each(*outputs: Output) -> Output:
-    """Read a batch once for all outputs. Each of them takes a replayed batch without harm."""
-
-    def deliver(batch: DataFrame, number: int) -> None:
-        batch.persist()
-        try:
-            for output in outputs:
-                output(batch, number)
-        finally:
-            batch.unpersist()
-
-    return deliver
-
-
 def upsert_employees(
     messages: StaffMessages,
     folder: str,
@@ -102,16 +92,20 @@ def upsert_employees(
     With a `connector` to a keyed store such as cassandra, changed rows are also written there.
     """
     table = _employee_table(messages.sparkSession, folder)
-    outputs = [_to_table(table, f"{folder}/rejects")]
-    if connector:
-        outputs.append(_to_store(table, connector, options or {}))
-    writer = messages.writeStream.foreachBatch(_to_each(*outputs))
-    return StreamJob(writer, folder, lambda: table.read().drop(*_ARRIVAL))
+    outputs = _to_tables(table, folder, connector, options)
+    writer = messages.writeStream.foreachBatch(to_each(*outputs))
+    return StreamJob(writer, folder, lambda: table.read().drop(*ARRIVAL))
 
 
-def fan_out(messages: StaffMessages, folder: str) -> StreamJob:
+def fan_out(
+    messages: StaffMessages,
+    folder: str,
+    connector: str | None = None,
+    options: Mapping[str, str] | None = None,
+) -> StreamJob:
     """Feed one stream to the console, the employee table and raw text files.
 
+    With a `connector` to a keyed store such as cassandra, changed rows are also written there.
     The result counts the distinct records of the 'table' and of the 'files'.
     """
     spark, text_files = messages.sparkSession, f"{folder}/text"
@@ -124,8 +118,9 @@ def fan_out(messages: StaffMessages, folder: str) -> StreamJob:
         records = in_files.union(in_table).toDF("sink", "record_text")
         return records.groupBy(records.columns).agg(F.count("*").alias("n_copies"))
 
-    outputs = _to_console, _to_table(table, f"{folder}/rejects"), _to_text_files(text_files)
-    return StreamJob(messages.writeStream.foreachBatch(_to_each(*outputs)), folder, stored_records)
+    tables = _to_tables(table, folder, connector, options)
+    outputs = _to_console, *tables, _to_text_files(text_files)
+    return StreamJob(messages.writeStream.foreachBatch(to_each(*outputs)), folder, stored_records)
 
 
 def publish_sample_staff(

@@ -2,24 +2,24 @@
 
 A window stays open for late messages for ever, so Spark's state store could never let it go.
 Instead each batch's own counts are merged into a table that adds them up, and the stream itself
-holds no state. `closed_window_counts` is the alternative for those who accept a deadline.
+holds no state. Sliding windows are stored as their panes and put together when they are read.
 """
 
 from dataclasses import asdict
+from functools import partial
 from typing import Annotated
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import words
-from tillhouse.functions.times import epoch_seconds, from_epoch_seconds, in_utc
+from tillhouse.functions.times import epoch_seconds, from_epoch_seconds
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.windows import SlidingWindow, pane_start
-from tillhouse.session import tuned
 from tillhouse.sinks.batch_table import BatchTable, counts_add_up
 from tillhouse.sources.lines import SideFile
 from tillhouse.sources.messages import Messages
-from tillhouse.streaming.jobs import StreamJob, into_files, into_table
+from tillhouse.streaming.jobs import StreamJob, into_table
 from tillhouse.text.words import word_count
 
 WORDS = Messages(("words",))
@@ -35,23 +35,26 @@ def _lines(messages: DataFrame) -> DataFrame:
     return messages.select(F.col("payload").alias("line"))
 
 
-def _timed_lines(messages: DataFrame) -> DataFrame:
+def _timed_lines(messages: DataFrame, *further_columns: str) -> DataFrame:
     timed = messages.where(F.col("sent_ts").isNotNull())
-    return timed.select("sent_ts", F.col("payload").alias("line"))
+    return timed.select("sent_ts", F.col("payload").alias("line"), *further_columns)
 
 
 def _counts_table(rows: DataFrame, folder: str, schema: str, count: str = "n_times") -> BatchTable:
     return BatchTable(rows.sparkSession, f"{folder}/counts", schema, counts_add_up(count))
 
 
-def _count_windows(lines: DataFrame, window: SlidingWindow) -> DataFrame:
-    pane = pane_start(F.col("sent_ts"), window.slide)
-    panes = (
-        lines.withColumn("pane", pane)
-        .select("pane", F.explode(words("line")).alias("word"))
-        .groupBy("word", "pane")
-        .agg(F.count("*").alias("n_times"))
-    )
+def _words_in_panes(lines: DataFrame, seconds: int) -> DataFrame:
+    in_panes = lines.withColumn("pane", pane_start(F.col("sent_ts"), seconds))
+    return in_panes.withColumn("word", F.explode(words("line")))
+
+
+def _count_panes(lines: DataFrame, seconds: int) -> DataFrame:
+    occurrences = _words_in_panes(lines, seconds)
+    return occurrences.groupBy("word", "pane").agg(F.count("*").alias("n_times"))
+
+
+def _as_windows(panes: DataFrame, window: SlidingWindow) -> DataFrame:
     window_start = from_epoch_seconds(F.col("start")).alias("window_start")
     return window.counts(panes, "word").select(window_start, "word", "n_times")
 
@@ -64,37 +67,43 @@ def window_counts(
     A window starts every `slide` seconds; by default one starts where the last one ends.
     """
     window = SlidingWindow(length, slide or length)
-    schema = "window_start timestamp_ntz, word string, n_times bigint"
-    counts = _counts_table(messages, folder, schema)
-
-    def add_counts(batch: DataFrame, number: int) -> None:
-        with tuned(batch.sparkSession, window.partition_sizes):
-            counts.merge(_count_windows(batch, window), number)
-
-    writer = _timed_lines(messages).writeStream.foreachBatch(add_counts)
-    return StreamJob(writer, folder, counts.read, asdict(window))
+    panes = _counts_table(messages, folder, "word string, pane bigint, n_times bigint")
+    writer = into_table(_timed_lines(messages), panes, partial(_count_panes, seconds=window.slide))
+    settings = asdict(window) | {"stores": "panes"}
+    return StreamJob(writer, folder, lambda: _as_windows(panes.read(), window), settings)
 
 
 def closed_window_counts(
     messages: WordMessages, folder: str, length: int = 10, lateness: int = 1800
 ) -> StreamJob:
-    """Deliver each window's word counts once, when no more messages are expected for it.
+    """Count words per window, and tell which windows are closed and what came after their close.
 
-    A window closes when a message sent `lateness` seconds after its end has been seen. Messages
-    that come later than that are not counted, which lets Spark drop the window's state. Spark's
-    watermark starts at 1970, so earlier windows are closed from the outset.
+    A window `is_final` once a counted word has reached the log `lateness` seconds after its end.
+    The log's clock decides, so a sender with a wrong one closes nothing. `n_times` counts every
+    occurrence and `n_late` those that arrived after the close; for a final window of a log that is
+    read in order, their difference no longer changes.
     """
-    sent = F.timestamp_seconds(epoch_seconds(F.col("sent_ts")))
-    counts = (
-        _timed_lines(messages)
-        .withColumn("sent", sent)
-        .withWatermark("sent", f"{lateness} seconds")
-        .select("sent", F.explode(words("line")).alias("word"))
-        .groupBy(F.window("sent", f"{length} seconds"), "word")
-        .agg(F.count("*").alias("n_times"))
-    )
-    window_start = in_utc(F.col("window.start")).alias("window_start")
-    return into_files(counts.select(window_start, "word", "n_times"), folder, {"length": length})
+    arrived, closes = epoch_seconds(F.col("arrived_ts")), F.col("pane") + length + lateness
+
+    def combined(rows: DataFrame) -> DataFrame:
+        totals = (F.sum(name).alias(name) for name in ("n_times", "n_late"))
+        return rows.groupBy("word", "pane").agg(*totals, F.max("arrived").alias("arrived"))
+
+    def counted(lines: DataFrame) -> DataFrame:
+        marks = {"n_times": F.lit(1), "n_late": (arrived >= closes).cast("int"), "arrived": arrived}
+        return combined(_words_in_panes(lines, length).withColumns(marks))
+
+    def windows() -> DataFrame:
+        stored = counts.read()
+        now = stored.agg(F.max("arrived")).scalar()
+        window_start = from_epoch_seconds(F.col("pane")).alias("window_start")
+        is_final = (now >= closes).alias("is_final")
+        return stored.select(window_start, "word", "n_times", "n_late", is_final)
+
+    schema = "word string, pane bigint, n_times bigint, n_late bigint, arrived bigint"
+    counts = BatchTable(messages.sparkSession, f"{folder}/counts", schema, combined)
+    writer = into_table(_timed_lines(messages, "arrived_ts"), counts, counted)
+    return StreamJob(writer, folder, windows, {"length": length, "lateness": lateness})
 
 
 def counts_over_baseline(
@@ -112,7 +121,8 @@ def counts_over_baseline(
     known = materialize(word_count(baseline).withColumnRenamed("n_times", "n_baseline"))
 
     def with_baseline(batch: DataFrame) -> DataFrame:
-        streamed = _count_windows(batch, window).withColumnRenamed("n_times", "n_stream")
+        in_windows = _as_windows(_count_panes(batch, length), window)
+        streamed = in_windows.withColumnRenamed("n_times", "n_stream")
         joined = streamed.join(known, "word", "left" if keep_new_words else "inner")
         return joined.fillna(0, "n_baseline")
 

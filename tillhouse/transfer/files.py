@@ -10,8 +10,8 @@ from tillhouse.sinks.files import save, save_text
 from tillhouse.sinks.hadoop_files import SEQUENCE_FILE, save_pairs
 from tillhouse.sources.documents import Lines
 from tillhouse.sources.formats import AnyTable, Paths, read_files
-from tillhouse.sources.lines import read_text
 from tillhouse.sources.sequence_files import read_sequence_files
+from tillhouse.sources.text_files import read_text, read_text_in_splits
 
 
 def line_copies(lines: DataFrame, *keys: str) -> DataFrame:
@@ -24,6 +24,18 @@ def copy_text(spark: SparkSession, source: Paths, output: str) -> int:
     return save(read_text(spark, source), output, "text")
 
 
+def split_report(spark: SparkSession, source: Paths, min_splits: int = 2) -> DataFrame:
+    """Read text in at least `min_splits` splits, and report their number and what they hold."""
+    lines = read_text_in_splits(spark, source, min_splits)
+    return lines.agg(
+        F.lit(min_splits).alias("min_splits"),
+        F.lit(lines.rdd.getNumPartitions()).alias("n_splits"),
+        F.count("*").alias("n_lines"),
+        F.count_distinct("value").alias("n_distinct"),
+        F.zeroifnull(F.sum(F.length("value"))).alias("n_chars"),
+    )
+
+
 def compact_text(
     spark: SparkSession, source: str, output: str, n_files: int, file_type: str = "*"
 ) -> int:

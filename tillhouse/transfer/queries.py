@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds.snapshots import BASE_FEED
 from tillhouse.folders import scratch_path
 from tillhouse.shop.tables import ORDERS, PRODUCTS
-from tillhouse.sources.lines import read_text
+from tillhouse.sources.text_files import read_text
 from tillhouse.transfer import catalog, files
 
 
