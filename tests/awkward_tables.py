@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tests.support import arrow_table
-from tillhouse.pos.tables import CALENDAR, DAY_SEGMENTS, HUB, OFFER_LIST
+from tillhouse.pos.tables import CALENDAR, DAY_SEGMENTS, HUB, ITEM_CODES, OFFER_LIST, OWNERS
 from tillhouse.shop.tables import BIDS, ITEMS, ORDERS, PRODUCTS
 from tillhouse.sources.documents import DOCUMENTS
 from tillhouse.sources.events import EVENTS
@@ -80,6 +80,10 @@ FEEDS = {
         '{"timestamp":"2024-01-01 10:00:00\\n"}',
         '{"timestamp":"1582-10-10 10:00:00"}',
         '{"event":"A"} x',
+        '{"event":"A","timestamp":"2024-03-01 10:00:00","x":{"k":1,"k":2}}',
+        '{"event":{"k":1,"k":2},"x":1,"x":2,"timestamp":"2024-03-01 10:00:00"}',
+        '{"event":"A","x":1,"x":2},{"_seal":"1"}',
+        '{"event":"A","x":1,"x":NaN1}',
         '[{"event":"A"}]',
         "\t",
     ],
@@ -108,6 +112,7 @@ FEEDS = {
         "{}",
         '[{"customerId":1}]',
         '{"customerId":1}}',
+        '{"customerId":5,"x":[{"k":1,"k":2}],"itemName":7,"amountPaid":5}',
     ],
     "people": [
         "a,b,13",
@@ -193,7 +198,9 @@ PAYLOADS = {
     "statuses": [None, "", "# #a #a", "#A x#b  #\uff3a #\U0001f600", "COUPON queue"]
     + ["coupons\tqueue", " ".join(f"#t{no}" for no in range(12))],
     "staff": [None, "", "1|a|5", " 01 || 6 |x", "1|b\r\nc|7", "2|a|x", "2|a", "3|c|-1"],
-    "weblog": [None, "", "no terrors\n", "Error", "error"],
+    "weblog": [None, "", "no terrors\n", "Error", "error"]
+    + [f'{client} - u [t] "GET /" {end}' for client in ("a", "b\n") for end in ("200 -", "200 7 x")]
+    + ['a - - [t] "r" 404 12', 'a - - [t] "r" 200 7\n', 'a - - [t] "" 200 7', 'a - - [t] "r" 20 7'],
 }
 
 # The hour that New York's clocks skip, which a detour through the session's zone would shift.
@@ -222,11 +229,13 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         pos_itm_line_seq_nu=["1"] * 6 + ["2", "01", "", None],
         ord_digl_offr_appd_fl=["1", "1", "0", None],
         dypt_id_nu=["1", "2", "9", None],
-        gbal_lcat_id_nu=["r1", "r2", "", None],
+        gbal_lcat_id_nu=["1", "1", " 01", "2", "3", "r1", "", None],
+        cust_offr_digl_offr_id=["5", "5", "", None],
+        sld_menu_itm_id=["7", " 07", "8", "9"] * 3 + TEXTS,
         last_isrt_ts=["2024-03-01 02:00:00", "2024-03-03 02:00:00", None],
         last_updt_ts=[None, None, "", "2024-03-02 02:00:00", " a\r"],
         **dict.fromkeys(
-            """posbusndt pos_itm_lvl_nu pos_ord_key_id sld_menu_itm_id cust_id pos_itm_sds
+            """posbusndt pos_itm_lvl_nu pos_ord_key_id cust_id pos_itm_sds
             pos_area_typ_shrt_ds pos_prd_dlvr_meth_cd t1_pos_pymt_meth_ds_tx
             t5_pos_pymt_meth_ds_tx""".split(),
             TEXTS,
@@ -238,7 +247,7 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         ),
         **dict.fromkeys(
             """pos_tot_net_trn_am pos_tot_tax_am pos_itm_net_tot_am t1_pos_tend_am
-            t5_pos_tend_am""".split(),
+            t5_pos_tend_am pos_tot_grss_trn_am pos_prmo_disc_am""".split(),
             AMOUNTS,
         ),
     )
@@ -277,7 +286,16 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     first_moment = datetime(1970, 1, 1) + timedelta(milliseconds=328896854000)
     tables = {
         HUB: hub + hub[:20],
-        OFFER_LIST: draw(30, terr_cd=["840", "840", "901", None], pos_rest_id=INTEGERS),
+        OFFER_LIST: draw(
+            30,
+            terr_cd=["840", "840", "901", None],
+            pos_rest_id=INTEGERS,
+            eff_strt_dt=[None, "2024-02-29", "2024-03-01"],
+            eff_end_dt=[None, "2024-02-29", ""],
+        ),
+        OWNERS: [(1, "FRANCHISE"), (2, "COMPANY"), (3, "franchise"), (4, None)],
+        ITEM_CODES: [("840", 7, "A"), ("840", 7, "a"), ("840", 8, "a"), ("840", 9, None)]
+        + [("901", 7, "007"), ("901", 7, "007"), (None, 8, "x"), ("840", None, "y")],
         DAY_SEGMENTS: [("1", "Morning", "1"), ("2", None, "0")],
         CALENDAR: [{"cal_dt": "2024-02-29", "dy_of_cal_wk_ds": "Thursday"}],
         ORDERS: draw(

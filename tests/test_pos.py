@@ -1,15 +1,20 @@
+import re
+from collections import Counter
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, feed, frame, physical_plan, rows_of, run_duckdb, text_lines
-from tillhouse.plans.workflow import Run, StepFailed
-from tillhouse.pos import analysis, codes, duckdb_sql, extracts, hub, partners, queries
+from tillhouse.plans import workflow
+from tillhouse.plans.workflow import Run, StepFailed, job_details
+from tillhouse.pos import analysis, codes, duckdb_sql, extracts, hub, insights, partners, queries
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, ITEM_CODES, OWNERS
 
 SALE = {
     "terr_cd": "840",
     "pos_busn_dt": "2024-02-29",
-    "gbal_lcat_id_nu": "r1",
+    "gbal_lcat_id_nu": "1",
     "pos_ord_key_id": "o1",
     "pos_evnt_typ_cd": "TRX_Sale",
     "pos_itm_line_seq_nu": "1",
@@ -79,8 +84,8 @@ def test_the_chain_publishes_nothing_until_a_restart_finishes_it(spark, tmp_path
     assert not output.exists()
 
     assert rows_of(run()) == [
-        ("840", None, "r1", "2024-02-29", None, None),
-        ("840", "o1", "r1", "2024-02-29", 1.5, 40),
+        ("840", None, "1", "2024-02-29", None, None),
+        ("840", "o1", "1", "2024-02-29", 1.5, 40),
     ]
     assert len(data_files(output)) == 1
     attempts = Run(spark, f"{work}/r").details().orderBy("started")
@@ -101,18 +106,19 @@ def test_partner_records(spark, tmp_path, research):
         spark,
         line | {"pos_tot_net_trn_am": "3", "pos_area_typ_shrt_ds": "till", "pos_itm_sds": "a|b\n"},
         line | {"pos_itm_line_seq_nu": "2", "sld_menu_itm_id": "8"},
-        line | {"gbal_lcat_id_nu": "franchised"},
+        line | {"gbal_lcat_id_nu": "2"},
         line | {"gbal_lcat_id_nu": None},
         line | {"terr_cd": "902", "pos_tot_itm_qt": " 2"},
         line | {"terr_cd": "903"},
     )
-    owners = [("r1", "company"), ("r1", "company"), ("franchised", "franchise")]
-    item_codes = [("840", "7", "X"), ("840", "7", "X"), ("840", "8", "X")]
+    owners = [(1, "company"), (1, "company"), (2, "franchise")]
+    item_codes = [("840", 7, "X"), ("840", 7, "X"), ("840", 8, "X")]
     partners.export_for_partners(
         rows,
         feed(spark, ["840-AREA-Till|01", "840-KIND-NULL|09"]),
         frame(spark, OWNERS.schema, owners),
         frame(spark, ITEM_CODES.schema, item_codes),
+        str(tmp_path / "work"),
         str(tmp_path / "shared"),
         ownership=["company"],
         research=research,
@@ -120,15 +126,110 @@ def test_partner_records(spark, tmp_path, research):
         separate_output=str(tmp_path / "separate"),
     )
     assert text_lines(tmp_path / "shared") == [
-        "MIX|840|r1|2024-02-29|X|4|3.00" + research * "|a b ||",
-        "SALE|840|r1|2024-02-29|o1||01||09|3.00|" + research * "|||",
+        "MIX|840|1|2024-02-29|X|4|3.00" + research * "|a b ||",
+        "SALE|840|1|2024-02-29|o1||01||09|3.00|" + research * "|||",
     ]
     assert text_lines(tmp_path / "separate") == [
-        "MIX|902|r1|2024-02-29|7|2|1.50" + research * "|||",
-        "SALE|902|r1|2024-02-29|o1||||||" + research * "|2||",
+        "MIX|902|1|2024-02-29|7|2|1.50" + research * "|||",
+        "SALE|902|1|2024-02-29|o1||||||" + research * "|2||",
+    ]
+
+
+def test_the_owner_chain_publishes_both_extracts_or_neither(spark, tmp_path, monkeypatch):
+    rows = hub_of(
+        spark,
+        {"sld_menu_itm_id": "07", "tot_ord_tm_sc_qt": "40"},
+        {"sld_menu_itm_id": "8", "pos_ord_key_id": "o2", "gbal_lcat_id_nu": " 01"},
+        {"pos_evnt_typ_cd": "TRX_Waste", "pos_ord_key_id": "o3", "tot_ord_tm_sc_qt": "5"},
+        {"gbal_lcat_id_nu": "2", "pos_ord_key_id": "left out", "tot_ord_tm_sc_qt": "9"},
+    )
+    side_files = (
+        frame(spark, OWNERS.schema, [(1, "FRANCHISE"), (2, "COMPANY")]),
+        frame(spark, ITEM_CODES.schema, [("840", 7, "X")]),
+        feed(spark, ["840-AREA-NULL|01", "840-DELIVERY-NULL|02"]),
+    )
+    work, output = str(tmp_path / "work"), tmp_path / "final"
+
+    def run():
+        options = {"ownership": ["FRANCHISE"], "n_sales_files": 1, "n_mix_files": 1, "run_id": "r"}
+        return rows_of(extracts.run_owner_chain(rows, *side_files, work, str(output), **options))
+
+    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="'mix'.*division"):
+        patch.setattr(extracts, "coded_product_mix", lambda *_: 1 / 0)
+        run()
+    assert not output.exists()
+    unmatched = {"joined": 1, "mix": 1, "sales": 0, "service": 1}
+    assert run() == [(step, "840", 2, number) for step, number in unmatched.items()]
+    assert len(data_files(output / "sales")) == len(data_files(output / "product_mix")) == 1
+    mix = spark.read.parquet(str(output / "product_mix"))
+    assert rows_of(mix.select("sld_menu_itm_id")) == [("8",), ("X",)]
+    assert rows_of(job_details(spark, work, "r").select("step", "status", "n_files")) == [
+        ("joined", "succeeded", 1),
+        ("mix", "failed", None),
+        ("mix", "succeeded", 1),
+        ("sales", "succeeded", len(data_files(f"{work}/r/sales"))),
+        ("service", "succeeded", len(data_files(f"{work}/r/service"))),
     ]
 
 
+def test_a_partner_delivery_restarts_without_the_hub(spark, tmp_path, monkeypatch):
+    def run(rows):
+        side_files = feed(spark, []), *(frame(spark, t.schema, []) for t in (OWNERS, ITEM_CODES))
+        separate = {"separate_territory": "902", "separate_output": f"{tmp_path}/out/separate"}
+        paths = f"{tmp_path}/work", f"{tmp_path}/out/shared"
+        partners.export_for_partners(rows, *side_files, *paths, **separate, n_files=1, run_id="r")
+
+    def all_but_separate(rows, path, *arguments, save=workflow.save, **options):
+        return 1 / 0 if ".separate" in path else save(rows, path, *arguments, **options)
+
+    rows = hub_of(spark, {}, {"pos_ord_key_id": "o2"}, {"terr_cd": "902"})
+    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="'separate'"):
+        patch.setattr(workflow, "save", all_but_separate)
+        run(rows)
+    assert data_files(tmp_path / "out") == []
+    run(rows.limit(0))
+    assert len(data_files(tmp_path / "out")) == 4 and len(text_lines(tmp_path / "out")) == 5
+
+
+def test_partner_records_account_for_every_sale_and_cent(spark, data_dir):
+    def amount(text):
+        is_amount = text and re.fullmatch(r" *-?[0-9]{1,12}([.][0-9]{1,2})? *", text)
+        return Decimal(text) if is_amount else 0
+
+    expected = Counter()
+    sale_lines = run_duckdb(
+        f"""SELECT terr_cd, gbal_lcat_id_nu, pos_itm_line_seq_nu, pos_tot_net_trn_am,
+                   pos_itm_net_tot_am
+            FROM ({duckdb_sql.FRANCHISE_ROWS}) WHERE pos_evnt_typ_cd = 'TRX_Sale'""",
+        data_dir,
+    )
+    for territory, restaurant, line_no, order_net, line_net in sale_lines.fetchall():
+        place = ("separate" if territory == "902" else "shared", territory, restaurant)
+        expected[place, "mix net"] += amount(line_net)
+        if line_no == "1":
+            expected[place, "sales"] += 1
+            expected[place, "sales net"] += amount(order_net)
+
+    delivered = Counter()
+    for delivery, record_type, record in queries.partner_layout_export(spark, data_dir).collect():
+        fields = record.split("|")
+        assert (fields[0], len(fields)) == (record_type, {"SALE": 14, "MIX": 10}[record_type])
+        place = (delivery, fields[1], fields[2])
+        if record_type == "MIX":
+            delivered[place, "mix net"] += Decimal(fields[6] or 0)
+        else:
+            delivered[place, "sales"] += 1
+            delivered[place, "sales net"] += amount(fields[9])
+    assert expected and delivered == expected
+
+
+def test_a_huge_basket_gives_all_its_pairs(spark):
+    huge = [{"sld_menu_itm_id": f"{item:03d}"} for item in range(300)]
+    small = [{"sld_menu_itm_id": item, "pos_ord_key_id": "o2"} for item in ("000", "001")]
+    pairs = insights.item_affinity(hub_of(spark, *huge, *small))
+    assert rows_of(pairs.groupBy("n_both").count()) == [(1, 300 * 299 // 2 - 1), (2, 1)]
+
+
 def is_close(estimate, exact):
     return abs(estimate - exact) <= max(3, exact * 0.05) and (exact > 0 or estimate == 0)
 

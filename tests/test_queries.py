@@ -15,7 +15,12 @@ from tests.support import assert_matches_sql, physical_plan
 PACKAGES = ["feeds", "plans", "pos", "shop", "streaming", "text", "transfer"]
 
 # These are checked by brute force in their packages' tests instead.
-WITHOUT_SQL = {"approx_distinct_orders", "customer_partition_sizes", "feed_delivery_quality"}
+WITHOUT_SQL = {
+    "approx_distinct_orders",
+    "customer_partition_sizes",
+    "feed_delivery_quality",
+    "partner_layout_export",
+}
 
 
 def queries_with_sql() -> list:

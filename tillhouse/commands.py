@@ -2,6 +2,7 @@
 
 from tillhouse.feeds import (
     cars,
+    daily_deltas,
     events,
     payments,
     people,
@@ -13,12 +14,12 @@ from tillhouse.feeds import (
     stocks,
 )
 from tillhouse.feeds.products import ingest_products
-from tillhouse.plans import reports
-from tillhouse.pos import analysis, codes, extracts, hub, partners
+from tillhouse.plans import reports, workflow
+from tillhouse.pos import analysis, codes, extracts, hub, insights, partners
 from tillhouse.shop import auctions, orders, products
 from tillhouse.sinks import sharded_table
 from tillhouse.sources.sequence_files import read_sequence_files
-from tillhouse.streaming import hashtags, monitoring, routing, word_counts
+from tillhouse.streaming import hashtags, monitoring, routing, web_traffic, word_counts
 from tillhouse.streaming import staff as staff_stream
 from tillhouse.text import words
 from tillhouse.transfer import catalog, databases, files
@@ -34,6 +35,8 @@ COMMANDS = {
     "extract-service-times": extracts.extract_service_times,
     "extract-product-mix": extracts.extract_product_mix,
     "extract-chain": extracts.run_extract_chain,
+    "owner-extract-chain": extracts.run_owner_chain,
+    "job-details": workflow.job_details,
     "export-for-partners": partners.export_for_partners,
     "offer-datamart": analysis.offer_datamart,
     "segment-sales": analysis.segment_sales,
@@ -42,6 +45,10 @@ COMMANDS = {
     "top-items": analysis.top_items_per_restaurant,
     "estimate-orders": analysis.approx_distinct_orders,
     "service-durations": analysis.duration_breakdown,
+    "reconcile-orders": insights.order_reconciliation,
+    "offer-performance": insights.offer_performance,
+    "service-time-percentiles": insights.service_time_percentiles,
+    "item-affinity": insights.item_affinity,
     # Web shop
     "order-items": orders.order_item_join,
     "order-totals": orders.order_totals,
@@ -71,7 +78,7 @@ COMMANDS = {
     "teenagers": people.teenagers,
     "age-histogram": people.age_histogram,
     "upsert-snapshot": snapshots.upsert_snapshot,
-    "apply-daily-deltas": snapshots.apply_daily_deltas,
+    "apply-daily-deltas": daily_deltas.apply_daily_deltas,
     "common-name-lists": snapshots.common_name_lists,
     "ingest-person-documents": person_json.ingest_documents,
     "ingest-person-lines": person_json.ingest_lines,
@@ -79,6 +86,7 @@ COMMANDS = {
     "payments-to-parquet": payments.csv_to_parquet,
     "payment-summary": payments.amount_summary,
     "customer-buckets": payments.customer_buckets,
+    "customer-amount-pieces": payments.customer_amount_pieces,
     "bucket-partition-sizes": payments.bucket_partition_sizes,
     "customer-payments": payments.payments_of_customer,
     "look-up": sharded_table.look_up,
@@ -105,6 +113,7 @@ COMMANDS = {
     "report": reports.run_report,
     # Files, databases and the catalog
     "copy-text": files.copy_text,
+    "split-report": files.split_report,
     "compact-text": files.compact_text,
     "convert": files.convert,
     "archive-records": files.archive_records,
@@ -130,6 +139,7 @@ COMMANDS = {
     "stream-running-totals": word_counts.running_totals,
     "stream-hashtags": hashtags.popular_hashtags,
     "stream-error-lines": routing.error_lines,
+    "stream-web-traffic": web_traffic.traffic_per_minute,
     "stream-keyword-statuses": routing.keyword_statuses,
     "stream-relay": routing.relay,
     "stream-archive": routing.archive,

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import folders
 from tillhouse.sinks.files import save
 
-_DETAILS_SCHEMA = (
-    "step string, status string, started timestamp, seconds double, n_rows bigint, "
-    "output string, error string"
-)
+_DETAILS_SCHEMA = """
+    step string, status string, started timestamp, seconds double, n_rows bigint, n_files bigint,
+    totals array<struct<key: string, n_records: bigint, n_unmatched: bigint>>,
+    output string, error string
+"""
+
+# Sums a step's written table up as a few rows of `key`, `n_records` and `n_unmatched`.
+Totals = Callable[[DataFrame], DataFrame]
 
 
 class StepFailed(RuntimeError):
@@ -22,7 +26,7 @@ class StepFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Run:
-    """One run of a chain. Its folder holds the steps' tables and the details of every attempt."""
+    """One run of a chain. Its folder holds the steps' tables and their job details."""
 
     spark: SparkSession
     folder: str
@@ -34,29 +38,57 @@ class Run:
         folders.pin_settings(spark, folder, settings)
         return cls(spark, folder)
 
-    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def step(
+        self, name: str, build: Callable[[], DataFrame], totals: Totals | None = None
+    ) -> DataFrame:
         """Write an intermediate table, unless this run already has, and return it."""
         path = f"{self.folder}/{name}"
-        if folders.exists(self.spark, path):
+        if folders.exists(self.spark, self._note(name)):
             return self.spark.read.parquet(path)
-        return self.deliver(name, build, path)
+        return self.deliver(name, build, path, totals)
+
+    def deliver(
+        self,
+        name: str,
+        build: Callable[[], DataFrame],
+        path: str,
+        totals: Totals | None = None,
+        file_format: str = "parquet",
+        published_as: str | None = None,
+        **options,
+    ) -> DataFrame:
+        """Write a step's rows to `path`, record how the attempt went, and return the table.
 
-    def deliver(self, name: str, build: Callable[[], DataFrame], path: str, **options) -> DataFrame:
-        """Publish a step's rows at `path`, record how the attempt went, and return the table."""
-        details = {"step": name, "output": path, "started": datetime.now(UTC).isoformat()}
-        began = time.monotonic()
+        If the path lies in a staging folder, the details name it by where it is `published_as`.
+        """
+        note, began = f"{name}-failed-{folders.unique_name()}", time.monotonic()
+        started = datetime.now(UTC).isoformat()
+        details = {"step": name, "output": published_as or path, "started": started}
         try:
             rows = build()
-            details |= {"status": "succeeded", "n_rows": save(rows, path, **options)}
+            n_rows = save(rows, path, file_format, **options)
+            written = self.spark.read.load(path, file_format, rows.schema)
+            if totals:
+                details["totals"] = [row.asDict() for row in totals(written).collect()]
+            n_files = len(written._jdf.inputFiles())
+            details |= {"status": "succeeded", "n_rows": n_rows, "n_files": n_files}
+            note = name
         except Exception as error:
             details |= {"status": "failed", "error": str(error)}
             raise StepFailed(f"step '{name}' of {self.folder} failed: {error}") from error
         finally:
             details["seconds"] = time.monotonic() - began
-            note = f"{self.folder}/details/{folders.unique_name()}.json"
-            folders.write_note(self.spark, note, details)
-        return self.spark.read.schema(rows.schema).parquet(path)
+            folders.write_note(self.spark, self._note(note), details)
+        return written
 
     def details(self) -> DataFrame:
-        """One row per attempt at a step."""
+        """One row per failed attempt, and one for the last success of each step."""
         return self.spark.read.schema(_DETAILS_SCHEMA).json(f"{self.folder}/details")
+
+    def _note(self, name: str) -> str:
+        return f"{self.folder}/details/{name}.json"
+
+
+def job_details(spark: SparkSession, work: str, run_id: str) -> DataFrame:
+    """Show the steps of a run: their outcome, time, rows, files and totals."""
+    return Run(spark, f"{work}/{run_id}").details().orderBy("started")

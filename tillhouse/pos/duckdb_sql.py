@@ -163,3 +163,106 @@ SELECT terr_cd, pos_busn_dt, count(*) AS n_rows, count(DISTINCT pos_ord_key_id)
        count(DISTINCT cust_id) AS n_customers
 FROM pos_hub GROUP BY ALL
 """
+
+FRANCHISE_ROWS = f"""
+SELECT * FROM pos_hub WHERE {_VALID} AND {integer("gbal_lcat_id_nu")} IN (
+    SELECT gbal_lcat_id_nu FROM restaurant_owners WHERE ownership = 'FRANCHISE')
+"""
+
+EXTRACT_JOB_DETAILS = f"""
+WITH dictionary AS ({CODE_DICTIONARY_LOAD}),
+owned AS ({FRANCHISE_ROWS}),
+sale AS (SELECT * FROM owned WHERE {_HEADER}),
+timed AS (
+    SELECT DISTINCT terr_cd, pos_ord_key_id FROM owned
+    WHERE pos_ord_key_id IS NOT NULL AND {integer("tot_ord_tm_sc_qt")} >= 0),
+coded AS (
+    SELECT *, (SELECT max(item_code) FROM item_codes AS item
+               WHERE item.terr_cd = owned.terr_cd
+                 AND item.sld_menu_itm_id = {integer("owned.sld_menu_itm_id")}) AS item_code
+    FROM owned WHERE {_SALE}),
+records(step_name, terr_cd, is_unmatched) AS (
+    SELECT 'sales', terr_cd, {_code("AREA", "pos_area_typ_shrt_ds")} IS NULL
+        OR {_code("DELIVERY", "pos_prd_dlvr_meth_cd")} IS NULL FROM sale
+    UNION ALL
+    SELECT 'service', terr_cd, NOT EXISTS (FROM sale WHERE sale.terr_cd = timed.terr_cd
+        AND sale.pos_ord_key_id = timed.pos_ord_key_id) FROM timed
+    UNION ALL
+    SELECT 'joined', terr_cd, timed.terr_cd IS NULL
+    FROM sale LEFT JOIN timed USING (terr_cd, pos_ord_key_id)
+    UNION ALL
+    SELECT 'mix', terr_cd, count(item_code) = 0 FROM coded
+    GROUP BY terr_cd, gbal_lcat_id_nu, pos_busn_dt, coalesce(item_code, sld_menu_itm_id))
+SELECT step_name, terr_cd, count(*) AS n_records, count(*) FILTER (is_unmatched) AS n_unmatched
+FROM records GROUP BY ALL
+"""
+
+ORDER_RECONCILIATION = f"""
+WITH latest AS (
+    SELECT * FROM pos_hub
+    WHERE {_SALE} AND pos_ord_key_id IS NOT NULL AND pos_itm_line_seq_nu IS NOT NULL
+    QUALIFY 1 = rank() OVER (PARTITION BY pos_ord_key_id, pos_itm_line_seq_nu
+                             ORDER BY coalesce(last_updt_ts, last_isrt_ts) DESC NULLS LAST)),
+lines AS (
+    SELECT pos_ord_key_id, pos_itm_line_seq_nu, max({amount("pos_itm_net_tot_am")}) AS line_net,
+           max({_NET}) AS net, max({amount("pos_tot_grss_trn_am")}) AS gross,
+           list_sum([{", ".join(f"max({amount(f't{n}_pos_tend_am')})" for n in "12345")}]) AS paid
+    FROM latest GROUP BY 1, 2),
+orders AS (SELECT pos_ord_key_id, count(*) AS n_lines, sum(line_net) AS total FROM lines GROUP BY 1)
+SELECT pos_ord_key_id, n_lines, total::DOUBLE AS lines_net, net::DOUBLE AS order_net,
+       gross::DOUBLE AS order_gross, paid::DOUBLE AS tendered,
+       total = net AS lines_agree, paid = gross AS tenders_agree
+FROM orders LEFT JOIN (FROM lines WHERE pos_itm_line_seq_nu = '1') USING (pos_ord_key_id)
+"""
+
+OFFER_PERFORMANCE = f"""
+WITH uses AS (
+    SELECT *,
+           count(DISTINCT pos_busn_dt) OVER (
+               PARTITION BY terr_cd, cust_offr_digl_offr_id, cust_id) AS n_days,
+           EXISTS (FROM offer_list WHERE offer_list.terr_cd = pos_hub.terr_cd
+               AND {integer("pos_rest_id")} = {integer("lgcy_lcl_rfr_def_cd")}
+               AND pos_busn_dt IS NOT NULL
+               AND (eff_strt_dt IS NULL OR eff_strt_dt <= pos_busn_dt)
+               AND (eff_end_dt IS NULL OR pos_busn_dt <= eff_end_dt)) AS is_listed
+    FROM pos_hub WHERE {_HEADER} AND ord_digl_offr_appd_fl = '1')
+SELECT terr_cd, cust_offr_digl_offr_id, count(*) AS n_sales, sum({_NET})::DOUBLE AS net_amount,
+       sum({amount("pos_prmo_disc_am")})::DOUBLE AS discount_amount,
+       count(DISTINCT cust_id) AS n_customers,
+       count(DISTINCT cust_id) FILTER (n_days > 1) AS n_returning,
+       count(*) FILTER (NOT is_listed) AS n_unlisted
+FROM uses GROUP BY ALL
+"""
+
+SERVICE_TIME_PERCENTILES = f"""
+WITH orders AS (
+    SELECT terr_cd, gbal_lcat_id_nu, max({_seconds("tot_ord_tm_sc_qt")}) AS seconds FROM pos_hub
+    WHERE terr_cd || gbal_lcat_id_nu || pos_ord_key_id IS NOT NULL
+    GROUP BY terr_cd, gbal_lcat_id_nu, pos_ord_key_id HAVING seconds IS NOT NULL),
+territories AS (SELECT terr_cd, list_sort(list(seconds)) AS every FROM orders GROUP BY ALL),
+restaurants AS (
+    SELECT terr_cd, gbal_lcat_id_nu, list_sort(list(seconds)) AS own FROM orders GROUP BY ALL)
+SELECT terr_cd, gbal_lcat_id_nu, len(own) AS n_orders,
+       own[(50 * len(own) + 99) // 100] AS p50_seconds,
+       own[(90 * len(own) + 99) // 100] AS p90_seconds,
+       every[(50 * len(every) + 99) // 100] AS terr_p50_seconds,
+       every[(90 * len(every) + 99) // 100] AS terr_p90_seconds,
+       len(list_filter(own, lambda time: time > every[(90 * len(every) + 99) // 100])) AS n_slow
+FROM restaurants JOIN territories USING (terr_cd)
+"""
+
+ITEM_AFFINITY = f"""
+WITH sold AS (
+    SELECT DISTINCT terr_cd, pos_ord_key_id, sld_menu_itm_id AS item FROM pos_hub
+    WHERE {_SALE} AND terr_cd || pos_ord_key_id || sld_menu_itm_id IS NOT NULL),
+counted AS (
+    SELECT *, count(*) OVER (PARTITION BY terr_cd, item) AS n,
+           count(DISTINCT pos_ord_key_id) OVER (PARTITION BY terr_cd) AS n_baskets
+    FROM sold),
+pairs AS (
+    SELECT terr_cd, a.item AS item_a, b.item AS item_b, count(*) AS n_both,
+           a.n AS n_a, b.n AS n_b, a.n_baskets
+    FROM counted AS a JOIN counted AS b USING (terr_cd, pos_ord_key_id)
+    WHERE a.item < b.item GROUP BY ALL)
+SELECT *, n_both * n_baskets / (n_a * n_b) AS lift FROM pairs
+"""

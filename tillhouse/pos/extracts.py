@@ -1,18 +1,22 @@
-"""The sales, service-time and product-mix extracts, and the chain that delivers them."""
+"""The sales, service-time and product-mix extracts, and the chains that deliver them."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse import folders
 from tillhouse.functions.numbers import AMOUNT, INTEGER
 from tillhouse.operators.joins import join_lookup
-from tillhouse.plans.workflow import Run
+from tillhouse.plans.workflow import Run, Totals
 from tillhouse.pos.codes import code_dictionary, with_code
+from tillhouse.pos.side_files import owned_by, with_item_code
 from tillhouse.pos.tables import (
     VALID_TERRITORIES,
     CodeLines,
     Hub,
+    ItemCodes,
+    Owners,
     in_territories,
     sale_headers,
     sale_lines,
@@ -59,22 +63,46 @@ def service_times(hub: DataFrame) -> DataFrame:
 
 
 def product_mix(hub: DataFrame, *labels: str) -> DataFrame:
-    """Lines, quantity and exact net sales per restaurant, date and item.
-
-    `labels` are columns that describe the item; where its lines disagree, the greatest is kept.
-    """
+    """Lines, quantity and exact net sales per restaurant, date, item and any further `labels`."""
     return (
         sale_lines(hub)
-        .groupBy(MIX_KEY)
+        .groupBy(*MIX_KEY, *labels)
         .agg(
             F.count("*").alias("n_lines"),
             F.sum(INTEGER.parse("pos_itm_tot_qt")).alias("quantity"),
             F.sum(AMOUNT.parse("pos_itm_net_tot_am")).alias("net_amount"),
+        )
+    )
+
+
+def coded_product_mix(hub: DataFrame, item_codes: DataFrame, *labels: str) -> DataFrame:
+    """`product_mix` with the partners' codes for item ids. Items that share a code are summed.
+
+    An item without a code keeps its id, and `is_coded` tells. `labels` are columns that describe
+    the item; where its lines disagree, the greatest is kept. Codes are looked up for the totals,
+    not for every line.
+    """
+    coded = with_item_code(product_mix(hub, *labels), item_codes)
+    return (
+        coded.withColumn("sld_menu_itm_id", F.coalesce("item_code", "sld_menu_itm_id"))
+        .groupBy(MIX_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_lines", "quantity", "net_amount")),
+            F.bool_or(F.isnotnull("item_code")).alias("is_coded"),
             *(F.max(label).alias(label) for label in labels),
         )
     )
 
 
+def in_files(rows: DataFrame, n_files: int | None) -> DataFrame:
+    """The rows dealt out evenly to this many files; by default one file per task."""
+    return rows if n_files is None else rows.repartition(n_files)
+
+
+def _timed_sales(headers: DataFrame, times: DataFrame) -> DataFrame:
+    return join_lookup(headers, times.select(*ORDER_KEY, "total_seconds"), ORDER_KEY, "left")
+
+
 def _for_delivery(extract: DataFrame) -> DataFrame:
     return extract.withColumn("net_amount", F.col("net_amount").cast("double"))
 
@@ -121,7 +149,65 @@ def run_extract_chain(
     times = run.step("service_times", lambda: service_times(valid))
 
     def timed_sales() -> DataFrame:
-        joined = join_lookup(headers, times.select(*ORDER_KEY, "total_seconds"), ORDER_KEY, "left")
-        return joined if n_files is None else joined.repartition(n_files)
+        return in_files(_timed_sales(headers, times), n_files)
 
     return run.deliver("timed_sales", timed_sales, output, maxRecordsPerFile=0)
+
+
+def _per_territory(is_unmatched: Column) -> Totals:
+    counts = F.count("*").alias("n_records"), F.count_if(is_unmatched).alias("n_unmatched")
+    return lambda rows: rows.groupBy(F.col("terr_cd").alias("key")).agg(*counts)
+
+
+def run_owner_chain(
+    hub: Hub,
+    owners: Owners,
+    item_codes: ItemCodes,
+    code_values: CodeLines,
+    work: str,
+    output: str,
+    territories: Sequence[str] = VALID_TERRITORIES,
+    ownership: Sequence[str] = (),
+    n_sales_files: int | None = None,
+    n_mix_files: int | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Run the whole extract chain for some kinds of owner, and return each step's counts.
+
+    Coded sales and service times are written under `work`. Their join and the coded product mix
+    are then published together, as `output`/sales and `output`/product_mix, or not at all. Started
+    again with the same `run_id`, the chain keeps the extracts that it has finished.
+
+    Per step and territory, `n_unmatched` counts the sales that lack a code, the timed orders that
+    are no sale, the sales without a time, and the mix rows of items without a partner's code.
+    """
+    settings = {"territories": sorted(territories), "ownership": sorted(ownership)}
+    run = Run.start(hub.sparkSession, work, run_id, settings)
+    owned = owned_by(in_territories(hub, territories), owners, ownership)
+
+    def sales_step() -> DataFrame:
+        return _for_delivery(coded_sales(owned, code_dictionary(code_values)))
+
+    def service_step() -> DataFrame:
+        sold = headers.groupBy(ORDER_KEY).agg(F.count("*").alias("n_sales"))
+        return service_times(owned).dropna(subset="total_seconds").join(sold, ORDER_KEY, "left")
+
+    lacks_code = F.isnull("area_code") | F.isnull("delivery_code")
+    headers = run.step("sales", sales_step, _per_territory(lacks_code))
+    times = run.step("service", service_step, _per_territory(F.isnull("n_sales")))
+
+    def joined_step() -> DataFrame:
+        return in_files(_timed_sales(headers, times), n_sales_files)
+
+    def mix_step() -> DataFrame:
+        return in_files(_for_delivery(coded_product_mix(owned, item_codes)), n_mix_files)
+
+    with folders.publishing(hub.sparkSession, output) as staging:
+        for name, build, folder, is_unmatched in [
+            ("joined", joined_step, "sales", F.isnull("total_seconds")),
+            ("mix", mix_step, "product_mix", ~F.col("is_coded")),
+        ]:
+            options = {"published_as": f"{output}/{folder}", "maxRecordsPerFile": 0}
+            run.deliver(name, build, f"{staging}/{folder}", _per_territory(is_unmatched), **options)
+    counts = run.details().where(F.col("status") == "succeeded").select("step", F.inline("totals"))
+    return counts.withColumnsRenamed({"step": "step_name", "key": "terr_cd"})

@@ -9,11 +9,12 @@ from tillhouse.folders import unique_name
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, Hub
 from tillhouse.session import tuned
-from tillhouse.sinks.batch_table import BatchTable
 from tillhouse.sinks.files import balanced, save, set_aside
+from tillhouse.sinks.upsert_table import UpsertTable
 from tillhouse.sources.formats import read_files
 
 LINE_KEY = ("pos_ord_key_id", "pos_itm_line_seq_nu")
+N_SHARDS = 64
 AUDIT_COLUMNS = ("posbusndt", "pos_itm_lvl_nu", "last_updt_ts")
 
 # Each folder level of the stored hub: the column it follows and what a sound value looks like.
@@ -77,23 +78,29 @@ def latest_lines(hub: DataFrame) -> DataFrame:
     return first_per_group(hub, LINE_KEY, newest_first)
 
 
-def current_hub(spark: SparkSession, table: str) -> BatchTable:
-    """The table that `merge_load` keeps: every order line once, with all its columns."""
-    return BatchTable(spark, table, HUB.schema, latest_lines, compact_after=4)
+def current_hub(spark: SparkSession, table: str, n_shards: int = N_SHARDS) -> UpsertTable:
+    """The table that `merge_load` keeps: every order line once, with all its columns.
+
+    It is sharded by the line's key rather than by date, since a correction may change the date.
+    """
+    return UpsertTable(spark, table, HUB.schema, LINE_KEY, latest_lines, n_shards)
 
 
-def merge_load(hub: Hub, table: str, rejects: str, compact: bool = False) -> DataFrame:
+def merge_load(
+    hub: Hub, table: str, rejects: str, compact: bool = False, n_shards: int = N_SHARDS
+) -> DataFrame:
     """Merge one load of re-sent, late and corrected lines into the current table and return it.
 
     A row's own times decide which version wins, so loads may come in any order or twice. Rows
     without an order key or line number cannot be matched and are quarantined, load by load, in
-    `rejects`. `compact` also rewrites the table without its outdated versions, for cheaper reads.
+    `rejects`. `compact` also rewrites the shards that hold outdated versions, for cheaper reads.
+    The first load fixes `n_shards`.
     """
     has_key = F.col("pos_ord_key_id").isNotNull() & F.col("pos_itm_line_seq_nu").isNotNull()
     # Lets Spark test the key on column batches instead of first assembling every wide row.
     with tuned(hub.sparkSession, {"spark.sql.codegen.maxFields": len(HUB_COLUMNS)}):
         set_aside(hub.where(~has_key), f"{rejects}/load={unique_name()}", "hub rows")
-    current = current_hub(hub.sparkSession, table)
+    current = current_hub(hub.sparkSession, table, n_shards)
     # Short batches of so many columns stay in the processor's cache while they become rows.
     with tuned(hub.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": 512}):
         current.merge(latest_lines(hub.where(has_key)))

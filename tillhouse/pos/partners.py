@@ -1,15 +1,20 @@
 """Sales and product mix as the pipe-delimited records that partners take in."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import folders
 from tillhouse.functions.numbers import AMOUNT, INTEGER
-from tillhouse.operators.joins import join_lookup
+from tillhouse.functions.text import single_line
+from tillhouse.plans.workflow import Run
 from tillhouse.pos.codes import code_dictionary, with_code
-from tillhouse.pos.extracts import coded_sales, product_mix
+from tillhouse.pos.extracts import coded_product_mix, coded_sales, in_files
+from tillhouse.pos.side_files import owned_by
 from tillhouse.pos.tables import (
     VALID_TERRITORIES,
     CodeLines,
@@ -18,8 +23,7 @@ from tillhouse.pos.tables import (
     Owners,
     in_territories,
 )
-from tillhouse.sinks.files import save_text
-from tillhouse.sources.lines import read_partitioned_text
+from tillhouse.sources.text_files import read_partitioned_text
 
 
 @dataclass(frozen=True)
@@ -31,14 +35,13 @@ class RecordLayout:
     research_fields: Sequence[str]
 
     def render(self, rows: DataFrame, research: bool) -> DataFrame:
-        """`record_type` and `record`. A null is an empty field, a pipe inside a value a space."""
+        """`record_type` and `record`. A null is an empty field, a pipe or line break a space."""
         names = [*self.fields, *(self.research_fields if research else ())]
         texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names)
         values = (F.replace(text, F.lit("|"), F.lit(" ")) for text in texts)
         record_type = F.lit(self.record_type)
-        return rows.select(
-            record_type.alias("record_type"), F.concat_ws("|", record_type, *values).alias("record")
-        )
+        record = single_line(F.concat_ws("|", record_type, *values))
+        return rows.select(record_type.alias("record_type"), record.alias("record"))
 
 
 _PLACE_AND_DAY = ("terr_cd", "gbal_lcat_id_nu", "pos_busn_dt")
@@ -64,29 +67,7 @@ MIX_LAYOUT = RecordLayout(
 )
 
 
-def owned_by(hub: DataFrame, owners: DataFrame, ownership: Sequence[str]) -> DataFrame:
-    """The rows of restaurants under one of these kinds of ownership; all rows if none is named."""
-    if not ownership:
-        return hub
-    chosen = owners.where(F.col("ownership").isin(list(ownership)))
-    return join_lookup(hub, chosen, ["gbal_lcat_id_nu"], "left_semi")
-
-
-def with_replaced_item_codes(hub: DataFrame, item_codes: DataFrame) -> DataFrame:
-    """Swap menu item ids for the partners' codes. An item without a code keeps its id.
-
-    An item listed with several codes gets the greatest, so that no line is counted twice.
-    """
-    key = ["terr_cd", "sld_menu_itm_id"]
-    codes = item_codes.groupBy(key).agg(F.max("item_code").alias("item_code"))
-    coded = join_lookup(hub, codes, key, "left")
-    return coded.withColumn("sld_menu_itm_id", F.coalesce("item_code", "sld_menu_itm_id"))
-
-
-def partner_records(
-    hub: DataFrame, dictionary: DataFrame, item_codes: DataFrame, research: bool
-) -> DataFrame:
-    """The sale and product-mix records of these hub rows. Items that share a code are summed."""
+def _partner_sales(hub: DataFrame, dictionary: DataFrame) -> DataFrame:
     sales = coded_sales(
         hub,
         dictionary,
@@ -97,11 +78,9 @@ def partner_records(
         "dypt_id_nu",
         "ord_digl_offr_appd_fl",
     )
-    sales = with_code(sales, dictionary, "KIND", "pos_trn_typ_cd", "kind_code").withColumns(
+    return with_code(sales, dictionary, "KIND", "pos_trn_typ_cd", "kind_code").withColumns(
         {"tax_amount": AMOUNT.parse("pos_tot_tax_am"), "item_qty": INTEGER.parse("pos_tot_itm_qt")}
     )
-    mix = product_mix(with_replaced_item_codes(hub, item_codes), *MIX_LAYOUT.research_fields)
-    return SALE_LAYOUT.render(sales, research).unionByName(MIX_LAYOUT.render(mix, research))
 
 
 def read_delivery(spark: SparkSession, path: str) -> DataFrame:
@@ -115,12 +94,15 @@ def export_for_partners(
     code_values: CodeLines,
     owners: Owners,
     item_codes: ItemCodes,
+    work: str,
     output: str,
     territories: Sequence[str] = VALID_TERRITORIES,
     ownership: Sequence[str] = (),
     research: bool = False,
     separate_territory: str | None = None,
     separate_output: str | None = None,
+    n_files: int | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Deliver sales and product mix to partners as text, one folder per record type.
 
@@ -128,19 +110,33 @@ def export_for_partners(
     `research` appends the market-research fields. The records of `separate_territory`, whose data
     must be kept apart, go to `separate_output` and never touch `output`. Returns the delivered
     records with their `delivery`, 'shared' or 'separate'.
+
+    The hub is scanned once for each record type, into tables under `work`, which a restart with
+    the same `run_id` does not repeat. Neither delivery is published before both are written. Each
+    record type gets at most `n_files` files.
     """
     if (separate_territory is None) != (separate_output is None):
         raise ValueError("separate_territory and separate_output must be given together")
-    dictionary = code_dictionary(code_values)
-    chosen = owned_by(in_territories(hub, territories), owners, ownership)
-
-    def deliver(name: str, rows: DataFrame, path: str) -> DataFrame:
-        records = partner_records(rows, dictionary, item_codes, research)
-        save_text(records, "record", path, partition_by=["record_type"])
-        return read_delivery(hub.sparkSession, path).select(F.lit(name).alias("delivery"), "*")
-
-    if separate_territory is None:
-        return deliver("shared", chosen, output)
-    is_separate = F.col("terr_cd") == separate_territory
-    shared = deliver("shared", chosen.where(~is_separate), output)
-    return shared.unionByName(deliver("separate", chosen.where(is_separate), separate_output))
+    spark = hub.sparkSession
+    settings = {"territories": sorted(territories), "ownership": sorted(ownership)}
+    run = Run.start(spark, work, run_id, settings)
+    owned = owned_by(in_territories(hub, territories), owners, ownership)
+    sales = run.step("sales", lambda: _partner_sales(owned, code_dictionary(code_values)))
+    mix = run.step("mix", lambda: coded_product_mix(owned, item_codes, *MIX_LAYOUT.research_fields))
+
+    def records(delivery: str) -> DataFrame:
+        belongs = F.col("terr_cd").eqNullSafe(separate_territory) == (delivery == "separate")
+        parts = SALE_LAYOUT.render(sales.where(belongs), research)
+        return in_files(parts.union(MIX_LAYOUT.render(mix.where(belongs), research)), n_files)
+
+    paths = {"shared": output} | ({"separate": separate_output} if separate_output else {})
+    layout = {"file_format": "text", "partition_by": ["record_type"], "maxRecordsPerFile": 0}
+    with ExitStack() as pending:
+        for name, path in paths.items():
+            staging = pending.enter_context(folders.publishing(spark, path))
+            run.deliver(name, partial(records, name), staging, published_as=path, **layout)
+    delivered = (
+        read_delivery(spark, path).select(F.lit(name).alias("delivery"), "*")
+        for name, path in paths.items()
+    )
+    return reduce(DataFrame.unionByName, delivered)

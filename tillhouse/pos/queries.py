@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.folders import scratch_path
-from tillhouse.pos import analysis, codes, extracts, hub
-from tillhouse.pos.tables import CALENDAR, CODE_VALUES, DAY_SEGMENTS, HUB, OFFER_LIST
+from tillhouse.pos import analysis, codes, extracts, hub, insights, partners
+from tillhouse.pos.tables import (
+    CALENDAR,
+    CODE_VALUES,
+    DAY_SEGMENTS,
+    HUB,
+    ITEM_CODES,
+    OFFER_LIST,
+    OWNERS,
+)
 
 
 def code_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,8 +25,9 @@ def hub_latest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line's latest version, after loading the originals and then the corrections."""
     rows, work = HUB.load(spark, data_dir), scratch_path(spark, "hub")
     is_correction = F.col("last_updt_ts").isNotNull()
-    hub.merge_load(rows.where(~is_correction), f"{work}/table", f"{work}/keyless")
-    current = hub.merge_load(rows.where(is_correction), f"{work}/table", f"{work}/keyless")
+    n_shards = spark.sparkContext.defaultParallelism
+    for load in rows.where(~is_correction), rows.where(is_correction):
+        current = hub.merge_load(load, f"{work}/table", f"{work}/keyless", n_shards=n_shards)
     return current.select(
         *hub.LINE_KEY, hub.version_ts().alias("version_ts"), "pos_itm_tot_qt", "pos_itm_net_tot_am"
     )
@@ -57,6 +66,53 @@ def extract_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def extract_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts of each step of the whole extract chain, run for the franchised restaurants."""
+    folder, cores = scratch_path(spark, "extracts"), spark.sparkContext.defaultParallelism
+    return extracts.run_owner_chain(
+        *(table.load(spark, data_dir) for table in (HUB, OWNERS, ITEM_CODES, CODE_VALUES)),
+        work=f"{folder}/work",
+        output=f"{folder}/final",
+        ownership=["FRANCHISE"],
+        n_sales_files=cores,
+        n_mix_files=cores,
+    )
+
+
+def partner_layout_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The franchised restaurants' partner records with research fields, territory 902 apart."""
+    folder = scratch_path(spark, "partners")
+    return partners.export_for_partners(
+        *(table.load(spark, data_dir) for table in (HUB, CODE_VALUES, OWNERS, ITEM_CODES)),
+        work=f"{folder}/work",
+        output=f"{folder}/shared",
+        ownership=["FRANCHISE"],
+        research=True,
+        separate_territory="902",
+        separate_output=f"{folder}/separate",
+    )
+
+
+def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sale's lines and tenders add up to its totals."""
+    return insights.order_reconciliation(HUB.load(spark, data_dir))
+
+
+def offer_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, discounts, customers and unlisted uses of each digital offer."""
+    return insights.offer_performance(HUB.load(spark, data_dir), OFFER_LIST.load(spark, data_dir))
+
+
+def service_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's order times against those of its territory."""
+    return insights.service_time_percentiles(HUB.load(spark, data_dir))
+
+
+def item_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of menu items that sell together."""
+    return insights.item_affinity(HUB.load(spark, data_dir))
+
+
 def offer_datamart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digital-offer sales at the listed restaurants of market 840."""
     inputs = (table.load(spark, data_dir) for table in (HUB, OFFER_LIST, DAY_SEGMENTS, CALENDAR))
