@@ -1,13 +1,13 @@
 """How clean each day's delimited deliveries were."""
 
-from functools import reduce
 from typing import Annotated
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import cars, payments, people, products, signups, snapshots, staff, stocks
-from tillhouse.sources.lines import FEED_LINES, Feed
+from tillhouse.operators.placement import with_computed_once
+from tillhouse.sources.lines import FEED_LINES
 
 ArchivedLines = Annotated[DataFrame, FEED_LINES]
 
@@ -29,12 +29,11 @@ def delivery_quality(lines: ArchivedLines) -> DataFrame:
 
     A sender whose format has drifted shows here before the reports quietly lose its rows.
     """
-
-    def outcomes(feed: Feed) -> DataFrame:
-        layout = LAYOUTS[feed]
-        outcome = F.when(layout.fits(), "accepted").otherwise(layout.reason()).alias("outcome")
-        data_lines = lines.where((F.col("feed") == feed.name) & layout.is_data())
-        return data_lines.select("feed", "drop_date", outcome)
-
-    checked = reduce(DataFrame.unionByName, map(outcomes, LAYOUTS))
-    return checked.groupBy(checked.columns).agg(F.count("*").alias("n_lines"))
+    outcome = F.lit(None)
+    for feed, layout in LAYOUTS.items():
+        result = F.when(layout.fits(), "accepted").otherwise(layout.reason())
+        applies = (F.col("feed") == feed.name) & layout.is_data()
+        outcome = F.when(applies, result).otherwise(outcome)
+    delimited = lines.where(F.col("feed").isin([feed.name for feed in LAYOUTS]))
+    checked = with_computed_once(delimited, "outcome", outcome).dropna(subset="outcome")
+    return checked.groupBy("feed", "drop_date", "outcome").agg(F.count("*").alias("n_lines"))

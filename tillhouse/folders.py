@@ -72,10 +72,14 @@ def write_note(spark: SparkSession, path: str, note: dict) -> None:
     write_bytes(spark, path, json.dumps(note).encode())
 
 
-def read_note(spark: SparkSession, path: str) -> dict:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    return json.loads(read_bytes(spark, path))
 
 
 def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
@@ -106,7 +110,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     # In local mode there is one machine, so its own folder for temporary files is shared.
     return f"file://{tempfile.gettempdir()}"

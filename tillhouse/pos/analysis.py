@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import AMOUNT, INTEGER, NumberFormat
 from tillhouse.functions.times import duration_text
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.pos.codes import code_dictionary, dictionary_key, with_code
 from tillhouse.pos.tables import (
@@ -28,9 +29,11 @@ from tillhouse.pos.tables import (
     sale_lines,
     seconds,
 )
+from tillhouse.session import tuned
 
 OFFER_MART_VIEW = "offer_mart"
 
+_SKETCHES_PER_TASK = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 _DURATION_SECONDS = NumberFormat("[0-9]{1,12}", "bigint")
 
 
@@ -207,11 +210,14 @@ def approx_distinct_orders(hub: Hub, precision: int = 15) -> DataFrame:
         value = F.when(F.col(name).isNotNull(), F.xxhash64(name))
         return F.hll_sketch_estimate(F.hll_sketch_agg(value, precision))
 
-    return hub.groupBy("terr_cd", "pos_busn_dt").agg(
+    estimates = hub.groupBy("terr_cd", "pos_busn_dt").agg(
         F.count("*").alias("n_rows"),
         estimate("pos_ord_key_id").alias("approx_orders"),
         estimate("cust_id").alias("approx_customers"),
     )
+    # Beyond 128 groups in a task, Spark would sort the rows instead of keeping their sketches.
+    with tuned(hub.sparkSession, {_SKETCHES_PER_TASK: 2048}):
+        return materialize(estimates)
 
 
 def duration_breakdown(hub: Hub) -> DataFrame:

@@ -52,7 +52,10 @@ def compact_text(
         F.pmod(split, F.lit(n_files)).alias("file_no"),
         "value",
     )
-    combined = lines.repartition("feed", "file_no").drop("file_no")
+    # Consecutive tasks, so that no two files of one feed fall to the same task and become one.
+    n_tasks = max(n_files, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    task = F.pmod(F.hash("feed") + F.col("file_no"), F.lit(n_tasks)).cast("int")
+    combined = lines.repartitionById(n_tasks, task).drop("file_no")
     return save(combined, output, "text", partition_by=["feed"], maxRecordsPerFile=0)
 
 
