@@ -13,6 +13,7 @@ which keeps quotations from teaching every language everything.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, mix, owners, ranges
 from tillhouse.llm.batches import Columns, map_slices, map_texts, whole_text
+from tillhouse.llm.model_files import trained_once
 from tillhouse.llm.tables import Corpus, held_out
 from tillhouse.llm.words import eight_byte_view, plain_words
 from tillhouse.operators.placement import materialize
@@ -157,8 +159,14 @@ def predict_languages(
     return map_texts(documents, filters.predict, "lang_pred string, score double", keep, 2**18)
 
 
-def identify_languages(documents: Corpus, n_folds: int = 5, held_out_fold: int = 0) -> DataFrame:
-    """Learn the languages from all folds but one, and predict the language of every document."""
+def identify_languages(
+    documents: Corpus, n_folds: int = 5, held_out_fold: int = 0, model_folder: str | None = None
+) -> DataFrame:
+    """Learn the languages from all folds but one, and predict the language of every document.
+
+    The filters are stored in `model_folder`, and those that are there already are used as they are.
+    """
     is_held_out = held_out(n_folds, held_out_fold)
-    filters = learn_languages(documents.where(~is_held_out))
+    learn = partial(learn_languages, documents.where(~is_held_out))
+    filters = trained_once(documents.sparkSession, LanguageFilters, model_folder, learn)
     return predict_languages(documents, filters, ("doc_id", is_held_out))

@@ -13,6 +13,7 @@ are bounded in number and broadcast; all others are scored by a join.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import find, sums, to_lists
 from tillhouse.llm.batches import Columns, map_slices, map_texts, whole_text
+from tillhouse.llm.model_files import trained_once
 from tillhouse.llm.tables import Corpus, held_out
 from tillhouse.llm.word_classes import BOUNDARY, cluster_units
 from tillhouse.llm.words import Words, split_words
@@ -38,32 +40,42 @@ def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), _WHITE_SPACE)
 
 
-class _Lexicon:
+@dataclass(frozen=True)
+class Lexicon:
     """The counts of the common words, and the unit in which any word is clustered.
 
-    Unit 0 is the boundary, then come the most frequent words, then the groups of endings.
+    Unit 0 is the boundary, then come the `n_own` most frequent words, then the groups of endings.
+    `ranks` follows the sorted `hashes` and `counts` the ranks; both end in an entry for no word.
     """
 
-    def __init__(self, common: pa.Table, n_own_units: int, n_endings: int):
+    hashes: np.ndarray
+    ranks: np.ndarray
+    counts: np.ndarray
+    n_own: int
+    n_endings: int
+
+    @classmethod
+    def of(cls, common: pa.Table, n_own: int, n_endings: int) -> "Lexicon":
         common = common.sort_by([("count", "descending"), ("word", "ascending")])
         hashes = _words(common["word"].combine_chunks()).hashes()
-        self._ranks = np.append(np.argsort(hashes), -1)
-        self._hashes = np.sort(hashes)
-        self._counts = np.append(common["count"].to_numpy(), 0)
-        self._n_own, self._n_endings = min(n_own_units, len(hashes)), n_endings
-        self.n_units = 1 + self._n_own + n_endings
+        ranks, counts = np.append(np.argsort(hashes), -1), np.append(common["count"].to_numpy(), 0)
+        return cls(np.sort(hashes), ranks, counts, min(n_own, len(hashes)), n_endings)
+
+    @property
+    def n_units(self) -> int:
+        return 1 + self.n_own + self.n_endings
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The unit of each word, and its count if it is a common one, else 0."""
         distinct = pa.array(words.hashes()).dictionary_encode()
-        ranks = self._ranks[find(self._hashes, distinct.dictionary.to_numpy())]
+        ranks = self.ranks[find(self.hashes, distinct.dictionary.to_numpy())]
         ranks = ranks[distinct.indices.to_numpy()]
-        tied = np.flatnonzero((ranks < 0) | (ranks >= self._n_own))
+        tied = np.flatnonzero((ranks < 0) | (ranks >= self.n_own))
         starts, ends = words.starts[tied], words.ends[tied]
         endings = replace(words, starts=np.maximum(starts, ends - _ENDING_BYTES), ends=ends)
         units = 1 + ranks
-        units[tied] = 1 + self._n_own + endings.hashes() % self._n_endings
-        return units, self._counts[ranks]
+        units[tied] = 1 + self.n_own + endings.hashes() % self.n_endings
+        return units, self.counts[ranks]
 
     def bigram_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         def counted(parts: list[np.ndarray]) -> Columns:
@@ -87,7 +99,7 @@ class _Lexicon:
 class ClassBigrams:
     """The bounded part of a model: the lexicon, its units' classes and class pair counts."""
 
-    lexicon: _Lexicon
+    lexicon: Lexicon
     classes: np.ndarray
     transitions: np.ndarray
 
@@ -164,7 +176,7 @@ def train_language_model(
     # No more than `max_broadcast_words` words can have this share of the tokens.
     common = vocabulary.where(F.col("count") >= n_words / max_broadcast_words)
     common = common.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    lexicon = _Lexicon(common.toArrow(), n_own_units, n_endings)
+    lexicon = Lexicon.of(common.toArrow(), n_own_units, n_endings)
 
     pairs = map_slices(texts, lexicon.bigram_counts, "left int, right int, n bigint", _SLICE_BYTES)
     pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
@@ -184,9 +196,9 @@ def score_documents(
     probability under the class model) and the class model's `perplexity`.
     """
     bigrams = model.bigrams
-    partial = map_texts(documents, bigrams.partial_scores, bigrams.SCHEMA, keep, _SLICE_BYTES)
-    partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-    uses = partial.select("row", F.explode("other_words").alias("word"))
+    begun = map_texts(documents, bigrams.partial_scores, bigrams.SCHEMA, keep, _SLICE_BYTES)
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+    uses = begun.select("row", F.explode("other_words").alias("word"))
     rest = uses.join(model.vocabulary, "word").groupBy("row")
     rest = rest.agg(
         F.count("*").alias("n_rest"),
@@ -202,8 +214,8 @@ def score_documents(
     log_words = total("log_counts_plus_one", "rest_plus_one")
     base_score = log_words + log_end - F.col("n_tokens") * log_all
     score = total("log_classes", "log_counts", "rest")
-    return partial.join(rest, "row", "left").select(
-        *partial.columns[: len(keep)],
+    return begun.join(rest, "row", "left").select(
+        *begun.columns[: len(keep)],
         "n_tokens",
         (total("n_common", "n_rest") + min(model.n_texts, 1)).alias("n_known"),
         F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
@@ -213,8 +225,14 @@ def score_documents(
     )
 
 
-def score_with_held_out(documents: Corpus, n_folds: int = 7, held_out_fold: int = 2) -> DataFrame:
-    """Train a class-based bigram model on all folds but one, and score every document with it."""
+def score_with_held_out(
+    documents: Corpus, n_folds: int = 7, held_out_fold: int = 2, model_folder: str | None = None
+) -> DataFrame:
+    """Train a class-based bigram model on all folds but one, and score every document with it.
+
+    The model is stored in `model_folder`, and one that is there already is used as it is.
+    """
     is_held_out = held_out(n_folds, held_out_fold)
-    model = train_language_model(documents.where(~is_held_out))
+    train = partial(train_language_model, documents.where(~is_held_out))
+    model = trained_once(documents.sparkSession, LanguageModel, model_folder, train)
     return score_documents(documents, model, ("doc_id", is_held_out))

@@ -6,15 +6,17 @@ every whole text in one scan, without a shuffle.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, from_binaries, mix, owners, to_binaries
 from tillhouse.llm.batches import Columns, map_texts, text_column
+from tillhouse.llm.model_files import trained_once
 from tillhouse.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
 from tillhouse.llm.tables import Corpus, Labels
 from tillhouse.llm.words import eight_byte_view, plain_words, shingles
@@ -124,10 +126,11 @@ def _examples(
     schema = "columns binary, values binary"
     examples = materialize(map_texts(rated, _packed_features, schema, ["draw", "grade"]).distinct())
 
-    sizes = examples.groupBy("draw").agg(F.sum(F.length("columns") / 4)).collect()
-    draws, n_features = zip(*sorted(sizes)) if sizes else ([0], [0])
-    n_fitting = max(np.searchsorted(np.cumsum(n_features), max_features, "right"), 1)
-    return examples.where(F.col("draw") <= draws[n_fitting - 1]).toArrow()
+    # One row per drawn id, so this window and broadcast are bounded by `max_examples` too.
+    sizes = examples.groupBy("draw").agg(F.sum(F.length("columns") / 4).alias("size"))
+    so_far = F.sum("size").over(Window.orderBy("draw"))
+    fitting = sizes.where(F.col("size") <= max_features).withColumn("fits", so_far <= max_features)
+    return examples.join(F.broadcast(fitting.where("fits")), "draw", "semi").toArrow()
 
 
 def _prior_spreads(parts: list[SparseRows], levels: np.ndarray, n_columns: int) -> np.ndarray:
@@ -212,8 +215,15 @@ def select_documents(
 
 
 def grade_from_labels(
-    documents: Corpus, labels: Labels, max_examples: int = MAX_EXAMPLES
+    documents: Corpus,
+    labels: Labels,
+    max_examples: int = MAX_EXAMPLES,
+    model_folder: str | None = None,
 ) -> DataFrame:
-    """Learn from the labelled documents, and grade each as junk (0), toxic (1) or good (2)."""
-    model = train_quality_model(documents, grades_from_labels(labels), max_examples)
+    """Learn from the labelled documents, and grade each as junk (0), toxic (1) or good (2).
+
+    The model is stored in `model_folder`, and one that is there already is used as it is.
+    """
+    train = partial(train_quality_model, documents, grades_from_labels(labels), max_examples)
+    model = trained_once(documents.sparkSession, QualityModel, model_folder, train)
     return grade_documents(documents, model)
