@@ -154,7 +154,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each credential in `text` by the placeholder, and overlapping ones by one.
 
-    Every row stays. Texts without credentials, null ones among them, are unchanged.
+    Every row stays, and a changed one has its `n_chars` counted anew. Rows without credentials,
+    those with a null text among them, are unchanged.
     """
     cutoffs = calibrate(documents, discovery_rate)
 
@@ -166,4 +167,9 @@ def redact_secrets(
         return pa.array(changed, texts.type)
 
     changed = text_column(documents.sparkSession, changed_texts, "string")
-    return documents.withColumn("text", F.coalesce(changed, "text"))
+    marked = documents.select(F.struct("*").alias("row"), changed.alias("changed"))
+    row = F.col("row")
+    for name, value in {"text": F.col("changed"), "n_chars": F.length("changed")}.items():
+        if name in documents.columns:
+            row = row.withField(name, F.coalesce(value, F.col("row")[name]))
+    return marked.select(row.alias("row")).select("row.*")
