@@ -1,6 +1,8 @@
 """From raw documents to token ids for training.
 
-    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR OUTPUT
+    spark-submit --conf spark.checkpoint.dir=... corpus_pipeline.py DATA_DIR WORK RUN_ID
+
+Each stage leaves its result in WORK/RUN_ID/<stage>; the ids are in that of the last.
 
 The data folder holds `documents`, `labels` and `benchmark` as `<name>.parquet`. Every stage takes
 the session, all documents that its predecessor kept, and that folder. All but the last return the
@@ -8,16 +10,18 @@ columns that they were given, extra ones included, and no documents in give none
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.folders import scratch_path
 from tillhouse.llm import bpe, decontamination, near_duplicates, quality, secret_scan
 from tillhouse.llm.queries import WORD_TOKENIZER
 from tillhouse.llm.tables import BENCHMARK, CORPUS, LABELS
-from tillhouse.operators.placement import materialize
+from tillhouse.operators.placement import spread
+from tillhouse.plans.workflow import Run
 from tillhouse.session import build_session
-from tillhouse.sinks.files import save
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Blank out credentials and count `n_chars` anew. Every row stays, and null stays null."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Blank out credentials. Every row stays, and a null or empty text stays as it is."""
+    return secret_scan.redact_secrets(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,15 +66,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written to the shared folder and reread."""
-    docs = CORPUS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(
+    spark: SparkSession, sf_dir: str, work: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet and reread.
+
+    Results and job details go under `work`, by default to scratch space in the shared folder.
+    Started again with the same `work` and `run_id`, a run goes on after its last finished stage.
+    """
+    steps = Run.start(spark, work or scratch_path(spark, "corpus"), run_id, {"data": sf_dir})
+    docs = spread(CORPUS.load(spark, sf_dir))
+    for name, stage in STAGES:
+        docs = steps.step(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
+    if len(sys.argv) != 4:
         sys.exit(__doc__)
-    save(run(build_session("corpus pipeline"), sys.argv[1]), sys.argv[2])
+    run(build_session("corpus pipeline"), *sys.argv[1:])
