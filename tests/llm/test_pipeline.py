@@ -8,6 +8,7 @@ from tests.llm.test_quality import graded_text
 from tests.support import frame, rows_of
 from tillhouse.llm.queries import WORD_TOKENIZER
 from tillhouse.llm.tables import BENCHMARK, CORPUS, LABELS
+from tillhouse.plans.workflow import job_details
 
 ITEM = prose(7000, 30)
 # The password is made up for the test.
@@ -33,12 +34,18 @@ def corpus_dir(spark, tmp_path_factory):
     return folder
 
 
-def test_every_stage_takes_effect(spark, corpus_dir):
+def test_every_stage_takes_effect_and_is_not_repeated(spark, corpus_dir, tmp_path, monkeypatch):
     kept = {seed: graded_text(seed) for seed in range(2, 300, 3)}
     kept[1003] = PLANTED[1003].replace("hunter22", "[REDACTED]")
     encoded = {doc_id: library_ids(WORD_TOKENIZER, text) for doc_id, text in kept.items()}
     expected = [(doc_id, ids, len(ids)) for doc_id, ids in encoded.items()]
-    assert rows_of(corpus_pipeline.run(spark, corpus_dir)) == expected
+    assert rows_of(corpus_pipeline.run(spark, corpus_dir, str(tmp_path), "r")) == expected
+    sizes = [step.n_rows for step in job_details(spark, str(tmp_path), "r").collect()]
+    assert sizes == [104, 102, 101, 101, 101]
+
+    broken = [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+    assert rows_of(corpus_pipeline.run(spark, corpus_dir, str(tmp_path), "r")) == expected
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
