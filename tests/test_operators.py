@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of
 from tillhouse.operators import lists, placement, ranking
-from tillhouse.operators.joins import join_lookup, join_summary
+from tillhouse.operators.joins import join_lookup, join_splittable, join_summary
 from tillhouse.operators.windows import SlidingWindow
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -130,6 +130,16 @@ def test_the_repeats_of_one_value_span_bounded_pieces(spark, monkeypatch):
     assert max(piece.n_values for piece in pieces) <= 16
 
 
+def test_a_hot_key_is_split_when_rows_join_their_own_aggregate(spark, configure, many_partitions):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    rows = spark.range(80_000, numPartitions=8).selectExpr("IF(id % 10 = 0, id, 1) AS key", "id")
+    joined = join_splittable(rows, rows.groupBy("key").agg(F.min("id").alias("least")), "key")
+    tasks = joined.where("id >= least").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in tasks) == 80_000 and max(size for _, size in tasks) < 20_000
+
+
 def test_a_small_summary_spares_a_large_table_the_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
     rows = placement.materialize(spark.range(100_000).selectExpr("id % 3 AS key", "hash(id) AS x"))

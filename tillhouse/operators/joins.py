@@ -51,6 +51,16 @@ def join_summary(
     return join_lookup(rows, known_size, keys, how)
 
 
+def join_splittable(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, so that adaptive execution can split a hot key.
+
+    It does that only where both sides come straight from a shuffle, and an aggregate would be
+    joined in the task that computed it. This coalesce merges nothing, but makes Spark forget the
+    aggregate's partitioning. Unlike `join_summary`, it runs no job of its own.
+    """
+    return rows.join(summary.coalesce(2**31 - 1), key, how)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark would broadcast these rows of its own accord."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
