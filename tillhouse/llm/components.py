@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_splittable
 from tillhouse.operators.placement import materialize
 
 
@@ -20,13 +21,14 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node past its root, to that root's least root."""
     above = _least_roots(edges).withColumnRenamed("node", "root")
-    return edges.join(above, "root", "left").select("node", F.nvl("least", "root").alias("root"))
+    joined = join_splittable(edges, above, "root", "left")
+    return joined.select("node", F.nvl("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node, and all its other roots, to its least root."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_least_roots(edges), "node")
+    joined = join_splittable(edges, _least_roots(edges), "node")
     return joined.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 
@@ -34,8 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For links between the ids in two columns: each `node` with its component's least, `root`.
 
     Roots have no row of their own. No step gathers a node's neighbours: minima are combined in
-    each task first, and adaptive execution splits the join on a hot root. Each round is written to
-    the shared folder, so a lost executor costs part of one round.
+    each task first, and adaptive execution splits the join on a hot root. Each pass is written to
+    the shared folder, so a lost executor costs part of one pass.
     """
     node, root = F.greatest(*links.columns), F.least(*links.columns)
     edges = links.where(node != root).select(node.alias("node"), root.alias("root"))

@@ -30,7 +30,7 @@ from tillhouse.llm.batches import Columns, map_slices, map_texts, whole_text
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.tables import Corpus
 from tillhouse.llm.words import plain_words
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, join_splittable
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import first_per_group
 
@@ -75,13 +75,12 @@ class Likeness:
             yield linked["node"], linked["pivot"]
 
     def kmer_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each labelled k-mer of each node, with how many of them a partner must have."""
+        """Each labelled k-mer of each node, with the node's number of them."""
         for batch in batches:
             kmers, bounds = self._kmers(batch["words"])
             rows, sizes = owners(bounds), np.diff(bounds)
-            needed = sizes - allowed_edits(sizes, self.min_similarity)
             labelled = order_minhash.labelled(kmers, bounds).view(np.int64)
-            yield batch["node"].take(rows), batch["root"].take(rows), needed[rows], labelled
+            yield batch["node"].take(rows), batch["root"].take(rows), sizes[rows], labelled
 
     def tile_links(self, tile: pa.Table) -> pa.Table:
         """Align a tile's probes with its other rows, skipping pairs that are connected already."""
@@ -129,10 +128,11 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
     The original of a family of copies shares the most sketches with the most of them.
     """
     members = texts.select("node", F.explode("sketches").alias("bucket"))
-    shared = members.join(members.groupBy("bucket").count().where("count > 1"), "bucket")
+    sizes = members.groupBy("bucket").count()
+    shared = join_splittable(members, sizes.where("count > 1"), "bucket")
     rated = shared.withColumn("centrality", F.sum("count").over(Window.partitionBy("node")))
     pivots = rated.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("pivot"))
-    return materialize(shared.join(pivots, "bucket").select("bucket", "node", "pivot"))
+    return materialize(join_splittable(members, pivots, "bucket"))
 
 
 def _words_of(nodes: DataFrame, texts: DataFrame, documents: DataFrame) -> DataFrame:
@@ -160,34 +160,38 @@ def _with_roots(nodes: DataFrame, classes: DataFrame) -> DataFrame:
 def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in more than one class."""
     keys = rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("spans")).where("spans")
-    return rows.join(keys, key, "semi")
+    return join_splittable(rows, keys, key, "semi")
 
 
 def _linkable(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes with enough k-mers that other classes have too. No other can gain a link."""
-    schema = "node bigint, root bigint, needed int, kmer bigint"
+    """The nodes, with their `size`, that have enough k-mers which other classes have too.
+
+    Every k-mer that a partner lacks costs an edit, so no other node can gain a link.
+    """
+    schema = "node bigint, root bigint, size int, kmer bigint"
     kmers = materialize(map_slices(nodes, likeness.kmer_rows, schema))
-    shared = _spanning_classes(kmers, "kmer").groupBy("node", "needed").count()
-    return shared.where("count >= needed").select("node")
+    shared = _spanning_classes(kmers, "kmer").groupBy("node", "size").count()
+    needed = F.floor(likeness.min_similarity * F.col("size"))
+    return shared.where(F.col("count") >= needed).select("node", "size")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Copy bucket members to tiles, so that any two of different classes meet in one.
+    """Assign bucket members to tiles, so that any two of different classes meet in one.
 
     The members outside a bucket's largest class are its probes. Probes are dealt over the rows of
     a grid and all members over its columns, about `TILE_WORDS` words to each.
     """
-    sizes = members.groupBy("bucket", "root").agg(F.sum(F.length("words") / 4).alias("size"))
+    sizes = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
     grids = sizes.groupBy("bucket").agg(
         F.max(F.struct("size", "root")).root.alias("largest"),
         F.ceil((F.sum("size") - F.max("size")) / TILE_WORDS).alias("n_rows"),
         F.ceil(F.sum("size") / TILE_WORDS).alias("n_columns"),
     )
-    placed = members.join(grids.where("n_rows > 0"), "bucket")
+    placed = join_splittable(members, grids.where("n_rows > 0"), "bucket")
 
     def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
         return rows.select(
-            *("bucket", "root", "words"),
+            *("bucket", "node", "root"),
             F.lit(own == "row").alias("is_probe"),
             F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")).alias(own),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
@@ -203,9 +207,11 @@ def _remaining_links(
     """The links between classes that no pivot has made."""
     unsettled = materialize(_spanning_classes(_with_roots(members, classes), "bucket"))
     nodes = unsettled.select("node", "root").distinct().join(words, "node")
-    linkable = words.join(_linkable(nodes, likeness), "node")
-    tiles = _tiles(materialize(unsettled.join(linkable, "node"))).groupBy("bucket", "row", "column")
-    return materialize(tiles.applyInArrow(lambda tile: likeness.tile_links(tile), classes.schema))
+    tiles = _tiles(materialize(unsettled.join(_linkable(nodes, likeness), "node")))
+    # The words join last, so that they travel to the tiles and never gather by bucket.
+    tile_key = "bucket", "row", "column"
+    filled = tiles.join(words, "node").repartition(*tile_key).groupBy(*tile_key)
+    return materialize(filled.applyInArrow(lambda tile: likeness.tile_links(tile), classes.schema))
 
 
 def _classified_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
@@ -224,7 +230,7 @@ def _classified_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
         F.sum("n_rows").alias("class_size"),
     )
     return materialize(
-        rooted.join(leaders, "root").select(
+        join_splittable(rooted, leaders, "root").select(
             *("digest", "doc_id", F.col("leader.doc_id").alias("class_id"), "class_size"),
             (F.col("digest") == F.col("leader.digest")).alias("leads"),
         )
