@@ -69,6 +69,11 @@ def test_tab_files_keep_quotes_backslashes_and_empty_rows(spark, tmp_path):
     ]
 
 
+def test_a_quoting_exporter_is_read_as_csv(spark, tmp_path):
+    folder = write_files(tmp_path, {"a": '1\t"a\tb"\t0\n'})
+    assert rows_of(DAY_SEGMENTS.read(spark, folder, file_format="csv")) == [("1", "a\tb", "0")]
+
+
 def test_one_escaped_tab_file_is_split_and_keeps_every_value(spark, tmp_path, configure):
     texts = sorted({"".join(each) for each in product(["", *'tn"\\\t\r\n'], repeat=4)})
     rows = frame(spark, DAY_SEGMENTS.schema, [(text, None, text) for text in texts])

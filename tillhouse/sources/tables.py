@@ -12,7 +12,8 @@ from tillhouse.sources.tab_files import read_tab_files
 class Table:
     """A table's name and schema, and how its text exports are usually written.
 
-    A `tsv` table may leave `header` open as None, to have a header recognised by its names.
+    A `tsv` table may leave `header` open as None, to have a header recognised by its names. Read as
+    `csv`, it keeps its tabs as delimiters, for exporters that quote their values.
     """
 
     name: str
@@ -49,5 +50,6 @@ class Table:
         header = self.header if header is None else header
         if file_format == "tsv":
             return read_tab_files(spark, paths, self.schema, header, escaped, mode)
+        delimiter = "\t" if self.text_format == "tsv" else ","
         options = {"header": bool(header), "multi_line": multi_line, "mode": mode}
-        return read_files(spark, paths, file_format, self.schema, **options)
+        return read_files(spark, paths, file_format, self.schema, delimiter=delimiter, **options)
