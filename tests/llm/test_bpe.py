@@ -15,7 +15,7 @@ from tillhouse.llm import bpe, pieces, queries
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tables import CORPUS
 
-FRAGMENTS = [*"ab Z\n\t.,'1<éΣİ̸́  \x1c\x85漢😀", " the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z\n\t.,'1<éΣİ̸́  \x1c\x85漢😀", " ßÿ", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text()
 
 
@@ -43,7 +43,8 @@ def test_the_queue_merges_like_rescanning_the_word(symbols, pairs):
     while found := [(merges[pair], at) for at, pair in enumerate(pairwise(word)) if pair in merges]:
         (_, merged), at = min(found)
         word[at : at + 2] = [merged]
-    assert bpe.merge_symbols(symbols, merges) == word
+    rules = [(*pair, merged) for pair, (_, merged) in merges.items()]
+    assert bpe.Merges(rules, 60).apply(symbols) == word
 
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])

@@ -6,10 +6,10 @@ turning tokens back into text is done here. Each task works alone; nothing is sh
 
 import json
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,41 +20,66 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import bounds_of, to_lists
 from tillhouse.llm.batches import Columns, map_slices, map_texts
-from tillhouse.llm.pieces import PieceEncoder, read_tokenizer
+from tillhouse.llm.pieces import (
+    ENCODING_SLICE_BYTES,
+    PieceEncoder,
+    read_tokenizer,
+    splits_at_spaces,
+)
 from tillhouse.llm.tables import Corpus
 from tillhouse.sources.formats import AnyTable
 
-# For two neighbouring ids: the rank of their merge, and the id that it gives.
-Merges = Mapping[tuple[int, int], tuple[int, int]]
-
 _GONE = -1
-_UNSUPPORTED = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
+_PLACE_BITS = 32
+_PLACE = 2**_PLACE_BITS - 1
 
+# A space and lower-case Latin letters: one word, which no supported normaliser would change.
+_PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
 
-def merge_symbols(symbols: list[int], merges: Merges) -> list[int]:
-    """Apply the merges to one word, lowest rank first and leftmost first, in O(n log n).
+_UNSUPPORTED = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 
-    The symbols form a doubly linked list, and possible merges wait in a priority queue. An entry
-    is not removed when a merge beside it spoils it; it is recognised as stale when its turn comes.
-    """
-    queue = [(merges[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in merges]
-    heapify(queue)
-    # The closing sentinel also stands before the first symbol, as index -1.
-    symbols = [*symbols, _GONE]
-    before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
-    while queue:
-        merge, left = heappop(queue)
-        right = after[left]
-        if merges.get((symbols[left], symbols[right])) != merge:
-            continue
-        symbols[left], symbols[right] = merge[1], _GONE
-        after[left] = after[right]
-        before[after[left]] = left
-        if earlier := merges.get((symbols[before[left]], symbols[left])):
-            heappush(queue, (earlier, before[left]))
-        if later := merges.get((symbols[left], symbols[after[left]])):
-            heappush(queue, (later, left))
-    return [symbol for symbol in symbols if symbol != _GONE]
+
+class Merges:
+    """Merge rules over ids, given as (left, right, merged) in the order of their ranks."""
+
+    def __init__(self, rules: Sequence[tuple[int, int, int]], n_ids: int):
+        self._merged = [merged for _, _, merged in rules]
+        # For each left id, the rank of its merge with each right id. The last entry is `_GONE`'s.
+        self._ranks = [{} for _ in range(n_ids + 1)]
+        for rank, (left, right, _) in enumerate(rules):
+            self._ranks[left][right] = rank
+
+    def apply(self, word: list[int]) -> list[int]:
+        """Merge a word's symbols, lowest rank first and leftmost first, in O(n log n).
+
+        The symbols form a doubly linked list, and possible merges wait in a priority queue, each
+        as its rank and place in one number. An entry is not removed when a merge beside it spoils
+        it; it is recognised as stale when its turn comes.
+        """
+        ranks, merged = self._ranks, self._merged
+        queue = [
+            ranks[first][second] << _PLACE_BITS | place
+            for place, (first, second) in enumerate(pairwise(word))
+            if second in ranks[first]
+        ]
+        heapify(queue)
+        # The closing sentinel also stands before the first symbol, as index -1.
+        symbols = [*word, _GONE]
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols)))
+        while queue:
+            entry = heappop(queue)
+            rank, place = entry >> _PLACE_BITS, entry & _PLACE
+            taken = after[place]
+            if ranks[symbols[place]].get(symbols[taken]) != rank:
+                continue
+            symbol = symbols[place] = merged[rank]
+            symbols[taken], left, right = _GONE, before[place], after[taken]
+            after[place], before[right] = right, place
+            if (rank := ranks[symbols[left]].get(symbol)) is not None:
+                heappush(queue, rank << _PLACE_BITS | left)
+            if (rank := ranks[symbol].get(symbols[right])) is not None:
+                heappush(queue, rank << _PLACE_BITS | place)
+        return [symbol for symbol in symbols if symbol != _GONE]
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -74,14 +99,19 @@ class BytePairCodec:
         self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
         self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._merges = {
-            (self._ids[left], self._ids[right]): (rank, self._ids[left + right])
-            for rank, (left, right) in enumerate(pairs)
-        }
+        rules = [(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs]
+        self._merges = Merges(rules, max(self._ids.values()) + 1)
         self._added = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._pieces = PieceEncoder(tokenizer_json, partial(map, self._encode_piece))
+        # What the normaliser and splitter make of each character of a plain word. Most new pieces
+        # are such words, and a table is several times faster than asking for each.
+        self._plain_letters = splits_at_spaces(definition) and {
+            ord(letter): self._words(f"{letter}a")[0][:-1]
+            for letter in map(chr, range(0x100))
+            if letter == " " or _PLAIN_WORD.fullmatch(f" {letter}")
+        }
 
         self._byte_level, byte_of = definition["decoder"] is not None, _byte_of_letter()
         tokens = self._ids | self._added
@@ -91,18 +121,24 @@ class BytePairCodec:
             strings[number] = bytes(map(byte_of.get, token)) if as_bytes else token.encode()
         self._strings = pa.array(strings, pa.binary())
 
+    def _words(self, text: str) -> list[str]:
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+
+    def _encode_word(self, word: str) -> list[int]:
+        symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1] + self._word_end)]
+        return self._merges.apply([symbol for symbol in symbols if symbol is not None])
+
     def _encode_piece(self, piece: str) -> list[int]:
+        if self._plain_letters and _PLAIN_WORD.fullmatch(piece):
+            return self._encode_word(piece.translate(self._plain_letters))
         ids = []
         for part in self._added_pattern.split(piece):
             if part in self._added:
                 ids.append(self._added[part])
-                continue
-            if self._normalizer is not None:
-                part = self._normalizer.normalize_str(part)
-            for word, _ in self._splitter.pre_tokenize_str(part):
-                letters = [*word[:-1], word[-1] + self._word_end]
-                symbols = [self._ids[letter] for letter in letters if letter in self._ids]
-                ids += merge_symbols(symbols, self._merges) if len(symbols) > 1 else symbols
+            else:
+                ids += chain.from_iterable(map(self._encode_word, self._words(part)))
         return ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -151,7 +187,11 @@ def encode(documents: Corpus, tokenizer: str) -> DataFrame:
     truncated or padded. A null or empty text has no ids.
     """
     definition = _read_supported(tokenizer)
-    return map_texts(documents, lambda texts: [_codec(definition).encode(texts)], "ids array<int>")
+
+    def encoded(texts: pa.Array) -> Columns:
+        return [_codec(definition).encode(texts)]
+
+    return map_texts(documents, encoded, "ids array<int>", slice_bytes=ENCODING_SLICE_BYTES)
 
 
 def decode(encoded: AnyTable, tokenizer: str) -> DataFrame:
@@ -177,4 +217,5 @@ def round_trip(documents: Corpus, tokenizer: str) -> DataFrame:
         ids = _codec(definition).encode(texts)
         return ids, _codec(definition).decode(ids)
 
-    return map_texts(documents, both_ways, "ids array<int>, decoded string")
+    schema = "ids array<int>, decoded string"
+    return map_texts(documents, both_ways, schema, slice_bytes=ENCODING_SLICE_BYTES)

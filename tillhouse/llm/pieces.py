@@ -43,7 +43,9 @@ def read_tokenizer(path: str) -> str:
     return Path(folder, path).read_text(encoding="utf-8")
 
 
-def _splits_at_spaces(definition: dict) -> bool:
+def splits_at_spaces(definition: dict) -> bool:
+    """Whether all steps of a tokenizer are known to treat each word by itself."""
+
     def steps(stage: str, members: str) -> list[dict]:
         return definition[stage].get(members, [definition[stage]]) if definition[stage] else []
 
@@ -73,7 +75,7 @@ class PieceEncoder:
         definition = json.loads(tokenizer_json)
         self._encode, self._cache = encode, {}
         self._starts_word, self._ends_word = np.zeros((2, 256), bool)
-        if _splits_at_spaces(definition):
+        if splits_at_spaces(definition):
             added = [token["content"].encode() for token in definition["added_tokens"]]
             # White space before an added token ends a stretch of text, and is split differently.
             never = [*_MAY_START_SPACE, *(token[0] for token in added)]
