@@ -33,6 +33,11 @@ class SparseRows:
         np.add.at(totals, self.columns, np.repeat(row_factors, np.diff(self.bounds)) * self.values)
 
 
+def by_part(row_values: np.ndarray, parts: list[SparseRows]) -> list[np.ndarray]:
+    """One value per row, cut to match the parts that hold the rows."""
+    return np.split(row_values, np.cumsum([len(part.bounds) - 1 for part in parts])[:-1])
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
@@ -59,7 +64,7 @@ def _minimize(objective: Objective, point: np.ndarray, max_steps: int) -> np.nda
         if not loss - new_loss > 1e-6 * loss:
             break
         if direction @ (new_gradient - gradient) > 0:
-            history.append((direction, new_gradient - gradient))
+            history.append(np.array([direction, new_gradient - gradient], np.float32))
         point, loss, gradient = point + direction, new_loss, new_gradient
     return point
 
@@ -72,7 +77,6 @@ def negative_log_likelihood(
     parts: list[SparseRows], levels: np.ndarray, spreads: np.ndarray
 ) -> Objective:
     """The mean loss and its gradient, over weights in units of their spreads, then thresholds."""
-    edges = np.cumsum([len(part.bounds) - 1 for part in parts])[:-1]
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         scaled, steps = np.split(point, [len(spreads)])
@@ -85,7 +89,7 @@ def negative_log_likelihood(
 
         by_below, by_above = sigmoid(below) + 1 / between - 1, 1 - sigmoid(-above) - 1 / between
         by_weight = np.zeros_like(weights)
-        for part, factors in zip(parts, np.split(-(by_below + by_above), edges)):
+        for part, factors in zip(parts, by_part(-(by_below + by_above), parts)):
             part.add_to(by_weight, factors.astype(weights.dtype))
         by_cut = np.bincount(np.append(levels, levels + 1), np.append(by_below, by_above))[1:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, sigmoid(steps[1:]))

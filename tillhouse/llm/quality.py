@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounds_of, from_binaries, mix, owners, to_binaries
 from tillhouse.llm.batches import Columns, map_texts, text_column
 from tillhouse.llm.model_files import trained_once
-from tillhouse.llm.ordinal import SparseRows, fit_cumulative_link, sigmoid
+from tillhouse.llm.ordinal import SparseRows, by_part, fit_cumulative_link, sigmoid
 from tillhouse.llm.tables import Corpus, Labels
 from tillhouse.llm.words import eight_byte_view, plain_words, shingles
 from tillhouse.operators.placement import materialize
@@ -130,7 +130,21 @@ def _examples(
     sizes = examples.groupBy("draw").agg(F.sum(F.length("columns") / 4).alias("size"))
     so_far = F.sum("size").over(Window.orderBy("draw"))
     fitting = sizes.where(F.col("size") <= max_features).withColumn("fits", so_far <= max_features)
-    return examples.join(F.broadcast(fitting.where("fits")), "draw", "semi").toArrow()
+    sample = examples.join(F.broadcast(fitting.where("fits")), "draw", "semi")
+    return sample.orderBy("draw", "grade", F.xxhash64("columns", "values")).toArrow()
+
+
+def _without_unused_columns(examples: pa.Table) -> tuple[list[SparseRows], np.ndarray]:
+    """The examples' rows in small parts with renumbered columns, and which columns are in use."""
+    batches, is_used = examples.to_batches(_ROWS_PER_PART), np.zeros(2**_FEATURE_BITS, bool)
+    for batch in batches:
+        is_used[from_binaries(batch["columns"], np.int32)[0]] = True
+    numbers, parts = np.cumsum(is_used, dtype=np.int32) - 1, []
+    for batch in batches:
+        columns, bounds = from_binaries(batch["columns"], np.int32)
+        values, _ = from_binaries(batch["values"], np.float32)
+        parts.append(SparseRows(numbers[columns], values, bounds))
+    return parts, is_used
 
 
 def _prior_spreads(parts: list[SparseRows], levels: np.ndarray, n_columns: int) -> np.ndarray:
@@ -140,8 +154,8 @@ def _prior_spreads(parts: list[SparseRows], levels: np.ndarray, n_columns: int)
     log-count ratio of Wang and Manning (ACL 2012), taken at the cautious end of each count.
     """
     present = np.zeros((levels.max() + 1, n_columns), np.float32)
-    for number, part in enumerate(parts):
-        cells = levels[number * _ROWS_PER_PART + owners(part.bounds)] * n_columns + part.columns
+    for part, part_levels in zip(parts, by_part(levels, parts)):
+        cells = part_levels[owners(part.bounds)] * n_columns + part.columns
         np.add.at(present.ravel(), cells, np.float32(1))
     # The square root of a count has a standard error of about one half.
     roots, margin, totals = np.sqrt(present), _STANDARD_ERRORS / 2, present.sum(axis=1)[:, None]
@@ -165,22 +179,12 @@ def train_quality_model(
     model gives that grade to everything, and with none it gives `GOOD`.
     """
     examples = _examples(documents, ratings, max_examples, max_features)
-    examples = examples.sort_by([(name, "ascending") for name in ("draw", "grade", "columns")])
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
     weights = np.zeros(2**_FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return QualityModel(grades if len(grades) else np.array([GOOD]), weights, np.empty(0))
 
-    columns, bounds = from_binaries(examples["columns"].combine_chunks(), np.int32)
-    values, _ = from_binaries(examples["values"].combine_chunks(), np.float32)
-    is_used = np.zeros(len(weights), bool)
-    is_used[columns] = True
-    numbers = np.cumsum(is_used, dtype=np.int32) - 1
-    parts = []
-    for first in range(0, len(levels), _ROWS_PER_PART):
-        edges = bounds[first : first + _ROWS_PER_PART + 1]
-        part = slice(edges[0], edges[-1])
-        parts.append(SparseRows(numbers[columns[part]], values[part], edges - edges[0]))
+    parts, is_used = _without_unused_columns(examples)
     spreads = _prior_spreads(parts, levels, is_used.sum())
     weights[is_used], thresholds = fit_cumulative_link(parts, levels, spreads, max_steps)
     return QualityModel(grades, weights, thresholds)
