@@ -83,12 +83,12 @@ class Likeness:
             yield batch["node"].take(rows), batch["root"].take(rows), sizes[rows], labelled
 
     def tile_links(self, tile: pa.Table) -> pa.Table:
-        """Align a tile's probes with its other rows, skipping pairs that are connected already."""
+        """Align each probe with the rows that share a bucket with it and are not yet its class."""
         kmers, bounds = self._kmers(tile["words"].combine_chunks())
         distinct, numbers = np.unique(order_minhash.labelled(kmers, bounds), return_inverse=True)
         sequences, sizes = np.split(kmers, bounds[1:-1]), np.diff(bounds)
         roots, is_probe = tile["root"].to_numpy().copy(), tile["is_probe"].to_numpy()
-        links = []
+        buckets, links = list(map(set, tile["buckets"].to_pylist())), []
         for probe in np.flatnonzero(is_probe):
             in_probe = np.zeros(len(distinct), bool)
             in_probe[numbers[bounds[probe] : bounds[probe + 1]]] = True
@@ -96,8 +96,9 @@ class Likeness:
             least_edits = longer - sums(in_probe[numbers], bounds)
             possible = ~is_probe & (least_edits <= allowed_edits(longer, self.min_similarity))
             for other in np.flatnonzero(possible):
-                pair = sequences[probe], sequences[other]
-                if roots[probe] != roots[other] and is_similar(*pair, self.min_similarity):
+                if roots[probe] == roots[other] or buckets[probe].isdisjoint(buckets[other]):
+                    continue
+                if is_similar(sequences[probe], sequences[other], self.min_similarity):
                     links.append((roots[probe], roots[other]))
                     roots[roots == roots[probe]] = roots[other]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
@@ -175,30 +176,43 @@ def _linkable(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     return shared.where(F.col("count") >= needed).select("node", "size")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Assign bucket members to tiles, so that any two of different classes meet in one.
+def _families(members: DataFrame) -> DataFrame:
+    """Pool the buckets that span classes by their largest class, and list each node's `buckets`.
 
-    The members outside a bucket's largest class are its probes. Probes are dealt over the rows of
-    a grid and all members over its columns, about `TILE_WORDS` words to each.
+    A family of copies fills one bucket per sketch; pooled, its members are examined only once.
     """
     sizes = members.groupBy("bucket", "root").agg(F.sum("size").alias("size"))
-    grids = sizes.groupBy("bucket").agg(
-        F.max(F.struct("size", "root")).root.alias("largest"),
-        F.ceil((F.sum("size") - F.max("size")) / TILE_WORDS).alias("n_rows"),
-        F.ceil(F.sum("size") / TILE_WORDS).alias("n_columns"),
+    largest = F.max(F.struct("size", "root")).root.alias("family")
+    buckets = sizes.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
+    pooled = join_splittable(members, buckets, "bucket").groupBy("family", "node", "root", "size")
+    return pooled.agg(F.collect_list("bucket").alias("buckets"))
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Assign the members of each family to tiles, so that any two of different classes meet in one.
+
+    The members outside the largest class are the probes. Probes are dealt over the rows of a grid
+    and all members over its columns. Few probes are cheap to copy, and so get many small tiles.
+    """
+    is_probe = F.col("root") != F.col("family")
+    probe_words = F.sum(F.when(is_probe, F.col("size")))
+    side = F.least(F.greatest(probe_words, F.lit(TILE_WORDS // 32)), F.lit(TILE_WORDS))
+    grids = members.groupBy("family").agg(
+        F.ceil(probe_words / side).alias("n_rows"), F.ceil(F.sum("size") / side).alias("n_columns")
     )
-    placed = join_splittable(members, grids.where("n_rows > 0"), "bucket")
-
-    def dealt(rows: DataFrame, own: str, every: str) -> DataFrame:
-        return rows.select(
-            *("bucket", "node", "root"),
-            F.lit(own == "row").alias("is_probe"),
-            F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")).alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
-        )
 
-    probes = dealt(placed.where("root != largest"), "row", "column")
-    return probes.unionByName(dealt(placed, "column", "row"))
+    def line_of_tiles(own: str, every: str) -> Column:
+        def tile(number: Column) -> Column:
+            places = {own: F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")), every: number}
+            named = (places[name].alias(name) for name in ("row", "column"))
+            return F.struct(F.lit(own == "row").alias("is_probe"), *named)
+
+        return F.transform(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1), tile)
+
+    as_probe = F.when(is_probe, line_of_tiles("row", "column")).otherwise(F.array())
+    tiles = F.inline(F.concat(as_probe, line_of_tiles("column", "row")))
+    placed = join_splittable(members, grids, "family")
+    return placed.select("family", "node", "root", "buckets", tiles)
 
 
 def _remaining_links(
@@ -207,11 +221,12 @@ def _remaining_links(
     """The links between classes that no pivot has made."""
     unsettled = materialize(_spanning_classes(_with_roots(members, classes), "bucket"))
     nodes = unsettled.select("node", "root").distinct().join(words, "node")
-    tiles = _tiles(materialize(unsettled.join(_linkable(nodes, likeness), "node")))
-    # The words join last, so that they travel to the tiles and never gather by bucket.
-    tile_key = "bucket", "row", "column"
-    filled = tiles.join(words, "node").repartition(*tile_key).groupBy(*tile_key)
-    return materialize(filled.applyInArrow(lambda tile: likeness.tile_links(tile), classes.schema))
+    remaining = materialize(unsettled.join(_linkable(nodes, likeness), "node"))
+    # The words join last, so that they travel to the tiles and never gather by bucket or family.
+    filled = _tiles(_families(remaining)).join(words, "node")
+    tile_key = "family", "row", "column"
+    tiles = filled.repartition(*tile_key).groupBy(*tile_key)
+    return materialize(tiles.applyInArrow(lambda tile: likeness.tile_links(tile), classes.schema))
 
 
 def _classified_texts(documents: DataFrame, likeness: Likeness) -> DataFrame:
