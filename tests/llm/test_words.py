@@ -68,3 +68,16 @@ def test_broken_utf8_becomes_replacement_characters(spark):
     # Deliberately corrupted for the test.
     documents = corpus(spark, [(1, None)]).withColumn("text", F.unhex(F.lit("61FF")).cast("string"))
     assert rows_of(map_texts(documents, lambda texts: [texts], "seen string")) == [(1, "a�")]
+
+
+def test_arrow_batches_are_small_unless_the_user_says_otherwise(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def largest_batch(session) -> int:
+        texts = session.range(0, 100, 1, 1).selectExpr("id doc_id", "repeat('x', 100000) text")
+        sizes = map_texts(texts, lambda part: [[len(part)] * len(part)], "n int", slice_bytes=2**30)
+        return sizes.agg(F.max("n")).first()[0]
+
+    own_choice = spark.newSession()
+    own_choice.conf.set(setting, "32m")
+    assert largest_batch(spark.newSession()) < 50 < largest_batch(own_choice)

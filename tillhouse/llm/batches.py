@@ -23,10 +23,21 @@ Columns = Sequence[pa.Array | np.ndarray | list]
 # Work arrays take some tens of bytes for each byte of text, so this bounds a task's memory.
 SLICE_BYTES = 2**20
 
+# Spark's own limit is 64 MB, which each task holds several times over, outside the JVM's heap.
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
+
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch limit set by the cluster or the user wins."""
+    setting, value = _ARROW_BATCH_BYTES
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, unless it was submitted as an archive already."""
     package = Path(folders.__file__).parent
     if spark.sparkContext in _supplied_contexts or not package.is_dir():
@@ -69,7 +80,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """`mapInArrow` over slices of bounded size. `compute` yields columns in the schema's order."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -107,7 +118,7 @@ def text_column(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array | np.ndarray], kind: str
 ) -> Column:
     """One value per text, for filtering or rewriting rows whose other columns stay in the JVM."""
-    ship_library(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = _slices(pa.record_batch([texts], ["text"]), SLICE_BYTES)
