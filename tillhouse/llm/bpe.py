@@ -185,6 +185,9 @@ def encode(documents: Corpus, tokenizer: str) -> DataFrame:
 
     No special tokens are added, but those written in a text get their own ids. Nothing is
     truncated or padded. A null or empty text has no ids.
+
+    Every row gives one row, also if it repeats or has a null id, and other columns are ignored. Of
+    two merges with the same rank, the left one comes first.
     """
     definition = _read_supported(tokenizer)
 

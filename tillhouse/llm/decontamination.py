@@ -209,6 +209,10 @@ def find_leaks(
     item is one window. Texts and items that are null or shorter than a shingle match nothing, and
     a repeated item counts once.
 
+    Every window of a text is tried, however long it is. A null id is reported as null and a
+    repeated document twice, other columns are ignored, and an empty table on either side gives no
+    rows.
+
     A benchmark of more than `max_broadcast_bytes` is searched in parts, with one scan of the
     documents for each and the same result.
     """

@@ -107,6 +107,9 @@ def compare_versions(
     digests `v_removed` and `v_added`, `v_likeness` (shared paragraphs over all paragraphs) and
     `v_cells`, the table size at which peeling succeeded. A null text has no paragraphs, and two
     texts without paragraphs have a likeness of 1.
+
+    Texts of any length are compared exactly. Every row gives one row, also if it repeats or has a
+    null id, and columns that are not named are ignored.
     """
     names, n_kept = ["text", *versions], len(keep)
     rows = documents.select(*keep, *(paragraph_digests(name).alias(name) for name in names))

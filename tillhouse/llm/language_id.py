@@ -155,6 +155,9 @@ def predict_languages(
 
     A text that is null or has no letter is `und` with a score of 0, as is every text if no language
     was learned. A tie goes to the language with more training text, then to the first by name.
+
+    All n-grams of a text count, however long it is. Every row gives one row, also if it repeats or
+    has a null id, and other columns, `lang` among them, are ignored.
     """
     return map_texts(documents, filters.predict, "lang_pred string, score double", keep, 2**18)
 

@@ -166,7 +166,8 @@ def train_language_model(
     """Count the words and bigrams of all texts, and cluster the words into classes.
 
     The `n_own_units` most frequent words are clustered one by one, and the rest in `n_endings`
-    groups. No texts give a model that knows no word and finds all classes equally likely.
+    groups; equal counts are ranked by the word. A repeated text counts each time.
+    No texts give a model that knows no word and finds all classes equally likely.
     """
     texts = documents.select(whole_text())
     counts = map_slices(texts, _word_counts, "word string, count bigint", _SLICE_BYTES)
@@ -194,6 +195,8 @@ def score_documents(
     Returns the `keep` columns, `n_tokens`, `n_known` (those seen in training), `train_tokens`,
     `base_score` (log10 probability under add-one unigrams, for comparison), `score` (log10
     probability under the class model) and the class model's `perplexity`.
+
+    Every row gives one row, also if it repeats or has a null id, and other columns are ignored.
     """
     bigrams = model.bigrams
     begun = map_texts(documents, bigrams.partial_scores, bigrams.SCHEMA, keep, _SLICE_BYTES)

@@ -145,6 +145,9 @@ def scan_licenses(
     the first word of each block that matches a template, with label and containment; a block may
     match several. Both are sorted, and empty for a null or empty text. Only A-Z is lower-cased,
     and any non-ASCII character is part of a word.
+
+    Texts of any length are scanned whole. Every row gives one row, also if it repeats or has a null
+    id, and other columns are ignored.
     """
     labels, texts = zip(*((label, text) for label, texts in templates.items() for text in texts))
     scanner = _Scanner(texts, phrases)

@@ -264,6 +264,9 @@ def duplicate_classes(
     A class is named by its least doc_id, or null if it has only null ids. Case and punctuation do
     not matter. A text of fewer words than a shingle matches only the same words, and a text
     without words only its exact copies; null and empty texts are one class.
+
+    Texts of any length are sketched and aligned whole. Repeated rows are copies and each gets its
+    row, other columns are ignored, and no documents give no rows.
     """
     likeness = Likeness(shingle_words, min_similarity, n_sketches, kmers_per_sketch)
     classes = _classified_texts(documents, likeness).select("digest", "class_id", "class_size")

@@ -197,6 +197,9 @@ def grade_documents(
 
     The tail probability is that of at least `min_grade`, and a document is kept if it reaches
     `min_probability`. A null text is graded as an empty one.
+
+    Texts of any length are graded whole. Every row gives one row, also if it repeats or has a null
+    id, and other columns are ignored.
     """
 
     def graded(texts: pa.Array) -> Columns:

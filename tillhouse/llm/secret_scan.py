@@ -135,6 +135,9 @@ def find_secrets(documents: Corpus, discovery_rate: float = DISCOVERY_RATE) -> D
     A span has a `kind` (a known form, or `random_` and the encoding), `start` and `end` in code
     points with the end excluded, and `secret_start`, which skips the name in an assignment. Spans
     of different kinds may overlap. A null or empty text has none.
+
+    Texts of any length are scanned whole. Every row gives one row, also if it repeats or has a null
+    id, and other columns are ignored. A p-value equal to its cutoff is dismissed.
     """
     cutoffs = calibrate(documents, discovery_rate)
     return map_texts(documents, lambda texts: [secret_spans(texts, cutoffs)], _SPANS)

@@ -78,6 +78,9 @@ def write_token_files(
     Returns the manifest. A null or empty text is just its end id. Null ids come first, and rows
     with the same id are ordered by their text. A task starts a new shard once it has written
     `shard_ids` ids.
+
+    No text is cut, and a long one spans blocks but never shards. A repeated row is stored twice,
+    other columns are ignored, and no documents give a manifest without rows.
     """
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer)
     rows = documents.select(F.col("doc_id").cast("bigint"), whole_text())
