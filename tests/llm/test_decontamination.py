@@ -13,6 +13,7 @@ from tillhouse.llm.decontamination import (
     WeightedShingles,
     drop_contaminated,
     find_leaks,
+    radius_for,
 )
 from tillhouse.llm.hamming import HammingIndex
 from tillhouse.llm.tables import BENCHMARK, CORPUS
@@ -47,7 +48,7 @@ def best_window(text: str, item: str, radius: int, threshold: float) -> tuple |
     return (max(found)[0], -max(found)[1]) if found else None
 
 
-@pytest.mark.parametrize("radius", [0, 7, 8, 15, 20])
+@pytest.mark.parametrize("radius", [0, 7, 8, 15, 20, 23])
 def test_the_hamming_index_finds_all_within_the_radius(radius):
     draw = random.Random(radius)
     filed = [draw.getrandbits(64) for _ in range(50)] * 2
@@ -81,6 +82,24 @@ def test_the_search_equals_trying_every_window(radius, threshold):
     assert len(expected) > 10
 
 
+def test_the_radius_grows_as_the_threshold_falls():
+    assert [radius_for(threshold) for threshold in (1.0, 0.8, 0.6)] == [0, 17, 23]
+
+
+@pytest.mark.parametrize("threshold", [0.45, 0.6, 0.8])
+def test_the_default_radius_keeps_edited_items(threshold):
+    texts = [
+        f"{prose(seed, 9)} {edited(item, 1 + seed % 4, seed)} {prose(1000 + seed, 9)}"
+        for seed, item in enumerate(ITEMS * 120)
+    ]
+    table = pa.table({"item_id": range(len(ITEMS)), "text": ITEMS})
+    within_radius, at_any_distance = (
+        len(BenchmarkIndex(table, 3, radius, threshold).search(pa.array(texts))[0])
+        for radius in (None, 64)
+    )
+    assert within_radius >= 0.99 * at_any_distance > 50
+
+
 def test_leaks_are_found_anywhere_and_in_any_case(spark):
     documents = corpus(
         spark,

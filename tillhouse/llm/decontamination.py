@@ -8,6 +8,7 @@ from counting like a technical phrase.
 The benchmark goes to the documents, so the corpus is scanned and never shuffled.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,7 +25,6 @@ from tillhouse.llm.tables import Benchmark, Corpus
 from tillhouse.llm.words import plain_words, shingles
 
 SHINGLE_WORDS = 3
-RADIUS = 15
 MIN_SIMILARITY = 0.6
 MAX_BROADCAST_BYTES = 8 * 2**20
 
@@ -33,6 +33,16 @@ _SLAB_CELLS = 2**17
 _ROUNDING = 1e-9
 
 
+def radius_for(min_similarity: float, miss_rate: float = 0.01) -> int:
+    """The Hamming radius that holds all but `miss_rate` of the windows right at the threshold.
+
+    Two SimHashes differ in each bit with a chance of their angle over pi (Charikar, STOC 2002).
+    """
+    differs = math.acos(2 * min_similarity / (1 + min_similarity)) / math.pi
+    chances = [math.comb(64, n) * differs**n * (1 - differs) ** (64 - n) for n in range(64)]
+    return int(np.searchsorted(np.cumsum(chances), 1 - miss_rate))
+
+
 @dataclass(frozen=True)
 class WeightedShingles:
     hashes: np.ndarray
@@ -80,7 +90,10 @@ def _slabs(values: np.ndarray, cost: int) -> Iterator[np.ndarray]:
 class BenchmarkIndex:
     """The fingerprints and shingles of as many items as fit in one broadcast."""
 
-    def __init__(self, items: pa.Table, shingle_words: int, radius: int, min_similarity: float):
+    def __init__(
+        self, items: pa.Table, shingle_words: int, radius: int | None, min_similarity: float
+    ):
+        radius = radius_for(min_similarity) if radius is None else radius
         self.item_ids = items["item_id"].combine_chunks()
         self.shingle_words, self.min_similarity = shingle_words, min_similarity
         text = WeightedShingles.of(items["text"].combine_chunks(), shingle_words)
@@ -131,7 +144,8 @@ class BenchmarkIndex:
             shared = running_known[ends] - running_known[starts]
             union = running[ends] - running[starts] + np.maximum(group.least_weight - shared, 0)
             possible = np.flatnonzero(shared >= threshold * union)
-            for slab in _slabs(possible, max(group.size, len(group.items))):
+            cost = max(group.size, len(group.items), group.fingerprints.n_lookups)
+            for slab in _slabs(possible, cost):
                 yield group, places[starts[slab]], places[ends[slab] - 1] + 1
 
     def _similarities(
@@ -198,7 +212,7 @@ def find_leaks(
     documents: Corpus,
     benchmark: Benchmark,
     shingle_words: int = SHINGLE_WORDS,
-    radius: int = RADIUS,
+    radius: int | None = None,
     min_similarity: float = MIN_SIMILARITY,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -207,7 +221,7 @@ def find_leaks(
     Returns doc_id, item_id, and the `similarity` and `first_word` (from 0) of the best window; of
     equally good ones, the first. Case and punctuation do not matter. A document shorter than an
     item is one window. Texts and items that are null or shorter than a shingle match nothing, and
-    a repeated item counts once.
+    a repeated item counts once. Unless it is given, the `radius` follows from `min_similarity`.
 
     Every window of a text is tried, however long it is. A null id is reported as null and a
     repeated document twice, other columns are ignored, and an empty table on either side gives no
@@ -229,7 +243,7 @@ def drop_contaminated(
     documents: Corpus,
     benchmark: Benchmark,
     shingle_words: int = SHINGLE_WORDS,
-    radius: int = RADIUS,
+    radius: int | None = None,
     min_similarity: float = MIN_SIMILARITY,
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
-from tillhouse.llm.arrays import ranges
+from tillhouse.llm.arrays import bounds_of, ranges
 
 _N_BLOCKS = 8
 
@@ -19,8 +19,8 @@ class HammingIndex:
     """Fingerprints filed under each of their eight blocks.
 
     Two fingerprints that differ in at most `radius` bits differ in at most `radius // 8` bits in
-    one of the blocks. Each block is filed under all values that close to it, so that one exact
-    lookup per block misses nothing.
+    one of the blocks. A probe looks up all values that close to each of its blocks, so it misses
+    nothing, and the index keeps its size whatever the radius.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
@@ -30,17 +30,18 @@ class HammingIndex:
             for n_bits in range(radius // _N_BLOCKS + 1)
             for bits in combinations(range(8), n_bits)
         ]
-        keys = (_block_keys(fingerprints)[:, :, None] ^ np.array(flips, np.uint16)).ravel()
+        self._flips, self.n_lookups = np.array(flips, np.uint16), _N_BLOCKS * len(flips)
+        keys = _block_keys(fingerprints).ravel()
         order = np.argsort(keys, kind="stable")
-        self._keys = keys[order]
-        self._entries = (order // (_N_BLOCKS * len(flips))).astype(np.int32)
+        self._keys, self._entries = keys[order], (order // _N_BLOCKS).astype(np.int32)
 
     def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a probe and a filed fingerprint within the radius, as two index arrays."""
-        keys = _block_keys(probes).ravel()
-        firsts = np.searchsorted(self._keys, keys)
-        n_found = np.searchsorted(self._keys, keys, "right") - firsts
-        probe = np.repeat(np.arange(len(keys)) // _N_BLOCKS, n_found)
+        sizes = np.bincount(self._keys, minlength=256 * _N_BLOCKS)
+        keys = (_block_keys(probes)[:, :, None] ^ self._flips).ravel()
+        hits = np.flatnonzero((sizes > 0)[keys])
+        firsts, n_found = bounds_of(sizes)[keys[hits]], sizes[keys[hits]]
+        probe = np.repeat(hits // self.n_lookups, n_found)
         entry = self._entries[ranges(firsts, n_found)]
         close = np.bitwise_count(probes[probe] ^ self.fingerprints[entry]) <= self.radius
         pairs = np.unique(probe[close] * len(self.fingerprints) + entry[close])
