@@ -15,7 +15,7 @@ from tillhouse.llm import bpe, pieces, queries
 from tillhouse.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillhouse.llm.tables import CORPUS
 
-FRAGMENTS = [*"ab Z\n\t.,'1<éΣİ̸́  \x1c\x85漢😀", " ßÿ", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z\n\t.,'1<éΣİ̸́  \x1c\x85漢😀", " ßÿ", " ÀÞ", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text()
 
 
@@ -72,6 +72,21 @@ def test_an_unknown_splitter_gets_whole_texts():
     assert ids.to_pylist() == [Tokenizer.from_str(changed).encode(text).ids]
 
 
+def test_an_added_token_of_letters_is_found_inside_words():
+    extended, text = Tokenizer.from_str(pieces.read_tokenizer(BYTE_TOKENIZER)), "a zork unzorked"
+    extended.add_tokens(["zork"])
+    ids = bpe.BytePairCodec(extended.to_str()).encode(pa.array([text]))
+    assert ids.to_pylist() == [extended.encode(text).ids]
+
+
+def test_a_splitter_that_prefixes_each_word_does_so_once():
+    definition = json.loads(pieces.read_tokenizer(WORD_TOKENIZER))
+    definition["pre_tokenizer"]["pretokenizers"][-1]["add_prefix_space"] = True
+    changed, text = json.dumps(definition), "one two Three"
+    expected = Tokenizer.from_str(changed).encode(text, add_special_tokens=False).ids
+    assert bpe.BytePairCodec(changed).encode(pa.array([text])).to_pylist() == [expected]
+
+
 def test_an_unsupported_model_is_refused(spark, tmp_path):
     definition = json.loads(pieces.read_tokenizer(BYTE_TOKENIZER))
     definition["model"]["byte_fallback"] = True

@@ -20,12 +20,7 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import bounds_of, to_lists
 from tillhouse.llm.batches import Columns, map_slices, map_texts
-from tillhouse.llm.pieces import (
-    ENCODING_SLICE_BYTES,
-    PieceEncoder,
-    read_tokenizer,
-    splits_at_spaces,
-)
+from tillhouse.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, WordSplitter, read_tokenizer
 from tillhouse.llm.tables import Corpus
 from tillhouse.sources.formats import AnyTable
 
@@ -33,9 +28,6 @@ _GONE = -1
 _PLACE_BITS = 32
 _PLACE = 2**_PLACE_BITS - 1
 
-# A space and lower-case Latin letters: one word, which no supported normaliser would change.
-_PLAIN_WORD = re.compile(" [a-zß-öø-ÿ]+")
-
 _UNSUPPORTED = "dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges"
 
 
@@ -95,8 +87,8 @@ class BytePairCodec:
 
     def __init__(self, tokenizer_json: str):
         definition = json.loads(tokenizer_json)
-        model, steps = definition["model"], Tokenizer.from_str(tokenizer_json)
-        self._normalizer, self._splitter = steps.normalizer, steps.pre_tokenizer
+        model = definition["model"]
+        self._splitter = WordSplitter(Tokenizer.from_str(tokenizer_json), definition)
         self._ids, self._word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
         rules = [(self._ids[a], self._ids[b], self._ids[a + b]) for a, b in pairs]
@@ -105,13 +97,6 @@ class BytePairCodec:
         longest_first = map(re.escape, sorted(self._added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
         self._pieces = PieceEncoder(tokenizer_json, partial(map, self._encode_piece))
-        # What the normaliser and splitter make of each character of a plain word. Most new pieces
-        # are such words, and a table is several times faster than asking for each.
-        self._plain_letters = splits_at_spaces(definition) and {
-            ord(letter): self._words(f"{letter}a")[0][:-1]
-            for letter in map(chr, range(0x100))
-            if letter == " " or _PLAIN_WORD.fullmatch(f" {letter}")
-        }
 
         self._byte_level, byte_of = definition["decoder"] is not None, _byte_of_letter()
         tokens = self._ids | self._added
@@ -121,24 +106,19 @@ class BytePairCodec:
             strings[number] = bytes(map(byte_of.get, token)) if as_bytes else token.encode()
         self._strings = pa.array(strings, pa.binary())
 
-    def _words(self, text: str) -> list[str]:
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
-
     def _encode_word(self, word: str) -> list[int]:
         symbols = [*map(self._ids.get, word[:-1]), self._ids.get(word[-1] + self._word_end)]
         return self._merges.apply([symbol for symbol in symbols if symbol is not None])
 
     def _encode_piece(self, piece: str) -> list[int]:
-        if self._plain_letters and _PLAIN_WORD.fullmatch(piece):
-            return self._encode_word(piece.translate(self._plain_letters))
+        if word := self._splitter.plain_word(piece):
+            return self._encode_word(word)
         ids = []
         for part in self._added_pattern.split(piece):
             if part in self._added:
                 ids.append(self._added[part])
             else:
-                ids += chain.from_iterable(map(self._encode_word, self._words(part)))
+                ids += chain.from_iterable(map(self._encode_word, self._splitter.words(part)))
         return ids
 
     def encode(self, texts: pa.Array) -> pa.ListArray:

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
 from itertools import islice
 from pathlib import Path
@@ -10,6 +11,7 @@ from struct import pack
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import from_binaries, to_binaries
 
@@ -25,6 +27,9 @@ _MAY_START_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 # The split pattern of word-level vocabularies; none of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# A space and Latin letters, which the known splitters take as one word.
+_PLAIN_WORD = re.compile(" [A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 # Tokenizer steps that never join text across the cuts of a `PieceEncoder`.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
@@ -64,6 +69,40 @@ def splits_at_spaces(definition: dict) -> bool:
     )
 
 
+class WordSplitter:
+    """A tokenizer's own normaliser and splitter, with a shortcut for pieces that are one word.
+
+    Most new pieces are such words, and a table of what becomes of each letter is several times
+    faster than asking the tokenizer for each.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, definition: dict):
+        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        self._letters = self._letter_table(definition)
+
+    def _letter_table(self, definition: dict) -> dict[int, str] | None:
+        """None if a word may hold an added token, or is not the sum of its letters."""
+        added = (f" {token['content']}" for token in definition["added_tokens"])
+        if not splits_at_spaces(definition) or any(map(_PLAIN_WORD.fullmatch, added)):
+            return None
+        latin = (letter for letter in map(chr, range(0x100)) if _PLAIN_WORD.fullmatch(f" {letter}"))
+        word = f" {''.join(latin)}"
+        table = {ord(letter): self.words(f"{letter}a")[0][:-1] for letter in word}
+        return table if self.words(word) == [word.translate(table)] else None
+
+    def words(self, text: str) -> list[str]:
+        """The words of a text without added tokens, as the vocabulary spells them."""
+        if self._normalizer is not None:
+            text = self._normalizer.normalize_str(text)
+        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
+
+    def plain_word(self, piece: str) -> str | None:
+        """The piece's only word, or None if the table cannot tell."""
+        if self._letters and _PLAIN_WORD.fullmatch(piece):
+            return piece.translate(self._letters)
+        return None
+
+
 class PieceEncoder:
     """Cuts texts where the tokenizer would cut them anyway, and encodes each new piece once.
 
