@@ -54,6 +54,26 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.1)
 
 
+def test_calibration_makes_probabilities_hold_for_new_rows():
+    """One telling feature among more noisy ones than there are rows to learn from."""
+    draw = np.random.default_rng(2)
+    features = draw.normal(size=(3200, 300))
+    levels = np.searchsorted([-4, -2], 4 * features[:, 0] + draw.logistic(size=len(features)))
+    parts, folds = list(map(dense_rows, np.split(features[:200], 4))), np.arange(200) // 50
+
+    def fit(parts, levels):
+        return ordinal.fit_cumulative_link(parts, levels, np.full(300, 3.0), 100)
+
+    def loss_on_new_rows(weights, thresholds):
+        top = ordinal.sigmoid(features[200:] @ weights - thresholds[-1])
+        return -np.log(np.where(levels[200:] == 2, top, 1 - top)).mean()
+
+    plain = fit(parts, levels[:200])
+    calibrated = ordinal.fit_calibrated(fit, parts, levels[:200], folds, 200)
+    assert loss_on_new_rows(*calibrated) < 0.8 * loss_on_new_rows(*plain)
+    assert np.diff(calibrated[1]) > 0
+
+
 def test_features_do_not_depend_on_neighbouring_rows():
     texts, weights = ["A!", "", "b c b c b c", prose(1, 30)], np.random.default_rng(0).random(2**20)
     alone = [quality.text_features(pa.array([text])).times(weights)[0] for text in texts]

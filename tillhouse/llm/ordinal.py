@@ -9,6 +9,7 @@ order and no grade gets a negative probability.
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 
@@ -16,6 +17,9 @@ from tillhouse.llm.arrays import sums
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
+_SCALE_SPREAD = 3.0
+_CALIBRATION_STEPS = 100
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -110,3 +114,36 @@ def fit_cumulative_link(
     point = _minimize(objective, np.zeros(len(spreads) + levels.max()), max_steps)
     scaled, steps = np.split(point, [len(spreads)])
     return scaled * spreads, _thresholds(steps)
+
+
+def fit_calibrated(
+    fit: Callable[[list[SparseRows], np.ndarray], tuple[np.ndarray, np.ndarray]],
+    parts: list[SparseRows],
+    levels: np.ndarray,
+    folds: np.ndarray,
+    min_held_out: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the weights on all rows, but their scale and the thresholds on scores of unseen rows.
+
+    With more features than rows, a fit sets the grades of its own rows much further apart than
+    those of new ones, and thresholds placed by the former favour the commonest grade. So one fold
+    after another is scored by a fit without it, until `min_held_out` rows or all have a score.
+    `folds` has each row's fold, and no part spans two. If a fold that is due holds all rows of some
+    level, the plain fit stands.
+    """
+    weights, thresholds = fit(parts, levels)
+    part_folds = np.array([each[0] for each in by_part(folds, parts)])
+    scores, scored = np.zeros(len(levels)), np.zeros(len(levels), bool)
+    for fold in np.unique(folds):
+        if len(np.unique(levels[folds != fold])) <= levels.max():
+            return weights, thresholds
+        without, cuts = fit(list(compress(parts, part_folds != fold)), levels[folds != fold])
+        unseen = [part.times(without) for part in compress(parts, part_folds == fold)]
+        scores[folds == fold] = np.concatenate(unseen) - cuts.mean()
+        scored |= folds == fold
+        if scored.sum() >= min_held_out:
+            break
+    rows = SparseRows(np.zeros(scored.sum(), int), scores[scored], np.arange(scored.sum() + 1))
+    spread = np.array([_SCALE_SPREAD])
+    (scale,), cuts = fit_cumulative_link([rows], levels[scored], spread, _CALIBRATION_STEPS)
+    return scale * weights, cuts + scale * thresholds.mean()

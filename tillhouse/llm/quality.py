@@ -7,6 +7,7 @@ every whole text in one scan, without a shuffle.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import bounds_of, from_binaries, mix, owners, to_binaries
 from tillhouse.llm.batches import Columns, map_texts, text_column
 from tillhouse.llm.model_files import trained_once
-from tillhouse.llm.ordinal import SparseRows, by_part, fit_cumulative_link, sigmoid
+from tillhouse.llm.ordinal import SparseRows, by_part, fit_calibrated, fit_cumulative_link, sigmoid
 from tillhouse.llm.tables import Corpus, Labels
 from tillhouse.llm.words import eight_byte_view, plain_words, shingles
 from tillhouse.operators.placement import materialize
@@ -25,11 +26,13 @@ from tillhouse.operators.placement import materialize
 JUNK, TOXIC, GOOD = 0, 1, 2
 MAX_EXAMPLES = 12_000
 MAX_EXAMPLE_FEATURES = 16_000_000
+MIN_HELD_OUT = 2_000
 
 _FEATURE_BITS = 20
 _PREFIX_BYTES = (4, 6)
 _REPETITION_LEVELS = 10
 _ROWS_PER_PART = 128
+_N_FOLDS = 4
 _SPREAD_PER_LOG_RATIO = 20
 _STANDARD_ERRORS = 1.5
 
@@ -119,7 +122,7 @@ def _packed_features(texts: pa.Array) -> Columns:
 def _examples(
     documents: DataFrame, ratings: DataFrame, max_examples: int, max_features: int
 ) -> pa.Table:
-    """The grades and features of a sample that is drawn by a hash of the id, within both bounds."""
+    """Fold by fold, the grades and features of a sample drawn by a hash of the id."""
     ratings = ratings.select("doc_id", "grade", F.xxhash64("doc_id").alias("draw")).dropna()
     drawn = ratings.distinct().orderBy("draw", "grade").limit(max_examples)
     rated = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
@@ -131,12 +134,16 @@ def _examples(
     so_far = F.sum("size").over(Window.orderBy("draw"))
     fitting = sizes.where(F.col("size") <= max_features).withColumn("fits", so_far <= max_features)
     sample = examples.join(F.broadcast(fitting.where("fits")), "draw", "semi")
-    return sample.orderBy("draw", "grade", F.xxhash64("columns", "values")).toArrow()
+    sample = sample.withColumn("fold", F.pmod("draw", F.lit(_N_FOLDS)))
+    return sample.orderBy("fold", "draw", "grade", F.xxhash64("columns", "values")).toArrow()
 
 
 def _without_unused_columns(examples: pa.Table) -> tuple[list[SparseRows], np.ndarray]:
-    """The examples' rows in small parts with renumbered columns, and which columns are in use."""
-    batches, is_used = examples.to_batches(_ROWS_PER_PART), np.zeros(2**_FEATURE_BITS, bool)
+    """Each fold's rows in small parts with renumbered columns, and which columns are in use."""
+    fold_bounds = pairwise(bounds_of(np.bincount(examples["fold"].to_numpy())).tolist())
+    folds = (examples[start:end] for start, end in fold_bounds)
+    batches = [batch for fold in folds for batch in fold.to_batches(_ROWS_PER_PART) if len(batch)]
+    is_used = np.zeros(2**_FEATURE_BITS, bool)
     for batch in batches:
         is_used[from_binaries(batch["columns"], np.int32)[0]] = True
     numbers, parts = np.cumsum(is_used, dtype=np.int32) - 1, []
@@ -170,6 +177,7 @@ def train_quality_model(
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_EXAMPLE_FEATURES,
     max_steps: int = 60,
+    min_held_out: int = MIN_HELD_OUT,
 ) -> QualityModel:
     """Fit the model on the documents that have a whole-number `grade` in `ratings`.
 
@@ -177,6 +185,9 @@ def train_quality_model(
     `max_features` features together (8 bytes each). Ratings with a null id or grade are ignored, a
     repeated one counts once, and a document with two grades teaches both. With a single grade the
     model gives that grade to everything, and with none it gives `GOOD`.
+
+    The thresholds are placed by cross-validation over at least `min_held_out` of the examples, or
+    all if there are fewer, so that the probabilities hold for new documents.
     """
     examples = _examples(documents, ratings, max_examples, max_features)
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
@@ -185,8 +196,13 @@ def train_quality_model(
         return QualityModel(grades if len(grades) else np.array([GOOD]), weights, np.empty(0))
 
     parts, is_used = _without_unused_columns(examples)
-    spreads = _prior_spreads(parts, levels, is_used.sum())
-    weights[is_used], thresholds = fit_cumulative_link(parts, levels, spreads, max_steps)
+
+    def fit(parts: list[SparseRows], levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spreads = _prior_spreads(parts, levels, is_used.sum())
+        return fit_cumulative_link(parts, levels, spreads, max_steps)
+
+    folds = examples["fold"].to_numpy()
+    weights[is_used], thresholds = fit_calibrated(fit, parts, levels, folds, min_held_out)
     return QualityModel(grades, weights, thresholds)
 
 
