@@ -2,15 +2,16 @@ import io
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, corpus, prose
-from tests.llm.test_bpe import library_ids
+from tests.llm.test_bpe import TEXTS, library_ids
 from tests.support import rows_of
-from tillhouse.llm import queries, token_files
+from tillhouse.llm import pieces, queries, token_files
 from tillhouse.llm.queries import BYTE_TOKENIZER
 from tillhouse.llm.tables import CORPUS
 from tillhouse.llm.token_shards import DOCUMENT_RECORD, ShardReader, ShardWriter
@@ -42,6 +43,15 @@ def test_any_range_of_a_shard_reads_back(documents, block_ids, data):
     assert shard.documents["n_tokens"].tolist() == list(map(len, documents))
 
 
+@pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, BYTE_TOKENIZER])
+@given(st.lists(TEXTS, min_size=1, max_size=4))
+@settings(deadline=None)
+def test_ids_equal_those_of_whole_texts(name, texts):
+    ids, bounds = token_files._encoder(pieces.read_tokenizer(name)).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    assert found == [library_ids(name, text) for text in texts]
+
+
 def test_planes_compress_better_than_plain_ids():
     ids = (np.random.default_rng(0).zipf(1.2, 200_000) % 50_000).astype("<u4")
     assert len(shard_of([ids], 2**16)) < 0.9 * len(zstandard.compress(ids.tobytes()))

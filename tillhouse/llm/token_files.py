@@ -7,6 +7,7 @@ only those of attempts that Spark commits reach the manifest, so retries cannot
 Tasks open the shards with `pyarrow.fs`: a shared mount, HDFS, S3 or GCS.
 """
 
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 from tillhouse import folders
 from tillhouse.llm.arrays import bounds_of, to_binaries, to_lists
 from tillhouse.llm.batches import SLICE_BYTES, Columns, map_slices, slice_bounds, whole_text
-from tillhouse.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, read_tokenizer
+from tillhouse.llm.pieces import ENCODING_SLICE_BYTES, PieceEncoder, WordSplitter, read_tokenizer
 from tillhouse.llm.tables import Corpus
 from tillhouse.llm.token_shards import DOCUMENT_RECORD, ShardReader, ShardWriter
 from tillhouse.operators.placement import materialize
@@ -40,13 +41,20 @@ def _encoder(tokenizer_json: str) -> PieceEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    splitter, model = WordSplitter(tokenizer, json.loads(tokenizer_json)), tokenizer.model
 
-    def encode(pieces: list[str]) -> Iterator[list[int]]:
+    def through_all_steps(pieces: list[str]) -> Iterator[list[int]]:
         for first in range(0, len(pieces), _PIECES_PER_CALL):
             some = pieces[first : first + _PIECES_PER_CALL]
             encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
             yield from [encoding.ids for encoding in encodings]
 
+    def encode(pieces: list[str]) -> Iterator[list[int]]:
+        words = list(map(splitter.plain_word, pieces))
+        others = through_all_steps([piece for piece, word in zip(pieces, words) if not word])
+        for word in words:
+            yield [token.id for token in model.tokenize(word)] if word else next(others)
+
     return PieceEncoder(tokenizer_json, encode)
 
 
