@@ -5,11 +5,12 @@ from collections import Counter
 from itertools import pairwise
 
 import duckdb
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, corpus, in_order
 from tests.support import arrow_table, rows_of
-from tillhouse.llm import queries
+from tillhouse.llm import queries, word_classes
 from tillhouse.llm.duckdb_sql import UNIGRAM_SCORES
 from tillhouse.llm.language_model import score_documents, score_with_held_out, train_language_model
 from tillhouse.llm.tables import CORPUS
@@ -47,13 +48,48 @@ def assert_base_scores_match_sql(scored, rows):
 
 def test_exchange_clustering_finds_the_parts_of_speech(model):
     groups = ARTICLES, [*NOUNS, "n3ling", "unseenling"], VERBS
-    classes = (tuple(set(model.bigrams.classes_of(words))) for words in groups)
+    classes = (tuple(set(model.classes_of(words))) for words in groups)
     assert sorted(classes) == [(1,), (2,), (3,)]
 
 
+def test_words_of_any_rank_are_clustered_by_their_own_contexts(spark):
+    # Made-up words that all end alike, so only their contexts tell the two kinds apart.
+    texts = [text for n in range(3000) for text in (f"the {n}ning is", f"to {n}ving it")]
+    trained = train_language_model(corpus(spark, enumerate(texts * 5)))
+    nouns, verbs = (trained.classes_of([f"{n}{kind}ing" for n in range(3000)]) for kind in "nv")
+    assert set(nouns).isdisjoint(verbs)
+
+
+def test_a_sweep_whose_moves_spoil_each_other_is_tried_with_fewer(spark):
+    documents = corpus(spark, enumerate([f"the n{n}ing v{n}ing" for n in range(3000)] * 5))
+    models = (train_language_model(documents, n_classes=4, max_sweeps=n) for n in (0, 1))
+    dealt, swept = (word_classes.log_likelihood(each.bigrams.transitions) for each in models)
+    assert swept > dealt
+
+
+def test_shards_and_the_broadcast_limit_change_no_score(spark, model, monkeypatch):
+    monkeypatch.setattr(word_classes, "_SHARD_TOKENS", 500)
+    documents = corpus(spark, enumerate(TRAINING))
+    joined = train_language_model(documents, n_classes=4, n_endings=8, max_broadcast_words=2)
+    assert np.array_equal(joined.bigrams.transitions, model.bigrams.transitions)
+    expected = rows_of(score_documents(documents, model))
+    assert rows_of(score_documents(documents, joined)) == list(map(pytest.approx, expected))
+
+
+def test_a_light_unit_moves_as_it_would_alone_in_a_sweep():
+    draw = np.random.default_rng(0)
+    profiles, classes = draw.poisson(0.4, (200, 10)).astype(float), draw.integers(1, 5, 200)
+    totals = profiles.T @ np.eye(5)[classes]
+    alone = [
+        word_classes.exchange_sweep(np.outer([0, 1], profile), np.array([0, own]), totals)[1]
+        for profile, own in zip(profiles, classes)
+    ]
+    assert word_classes.best_classes(profiles, classes, totals).tolist() == alone
+
+
 def test_scores_equal_the_formula_word_by_word(spark, model):
     def classes(text: str) -> list[int]:
-        return [0, *model.bigrams.classes_of(text.split()), 0]
+        return [0, *model.classes_of(text.split()), 0]
 
     counts = Counter(" ".join(TRAINING).split())
     pairs = Counter(pair for text in TRAINING for pair in pairwise(classes(text)))

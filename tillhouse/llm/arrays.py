@@ -5,6 +5,7 @@ List i of such an array is `values[bounds[i]:bounds[i + 1]]`.
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -66,6 +67,21 @@ def occurrence_numbers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return numbers
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Compress whole numbers of 0 or more, as the planes of the bytes that the largest needs."""
+    width = (int(values.max(initial=1)).bit_length() + 7) // 8
+    planes = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        values[:, place] = plane
+    return values.view("<i8").ravel()
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 

@@ -3,12 +3,13 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | its class)
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. Classes
-come from exchange clustering (see `word_classes`). A frequent word is clustered on its own. A rare
-word has too little context for that, and moves together with the words that end like it; so even
-an unseen word has a class. Every word keeps its own count for the emission probability.
+come from exchange clustering (see `word_classes`). Every word that occurs a few times is clustered
+on its own. A rarer word has too little context for that, and moves together with the words that end
+like it; so even an unseen word has a class. Every word keeps its own count for the emission
+probability.
 
-The vocabulary grows with the corpus and stays a table. The words above a set share of all tokens
-are bounded in number and broadcast; all others are scored by a join.
+The vocabulary grows with the corpus and stays a table. A bounded number of its most frequent words
+is broadcast; all others get their counts and classes by a join.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,78 +22,91 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import find, sums, to_lists
+from tillhouse.llm.arrays import (
+    find,
+    from_binaries,
+    from_lists,
+    owners,
+    pack,
+    sums,
+    to_binaries,
+    to_lists,
+    unpack,
+)
 from tillhouse.llm.batches import Columns, map_slices, map_texts, whole_text
 from tillhouse.llm.model_files import trained_once
 from tillhouse.llm.tables import Corpus, held_out
 from tillhouse.llm.word_classes import BOUNDARY, cluster_units
 from tillhouse.llm.words import Words, split_words
 from tillhouse.operators.placement import materialize
+from tillhouse.operators.ranking import with_position
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
 _SLICE_BYTES = 4 * 2**20
 _ENDING_BYTES = 3
-_LONGEST_BROADCAST_WORD = 64
-_WAITING_BIGRAMS = 2**23
+_OTHERS = "other_places array<int>, other_words array<string>"
 
 
 def _words(texts: pa.Array) -> Words:
     return split_words(pc.ascii_lower(texts), _WHITE_SPACE)
 
 
+def _strings_at(words: Words, places: np.ndarray) -> pa.Array:
+    return replace(words, starts=words.starts[places], ends=words.ends[places]).strings()
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The counts of the common words, and the unit in which any word is clustered.
+    """The counts of the common words, and the units in which they are clustered.
 
-    Unit 0 is the boundary, then come the `n_own` most frequent words, then the groups of endings.
-    `ranks` follows the sorted `hashes` and `counts` the ranks; both end in an entry for no word.
+    Unit 0 is the boundary, then come the groups of endings, then the words by falling count.
+    `units` and `counts` follow the sorted `hashes`, and end in an entry for no word.
     """
 
     hashes: np.ndarray
-    ranks: np.ndarray
+    units: np.ndarray
     counts: np.ndarray
-    n_own: int
     n_endings: int
 
     @classmethod
-    def of(cls, common: pa.Table, n_own: int, n_endings: int) -> "Lexicon":
-        common = common.sort_by([("count", "descending"), ("word", "ascending")])
-        hashes = _words(common["word"].combine_chunks()).hashes()
-        ranks, counts = np.append(np.argsort(hashes), -1), np.append(common["count"].to_numpy(), 0)
-        return cls(np.sort(hashes), ranks, counts, min(n_own, len(hashes)), n_endings)
+    def of(cls, common: DataFrame, n_endings: int) -> "Lexicon":
+        def hashed(words: pa.Array) -> Columns:
+            return [_words(words).hashes().view(np.int64)]
+
+        common = common.withColumnRenamed("word", "text")
+        found = map_texts(common, hashed, "hash bigint", ("unit", "count")).toArrow()
+        hashes = found["hash"].to_numpy().view(np.uint64)
+        order = np.argsort(hashes)
+        units, counts = (np.append(found[name].to_numpy()[order], 0) for name in ("unit", "count"))
+        return cls(hashes[order], units, counts, n_endings)
 
     @property
     def n_units(self) -> int:
-        return 1 + self.n_own + self.n_endings
+        return 1 + self.n_endings + len(self.hashes)
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is a common one, else 0."""
+        """The unit and count of each common word. Any other gets its ending's unit, and 0."""
         distinct = pa.array(words.hashes()).dictionary_encode()
-        ranks = self.ranks[find(self.hashes, distinct.dictionary.to_numpy())]
-        ranks = ranks[distinct.indices.to_numpy()]
-        tied = np.flatnonzero((ranks < 0) | (ranks >= self.n_own))
-        starts, ends = words.starts[tied], words.ends[tied]
+        entries = find(self.hashes, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        others = np.flatnonzero(entries < 0)
+        starts, ends = words.starts[others], words.ends[others]
         endings = replace(words, starts=np.maximum(starts, ends - _ENDING_BYTES), ends=ends)
-        units = 1 + ranks
-        units[tied] = 1 + self.n_own + endings.hashes() % self.n_endings
-        return units, self.counts[ranks]
-
-    def bigram_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        def counted(parts: list[np.ndarray]) -> Columns:
-            pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
-            return *np.divmod(pairs, self.n_units), counts
+        units = self.units[entries]
+        units[others] = 1 + endings.hashes() % self.n_endings
+        return units, self.counts[entries]
 
-        waiting = []
+    def partial_sequences(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """One row per batch: its packed units between boundaries, and its uncommon words."""
         for batch in batches:
             words = _words(batch["text"])
-            units = np.insert(self.look_up(words)[0], words.bounds, BOUNDARY)
-            pairs = units[:-1] * self.n_units + units[1:]
-            waiting.append(pairs.astype(np.min_scalar_type(self.n_units**2)))
-            if sum(map(len, waiting)) >= _WAITING_BIGRAMS:
-                yield counted(waiting)
-                waiting = []
-        if waiting:
-            yield counted(waiting)
+            units, counts = self.look_up(words)
+            others = np.flatnonzero(counts == 0)
+            whole = np.array([0, len(others)])
+            yield (
+                [pack(np.insert(units, words.bounds, BOUNDARY))],
+                to_lists(others + np.searchsorted(words.bounds, others, "right"), whole),
+                to_lists(_strings_at(words, others), whole),
+            )
 
 
 @dataclass(frozen=True)
@@ -103,15 +117,12 @@ class ClassBigrams:
     classes: np.ndarray
     transitions: np.ndarray
 
-    SCHEMA = """
+    SCHEMA = f"""
         n_tokens bigint, n_common bigint, log_counts double, log_counts_plus_one double,
-        log_classes double, other_words array<string>
+        classes binary, {_OTHERS}
     """
 
-    def classes_of(self, words: Sequence[str]) -> list[int]:
-        return self.classes[self.lexicon.look_up(_words(pa.array(words, pa.string())))[0]].tolist()
-
-    def _log_steps(self) -> np.ndarray:
+    def log_steps(self) -> np.ndarray:
         """For two classes: log10 of the transition, over the second one's tokens.
 
         Adding log10 of a word's count completes its probability. Each class has one imagined token
@@ -123,26 +134,28 @@ class ClassBigrams:
         return np.log10(steps / np.where(np.arange(len(sizes)) == BOUNDARY, 1, sizes + 1))
 
     def partial_scores(self, texts: pa.Array) -> Columns:
-        """Everything about each text's score but the counts of its uncommon words."""
+        """What the common words say about each text's score, and its uncommon words."""
         words = _words(texts)
         units, counts = self.lexicon.look_up(words)
-        classes = np.insert(self.classes[units], words.bounds, BOUNDARY)
-        token_bounds = words.bounds + np.arange(len(words.bounds))
         others = np.flatnonzero(counts == 0)
-        other_words = replace(words, starts=words.starts[others], ends=words.ends[others]).strings()
+        other_bounds = np.searchsorted(others, words.bounds)
         return (
-            np.diff(token_bounds),
+            np.diff(words.bounds) + 1,
             sums(counts > 0, words.bounds),
             sums(np.log10(np.maximum(counts, 1)), words.bounds),
             sums(np.log10(counts + 1), words.bounds),
-            sums(self._log_steps()[classes[:-1], classes[1:]], token_bounds),
-            to_lists(other_words, np.searchsorted(others, words.bounds)),
+            to_binaries(self.classes[units], words.bounds),
+            to_lists(others - words.bounds[owners(other_bounds)], other_bounds),
+            to_lists(_strings_at(words, others), other_bounds),
         )
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` has every training `word` and its `count`. The totals count the end token."""
+    """`vocabulary` has every training `word`, its `count` and its `word_class`.
+
+    That class is null for a word that goes by its ending. The totals count the end token.
+    """
 
     vocabulary: DataFrame
     bigrams: ClassBigrams
@@ -150,23 +163,62 @@ class LanguageModel:
     n_tokens: int
     n_distinct: int
 
+    def classes_of(self, words: Sequence[str]) -> list[int]:
+        split = _words(pa.array(words, pa.string()))
+        words = split.strings().to_pylist()
+        listed = self.vocabulary.where(F.col("word").isin(words)).select("word", "word_class")
+        own = dict(listed.dropna().collect())
+        otherwise = self.bigrams.classes[self.bigrams.lexicon.look_up(split)[0]]
+        return list(map(own.get, words, otherwise.tolist()))
+
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     return (pc.value_counts(_words(batch["text"]).strings()).flatten() for batch in batches)
 
 
+def _with_other_words(
+    begun: DataFrame, vocabulary: DataFrame, value: str, *totals: Column
+) -> DataFrame:
+    """Look each row's uncommon words up: the `places` of those with a `value`, and the `values`."""
+    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
+    uses = begun.select("row", F.inline(F.arrays_zip("other_places", "other_words")))
+    known = uses.toDF("row", "place", "word").join(vocabulary, "word")
+    entries = F.collect_list(F.when(F.col(value).isNotNull(), F.struct("place", value)))
+    lists = entries["place"].alias("places"), entries[value].alias("values")
+    rest = known.groupBy("row").agg(*lists, *totals)
+    return begun.join(rest, "row", "left").drop("row", "other_places", "other_words")
+
+
+def _whole_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+        units = unpack(row["units"][0].as_py())
+        units[from_lists(row["places"])[0]] = from_lists(row["values"])[0]
+        yield units
+
+
+def _with_classes(own: DataFrame, classes: np.ndarray) -> DataFrame:
+    shared = own.sparkSession.sparkContext.broadcast(classes)
+
+    def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield batch["word"], batch["count"], shared.value[batch["unit"].to_numpy()]
+
+    return map_slices(own, classified, "word string, count bigint, word_class int")
+
+
 def train_language_model(
     documents: DataFrame,
     n_classes: int = 64,
-    n_own_units: int = 4096,
+    min_count: int = 5,
     n_endings: int = 512,
     max_sweeps: int = 6,
     max_broadcast_words: int = 500_000,
 ) -> LanguageModel:
     """Count the words and bigrams of all texts, and cluster the words into classes.
 
-    The `n_own_units` most frequent words are clustered one by one, and the rest in `n_endings`
-    groups; equal counts are ranked by the word. A repeated text counts each time.
+    All words that occur `min_count` times or more are clustered one by one, and rarer ones in
+    `n_endings` groups. `max_broadcast_words` changes only how words are looked up, not the model's
+    classes or scores. A repeated text counts each time.
     No texts give a model that knows no word and finds all classes equally likely.
     """
     texts = documents.select(whole_text())
@@ -174,19 +226,44 @@ def train_language_model(
     vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_words, n_distinct = vocabulary.agg(F.nvl(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-    # No more than `max_broadcast_words` words can have this share of the tokens.
-    common = vocabulary.where(F.col("count") >= n_words / max_broadcast_words)
-    common = common.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
-    lexicon = Lexicon.of(common.toArrow(), n_own_units, n_endings)
+    has_own_unit = F.col("count") >= min_count
+    ranked = with_position(vocabulary.where(has_own_unit), [F.desc("count"), "word"], "rank")
+    own = ranked.withColumn("unit", F.col("rank") + n_endings)
+    is_common = F.col("rank") <= max_broadcast_words
+    lexicon = Lexicon.of(own.where(is_common), n_endings)
+
+    begun = map_slices(texts, lexicon.partial_sequences, f"units binary, {_OTHERS}", _SLICE_BYTES)
+    joined = _with_other_words(begun, own.where(~is_common), "unit")
+    n_units = 1 + n_endings + own.count()
+    classes, transitions = cluster_units(
+        joined, _whole_sequences, n_units, n_words, n_classes, max_sweeps
+    )
 
-    pairs = map_slices(texts, lexicon.bigram_counts, "left int, right int, n bigint", _SLICE_BYTES)
-    pairs = pairs.groupBy("left", "right").agg(F.sum("n").alias("n"))
-    classes, transitions = cluster_units(pairs, lexicon.n_units, n_classes, max_sweeps)
-    n_texts, bigrams = int(transitions[BOUNDARY].sum()), ClassBigrams(lexicon, classes, transitions)
+    classified, rare = materialize(_with_classes(own, classes)), vocabulary.where(~has_own_unit)
+    vocabulary = classified.unionByName(rare, allowMissingColumns=True)
+    bigrams = ClassBigrams(lexicon, classes[: lexicon.n_units].copy(), transitions)
+    n_texts = int(transitions[BOUNDARY].sum())
     n_tokens, n_distinct = n_words + n_texts, n_distinct + min(n_texts, 1)
     return LanguageModel(vocabulary, bigrams, n_texts, n_tokens, n_distinct)
 
 
+def _with_log_classes(rows: DataFrame, bigrams: ClassBigrams) -> DataFrame:
+    """Put the joined classes in their places, and add up each text's steps from class to class."""
+    log_steps, kind = bigrams.log_steps(), bigrams.classes.dtype
+    result = rows.drop("classes", "places", "values").withColumn("log_classes", F.lit(0.0)).schema
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            classes, bounds = from_binaries(batch["classes"], kind)
+            classes, bounds = np.insert(classes, bounds, BOUNDARY), bounds + np.arange(len(bounds))
+            places, place_bounds = from_lists(batch["places"])
+            classes[bounds[owners(place_bounds)] + 1 + places] = from_lists(batch["values"])[0]
+            kept = batch.drop_columns(["classes", "places", "values"]).columns
+            yield *kept, sums(log_steps[classes[:-1], classes[1:]], bounds)
+
+    return map_slices(rows, add_up, result)
+
+
 def score_documents(
     documents: DataFrame, model: LanguageModel, keep: Sequence[Column | str] = ("doc_id",)
 ) -> DataFrame:
@@ -200,10 +277,10 @@ def score_documents(
     """
     bigrams = model.bigrams
     begun = map_texts(documents, bigrams.partial_scores, bigrams.SCHEMA, keep, _SLICE_BYTES)
-    begun = materialize(begun.withColumn("row", F.monotonically_increasing_id()))
-    uses = begun.select("row", F.explode("other_words").alias("word"))
-    rest = uses.join(model.vocabulary, "word").groupBy("row")
-    rest = rest.agg(
+    joined = _with_other_words(
+        begun,
+        model.vocabulary,
+        "word_class",
         F.count("*").alias("n_rest"),
         F.sum(F.log10("count")).alias("rest"),
         F.sum(F.log10(F.col("count") + 1)).alias("rest_plus_one"),
@@ -217,7 +294,7 @@ def score_documents(
     log_words = total("log_counts_plus_one", "rest_plus_one")
     base_score = log_words + log_end - F.col("n_tokens") * log_all
     score = total("log_classes", "log_counts", "rest")
-    return begun.join(rest, "row", "left").select(
+    return _with_log_classes(joined, bigrams).select(
         *begun.columns[: len(keep)],
         "n_tokens",
         (total("n_common", "n_rest") + min(model.n_texts, 1)).alias("n_known"),

@@ -1,45 +1,60 @@
 """Exchange clustering of words into the classes of a bigram model (Kneser and Ney, 1993).
 
-A sweep takes each word out of its class in turn and puts it where the likelihood gains most. For
-that it needs only each word's profile: how often it follows and precedes each class. The bigram
-table therefore stays on the cluster, which computes fresh profiles for every sweep, and what
-reaches the coordinator is bounded by words times classes.
+A sweep takes each word out of its class and puts it where the likelihood gains most. For that it
+needs the counts of class pairs, and the word's profile: how often it follows and precedes each
+class. The bigrams stay on the cluster, in shards that each hold all contexts of some words, and
+tasks pick those words' classes. The coordinator passes the classes on, at one byte a word.
+
+Tasks do not see each other's moves. That is harmless for light words, but heavy ones would crowd
+into the same classes, so the coordinator moves these one after another.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import from_lists, owners, to_lists
+from tillhouse.llm.arrays import from_lists, pack, to_lists, unpack
 from tillhouse.llm.batches import Columns, map_slices
 from tillhouse.operators.placement import materialize
 
 # The unit, and the class, that stands for the start and end of a text.
 BOUNDARY = 0
 
+_SHARD_TOKENS = 2**19
+_WAITING_BIGRAMS = 2**21
+_HEAVY_UNITS = 4096
+_UNITS_AT_ONCE = 256
+
+# Reads rows as sequences: the units of some texts, with a boundary before, between and after them.
+SequenceReader = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return _n_log_n(totals + counts) - _n_log_n(totals)
+
+
 def log_likelihood(transitions: np.ndarray) -> float:
     """The part of the training text's log-likelihood that depends on the classes."""
     return _n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum()
 
 
-def _class_totals(profiles: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    totals = np.zeros((profiles.shape[1] // 2, profiles.shape[1]))
-    np.add.at(totals, classes, profiles)
-    return totals
-
+def exchange_sweep(profiles: np.ndarray, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Move each unit, most frequent first, to its best class given its neighbours' old classes.
 
-def exchange_sweep(profiles: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Move each unit, most frequent first, to its best class given its neighbours' old classes."""
-    classes, totals, sizes = classes.copy(), _class_totals(profiles, classes), profiles.sum(axis=1)
-    class_sizes, totals = totals.sum(axis=1), np.ascontiguousarray(totals.T)
+    A profile has a unit's counts before each class, then its counts after each class. A column of
+    `totals` is the profile of a whole class.
+    """
+    classes, totals, sizes = classes.copy(), totals.copy(), profiles.sum(axis=1)
+    class_sizes = totals.sum(axis=0)
     for unit in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]:
         if unit == BOUNDARY:
             continue
@@ -47,9 +62,8 @@ def exchange_sweep(profiles: np.ndarray, classes: np.ndarray) -> np.ndarray:
         counts = profiles[unit, contexts]
         totals[contexts, classes[unit]] -= counts
         class_sizes[classes[unit]] -= sizes[unit]
-        without = totals[contexts]
-        gains = (_n_log_n(without + counts[:, None]) - _n_log_n(without)).sum(axis=0)
-        gains -= _n_log_n(class_sizes + sizes[unit]) - _n_log_n(class_sizes)
+        gains = _growth(totals[contexts], counts[:, None]).sum(axis=0)
+        gains -= _growth(class_sizes, sizes[unit])
         gains[BOUNDARY] = -np.inf
         classes[unit] = gains.argmax()
         totals[contexts, classes[unit]] += counts
@@ -57,51 +71,177 @@ def exchange_sweep(profiles: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _neighbour_lists(bigrams: DataFrame) -> DataFrame:
-    """Each unit's successors (side 0) and predecessors (side 1); at most one entry per unit."""
-    sides = (
-        bigrams.select(F.col(own).alias("unit"), F.lit(side).alias("side"), F.col(other), "n")
-        for side, (own, other) in enumerate([("left", "right"), ("right", "left")])
-    )
-    entries = F.collect_list(F.struct("right", "n")).alias("entries")
-    lists = DataFrame.union(*sides).groupBy("unit", "side").agg(entries)
-    return lists.select("unit", "side", F.col("entries.right").alias("others"), "entries.n")
-
-
-def _profiles(neighbours: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    """One row per unit: its counts before each class, then its counts after each class."""
-
-    def by_class(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            (others, bounds), (counts, _) = from_lists(batch["others"]), from_lists(batch["n"])
-            cells = owners(bounds) * n_classes + classes[others]
-            totals = np.bincount(cells, counts, len(batch) * n_classes)
-            yield batch["unit"], batch["side"], to_lists(totals, n_classes * np.arange(len(bounds)))
-
-    found = map_slices(neighbours, by_class, "unit int, side int, totals array<double>").toArrow()
-    totals, _ = from_lists(found["totals"].combine_chunks())
-    profiles = np.zeros((len(classes), 2, n_classes))
-    profiles[found["unit"].to_numpy(), found["side"].to_numpy()] = totals.reshape(-1, n_classes)
-    return profiles.reshape(len(classes), -1)
+def best_classes(profiles: np.ndarray, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """The class to which `exchange_sweep` would move each unit if no other unit moved."""
+    sizes, class_sizes = profiles.sum(axis=1), totals.sum(axis=0)
+    units, contexts = np.nonzero(profiles)
+    counts, own = profiles[units, contexts], classes[units]
+
+    # Most counts are small, so the same count in the same context comes up again and again.
+    cases, case_of = np.unique(counts.astype(int) * len(totals) + contexts, return_inverse=True)
+    terms = _growth(totals[cases % len(totals)], cases[:, None] // len(totals))[case_of]
+    terms[np.arange(len(units)), own] = -_growth(totals[contexts, own], -counts)
+    gains = -_growth(class_sizes, sizes[:, None])
+    gains[np.arange(len(classes)), classes] = _growth(class_sizes[classes], -sizes)
+    seen, firsts = np.unique(units, return_index=True)
+    gains[seen] += np.add.reduceat(terms, firsts)
+    gains[:, BOUNDARY] = -np.inf
+    return np.where(sizes > 0, gains.argmax(axis=1), classes)
+
+
+def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up lists of sorted keys and their counts, in memory for about twice the distinct keys."""
+
+    def merged() -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*waiting))
+        order = np.argsort(keys)
+        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+    waiting, n_new = [], 0
+    for keys, counts in parts:
+        waiting.append((keys, counts))
+        n_new += len(keys)
+        if n_new > max(_WAITING_BIGRAMS, len(waiting[0][0])):
+            waiting, n_new = [merged()], 0
+    return merged()
+
+
+def _context_shards(
+    rows: DataFrame, sequences: SequenceReader, n_units: int, n_shards: int
+) -> DataFrame:
+    """One row per shard: the successors (side 0) and predecessors (side 1) of its units, counted.
+
+    Unit u has the place `u // n_shards` in the shard `u % n_shards`. A context's key is
+    `(2 * place + side) * n_units + neighbour`, and the sorted keys are stored as their `gaps`.
+    """
+    schema = "shard int, gaps binary, counts binary"
+    shard_keys = 2 * (n_units // n_shards + 1) * n_units
+
+    def counted(waiting: list[np.ndarray]) -> Iterator[Columns]:
+        # A sequence begins with the boundary that the one before it ends in.
+        units = np.concatenate([[BOUNDARY], *(sequence[1:] for sequence in waiting)])
+        starts = units % n_shards * shard_keys + units // n_shards * 2 * n_units
+        for side in starts[:-1] + units[1:], starts[1:] + n_units + units[:-1]:
+            keys, counts = np.unique(side, return_counts=True)
+            shards, keys = np.divmod(keys, shard_keys)
+            firsts = np.flatnonzero(np.diff(shards, prepend=-1))
+            gaps = [pack(np.diff(part, prepend=0)) for part in np.split(keys, firsts[1:])]
+            yield shards[firsts], gaps, list(map(pack, np.split(counts, firsts[1:])))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        waiting = []
+        for units in sequences(batches):
+            waiting.append(units)
+            if sum(map(len, waiting)) >= _WAITING_BIGRAMS:
+                yield from counted(waiting)
+                waiting = []
+        if waiting:
+            yield from counted(waiting)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        arriving = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
+        for shard, parts in groupby(arriving, lambda row: row[0]):
+            keys, counts = _summed((unpack(gaps).cumsum(), unpack(n)) for _, gaps, n in parts)
+            yield [shard], [pack(np.diff(keys, prepend=0))], [pack(counts)]
+
+    parts = map_slices(rows, count, schema).repartition("shard").sortWithinPartitions("shard")
+    return map_slices(parts, add_up, schema)
+
+
+def _profiles(
+    shards: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int, n_shards: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The units of each shard, and their profiles."""
+    for shard in (row for batch in shards for row in batch.to_pylist()):
+        units = np.arange(shard["shard"], len(classes), n_shards)
+        sides, neighbours = np.divmod(unpack(shard["gaps"]).cumsum(), len(classes))
+        cells, counts = sides * n_classes + classes[neighbours], unpack(shard["counts"])
+        yield units, np.bincount(cells, counts, len(units) * 2 * n_classes).reshape(len(units), -1)
+
+
+def _transitions(shards: DataFrame, shared: Broadcast, n_classes: int, n_shards: int) -> np.ndarray:
+    """How often each class precedes each class."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        classes, totals = shared.value, np.zeros((n_classes, n_classes))
+        for units, profiles in _profiles(batches, classes, n_classes, n_shards):
+            np.add.at(totals, classes[units], profiles[:, :n_classes])
+        yield np.arange(totals.size), totals.ravel()
+
+    counts = map_slices(shards, count, "pair bigint, n double")
+    found = counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    transitions = np.zeros((n_classes, n_classes))
+    transitions.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return transitions
+
+
+def _swept(
+    shards: DataFrame, shared: Broadcast, transitions: np.ndarray, n_shards: int
+) -> np.ndarray:
+    """The class of each unit after one sweep."""
+    n_classes, totals = len(transitions), np.vstack([transitions.T, transitions])
+    n_heavy = min(_HEAVY_UNITS, len(shared.value))
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for units, profiles in _profiles(batches, shared.value, n_classes, n_shards):
+            classes, first_light = shared.value[units], np.searchsorted(units, n_heavy)
+            for start, end in pairwise([*range(first_light, len(units), _UNITS_AT_ONCE), None]):
+                classes[start:end] = best_classes(profiles[start:end], classes[start:end], totals)
+            heavy = profiles[:first_light].ravel()
+            yield units[:1], [pack(classes)], to_lists(heavy, np.array([0, len(heavy)]))
+
+    found = map_slices(shards, move, "shard int, classes binary, heavy array<double>").toArrow()
+    moved, heavy = shared.value.copy(), np.zeros((n_heavy, 2 * n_classes))
+    for row in found.to_batches(max_chunksize=1):
+        shard = row["shard"][0].as_py()
+        moved[shard::n_shards] = unpack(row["classes"][0].as_py())
+        heavy[shard::n_shards] = from_lists(row["heavy"])[0].reshape(-1, 2 * n_classes)
+    moved[:n_heavy] = exchange_sweep(heavy, moved[:n_heavy], totals)
+    return moved
+
+
+def _ever_fewer_moves(classes: np.ndarray, moved: np.ndarray) -> Iterator[np.ndarray]:
+    """The classes after all moves, after a random half of them, after a quarter, and so on."""
+    movers = np.random.default_rng(0).permutation(np.flatnonzero(moved != classes))
+    while len(movers):
+        partly = classes.copy()
+        partly[movers] = moved[movers]
+        yield partly
+        movers = movers[: len(movers) // 2]
 
 
 def cluster_units(
-    bigrams: DataFrame, n_units: int, n_classes: int, max_sweeps: int
+    rows: DataFrame,
+    sequences: SequenceReader,
+    n_units: int,
+    n_tokens: int,
+    n_classes: int,
+    max_sweeps: int,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class pairs, from counts `n` of `left`, `right`.
+    """The class of each unit, and the counts of class pairs.
+
+    The rows' sequences have about `n_tokens` in all, and frequent units have the low numbers.
 
     The units are first dealt out to the classes in turn. Sweeps go on while they raise the
-    likelihood.
+    likelihood. Neighbours that move at once can spoil each other's gain, so a sweep that does not
+    raise it is tried again with ever fewer of its moves.
     """
-    neighbours = materialize(_neighbour_lists(bigrams))
-    classes = np.append(BOUNDARY, 1 + np.arange(n_units - 1) % (n_classes - 1))
-    profiles = _profiles(neighbours, classes, n_classes)
-    transitions = _class_totals(profiles, classes)[:, :n_classes]
+    n_shards, share = 1 + n_tokens // _SHARD_TOKENS, rows.sparkSession.sparkContext.broadcast
+    shards = materialize(_context_shards(rows, sequences, n_units, n_shards))
+    in_turn = np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes - 1))
+    classes = np.insert(np.resize(in_turn, n_units - 1), 0, BOUNDARY)
+    shared = share(classes)
+    transitions = _transitions(shards, shared, n_classes, n_shards)
     for _ in range(max_sweeps):
-        moved = exchange_sweep(profiles, classes)
-        profiles = _profiles(neighbours, moved, n_classes)
-        after_moves = _class_totals(profiles, moved)[:, :n_classes]
-        if log_likelihood(after_moves) <= log_likelihood(transitions):
+        for moved in _ever_fewer_moves(classes, _swept(shards, shared, transitions, n_shards)):
+            shared.destroy()
+            shared = share(moved)
+            after_moves = _transitions(shards, shared, n_classes, n_shards)
+            if log_likelihood(after_moves) > log_likelihood(transitions):
+                classes, transitions = moved, after_moves
+                break
+        else:
             break
-        classes, transitions = moved, after_moves
+    shared.destroy()
     return classes, transitions
