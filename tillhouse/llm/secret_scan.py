@@ -35,8 +35,12 @@ KNOWN_FORMS = {
 }
 DISCOVERY_RATE = 0.02
 
-_LONG_TOKEN = r"([A-Za-z0-9+/_-]{20,})={0,2}"
-_LONG_PART = re.compile(r"[A-Za-z0-9]{20,}")
+# Below 16 characters the battery has too little to tell keys from words and names.
+_LONG_TOKEN = r"([A-Za-z0-9+/_-]{16,})={0,2}"
+_LONG_PART = re.compile(r"([A-Za-z0-9]{16,})")
+_BASE64_PARTS = re.compile(r"([A-Za-z0-9+/]{16,})={0,2}"), re.compile(r"([A-Za-z0-9_-]{16,})={0,2}")
+# Shorter tokens are mostly words, or numbers such as 64-bit ids and times.
+_RARE_LENGTH = 20
 _LEAST_P_VALUE = 1e-9
 _STEPS_PER_DECADE = 20
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint, secret_start: bigint>>"
@@ -74,15 +78,26 @@ def _rounded_up(p_value: float) -> float:
     return 10 ** (steps / _STEPS_PER_DECADE)
 
 
+def _band(length: int) -> int:
+    """Short tokens have a band to themselves, lest the many words raise longer ones' cutoff."""
+    return int(2 * math.log2(length)) if length >= _RARE_LENGTH else 0
+
+
 def _candidates(texts: pa.Array) -> Iterator[_Candidate]:
-    """Every long token, and its long parts: a key may follow a prefix or lie inside a path."""
+    """Every long token, and its long parts: a key may follow a prefix or lie inside a path.
+
+    A token that mixes the two base64 alphabets has no encoding, so its stretches in either count.
+    """
     for row, match in _matches(texts, _LONG_TOKEN):
-        parts = _LONG_PART.finditer(match.string, *match.span(1))
-        tokens = [(match[1], match.span())]
-        tokens += [(part[0], part.span()) for part in parts if part[0] != match[1]]
-        for token, span in tokens:
-            if encoding := infer_encoding(token):
-                band, p_value = int(2 * math.log2(len(token))), randomness(token, encoding)
+        patterns = [_LONG_PART] if infer_encoding(match[1]) else [*_BASE64_PARTS, _LONG_PART]
+        tokens = {match.span(1): (match[1], match.span())}
+        for pattern in patterns:
+            for part in pattern.finditer(match.string, *match.span()):
+                tokens.setdefault(part.span(1), (part[1], part.span()))
+        for token, span in sorted(tokens.values(), key=lambda found: -len(found[0])):
+            is_number = token.isdigit() and len(token) < _RARE_LENGTH
+            if not is_number and (encoding := infer_encoding(token)):
+                band, p_value = _band(len(token)), randomness(token, encoding)
                 yield _Candidate(row, *span, encoding.name, band, _rounded_up(p_value))
 
 
