@@ -21,6 +21,7 @@ from tillhouse.feeds import (
     quality,
     queries,
     signups,
+    snapshots,
     staff,
 )
 from tillhouse.sinks.batch_table import BatchTable
@@ -47,6 +48,18 @@ def test_teenagers_as_view_and_as_maps(spark):
     assert spark.table("everyone").count() == 3
 
 
+def test_the_names_of_common_ids_can_be_delivered_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.lists.PIECE_ROWS", 4)
+    names = [f"n{number:02}" for number in range(20)]
+    base = feed(spark, [*(f"1, {name}, x" for name in reversed(names)), "2, only, base"])
+    delta = feed(spark, ["1, new, x", "3, only, delta"])
+    pieces = snapshots.common_name_pieces(base, delta).orderBy("piece_no").collect()
+    assert {piece.person_id for piece in pieces} == {1}
+    assert [piece.text for piece in pieces if piece.is_delta] == ["new"]
+    assert ",".join(piece.text for piece in pieces if not piece.is_delta) == ",".join(names)
+    assert max(piece.n_values for piece in pieces) <= 4
+
+
 @pytest.mark.parametrize(("options", "n_files"), [({}, 1), ({"n_files": 2}, 2)])
 def test_the_rollup_is_one_text_file_unless_asked(spark, tmp_path, configure, options, n_files):
     configure("spark.sql.files.maxRecordsPerFile", 1)

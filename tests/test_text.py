@@ -1,4 +1,5 @@
 from tests.support import feed, rows_of, text_lines, write_files
+from tillhouse.operators.lists import PIECE_ROWS
 from tillhouse.sources.documents import NUMBERED_LINES
 from tillhouse.text import words
 
@@ -33,6 +34,15 @@ def test_keyword_selections_are_counted(spark, job_log):
     assert "{'either': 2, 'without': 1}" in job_log.text
 
 
+def test_a_long_file_can_be_delivered_in_bounded_pieces(spark):
+    lines = spark.range(10_000, 0, -1).selectExpr(
+        "'a' AS file_path", "id AS line_no", "string(id % 7) AS line"
+    )
+    pieces = [row.text for row in words.concatenated_pieces(lines).orderBy("piece_no").collect()]
+    assert "".join(pieces) == "".join(str(no % 7) for no in range(1, 10_001))
+    assert max(map(len, pieces)) == PIECE_ROWS
+
+
 def test_a_long_file_is_joined_from_several_pieces(spark):
     lines = spark.range(120_000, 0, -1).selectExpr(
         "'a' AS file_path", "id AS line_no", "string(id % 7) AS line"

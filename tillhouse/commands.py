@@ -80,6 +80,7 @@ COMMANDS = {
     "upsert-snapshot": snapshots.upsert_snapshot,
     "apply-daily-deltas": daily_deltas.apply_daily_deltas,
     "common-name-lists": snapshots.common_name_lists,
+    "common-name-pieces": snapshots.common_name_pieces,
     "ingest-person-documents": person_json.ingest_documents,
     "ingest-person-lines": person_json.ingest_lines,
     "flatten-addresses": person_json.flatten_addresses,
@@ -109,6 +110,7 @@ COMMANDS = {
     "line-tokens": words.line_tokens,
     "keyword-lines": words.keyword_lines,
     "concatenate-files": words.concatenate_files,
+    "concatenated-pieces": words.concatenated_pieces,
     # Declared reports
     "report": reports.run_report,
     # Files, databases and the catalog

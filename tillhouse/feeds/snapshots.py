@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import INTEGER
 from tillhouse.operators.lists import joined_pieces, value_pieces
+from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.sinks.files import store
 from tillhouse.sources.layouts import LineLayout
@@ -37,13 +38,25 @@ def upsert_snapshot(
     return store(latest.select("person_id", "line", "feed"), output)
 
 
+def _name_pieces(base: DataFrame, delta: DataFrame, rejects: str | None) -> DataFrame:
+    first_name = F.trim(F.split_part("line", F.lit(","), F.lit(2)))
+    names = PERSON_LINE.parse(_together(base, delta), rejects).withColumn("name", first_name)
+    return value_pieces(names, ["person_id", "is_delta"], "name", ",")
+
+
+def common_name_pieces(base: BaseLines, delta: DeltaLines, rejects: str | None = None) -> DataFrame:
+    """For the ids found in both feeds, each feed's sorted first names in numbered pieces."""
+    pieces, is_delta = materialize(_name_pieces(base, delta, rejects)), F.col("is_delta")
+    in_both = (F.bool_or(is_delta) & F.bool_or(~is_delta)).alias("in_both")
+    common = pieces.groupBy("person_id").agg(in_both).where("in_both")
+    return pieces.join(common, "person_id", "left_semi")
+
+
 def common_name_lists(base: BaseLines, delta: DeltaLines, rejects: str | None = None) -> DataFrame:
     """For the ids found in both feeds, the sorted first names from each feed, side by side."""
     is_delta = F.col("is_delta")
-    first_name = F.trim(F.split_part("line", F.lit(","), F.lit(2)))
-    names = PERSON_LINE.parse(_together(base, delta), rejects).withColumn("name", first_name)
     return (
-        value_pieces(names, ["person_id", "is_delta"], "name", ",")
+        _name_pieces(base, delta, rejects)
         .groupBy("person_id")
         .agg(
             joined_pieces(",", where=~is_delta).alias("base_names"),

@@ -81,9 +81,9 @@ def keyword_lines(
     return select_each(lines, selections)
 
 
-def concatenate_files(lines: AllFeeds) -> DataFrame:
-    """Each file's lines joined into one string, with its numbers of lines, characters and words."""
-    pieces = lists.list_pieces(
+def concatenated_pieces(lines: AllFeeds) -> DataFrame:
+    """Each file's lines joined into numbered pieces, for files of any length."""
+    return lists.list_pieces(
         lines,
         keys=["file_path"],
         order=["line_no"],
@@ -92,6 +92,11 @@ def concatenate_files(lines: AllFeeds) -> DataFrame:
         totals=[F.count("*").alias("n_lines"), F.sum(F.size(words("line"))).alias("n_words")],
         piece_no=F.expr(f"line_no DIV {lists.PIECE_ROWS}"),
     )
+
+
+def concatenate_files(lines: AllFeeds) -> DataFrame:
+    """Each file's lines joined into one string, with its numbers of lines, characters and words."""
+    pieces = concatenated_pieces(lines)
     return pieces.groupBy("file_path").agg(
         lists.joined_pieces("").alias("joined_text"),
         F.sum("n_lines").alias("n_lines"),
