@@ -1,11 +1,7 @@
 """Running vectorised code over a DataFrame's rows, a few megabytes at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -15,42 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse import folders
 from tillhouse.llm.arrays import bounds_of
+from tillhouse.workers import prepare_workers
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 # Work arrays take some tens of bytes for each byte of text, so this bounds a task's memory.
 SLICE_BYTES = 2**20
 
-# Spark's own limit is 64 MB, which each task holds several times over, outside the JVM's heap.
-_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
-
-_supplied_contexts = WeakSet()
-
-
-def _prepare(spark: SparkSession) -> None:
-    """Ready a session for Python tasks. A batch limit set by the cluster or the user wins."""
-    setting, value = _ARROW_BATCH_BYTES
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, value)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, unless it was submitted as an archive already."""
-    package = Path(folders.__file__).parent
-    if spark.sparkContext in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for file in package.rglob("*.py"):
-            archive.writestr(file.relative_to(package.parent).as_posix(), file.read_bytes())
-    path = folders.scratch_path(spark, f"tillhouse-{folders.unique_name()}.zip")
-    folders.write_bytes(spark, path, content.getvalue())
-    spark.sparkContext.addPyFile(folders.qualified(spark, path))
-    _supplied_contexts.add(spark.sparkContext)
-
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null as empty, and with U+FFFD for bytes that are not UTF-8."""
@@ -80,7 +48,7 @@ def map_slices(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """`mapInArrow` over slices of bounded size. `compute` yields columns in the schema's order."""
-    _prepare(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -118,7 +86,7 @@ def text_column(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array | np.ndarray], kind: str
 ) -> Column:
     """One value per text, for filtering or rewriting rows whose other columns stay in the JVM."""
-    _prepare(spark)
+    prepare_workers(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         parts = _slices(pa.record_batch([texts], ["text"]), SLICE_BYTES)

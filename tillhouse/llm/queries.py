@@ -10,12 +10,14 @@ from tillhouse.llm import (
     language_id,
     language_model,
     licenses,
+    line_dedup,
     near_duplicates,
     quality,
     secret_scan,
     token_files,
+    vector_codes,
 )
-from tillhouse.llm.tables import BENCHMARK, CORPUS, LABELS
+from tillhouse.llm.tables import BENCHMARK, CORPUS, EMBEDDINGS, LABELS
 from tillhouse.operators.placement import spread
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -87,3 +89,21 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(_documents(spark, data_dir))
+
+
+def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's lines are dropped as boilerplate, and a digest of the rest."""
+    return line_dedup.find_repeated_lines(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped").cast("bigint").alias("n_dropped"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of four bytes, with its own error and that of its label."""
+    codes = vector_codes.compress_vectors(EMBEDDINGS.load(spark, data_dir))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", "codebooks_sha256"
+    )

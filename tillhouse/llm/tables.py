@@ -12,10 +12,12 @@ CORPUS = Table(
 )
 BENCHMARK = Table("benchmark", "item_id bigint, text string")
 LABELS = Table("labels", "doc_id bigint, quality int, toxic int")
+EMBEDDINGS = Table("embeddings", "vec_id bigint, embedding array<float>, label int")
 
 Corpus = Annotated[DataFrame, CORPUS]
 Benchmark = Annotated[DataFrame, BENCHMARK]
 Labels = Annotated[DataFrame, LABELS]
+Embeddings = Annotated[DataFrame, EMBEDDINGS]
 
 
 def held_out(n_folds: int, fold: int) -> Column:
