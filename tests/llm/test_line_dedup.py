@@ -39,7 +39,7 @@ def brute_force(rows, min_documents=3, min_length=20):
 def mixed_rows():
     draw = random.Random(1)
     pool = [prose(seed, draw.randint(1, 7)) for seed in range(150)]
-    pool += [FOOTER, f" \t{FOOTER.upper()}\r", f" {FOOTER}", "", "😀" * 19, "😀" * 20]
+    pool += [FOOTER, f" \t{FOOTER.upper()}\r", f"\xa0{FOOTER}", "", "😀" * 19, "😀" * 20]
     pool += ["É" * 25 + "A", "É" * 25 + "a", "é" * 25 + "a"]
     rows = [(100 + n, "\n".join(draw.choices(pool, k=draw.randint(1, 12)))) for n in range(90)]
     return ODD_ROWS + rows + rows[:5] + [(None, FOOTER), (7, f"{FOOTER}\n{pool[0]}\n")]
