@@ -136,3 +136,30 @@ FROM ({AUCTION_BID_COUNTS})
 AUCTION_HIGH_PRICE_BIDS = "SELECT * FROM auction_bids WHERE price > 100"
 
 DISTINCT_AUCTION_BIDS = "SELECT *, count(*) AS n_copies FROM auction_bids GROUP BY ALL"
+
+AUCTION_BID_REPLAY = """
+WITH RECURSIVE bids AS MATERIALIZED (
+    SELECT auctionid, bid, bidder, row_number() OVER (
+        PARTITION BY auctionid ORDER BY bidtime, bid DESC, bidder NULLS LAST) AS turn
+    FROM auction_bids WHERE auctionid IS NOT NULL AND isfinite(bid) AND isfinite(bidtime)),
+replayed(auctionid, n_bids, n_accepted, n_lead_changes, winner, winning_bid) AS (
+    SELECT auctionid, turn, 1::BIGINT, 0::BIGINT, bidder, bid FROM bids WHERE turn = 1
+    UNION ALL
+    SELECT auctionid, turn, n_accepted + tops::INT,
+           n_lead_changes + (tops AND bidder IS DISTINCT FROM winner)::INT,
+           if(tops, bidder, winner), if(tops, bid, winning_bid)
+    FROM (SELECT r.*, turn, bid, bidder, bid >= winning_bid + 1 AS tops
+          FROM replayed r JOIN bids b ON r.auctionid = b.auctionid AND turn = n_bids + 1))
+SELECT * FROM replayed QUALIFY n_bids = max(n_bids) OVER (PARTITION BY auctionid)
+"""
+
+DAILY_UNBEATEN_PURCHASES = f"""
+WITH purchases AS (
+    SELECT order_date, quantity, unit_price, count(*) AS n_items, min(item_id) AS first_item_id
+    FROM {_ORDER_ITEMS} WHERE quantity IS NOT NULL AND isfinite(unit_price) GROUP BY ALL)
+SELECT * FROM purchases p WHERE NOT EXISTS (
+    FROM purchases o
+    WHERE o.order_date IS NOT DISTINCT FROM p.order_date
+      AND o.quantity >= p.quantity AND o.unit_price >= p.unit_price
+      AND (o.quantity > p.quantity OR o.unit_price > p.unit_price))
+"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.shop import auctions, orders, products
+from tillhouse.shop import auctions, best_purchases, bid_replay, orders, products
 from tillhouse.shop.tables import BIDS, ITEMS, ORDERS, PRODUCTS
 
 
@@ -106,3 +106,14 @@ def auction_high_price_bids(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_auction_bids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bids without repeated rows."""
     return auctions.distinct_bids(BIDS.load(spark, data_dir))
+
+
+def auction_bid_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction's accepted bids, changes of lead and winner, at an increment of 1."""
+    return bid_replay.replay_auctions(BIDS.load(spark, data_dir))
+
+
+def daily_unbeaten_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's purchases that no other beats on both quantity and unit price."""
+    tables = ORDERS.load(spark, data_dir), ITEMS.load(spark, data_dir)
+    return best_purchases.unbeaten_purchases(*tables)
