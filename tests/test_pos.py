@@ -1,6 +1,7 @@
 import re
 from collections import Counter
 from decimal import Decimal
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def test_the_hub_is_stored_by_territory_and_date(spark, tmp_path):
     assert [str(file.parent.relative_to(output)) for file in data_files(output)] == [
         "territory=0901/business_date=2024-02-29",
         "territory=840/business_date=2024-02-29",
-        "territory=other/business_date=other",
+        f"territory=other-{sha256(b'../x').hexdigest()}/business_date=missing",
     ]
     chosen = hub.read_stored_hub(spark, output, territories=["0901", "../x"]).select("terr_cd")
     assert rows_of(chosen) == [("../x",), ("0901",)]

@@ -272,3 +272,21 @@ SELECT event_id, strftime(ts, '%d-%m-%Y-%H-%M-%S') AS run_stamp,
        strftime(ts, '%U')::INT - strftime(date_trunc('month', ts), '%U')::INT + 1 AS week_of_month
 FROM events
 """
+
+STOCK_PRICE_BARS = f"""
+WITH quotes AS (
+    SELECT f[1] AS symbol, try_strptime(trim(f[2], ' '), '%d-%b-%Y') AS day,
+           {amount("f[3]")} AS opened, {amount("f[4]")} AS closed, {amount("f[5]")} AS high,
+           {amount("f[6]")} AS low, {integer("f[7]")} AS volume,
+           (day, drop_date, file_path, line_no) AS place
+    FROM {_split("quotes")}
+    WHERE line_no > 1 AND len(f) = 7 AND regexp_full_match(f[7], ' *[0-9]{{1,12}} *')
+      AND opened + closed + high + low IS NOT NULL
+      AND year(day) >= 1900 AND strftime(day, '%d-%b-%Y') = trim(f[2], ' '))
+SELECT symbol, period, first(opened ORDER BY place)::DOUBLE AS open_price,
+       last(closed ORDER BY place)::DOUBLE AS close_price, max(high)::DOUBLE AS high_price,
+       min(low)::DOUBLE AS low_price, count(*) AS n_quotes, sum(volume)::BIGINT AS total_volume,
+       sum((closed * 100)::HUGEINT * volume) / nullif(total_volume * 100, 0) AS avg_close
+FROM (SELECT *, unnest([strftime(day, '%Y-%m'), strftime(day, '%Y'), 'all']) AS period FROM quotes)
+GROUP BY symbol, period
+"""

@@ -9,6 +9,7 @@ from tillhouse.feeds import (
     payments,
     people,
     person_json,
+    price_bars,
     products,
     quality,
     signups,
@@ -178,3 +179,10 @@ def time_folder_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected lines per feed, day and reason."""
     return quality.delivery_quality(FEED_LINES.load(spark, data_dir))
+
+
+def stock_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly, yearly and all-time bars, merged from the stored summary of each delivery day."""
+    table = _output(spark)
+    price_bars.store_quote_summaries(stocks.FEED.load(spark, data_dir), table, _rejects(spark))
+    return price_bars.price_bars(spark, table)

@@ -40,10 +40,19 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().getPath()
 
 
-def qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str, *, escaped: bool = True) -> str:
     """The path with its scheme and host, as a process without Hadoop's settings needs it."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    location = file_system.makeQualified(location)
+    return location.toUri().toASCIIString() if escaped else location.toString()
+
+
+def rename(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file or folder in one step to a path that is not taken."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, destination)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot rename {source} to {destination}")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -60,6 +69,12 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if name[0] not in "._")
 
 
+def numbers(spark: SparkSession, path: str, prefix: str = "") -> list[int]:
+    """The rising numbers of a folder's entries that are named by the prefix and a number."""
+    names = (name.removeprefix(prefix) for name in entries(spark, path) if name.startswith(prefix))
+    return sorted(int(name) for name in names if name.isdecimal())
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     with publishing(spark, path) as staging:
         file_system, location = _locate(spark, staging)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MONTHS = "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()
 
 _SQL_FUNCTIONS = (
     r"""parse_epoch_seconds(text STRING) RETURNS BIGINT
@@ -39,6 +40,13 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
 
 
+def parse_day_month_year(text: Column) -> Column:
+    """The date in text written exactly like 05-Mar-2021; null if there is no such day."""
+    month = F.array_position(F.lit(_MONTHS), F.substring(text, 4, 3)).cast("string")
+    in_iso_order = F.concat_ws("-", F.substring(text, 8, 4), month, F.substring(text, 1, 2))
+    return F.when(text.rlike(r"\A[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"), in_iso_order.try_cast("date"))
+
+
 def epoch_seconds(moment: Column) -> Column:
     """Whole seconds since 1970, rounded down."""
     days = F.unix_date(moment.cast("date")).cast("bigint")
@@ -49,9 +57,17 @@ def from_epoch_seconds(seconds: Column) -> Column:
     return F.expr(_EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
 
 
+def epoch_micros(moment: Column) -> Column:
+    return ((moment - F.expr(_EPOCH)).cast("decimal(18,6)") * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return F.expr(_EPOCH) + micros * F.expr("INTERVAL 1 MICROSECOND")
+
+
 def in_utc(instant: Column) -> Column:
     """A `timestamp`, which carries a zone, as the `timestamp_ntz` that a UTC clock shows."""
-    return F.expr(_EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return from_epoch_micros(F.unix_micros(instant))
 
 
 def floor_to(seconds: Column, step: int) -> Column:

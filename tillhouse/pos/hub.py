@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.folders import unique_name
+from tillhouse import folders
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, Hub
 from tillhouse.session import tuned
 from tillhouse.sinks.files import balanced, save, set_aside
+from tillhouse.sinks.partitioned_table import PartitionedTable
 from tillhouse.sinks.upsert_table import UpsertTable
 from tillhouse.sources.formats import read_files
 
@@ -25,41 +26,76 @@ _FOLDERS = {
 
 
 def _folder_name(value: Column, pattern: str) -> Column:
-    return F.when(value.rlike(pattern), value).otherwise("other")
+    digest = F.concat(F.lit("other-"), F.sha2(value, 256))
+    return F.when(value.rlike(pattern), value).otherwise(F.nvl(digest, F.lit("missing")))
+
+
+def _placed(rows: DataFrame) -> DataFrame:
+    return rows.withColumns(
+        {level: _folder_name(F.col(name), sound) for level, (name, sound) in _FOLDERS.items()}
+    )
+
+
+def _stored_hub(spark: SparkSession, path: str) -> PartitionedTable:
+    schema = ", ".join([HUB.schema, *(f"{level} string" for level in _FOLDERS)])
+    return PartitionedTable(spark, path, schema, list(_FOLDERS))
 
 
 def load_hub(hub: Hub, output: str) -> DataFrame:
     """Store the hub export as Parquet by territory and business date; return its control totals.
 
-    The files keep all columns as they came. Missing and damaged values share the folder `other`,
-    so a bad export cannot create countless folders or names that a file system refuses.
+    The files keep all columns as they came. A damaged value's folder is named by its digest, so a
+    bad export cannot create names that a file system refuses.
     """
-    placed = hub.withColumns(
-        {level: _folder_name(F.col(name), sound) for level, (name, sound) in _FOLDERS.items()}
-    )
-    save(balanced(placed, *_FOLDERS), output, partition_by=list(_FOLDERS))
+    save(balanced(_placed(hub), *_FOLDERS), output, partition_by=list(_FOLDERS))
     return control_totals(read_stored_hub(hub.sparkSession, output))
 
 
+def reload_days(hub: Hub, table: str, load_no: int | None = None) -> int:
+    """Replace the stored business dates of each territory that a delivery holds, and no others.
+
+    The delivery must bring those dates whole: stored rows that it lacks are gone afterwards. The
+    table may be new, or one that `load_hub` stored. A failed load leaves it as it was, and so does
+    repeating a finished `load_no`. Returns the load's number.
+    """
+    return _stored_hub(hub.sparkSession, table).replace(_placed(hub), load_no)
+
+
+def load_report(spark: SparkSession, table: str) -> DataFrame:
+    """Per stored territory and date: its load, rows and filled cells, and the rows it replaced."""
+    stored, origin = _stored_hub(spark, table), [*_FOLDERS, "load_no"]
+    cells = stored.read().select("terr_cd", "pos_busn_dt", *origin, _filled_cells())
+    totals = cells.groupBy("terr_cd", "pos_busn_dt", *origin).agg(
+        F.count("*").alias("n_rows"), F.sum("filled").alias("n_filled")
+    )
+    joined = totals.join(stored.replaced_counts(), origin, "left")
+    n_replaced = F.zeroifnull("n_replaced").alias("n_replaced")
+    return joined.select(*totals.drop(*_FOLDERS).columns, n_replaced)
+
+
 def read_stored_hub(
     spark: SparkSession, path: str, territories: Sequence[str] = (), dates: Sequence[str] = ()
 ) -> DataFrame:
     """The table that `load_hub` stored, or only the folders of some territories and dates."""
-    schema = ", ".join([HUB.schema, *(f"{level} string" for level in _FOLDERS)])
-    stored = spark.read.schema(schema).parquet(path)
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"no hub is stored in {path}")
+    stored = _stored_hub(spark, path).read()
     for (level, (name, sound)), wanted in zip(_FOLDERS.items(), (territories, dates), strict=True):
         if wanted:
             in_folders = F.col(level).isin([_folder_name(F.lit(value), sound) for value in wanted])
             stored = stored.where(in_folders & F.col(name).isin(list(wanted)))
-    return stored.drop(*_FOLDERS)
+    return stored.drop(*_FOLDERS, "load_no")
 
 
-def control_totals(hub: DataFrame) -> DataFrame:
-    """Rows, orders and filled cells per territory and date, to check a load against its source."""
+def _filled_cells() -> Column:
     # Written as one long sum, this would compile to a method too large for the JVM to optimise.
     flags = ", ".join(f"{name} IS NOT NULL" for name in HUB_COLUMNS)
-    filled = F.size(F.array_remove(F.expr(f"array({flags})"), False)).alias("filled")
-    cells = hub.select("terr_cd", "pos_busn_dt", "pos_ord_key_id", filled)
+    return F.size(F.array_remove(F.expr(f"array({flags})"), False)).alias("filled")
+
+
+def control_totals(hub: DataFrame) -> DataFrame:
+    """Rows, orders and filled cells per territory and date, to check a load against its source."""
+    cells = hub.select("terr_cd", "pos_busn_dt", "pos_ord_key_id", _filled_cells())
     return cells.groupBy("terr_cd", "pos_busn_dt").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("pos_ord_key_id").alias("n_orders"),
@@ -99,7 +135,7 @@ def merge_load(
     has_key = F.col("pos_ord_key_id").isNotNull() & F.col("pos_itm_line_seq_nu").isNotNull()
     # Lets Spark test the key on column batches instead of first assembling every wide row.
     with tuned(hub.sparkSession, {"spark.sql.codegen.maxFields": len(HUB_COLUMNS)}):
-        set_aside(hub.where(~has_key), f"{rejects}/load={unique_name()}", "hub rows")
+        set_aside(hub.where(~has_key), f"{rejects}/load={folders.unique_name()}", "hub rows")
     current = current_hub(hub.sparkSession, table, n_shards)
     # Short batches of so many columns stay in the processor's cache while they become rows.
     with tuned(hub.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": 512}):
