@@ -6,7 +6,13 @@ The records stay in the JVM, and pass through the converter that PySpark's own R
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_ENCODERS = {"string": "STRING", "int": "INT", "bigint": "LONG", "void": "STRING"}
+_ENCODERS = {
+    "string": "STRING",
+    "binary": "BINARY",
+    "int": "INT",
+    "bigint": "LONG",
+    "void": "STRING",
+}
 
 
 def pair_encoder(spark: SparkSession, key_type: str, value_type: str) -> JavaObject:
@@ -22,14 +28,25 @@ def converted_pairs(spark: SparkSession, pairs: JavaObject, converter: JavaObjec
     return utilities.convertRDD(pairs, converter, converter)
 
 
-def read_sequence_files(
-    spark: SparkSession, path: str, key_type: str = "string", min_splits: int = 2
+def hadoop_class(spark: SparkSession, name: str) -> JavaObject:
+    return spark._jvm.org.apache.spark.util.Utils.classForName(name, True, False)
+
+
+def pairs_as_rows(
+    spark: SparkSession, stored: JavaObject, key_type: str, value_type: str
 ) -> DataFrame:
-    """Read SequenceFiles as `record_key`, null if they have no keys, and text `record_value`."""
+    """A JVM pair RDD of Hadoop's writables as `record_key` and `record_value`."""
     java, context = spark._jvm.org.apache.spark, spark._jsc
-    writable = java.util.Utils.classForName("org.apache.hadoop.io.Writable", True, False)
     settings = context.broadcast(java.util.SerializableConfiguration(context.hadoopConfiguration()))
-    stored = context.sequenceFile(path, writable, writable, min_splits).rdd()
-    pairs = converted_pairs(spark, stored, java.api.python.WritableToJavaConverter(settings))
-    records = spark._jsparkSession.createDataset(pairs, pair_encoder(spark, key_type, "string"))
+    pairs = converted_pairs(spark, stored.rdd(), java.api.python.WritableToJavaConverter(settings))
+    records = spark._jsparkSession.createDataset(pairs, pair_encoder(spark, key_type, value_type))
     return DataFrame(records.toDF(), spark).toDF("record_key", "record_value")
+
+
+def read_sequence_files(
+    spark: SparkSession, path: str, key_type: str = "string", min_splits: int = 2
+) -> DataFrame:
+    """Read SequenceFiles as `record_key`, null if they have no keys, and text `record_value`."""
+    writable = hadoop_class(spark, "org.apache.hadoop.io.Writable")
+    stored = spark._jsc.sequenceFile(path, writable, writable, min_splits)
+    return pairs_as_rows(spark, stored, key_type, "string")

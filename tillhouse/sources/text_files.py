@@ -14,14 +14,18 @@ def read_text(spark: SparkSession, paths: Paths, **options) -> DataFrame:
     return read_files(spark, paths, "text", recursiveFileLookup=True, **options)
 
 
-def read_text_in_splits(spark: SparkSession, paths: Paths, min_splits: int) -> DataFrame:
-    """`read_text` in at least this many splits, unless files are compressed or have fewer bytes."""
+def split_bytes(spark: SparkSession, paths: Paths, min_splits: int) -> int:
+    """The usual size of a split, or less if that is needed to cut the files into so many."""
     files = read_files(spark, paths, "binaryFile", recursiveFileLookup=True)
     n_bytes = files.agg(F.sum("length")).first()[0] or 0
     usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    split_bytes = min(max(n_bytes // min_splits, 1), usual)
+    return min(max(n_bytes // min_splits, 1), usual)
+
+
+def read_text_in_splits(spark: SparkSession, paths: Paths, min_splits: int) -> DataFrame:
+    """`read_text` in at least this many splits, unless files are compressed or have fewer bytes."""
     # Spark cuts files when it plans the scan, so the scan is planned while the setting holds.
-    with tuned(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+    with tuned(spark, {"spark.sql.files.maxPartitionBytes": split_bytes(spark, paths, min_splits)}):
         lines = read_text(spark, paths)._jdf
         return DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
 
