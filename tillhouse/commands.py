@@ -6,7 +6,9 @@ from tillhouse.feeds import (
     events,
     payments,
     people,
+    person_archives,
     person_json,
+    price_bars,
     quality,
     signups,
     snapshots,
@@ -16,10 +18,21 @@ from tillhouse.feeds import (
 from tillhouse.feeds.products import ingest_products
 from tillhouse.plans import reports, workflow
 from tillhouse.pos import analysis, codes, extracts, hub, insights, partners
-from tillhouse.shop import auctions, orders, products
-from tillhouse.sinks import sharded_table
+from tillhouse.shop import auctions, best_purchases, bid_replay, orders, products
+from tillhouse.sinks import deliveries, sharded_table
+from tillhouse.sources.input_formats import read_input_format
 from tillhouse.sources.sequence_files import read_sequence_files
-from tillhouse.streaming import hashtags, monitoring, routing, web_traffic, word_counts
+from tillhouse.streaming import (
+    departments,
+    hashtags,
+    ledger,
+    monitoring,
+    peak_load,
+    routing,
+    visits,
+    web_traffic,
+    word_counts,
+)
 from tillhouse.streaming import staff as staff_stream
 from tillhouse.text import words
 from tillhouse.transfer import catalog, databases, files
@@ -27,6 +40,8 @@ from tillhouse.transfer import catalog, databases, files
 COMMANDS = {
     # Point of sale
     "load-hub": hub.load_hub,
+    "reload-hub-days": hub.reload_days,
+    "hub-load-report": hub.load_report,
     "read-hub": hub.read_stored_hub,
     "merge-hub": hub.merge_load,
     "export-audit": hub.export_audit,
@@ -60,6 +75,7 @@ COMMANDS = {
     "cancelled-orders": orders.cancelled_large_orders,
     "top-customers": orders.top_customer_per_day,
     "top-spenders": orders.top_spender_per_day,
+    "unbeaten-purchases": best_purchases.unbeaten_purchases,
     "revenue-leaders": orders.category_revenue_leaders,
     "sort-products": products.products_sorted_by_price,
     "product-top-lists": products.product_top_lists,
@@ -71,6 +87,7 @@ COMMANDS = {
     "auction-summary": auctions.auction_summary,
     "list-bids": auctions.bid_listing,
     "distinct-bids": auctions.distinct_bids,
+    "replay-auctions": bid_replay.replay_auctions,
     # File feeds
     "cars-by-origin": cars.cars_by_origin,
     "make-weights": cars.make_weights,
@@ -83,6 +100,7 @@ COMMANDS = {
     "common-name-pieces": snapshots.common_name_pieces,
     "ingest-person-documents": person_json.ingest_documents,
     "ingest-person-lines": person_json.ingest_lines,
+    "read-person-archives": person_archives.read_archives,
     "flatten-addresses": person_json.flatten_addresses,
     "payments-to-parquet": payments.csv_to_parquet,
     "payment-summary": payments.amount_summary,
@@ -97,6 +115,8 @@ COMMANDS = {
     "publish-staff": staff.publish_staff,
     "max-close": stocks.max_close,
     "sector-volumes": stocks.sector_volumes,
+    "store-quote-summaries": price_bars.store_quote_summaries,
+    "price-bars": price_bars.price_bars,
     "split-signups": signups.split_by_block_list,
     "signup-dates": signups.signup_dates,
     "event-time-fields": events.event_time_fields,
@@ -121,6 +141,8 @@ COMMANDS = {
     "archive-records": files.archive_records,
     "to-sequence-files": files.to_sequence_files,
     "read-sequence-files": read_sequence_files,
+    "read-input-format": read_input_format,
+    "deliver": deliveries.deliver_to_folder,
     "export-pairs": files.export_pairs,
     "field-names": files.field_names,
     "describe-source": files.describe_source,
@@ -142,10 +164,16 @@ COMMANDS = {
     "stream-hashtags": hashtags.popular_hashtags,
     "stream-error-lines": routing.error_lines,
     "stream-web-traffic": web_traffic.traffic_per_minute,
+    "stream-client-visits": visits.client_visits,
+    "stream-peak-load": peak_load.peak_load,
     "stream-keyword-statuses": routing.keyword_statuses,
     "stream-relay": routing.relay,
     "stream-archive": routing.archive,
     "stream-traffic": monitoring.interval_traffic,
+    "stream-with-ledger": ledger.copy_with_ledger,
+    "read-ledger": ledger.read_ledger,
+    "publish-directory": departments.publish_directory,
+    "stream-departments": departments.add_departments,
     "stream-upsert-employees": staff_stream.upsert_employees,
     "stream-fan-out": staff_stream.fan_out,
     "publish-sample-staff": staff_stream.publish_sample_staff,

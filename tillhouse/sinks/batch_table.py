@@ -43,13 +43,16 @@ def save_batch(
     return write(rows, path=folder, replace=False, **{"skip_empty": True} | options)
 
 
-def _folder(path: str, kind: str, number: int) -> str:
-    return f"{path}/{kind}-{number:012d}"
+def read_saved_batches(
+    spark: SparkSession, path: str, schema: StructType | str, until: float = float("inf")
+) -> DataFrame:
+    """The rows that `save_batch` has put under `path`, up to and including a batch."""
+    numbers = (number for number in folders.numbers(spark, path, "batch-") if number <= until)
+    return spark.read.schema(schema).parquet(*(_folder(path, "batch", no) for no in numbers))
 
 
-def _numbers(spark: SparkSession, path: str, kind: str) -> list[int]:
-    names = (name.partition("-") for name in folders.entries(spark, path))
-    return [int(number) for prefix, _, number in names if prefix == kind]
+def _folder(path: str, kind: str, number: int) -> str:
+    return f"{path}/{kind}-{number:012d}"
 
 
 @dataclass(frozen=True)
@@ -118,8 +121,8 @@ class BatchTable:
 
     def _state(self) -> tuple[int, list[int]]:
         """The newest generation's number and those of its batches."""
-        first = max(_numbers(self.spark, self.path, "generation"), default=0)
-        return first, _numbers(self.spark, self._generation(first), "batch")
+        first = max(folders.numbers(self.spark, self.path, "generation-"), default=0)
+        return first, folders.numbers(self.spark, self._generation(first), "batch-")
 
     def _compaction_is_due(self, first: int, n_batches: int) -> bool:
         if self.compact_after is None or n_batches < self.compact_after:

@@ -3,14 +3,15 @@
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse import folders
-from tillhouse.sinks.batch_table import BatchTable
+from tillhouse.sinks.batch_table import BatchTable, save_batch
 
 log = logging.getLogger(__name__)
 
@@ -28,17 +29,25 @@ class StreamJob:
         result: Reads the output as of the last finished batch. It needs no running stream, so
             any application can define the job on the same folder and call it.
         settings: The parameters that shape the output. A restart must not change them.
+        before_start: Prepares each run, the first one and every restart.
     """
 
     writer: DataStreamWriter
     folder: str
     result: Callable[[], DataFrame | None]
     settings: dict | None = None
+    before_start: Callable[[], None] | None = None
+
+    def showing(self, view: Callable[[DataFrame], DataFrame]) -> "StreamJob":
+        """The same job, with its result passed through `view`."""
+        return replace(self, result=lambda: view(self.result()))
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Take a batch at this interval, such as '2 seconds'; without one, stop when caught up."""
         if self.settings:
             folders.pin_settings(SparkSession.active(), self.folder, self.settings)
+        if self.before_start:
+            self.before_start()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         checkpoint = f"{self.folder}/checkpoint"
         return self.writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
@@ -57,6 +66,38 @@ class StreamJob:
         return self.result()
 
 
+def last_finished_batch(spark: SparkSession, folder: str) -> int:
+    """The last batch that a job's checkpoint acknowledges, -1 before the first."""
+    return max(folders.numbers(spark, f"{folder}/checkpoint/commits"), default=-1)
+
+
+def stored_state(spark: SparkSession, folder: str, batch_no: int, operator: int = 0) -> DataFrame:
+    """The `key` and `value` rows that a stateful step of a job held after a finished batch."""
+    reader = spark.read.format("statestore").options(batchId=batch_no, operatorId=operator)
+    return reader.load(f"{folder}/checkpoint")
+
+
+def side_by_side(**streams: DataFrame) -> DataFrame:
+    """Several streams as one, so that they share a checkpoint. `branch` takes them apart again."""
+    wrapped = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), wrapped)
+
+
+def branch(batch: DataFrame, name: str) -> DataFrame:
+    """One stream's rows in a batch of `side_by_side`."""
+    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
+
+
+def saving(name: str, folder: str) -> Output:
+    """The output that adds a branch's rows to `folder`/`name`, once, and logs their number."""
+
+    def append(batch: DataFrame, number: int) -> None:
+        if n_rows := save_batch(branch(batch, name), f"{folder}/{name}", number):
+            log.info("batch %d: added %d rows to %s", number, n_rows, name)
+
+    return append
+
+
 def counted(messages: DataFrame) -> DataFrame:
     """Have `StreamJob.run` log how many of these messages each batch received."""
     return messages.observe(_RECEIVED, F.count("*").alias("n_messages"))

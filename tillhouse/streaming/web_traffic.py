@@ -14,24 +14,31 @@ from tillhouse.streaming.routing import LogMessages
 log = logging.getLogger(__name__)
 
 # The Common Log Format: client ident user [time] "request" status size. More may follow.
-_REQUEST = r'\A([^ ]++) [^ ]++ [^ ]++ \[[^\]]++\] "[^"]++" ([0-9]{3}) ([0-9]{1,12}|-)(?: |\z)'
+_REQUEST = r'\A([^ ]++) [^ ]++ [^ ]++ \[[^\]]++\] "([^"]++)" ([0-9]{3}) ([0-9]{1,12}|-)(?: |\z)'
 
 _PER_CLIENT = "minute bigint, status int, client string, n_requests bigint, n_bytes bigint"
 
 
+def is_access_line() -> Column:
+    """Whether `payload` begins with a line in the Common Log Format."""
+    return F.nvl(F.col("payload").rlike(_REQUEST), F.lit(False))
+
+
+def access_fields() -> dict[str, Column]:
+    """The `client`, `request` line, `status` and `n_bytes` of a `payload` that is an access line."""
+    client, request, status, size = (F.regexp_extract("payload", _REQUEST, no) for no in range(1, 5))
+    n_bytes = F.replace(size, F.lit("-"), F.lit("0")).cast("bigint")
+    return {"client": client, "request": request, "status": status.cast("int"), "n_bytes": n_bytes}
+
+
 def _is_request() -> Column:
-    return F.col("sent_ts").isNotNull() & F.nvl(F.col("payload").rlike(_REQUEST), F.lit(False))
+    return F.col("sent_ts").isNotNull() & is_access_line()
 
 
 def _requests(messages: DataFrame) -> DataFrame:
-    client, status, size = (F.regexp_extract("payload", _REQUEST, group) for group in (1, 2, 3))
-    return messages.where(_is_request()).select(
-        pane_start(F.col("sent_ts"), 60).alias("minute"),
-        status.cast("int").alias("status"),
-        client.alias("client"),
-        F.lit(1).alias("n_requests"),
-        F.replace(size, F.lit("-"), F.lit("0")).cast("bigint").alias("n_bytes"),
-    )
+    minute, one = pane_start(F.col("sent_ts"), 60).alias("minute"), F.lit(1).alias("n_requests")
+    requests = messages.where(_is_request()).withColumns(access_fields())
+    return requests.select(minute, "status", "client", one, "n_bytes")
 
 
 def traffic_per_minute(messages: LogMessages, folder: str) -> StreamJob:
