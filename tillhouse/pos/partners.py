@@ -1,16 +1,15 @@
-"""Sales and product mix as the pipe-delimited records that partners take in."""
+"""Sales and product mix as the delimited records that partners take in."""
 
 from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.functions.numbers import AMOUNT, INTEGER
-from tillhouse.functions.text import single_line
 from tillhouse.plans.workflow import Run
 from tillhouse.pos.codes import code_dictionary, with_code
 from tillhouse.pos.extracts import coded_product_mix, coded_sales, in_files
@@ -23,46 +22,43 @@ from tillhouse.pos.tables import (
     Owners,
     in_territories,
 )
-from tillhouse.sources.text_files import read_partitioned_text
+from tillhouse.sources.formats import read_files
 
 
 @dataclass(frozen=True)
-class RecordLayout:
-    """A record is its type, then its fields, then the market-research fields if they are wanted."""
+class RecordType:
+    """The fields that a partner gets by default, and the further ones that it may ask for."""
 
-    record_type: str
-    fields: Sequence[str]
+    usual_fields: Sequence[str]
+    further_fields: Sequence[str]
     research_fields: Sequence[str]
 
-    def render(self, rows: DataFrame, research: bool) -> DataFrame:
-        """`record_type` and `record`. A null is an empty field, a pipe or line break a space."""
-        names = [*self.fields, *(self.research_fields if research else ())]
-        texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in names)
-        values = (F.replace(text, F.lit("|"), F.lit(" ")) for text in texts)
-        record_type = F.lit(self.record_type)
-        record = single_line(F.concat_ws("|", record_type, *values))
-        return rows.select(record_type.alias("record_type"), record.alias("record"))
+    def layout(self, wanted: Sequence[str], research: bool) -> list[str]:
+        """A partner's fields in its order, without those for market research unless allowed."""
+        known = {*self.usual_fields, *self.further_fields, *self.research_fields}
+        if not known.issuperset(wanted) or len(set(wanted)) < len(wanted):
+            raise ValueError(f"a layout names each of these at most once: {sorted(known)}")
+        fields = wanted or self.usual_fields
+        return [name for name in fields if research or name not in self.research_fields]
 
 
 _PLACE_AND_DAY = ("terr_cd", "gbal_lcat_id_nu", "pos_busn_dt")
 
-SALE_LAYOUT = RecordLayout(
-    "SALE",
+SALES = RecordType(
     (
         *_PLACE_AND_DAY,
         "pos_ord_key_id",
-        "pos_trn_strt_ts",
         "area_code",
         "delivery_code",
-        "kind_code",
         "net_amount",
-        "tax_amount",
+        "pos_trn_strt_ts",
     ),
-    research_fields=("item_qty", "dypt_id_nu", "ord_digl_offr_appd_fl"),
+    further_fields=("kind_code", "tax_amount"),
+    research_fields=("pos_trn_strt_ts", "item_qty", "dypt_id_nu", "ord_digl_offr_appd_fl"),
 )
-MIX_LAYOUT = RecordLayout(
-    "MIX",
-    (*_PLACE_AND_DAY, "sld_menu_itm_id", "quantity", "net_amount"),
+MIX = RecordType(
+    (*_PLACE_AND_DAY, "item", "quantity", "net_amount"),
+    further_fields=("n_lines",),
     research_fields=("pos_itm_sds", "pos_itm_cat_cd", "pos_itm_fmly_grp_cd"),
 )
 
@@ -83,10 +79,11 @@ def _partner_sales(hub: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def read_delivery(spark: SparkSession, path: str) -> DataFrame:
-    """The `record_type` and `record` of every line in a delivered folder."""
-    lines = read_partitioned_text(spark, path, "record_type")
-    return lines.select("record_type", F.col("value").alias("record"))
+def _records(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """These fields of the rows. Empty text is delivered as a missing value."""
+    chosen = rows.select(*fields)
+    texts = (name for name, kind in chosen.dtypes if kind == "string")
+    return chosen.withColumns({name: F.nullif(name, F.lit("")) for name in texts})
 
 
 def export_for_partners(
@@ -98,18 +95,24 @@ def export_for_partners(
     output: str,
     territories: Sequence[str] = VALID_TERRITORIES,
     ownership: Sequence[str] = (),
+    sales_fields: Sequence[str] = (),
+    mix_fields: Sequence[str] = (),
+    delimiter: str = "|",
     research: bool = False,
+    replace_items: bool = True,
     separate_territory: str | None = None,
     separate_output: str | None = None,
     n_files: int | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Deliver sales and product mix to partners as text, one folder per record type.
+    """Deliver sales and product mix to a partner as text, in `output`/sales and `output`/mix.
 
-    `ownership` limits the delivery to restaurants that `owners` lists under those kinds, and
-    `research` appends the market-research fields. The records of `separate_territory`, whose data
-    must be kept apart, go to `separate_output` and never touch `output`. Returns the delivered
-    records with their `delivery`, 'shared' or 'separate'.
+    The partner's layouts are its fields in their order and its delimiter. A value that holds the
+    delimiter, a quote or a line break is quoted as in CSV. `ownership` limits the delivery to
+    restaurants that `owners` lists under those kinds, `research` allows the market-research fields,
+    and `replace_items` gives items the partners' codes. The records of `separate_territory`, whose
+    data must be kept apart, go to `separate_output` and never touch `output`. Returns the records
+    as read back, with their `folder` ('main' or 'separate') and `layout` ('sales' or 'mix').
 
     The hub is scanned once for each record type, into tables under `work`, which a restart with
     the same `run_id` does not repeat. Neither delivery is published before both are written. Each
@@ -118,25 +121,39 @@ def export_for_partners(
     if (separate_territory is None) != (separate_output is None):
         raise ValueError("separate_territory and separate_output must be given together")
     spark = hub.sparkSession
+    fields = {"sales": SALES.layout(sales_fields, research), "mix": MIX.layout(mix_fields, research)}
+    labels = [name for name in MIX.research_fields if name in fields["mix"]]
     settings = {"territories": sorted(territories), "ownership": sorted(ownership)}
-    run = Run.start(spark, work, run_id, settings)
+    run = Run.start(spark, work, run_id, settings | {"labels": labels, "coded": replace_items})
     owned = owned_by(in_territories(hub, territories), owners, ownership)
-    sales = run.step("sales", lambda: _partner_sales(owned, code_dictionary(code_values)))
-    mix = run.step("mix", lambda: coded_product_mix(owned, item_codes, *MIX_LAYOUT.research_fields))
 
-    def records(delivery: str) -> DataFrame:
-        belongs = F.col("terr_cd").eqNullSafe(separate_territory) == (delivery == "separate")
-        parts = SALE_LAYOUT.render(sales.where(belongs), research)
-        return in_files(parts.union(MIX_LAYOUT.render(mix.where(belongs), research)), n_files)
+    def mix() -> DataFrame:
+        codes = item_codes if replace_items else item_codes.limit(0)
+        return coded_product_mix(owned, codes, *labels).withColumnRenamed("sld_menu_itm_id", "item")
+
+    extracts = {
+        "sales": run.step("sales", lambda: _partner_sales(owned, code_dictionary(code_values))),
+        "mix": run.step("mix", mix),
+    }
 
-    paths = {"shared": output} | ({"separate": separate_output} if separate_output else {})
-    layout = {"file_format": "text", "partition_by": ["record_type"], "maxRecordsPerFile": 0}
+    def records(folder: str, layout: str) -> DataFrame:
+        belongs = F.col("terr_cd").eqNullSafe(separate_territory) == (folder == "separate")
+        return in_files(_records(extracts[layout].where(belongs), fields[layout]), n_files)
+
+    paths = {"main": output} | ({"separate": separate_output} if separate_output else {})
+    text_form = {"file_format": "csv", "sep": delimiter, "maxRecordsPerFile": 0}
     with ExitStack() as pending:
-        for name, path in paths.items():
+        for folder, path in paths.items():
             staging = pending.enter_context(folders.publishing(spark, path))
-            run.deliver(name, partial(records, name), staging, published_as=path, **layout)
-    delivered = (
-        read_delivery(spark, path).select(F.lit(name).alias("delivery"), "*")
-        for name, path in paths.items()
-    )
-    return reduce(DataFrame.unionByName, delivered)
+            for layout in extracts:
+                build, name = partial(records, folder, layout), f"{folder}_{layout}"
+                published = {"published_as": f"{path}/{layout}"}
+                run.deliver(name, build, f"{staging}/{layout}", **published, **text_form)
+
+    def read_back(folder: str, layout: str) -> DataFrame:
+        path, schema = f"{paths[folder]}/{layout}", records(folder, layout).schema
+        found = read_files(spark, path, "csv", schema, delimiter=delimiter, multi_line=True)
+        return found.select(F.lit(folder).alias("folder"), F.lit(layout).alias("layout"), "*")
+
+    delivered = (read_back(folder, layout) for folder in paths for layout in extracts)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), delivered)

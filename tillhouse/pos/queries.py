@@ -82,15 +82,21 @@ def extract_job_details(spark: SparkSession, data_dir: str) -> DataFrame:
 def partner_layout_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The franchised restaurants' partner records with research fields, territory 902 apart."""
     folder = scratch_path(spark, "partners")
-    return partners.export_for_partners(
+    delivered = partners.export_for_partners(
         *(table.load(spark, data_dir) for table in (HUB, CODE_VALUES, OWNERS, ITEM_CODES)),
         work=f"{folder}/work",
-        output=f"{folder}/shared",
+        output=f"{folder}/main",
         ownership=["FRANCHISE"],
         research=True,
         separate_territory="902",
         separate_output=f"{folder}/separate",
     )
+    return delivered.select(
+        *("folder", "layout", "terr_cd", "gbal_lcat_id_nu", "pos_busn_dt"),
+        *("pos_ord_key_id", "area_code", "delivery_code", "item", "quantity"),
+        F.col("net_amount").cast("double"),
+        "pos_trn_strt_ts",
+    )
 
 
 def order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse import folders
+from tillhouse.functions.text import column
 
 log = logging.getLogger(__name__)
 
@@ -18,6 +19,8 @@ _EXACT_CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 
 def save(
     rows: DataFrame,
@@ -39,7 +42,10 @@ def save(
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("n_rows"))
     with folders.publishing(rows.sparkSession, path, replace=replace) as staging:
-        counted.write.save(staging, file_format, partitionBy=list(partition_by) or None, **options)
+        if file_format == "text":
+            _write_text(counted, staging, list(partition_by), options)
+        else:
+            counted.write.save(staging, file_format, None, list(partition_by) or None, **options)
         n_rows = written.get["n_rows"]
         if skip_empty and n_rows == 0:
             raise folders.NothingToPublish
@@ -47,6 +53,38 @@ def save(
     return n_rows
 
 
+def _write_text(lines: DataFrame, staging: str, levels: list[str], options: dict) -> None:
+    """Write text files from which every line comes back as it is.
+
+    Readers take a U+FEFF at the start of a file for a byte order mark, and drop it. So a file whose
+    first line begins with that character is given a real mark before it.
+    """
+    name = lines.drop(*levels).columns[0]
+    text, row_id = column(name), F.monotonically_increasing_id()
+    at_risk = text.startswith(_BYTE_ORDER_MARK)
+
+    def protected(rows: DataFrame, begins_file: Column) -> DataFrame:
+        marked = F.concat(F.lit(_BYTE_ORDER_MARK), text)
+        return rows.withColumn(name, F.when(begins_file & at_risk, marked).otherwise(text))
+
+    def write(rows: DataFrame) -> None:
+        layout = options | {"partitionBy": levels or None, "maxRecordsPerFile": 0}
+        rows.write.save(staging, "text", "overwrite", **layout)
+
+    if not levels:
+        write(protected(lines, row_id % 2**33 == 0))
+        return
+    # Finding the first line of each folder's file takes a shuffle, which is seldom needed.
+    seen, task = Observation(), F.spark_partition_id()
+    write(lines.observe(seen, F.count_if(at_risk).alias("n_at_risk"), F.max(task).alias("task")))
+    if seen.get["n_at_risk"]:
+        n_tasks = seen.get["task"] + 1
+        numbered = lines.withColumns({"_task": task % n_tasks, "_row": row_id})
+        place = F.row_number().over(Window.partitionBy("_task", *levels).orderBy("_row"))
+        marked = protected(numbered.repartitionById(n_tasks, "_task"), place == 1)
+        write(marked.sortWithinPartitions(*levels, "_row").drop("_task", "_row"))
+
+
 def store(rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), **options) -> DataFrame:
     """Save the rows as Parquet and return the stored table."""
     save(rows, path, partition_by=partition_by, **options)

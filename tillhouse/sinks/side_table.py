@@ -7,13 +7,18 @@ current one. A batch sees one whole edition, and Spark decides anew whether to b
 """
 
 from dataclasses import dataclass
-from hashlib import sha256
+from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
 from tillhouse.sinks.files import save
+from tillhouse.sources.folder_tables import FolderTable
+
+# Keeps a stream that has just listed the editions from undoing a publisher's newer pointer.
+_pointing = Lock()
 
 
 @dataclass(frozen=True)
@@ -42,38 +47,23 @@ class SideTable:
 
     def follow(self, at_most: float = float("inf")) -> None:
         """Point the catalog at the newest stored edition, or the newest up to a number."""
-        edition = max((number for number in self._editions() if number <= at_most), default=0)
-        folders.create(self.spark, self._folder(edition))
-        location = {"location": self._location(self._folder(edition))}
-        partition = "PARTITION (slot = 'current')"
-        for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
-            self.spark.sql(f"ALTER TABLE {self._registered()} {change} LOCATION :location", location)
+        with _pointing:
+            edition = max((number for number in self._editions() if number <= at_most), default=0)
+            folders.create(self.spark, self._folder(edition))
+            self._pointer.point_at(self._folder(edition))
 
     def live(self) -> DataFrame:
         """The rows and `edition` of whichever edition is current when a batch is planned."""
-        return self._current().where(F.col("is_label").isNull()).drop("is_label")
+        return self._pointer.read().where(F.col("is_label").isNull()).drop("is_label")
 
     def live_edition(self) -> Column:
         """The number of that edition; null before the first."""
-        return self._current().where("is_label").agg(F.max("edition")).scalar()
-
-    def _current(self) -> DataFrame:
-        return self.spark.table(self._registered()).where("slot = 'current'").drop("slot")
-
-    def _registered(self) -> str:
-        """The catalog's name for this table. It is external, so dropping it deletes nothing."""
-        location = self._location(self.path)
-        name = f"tillhouse_side_{sha256(location.encode()).hexdigest()[:16]}"
-        if not self.spark.catalog.tableExists(name):
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema}, is_label boolean, edition int, slot string) "
-                "USING parquet PARTITIONED BY (slot) LOCATION :location",
-                {"location": location},
-            )
-        return name
-
-    def _location(self, path: str) -> str:
-        return folders.qualified(self.spark, path, escaped=False)
+        return self._pointer.read().where("is_label").agg(F.max("edition")).scalar()
+
+    @cached_property
+    def _pointer(self) -> FolderTable:
+        schema = f"{self.schema}, is_label boolean, edition int"
+        return FolderTable.create(self.spark, self.path, schema, shared=True)
 
     def _editions(self) -> list[int]:
         return [no for no in folders.numbers(self.spark, self.path, "edition-") if no > 0]

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
-from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.placement import materialize
 from tillhouse.session import tuned
 from tillhouse.sinks.batch_table import MergeRule
-from tillhouse.sinks.files import save
+from tillhouse.sources.folder_tables import FolderTable, catalog_name
 
 # A shard is compacted when its later parts are this many, or this large beside its first part.
 _MAX_LATER_PARTS = 32
@@ -27,7 +26,8 @@ class UpsertTable:
 
     Every write is one folder, published whole, with a part for each shard that it touches:
     `N-load/shard=K` adds to shard K, and `N-compacted/shard=K` replaces all its earlier parts.
-    Each part holds a key at most once. Choose the shards so that one is some tens of GB.
+    Each part holds a key at most once. The shards are Spark's own buckets, and a join reads each
+    in one task, so choose them so that one is a few GB.
     """
 
     spark: SparkSession
@@ -39,7 +39,7 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame) -> None:
         """Add a load, and compact those of its shards that have gathered enough since last time."""
-        folders.pin_settings(self.spark, self.path, {"n_shards": self.n_shards})
+        folders.pin_settings(self.spark, self.path, {"n_buckets": self.n_shards})
         touched = folders.entries(self.spark, self._write(rows, "load"))
         parts = self._parts()
         self._compact(parts[shard] for shard in touched if self._is_due(parts[shard]))
@@ -51,21 +51,21 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The table as it is now. Rows that no later load names are scanned and never shuffled.
 
-        When the later keys are too many to broadcast, that holds for the untouched shards.
+        The later keys are broadcast if they are few. Otherwise they alone are shuffled, each to the
+        task that scans its shard.
         """
         shards = self._parts().values()
         settled = self._scan(parts[0] for parts in shards if len(parts) == 1)
         touched = [parts for parts in shards if len(parts) > 1]
         if not touched:
             return settled
-        first = self._scan(parts[0] for parts in touched)
+        first = self._scan_as_buckets([parts[0] for parts in touched])
         later = self._scan(part for parts in touched for part in parts[1:])
         keys = list(self.keys)
         named = materialize(later.select(keys).hint("rebalance"))
-        if fits_broadcast(named):
-            settled = settled.unionByName(first.join(named, keys, "left_anti"))
-            first = first.join(named, keys, "left_semi")
-        return settled.unionByName(self.merge_rule(later.unionByName(first)))
+        unchanged, outdated = (first.join(named, keys, how) for how in ("left_anti", "left_semi"))
+        merged = self.merge_rule(later.unionByName(outdated))
+        return settled.unionByName(unchanged).unionByName(merged)
 
     def _parts(self) -> dict[str, list[str]]:
         """The folders that make up each shard, oldest first."""
@@ -96,9 +96,26 @@ class UpsertTable:
         # partitions, each partition lies within one shard and becomes one file.
         wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         with tuned(self.spark, {"spark.sql.shuffle.partitions": wanted + -wanted % self.n_shards}):
-            merged = self.merge_rule(rows).withColumn("shard", shard)
-            save(merged, folder, partition_by=["shard"], replace=False, skip_empty=True)
+            self._save_as_buckets(self.merge_rule(rows).withColumn("shard", shard), folder)
         return folder
 
+    def _save_as_buckets(self, rows: DataFrame, folder: str) -> None:
+        """Spark writes buckets only through the catalog. The entry is external, and goes again."""
+        with folders.publishing(self.spark, folder, replace=False) as staging:
+            name = catalog_name()
+            writer = rows.write.partitionBy("shard").bucketBy(self.n_shards, *self.keys)
+            writer.saveAsTable(name, "parquet", path=staging)
+            self.spark.sql(f"DROP TABLE {name}")
+            if not folders.entries(self.spark, staging):
+                raise folders.NothingToPublish
+
+    def _scan_as_buckets(self, parts: Sequence[str]) -> DataFrame:
+        """One part of each shard as a bucketed table, which Spark joins by key without a shuffle."""
+        n_shards = folders.pinned_settings(self.spark, self.path)["n_buckets"]
+        buckets = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {n_shards} BUCKETS"
+        table = FolderTable.create(self.spark, self.path, self.schema, buckets)
+        table.add(parts)
+        return table.read()
+
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*parts)

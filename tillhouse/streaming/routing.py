@@ -1,19 +1,24 @@
 """Jobs that pass messages on: filtered, relayed to another topic or archived as text."""
 
+import logging
 from collections.abc import Sequence
 from typing import Annotated
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillhouse import folders
 from tillhouse.functions.text import ascii_upper, single_line
 from tillhouse.sinks import topics
+from tillhouse.sinks.files import save_text
 from tillhouse.sources.messages import KAFKA, MESSAGE_LOG, Messages
 from tillhouse.sources.text_files import read_partitioned_text
 from tillhouse.streaming.hashtags import StatusMessages
-from tillhouse.streaming.jobs import StreamJob, counted, into_files
+from tillhouse.streaming.jobs import StreamJob, into_files
 from tillhouse.streaming.staff import StaffMessages
 
+log = logging.getLogger(__name__)
+
 WEB_LOG = Messages(("weblog",))
 ALL_TOPICS = Messages()
 LogMessages = Annotated[DataFrame, WEB_LOG]
@@ -75,10 +80,23 @@ def relay(
 def archive(messages: AnyMessages, folder: str) -> StreamJob:
     """Keep each payload as a line of text in its topic's folder, exactly once.
 
-    Each batch adds files of its own. Read through Spark, the archive shows only finished batches.
+    Each batch adds a folder of its own to each of its topics, and that folder appears whole.
     """
     spark, path = messages.sparkSession, f"{folder}/archive"
-    with_payload = counted(messages).where(F.col("payload").isNotNull())
-    lines = with_payload.select(single_line("payload").alias("value"), "topic")
-    writer = lines.writeStream.format("text").partitionBy("topic").option("path", path)
-    return StreamJob(writer, folder, lambda: read_partitioned_text(spark, path, "topic"))
+    folders.create(spark, path)
+
+    def file_away(batch: DataFrame, number: int) -> None:
+        # This folder stays, emptied, to tell a replay that the batch's files were written.
+        written = f"{folder}/written/{number}"
+        if not folders.exists(spark, written):
+            received = Observation()
+            lines = batch.observe(received, F.count("*").alias("n")).dropna(subset="payload")
+            save_text(lines, single_line("payload"), written, partition_by=["topic"])
+            log.info("batch %d: %d messages", number, received.get["n"])
+        for topic in folders.entries(spark, written):
+            folders.rename(spark, f"{written}/{topic}", f"{path}/{topic}/batch={number}")
+
+    def archived() -> DataFrame:
+        return read_partitioned_text(spark, path, "topic").drop("batch")
+
+    return StreamJob(messages.writeStream.foreachBatch(file_away), folder, archived)

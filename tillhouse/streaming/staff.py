@@ -49,11 +49,16 @@ def _to_table(table: BatchTable, rejects: str) -> Output:
 
 
 def _to_store(table: BatchTable, connector: str, options: Mapping[str, str]) -> Output:
+    def upsert(employees: DataFrame) -> None:
+        keyed_store.upsert(employees.select(*EMPLOYEE_MESSAGE.fields), ["empid"], connector, options)
+
+    # Writing no rows creates a missing table, so that it can be queried before the first batch.
+    upsert(table.read().limit(0))
+
     def mirror(_batch: DataFrame, number: int) -> None:
         # Taken from the table, so that a message out of order cannot overwrite a newer value.
         in_batch = table.read_batches(since=number).select("empid")
-        changed = table.read(lambda rows: rows.join(in_batch, "empid", "left_semi"))
-        keyed_store.upsert(changed.select(*EMPLOYEE_MESSAGE.fields), ["empid"], connector, options)
+        upsert(table.read(lambda rows: rows.join(in_batch, "empid", "left_semi")))
 
     return mirror
 
