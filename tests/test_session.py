@@ -1,12 +1,10 @@
-import pytest
+from tests.support import rows_of
+from tillhouse.session import with_settings
 
-from tillhouse.session import tuned
 
-
-def test_tuning_is_undone_even_after_a_failure(spark):
+def test_a_job_s_own_settings_never_reach_the_shared_session(spark, many_partitions):
     before = spark.conf.getAll
-    settings = {"spark.sql.shuffle.partitions": 3, "spark.sql.codegen.maxFields": 7}
-    with pytest.raises(RuntimeError, match="made-up"), tuned(spark, settings):
-        assert spark.conf.get("spark.sql.codegen.maxFields") == "7"
-        raise RuntimeError("made-up failure")
+    rows = with_settings(spark.range(10), {"spark.sql.shuffle.partitions": 3})
+    distinct = rows.selectExpr("id % 5").distinct()
+    assert distinct.rdd.getNumPartitions() == 3 and len(rows_of(distinct)) == 5
     assert spark.conf.getAll == before

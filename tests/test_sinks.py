@@ -119,7 +119,7 @@ def test_a_correction_shuffles_and_rewrites_no_other_rows(spark, tmp_path, versi
     assert rows_of(current) == expected and shuffled_rows(current) == 2
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     current = versions.read()
-    assert rows_of(current) == expected and shuffled_rows(current) < 5500
+    assert rows_of(current) == expected and shuffled_rows(current) <= 4
 
     versions.compact()
     written = set(data_files(tmp_path)) - before
@@ -127,6 +127,19 @@ def test_a_correction_shuffles_and_rewrites_no_other_rows(spark, tmp_path, versi
     assert rows_of(versions.read()) == expected and "Exchange" not in physical_plan(versions.read())
 
 
+def test_a_load_into_every_shard_is_read_without_moving_stored_rows(spark, versions, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    tables = spark.catalog.listTables()
+    versions.merge(spark.range(0, 21_000, 10).withColumn("version", F.lit(2)))
+    current = versions.read()
+    stored, corrected = dict.fromkeys(range(20_000), 1), dict.fromkeys(range(0, 21_000, 10), 2)
+    assert rows_of(current) == sorted((stored | corrected).items())
+    # The load's keys for two joins, its rows, and the versions that they replace.
+    assert shuffled_rows(current) <= 4 * len(corrected)
+    assert "SortMergeJoin" not in physical_plan(current)
+    assert spark.catalog.listTables() == tables
+
+
 def test_a_shard_is_compacted_when_its_parts_pile_up(spark, tmp_path, versions, monkeypatch):
     monkeypatch.setattr(upsert_table, "_MAX_LATER_PARTS", 2)
     with pytest.raises(Exception, match="made-up failure"):

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import AMOUNT, INTEGER, NumberFormat
 from tillhouse.functions.times import duration_text
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.pos.codes import code_dictionary, dictionary_key, with_code
 from tillhouse.pos.tables import (
@@ -29,7 +28,7 @@ from tillhouse.pos.tables import (
     sale_lines,
     seconds,
 )
-from tillhouse.session import tuned
+from tillhouse.session import with_settings
 
 OFFER_MART_VIEW = "offer_mart"
 
@@ -216,8 +215,7 @@ def approx_distinct_orders(hub: Hub, precision: int = 15) -> DataFrame:
         estimate("cust_id").alias("approx_customers"),
     )
     # Beyond 128 groups in a task, Spark would sort the rows instead of keeping their sketches.
-    with tuned(hub.sparkSession, {_SKETCHES_PER_TASK: 2048}):
-        return materialize(estimates)
+    return with_settings(estimates, {_SKETCHES_PER_TASK: 2048})
 
 
 def duration_breakdown(hub: Hub) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse import folders
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, Hub
-from tillhouse.session import tuned
 from tillhouse.sinks.files import balanced, save, set_aside
 from tillhouse.sinks.partitioned_table import PartitionedTable
 from tillhouse.sinks.upsert_table import UpsertTable
@@ -133,15 +132,11 @@ def merge_load(
     The first load fixes `n_shards`.
     """
     has_key = F.col("pos_ord_key_id").isNotNull() & F.col("pos_itm_line_seq_nu").isNotNull()
-    # Lets Spark test the key on column batches instead of first assembling every wide row.
-    with tuned(hub.sparkSession, {"spark.sql.codegen.maxFields": len(HUB_COLUMNS)}):
-        set_aside(hub.where(~has_key), f"{rejects}/load={folders.unique_name()}", "hub rows")
+    set_aside(hub.where(~has_key), f"{rejects}/load={folders.unique_name()}", "hub rows")
     current = current_hub(hub.sparkSession, table, n_shards)
-    # Short batches of so many columns stay in the processor's cache while they become rows.
-    with tuned(hub.sparkSession, {"spark.sql.parquet.columnarReaderBatchSize": 512}):
-        current.merge(latest_lines(hub.where(has_key)))
-        if compact:
-            current.compact()
+    current.merge(hub.where(has_key))
+    if compact:
+        current.compact()
     return current.read()
 
 

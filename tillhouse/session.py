@@ -1,9 +1,9 @@
 """The Spark session and its settings."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime settings that suit the jobs. A value set by the cluster or the user always wins.
 PREFERRED_SETTINGS = {
@@ -27,17 +27,19 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return spark
 
 
-@contextmanager
-def tuned(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Change settings that affect only speed, for the actions inside the block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def session_with(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A copy of the session with some other settings, which jobs that run beside it never see."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
+        own.conf.set(key, value)
+    return own
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same rows in a `session_with` these settings. Their files are still read as before."""
+    return from_plan(session_with(rows.sparkSession, settings), rows._jdf.logicalPlan())
+
+
+def from_plan(spark: SparkSession, plan: JavaObject) -> DataFrame:
+    datasets = spark._jvm.org.apache.spark.sql.classic.Dataset
+    return DataFrame(datasets.ofRows(spark._jsparkSession, plan), spark)

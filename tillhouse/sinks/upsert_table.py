@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.placement import materialize
-from tillhouse.session import tuned
+from tillhouse.session import with_settings
 from tillhouse.sinks.batch_table import MergeRule
 from tillhouse.sources.folder_tables import FolderTable, catalog_name
 
@@ -19,6 +20,8 @@ _MAX_LATER_SHARE = 0.25
 # Below this size a shard is cheaper to merge on reading than to rewrite after every load.
 _LEAST_BYTES_TO_COMPACT = 2**24
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -63,6 +66,9 @@ class UpsertTable:
         later = self._scan(part for parts in touched for part in parts[1:])
         keys = list(self.keys)
         named = materialize(later.select(keys).hint("rebalance"))
+        if not fits_broadcast(named):
+            # Spares the stored rows a sort too. Compaction bounds the later keys of a shard.
+            named = named.hint("shuffle_hash")
         unchanged, outdated = (first.join(named, keys, how) for how in ("left_anti", "left_semi"))
         merged = self.merge_rule(later.unionByName(outdated))
         return settled.unionByName(unchanged).unionByName(merged)
@@ -94,9 +100,9 @@ class UpsertTable:
         shard = F.pmod(F.hash(*self.keys), F.lit(self.n_shards))
         # The merge rule's shuffle uses the same hash. With a multiple of the shards as its
         # partitions, each partition lies within one shard and becomes one file.
-        wanted = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        with tuned(self.spark, {"spark.sql.shuffle.partitions": wanted + -wanted % self.n_shards}):
-            self._save_as_buckets(self.merge_rule(rows).withColumn("shard", shard), folder)
+        wanted = int(self.spark.conf.get(_PARTITIONS))
+        aligned = with_settings(rows, {_PARTITIONS: wanted + -wanted % self.n_shards})
+        self._save_as_buckets(self.merge_rule(aligned).withColumn("shard", shard), folder)
         return folder
 
     def _save_as_buckets(self, rows: DataFrame, folder: str) -> None:
@@ -110,12 +116,12 @@ class UpsertTable:
                 raise folders.NothingToPublish
 
     def _scan_as_buckets(self, parts: Sequence[str]) -> DataFrame:
-        """One part of each shard as a bucketed table, which Spark joins by key without a shuffle."""
+        """One part of each shard as a bucketed table, which Spark joins without a shuffle."""
         n_shards = folders.pinned_settings(self.spark, self.path)["n_buckets"]
         buckets = f"CLUSTERED BY ({', '.join(self.keys)}) INTO {n_shards} BUCKETS"
         table = FolderTable.create(self.spark, self.path, self.schema, buckets)
         table.add(parts)
-        return table.read()
+        return table.detach()
 
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*parts)

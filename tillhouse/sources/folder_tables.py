@@ -1,7 +1,7 @@
 """Parquet folders as the partitions of an external table in Spark's catalog.
 
-The catalog tells Spark two things that a plain read cannot: that the files are bucketed, and where a
-partition lies at the moment when a plan is made. Dropping such a table deletes nothing.
+The catalog tells Spark two things that a plain read cannot: that the files are bucketed, and where
+a partition lies at the moment when a plan is made. Dropping such a table deletes nothing.
 """
 
 import uuid
@@ -11,11 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import folders
+from tillhouse.session import from_plan
 
 
 def catalog_name(identity: str | None = None) -> str:
     """A table name that is always the same for one identity, and new without one."""
-    return f"tillhouse_{(uuid.uuid5(uuid.NAMESPACE_URL, identity) if identity else uuid.uuid4()).hex}"
+    unique = uuid.uuid5(uuid.NAMESPACE_URL, identity) if identity else uuid.uuid4()
+    return f"tillhouse_{unique.hex}"
 
 
 @dataclass(frozen=True)
@@ -51,6 +53,12 @@ class FolderTable:
         # With a filter on the partitions, Spark takes the table's size from their files.
         return self.spark.table(self.name).where("folder_no >= 0").drop("folder_no")
 
+    def detach(self) -> DataFrame:
+        """List the table's present files for good, and take its entry out of the catalog."""
+        listed = self.read()._jdf.queryExecution().optimizedPlan()
+        self.spark.sql(f"DROP TABLE {self.name}")
+        return from_plan(self.spark, listed)
+
     def _alter(self, change: str, paths: Sequence[str]) -> None:
         locations = [folders.qualified(self.spark, path, escaped=False) for path in paths]
         self.spark.sql(f"ALTER TABLE {self.name} {change}", locations)

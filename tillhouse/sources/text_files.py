@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.placement import materialize
-from tillhouse.session import tuned
+from tillhouse.session import session_with
 from tillhouse.sources.formats import Paths, read_files
 
 
@@ -24,10 +24,9 @@ def split_bytes(spark: SparkSession, paths: Paths, min_splits: int) -> int:
 
 def read_text_in_splits(spark: SparkSession, paths: Paths, min_splits: int) -> DataFrame:
     """`read_text` in at least this many splits, unless files are compressed or have fewer bytes."""
-    # Spark cuts files when it plans the scan, so the scan is planned while the setting holds.
-    with tuned(spark, {"spark.sql.files.maxPartitionBytes": split_bytes(spark, paths, min_splits)}):
-        lines = read_text(spark, paths)._jdf
-        return DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
+    limit = {"spark.sql.files.maxPartitionBytes": split_bytes(spark, paths, min_splits)}
+    # A scan is cut by the settings of the session that opened it, wherever it is used later.
+    return read_text(session_with(spark, limit), paths)
 
 
 def read_whole_files(spark: SparkSession, paths: Paths) -> DataFrame:
