@@ -1,7 +1,9 @@
 import re
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 from hashlib import sha256
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,12 +102,14 @@ def test_the_chain_publishes_nothing_until_a_restart_finishes_it(spark, tmp_path
         run(territories=["903"])
 
 
-@pytest.mark.parametrize("research", [False, True])
-def test_partner_records(spark, tmp_path, research):
+@pytest.fixture
+def export(spark, tmp_path):
+    """Deliver a small hub's company restaurants to `shared`, with territory 902 in `separate`."""
     line = {"sld_menu_itm_id": "7", "pos_itm_tot_qt": "2", "pos_itm_net_tot_am": "1.5"}
+    header = {"pos_tot_net_trn_am": "3", "pos_area_typ_shrt_ds": "till", "pos_trn_strt_ts": "noon"}
     rows = hub_of(
         spark,
-        line | {"pos_tot_net_trn_am": "3", "pos_area_typ_shrt_ds": "till", "pos_itm_sds": "a|b\n"},
+        line | header | {"pos_itm_sds": ' a|b;"c"\r\n'},
         line | {"pos_itm_line_seq_nu": "2", "sld_menu_itm_id": "8"},
         line | {"gbal_lcat_id_nu": "2"},
         line | {"gbal_lcat_id_nu": None},
@@ -114,7 +118,8 @@ def test_partner_records(spark, tmp_path, research):
     )
     owners = [(1, "company"), (1, "company"), (2, "franchise")]
     item_codes = [("840", 7, "X"), ("840", 7, "X"), ("840", 8, "X")]
-    partners.export_for_partners(
+    return partial(
+        partners.export_for_partners,
         rows,
         feed(spark, ["840-AREA-Till|01", "840-KIND-NULL|09"]),
         frame(spark, OWNERS.schema, owners),
@@ -122,20 +127,43 @@ def test_partner_records(spark, tmp_path, research):
         str(tmp_path / "work"),
         str(tmp_path / "shared"),
         ownership=["company"],
-        research=research,
         separate_territory="902",
         separate_output=str(tmp_path / "separate"),
     )
-    assert text_lines(tmp_path / "shared") == [
-        "MIX|840|1|2024-02-29|X|4|3.00" + research * "|a b ||",
-        "SALE|840|1|2024-02-29|o1||01||09|3.00|" + research * "|||",
+
+
+def test_partner_records_follow_the_options_and_replace_earlier_ones(export, tmp_path):
+    def delivered():
+        places = product(("shared", "separate"), ("sales", "mix"))
+        return [text_lines(tmp_path / folder / layout) for folder, layout in places]
+
+    export(research=True)
+    assert delivered() == [
+        ["840|1|2024-02-29|o1|01||3.00|noon"],
+        ["840|1|2024-02-29|X|4|3.00"],
+        ["902|1|2024-02-29|o1||||"],
+        ["902|1|2024-02-29|7|2|1.50"],
     ]
-    assert text_lines(tmp_path / "separate") == [
-        "MIX|902|1|2024-02-29|7|2|1.50" + research * "|||",
-        "SALE|902|1|2024-02-29|o1||||||" + research * "|2||",
+    export(research=False, replace_items=False)
+    assert delivered() == [
+        ["840|1|2024-02-29|o1|01||3.00"],
+        ["840|1|2024-02-29|7|2|1.50", "840|1|2024-02-29|8|2|1.50"],
+        ["902|1|2024-02-29|o1|||"],
+        ["902|1|2024-02-29|7|2|1.50"],
     ]
 
 
+def test_a_partner_chooses_fields_order_and_delimiter(export, tmp_path):
+    layouts = {"sales_fields": ["kind_code", "item_qty"], "mix_fields": ["pos_itm_sds", "item"]}
+    records = export(**layouts, delimiter=";", research=True)
+    assert text_lines(tmp_path / "shared/sales") == ["09;"]
+    assert text_lines(tmp_path / "separate/sales") == [";2"]
+    mix = records.where("layout = 'mix'").select("folder", "pos_itm_sds", "item")
+    assert rows_of(mix) == [("main", ' a|b;"c"\r\n', "X"), ("separate", None, "7")]
+    with pytest.raises(ValueError, match="at most once"):
+        export(sales_fields=["cust_id"])
+
+
 def test_the_owner_chain_publishes_both_extracts_or_neither(spark, tmp_path, monkeypatch):
     rows = hub_of(
         spark,
@@ -184,7 +212,7 @@ def test_a_partner_delivery_restarts_without_the_hub(spark, tmp_path, monkeypatc
         return 1 / 0 if ".separate" in path else save(rows, path, *arguments, **options)
 
     rows = hub_of(spark, {}, {"pos_ord_key_id": "o2"}, {"terr_cd": "902"})
-    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="'separate'"):
+    with monkeypatch.context() as patch, pytest.raises(StepFailed, match="'separate_sales'"):
         patch.setattr(workflow, "save", all_but_separate)
         run(rows)
     assert data_files(tmp_path / "out") == []
@@ -205,22 +233,17 @@ def test_partner_records_account_for_every_sale_and_cent(spark, data_dir):
         data_dir,
     )
     for territory, restaurant, line_no, order_net, line_net in sale_lines.fetchall():
-        place = ("separate" if territory == "902" else "shared", territory, restaurant)
+        place = ("separate" if territory == "902" else "main", territory, restaurant)
         expected[place, "mix net"] += amount(line_net)
         if line_no == "1":
             expected[place, "sales"] += 1
             expected[place, "sales net"] += amount(order_net)
 
     delivered = Counter()
-    for delivery, record_type, record in queries.partner_layout_export(spark, data_dir).collect():
-        fields = record.split("|")
-        assert (fields[0], len(fields)) == (record_type, {"SALE": 14, "MIX": 10}[record_type])
-        place = (delivery, fields[1], fields[2])
-        if record_type == "MIX":
-            delivered[place, "mix net"] += Decimal(fields[6] or 0)
-        else:
-            delivered[place, "sales"] += 1
-            delivered[place, "sales net"] += amount(fields[9])
+    for record in queries.partner_layout_export(spark, data_dir).collect():
+        place = (record.folder, record.terr_cd, record.gbal_lcat_id_nu)
+        delivered[place, f"{record.layout} net"] += Decimal(str(record.net_amount or 0))
+        delivered[place, "sales"] += record.layout == "sales"
     assert expected and delivered == expected
 
 

@@ -169,6 +169,35 @@ SELECT * FROM pos_hub WHERE {_VALID} AND {integer("gbal_lcat_id_nu")} IN (
     SELECT gbal_lcat_id_nu FROM restaurant_owners WHERE ownership = 'FRANCHISE')
 """
 
+_CODED_SALE_LINES = f"""
+SELECT *, (SELECT max(item_code) FROM item_codes AS item
+           WHERE item.terr_cd = owned.terr_cd
+             AND item.sld_menu_itm_id = {integer("owned.sld_menu_itm_id")}) AS item_code
+FROM owned WHERE {_SALE}
+"""
+
+PARTNER_LAYOUT_EXPORT = f"""
+WITH dictionary AS ({CODE_DICTIONARY_LOAD}),
+owned AS ({FRANCHISE_ROWS}),
+records AS (
+    SELECT 'sales' AS layout, terr_cd, gbal_lcat_id_nu, pos_busn_dt, pos_ord_key_id,
+           {_code("AREA", "pos_area_typ_shrt_ds")} AS area_code,
+           {_code("DELIVERY", "pos_prd_dlvr_meth_cd")} AS delivery_code,
+           {_NET}::DOUBLE AS net_amount, pos_trn_strt_ts
+    FROM owned AS sale WHERE {_HEADER}
+    UNION ALL BY NAME
+    SELECT 'mix' AS layout, terr_cd, gbal_lcat_id_nu, pos_busn_dt,
+           coalesce(item_code, sld_menu_itm_id) AS item,
+           sum({integer("pos_itm_tot_qt")})::BIGINT AS quantity,
+           sum({amount("pos_itm_net_tot_am")})::DOUBLE AS net_amount
+    FROM ({_CODED_SALE_LINES}) GROUP BY ALL)
+SELECT if(terr_cd = '902', 'separate', 'main') AS folder, layout, terr_cd, gbal_lcat_id_nu,
+       nullif(pos_busn_dt, '') AS pos_busn_dt, nullif(pos_ord_key_id, '') AS pos_ord_key_id,
+       area_code, delivery_code, nullif(item, '') AS item, quantity, net_amount,
+       nullif(pos_trn_strt_ts, '') AS pos_trn_strt_ts
+FROM records
+"""
+
 EXTRACT_JOB_DETAILS = f"""
 WITH dictionary AS ({CODE_DICTIONARY_LOAD}),
 owned AS ({FRANCHISE_ROWS}),
@@ -176,11 +205,7 @@ sale AS (SELECT * FROM owned WHERE {_HEADER}),
 timed AS (
     SELECT DISTINCT terr_cd, pos_ord_key_id FROM owned
     WHERE pos_ord_key_id IS NOT NULL AND {integer("tot_ord_tm_sc_qt")} >= 0),
-coded AS (
-    SELECT *, (SELECT max(item_code) FROM item_codes AS item
-               WHERE item.terr_cd = owned.terr_cd
-                 AND item.sld_menu_itm_id = {integer("owned.sld_menu_itm_id")}) AS item_code
-    FROM owned WHERE {_SALE}),
+coded AS ({_CODED_SALE_LINES}),
 records(step_name, terr_cd, is_unmatched) AS (
     SELECT 'sales', terr_cd, {_code("AREA", "pos_area_typ_shrt_ds")} IS NULL
         OR {_code("DELIVERY", "pos_prd_dlvr_meth_cd")} IS NULL FROM sale

@@ -121,7 +121,10 @@ def export_for_partners(
     if (separate_territory is None) != (separate_output is None):
         raise ValueError("separate_territory and separate_output must be given together")
     spark = hub.sparkSession
-    fields = {"sales": SALES.layout(sales_fields, research), "mix": MIX.layout(mix_fields, research)}
+    fields = {
+        "sales": SALES.layout(sales_fields, research),
+        "mix": MIX.layout(mix_fields, research),
+    }
     labels = [name for name in MIX.research_fields if name in fields["mix"]]
     settings = {"territories": sorted(territories), "ownership": sorted(ownership)}
     run = Run.start(spark, work, run_id, settings | {"labels": labels, "coded": replace_items})
