@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse import folders
-from tillhouse.operators.user_rules import Batches, map_groups
+from tillhouse.operators.user_rules import Batches, Columns, groups_of, map_partitions
+from tillhouse.session import session_with
 from tillhouse.sinks.files import save
 from tillhouse.sources.formats import AnyTable
 
@@ -31,6 +32,12 @@ log = logging.getLogger(__name__)
 
 _PART = "_delivery_part"
 
+# With these, a task reads one whole file, so a stored part reaches its writer without a shuffle.
+_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 2**40,
+    "spark.sql.files.openCostInBytes": 2**40,
+}
+
 
 @dataclass(frozen=True)
 class Part:
@@ -95,11 +102,26 @@ class FolderWriter(PartWriter):
 
 
 def _stored_parts(rows: DataFrame, path: str) -> DataFrame:
-    """The rows as the delivery's first attempt stored them, a part for each of their partitions."""
-    spark, numbered = rows.sparkSession, rows.withColumn(_PART, F.spark_partition_id())
-    if not folders.exists(spark, path):
-        save(numbered, path, replace=False)
-    return spark.read.schema(numbered.schema).parquet(path)
+    """The rows as the delivery's first attempt stored them: a file, or part, for each partition."""
+    if not folders.exists(rows.sparkSession, path):
+        save(rows, path, replace=False, maxRecordsPerFile=0)
+    stored = session_with(rows.sparkSession, _FILE_PER_TASK).read.schema(rows.schema).parquet(path)
+    number = F.regexp_extract(stored.metadataColumn("_metadata").file_name, "^part-([0-9]+)", 1)
+    return stored.withColumn(_PART, number.cast("int"))
+
+
+def _hand_over(batches: Batches, writer: PartWriter) -> int:
+    """Write and commit one part, unless the target has it already; return its number of rows."""
+    n_rows = 0
+    with closing(writer):
+        is_due = not writer.is_committed()
+        for batch in batches:
+            n_rows += len(batch)
+            if is_due:
+                writer.write(batch.drop_columns(_PART))
+        if is_due:
+            writer.commit()
+    return n_rows
 
 
 def deliver(
@@ -124,21 +146,13 @@ def deliver(
     if folders.exists(spark, f"{folder}/receipt.json"):
         return folders.read_note(spark, f"{folder}/receipt.json")["n_rows"]
 
-    def hand_over(key: tuple, batches: Batches) -> Iterator[tuple]:
-        n_rows = 0
-        with closing(open_writer(Part(target, name, *key))) as writer:
-            is_due = not writer.is_committed()
-            for batch in batches:
-                n_rows += len(batch)
-                if is_due:
-                    writer.write(batch.drop_columns(_PART))
-            if is_due:
-                writer.commit()
-        yield (n_rows,)
+    def hand_over(batches: Batches) -> Iterator[Columns]:
+        for (number,), part in groups_of(batches, [_PART]):
+            yield {"n_rows": [_hand_over(part, open_writer(Part(target, name, number)))]}
 
     parts = _stored_parts(rows, f"{folder}/rows")
     for attempt in range(1, n_attempts + 1):
-        receipts = map_groups(parts, [_PART], (), hand_over, "n_rows bigint")
+        receipts = map_partitions(parts, hand_over, "n_rows bigint")
         try:
             n_rows = receipts.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
             break
