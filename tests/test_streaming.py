@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.streams import NOON, forget_last_commit
 from tests.support import arrow_table, assert_matches_sql, data_files, feed, rows_of, write_files
 from tillhouse.sinks.keyed_store import KEYED_FOLDER, read_connector
 from tillhouse.sources.messages import MESSAGE_LOG
@@ -21,8 +22,7 @@ from tillhouse.streaming import (
     web_traffic,
     word_counts,
 )
-
-NOON = datetime(2024, 3, 1, 12)
+from tillhouse.transfer.databases import query_source
 
 
 def deliver(
@@ -36,14 +36,6 @@ def deliver(
     return str(log)
 
 
-def forget_last_commit(folder: Path) -> None:
-    """Leave the checkpoint as a crash would: the last batch written but not yet acknowledged."""
-    commits = folder / "checkpoint" / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -230,3 +222,11 @@ def test_published_messages_reach_a_consumer_and_its_store(spark, tmp_path):
     assert len(published) == 3000
     assert {"|".join(map(str, row)) for row in employees} == set(latest.values())
     assert rows_of(spark.read.parquet(store)) == employees
+
+
+def test_the_keyed_store_answers_sql_before_the_first_message(spark, tmp_path):
+    (tmp_path / "log").mkdir()
+    store = KEYED_FOLDER, {"path": str(tmp_path / "store")}
+    staff.fan_out(staff.STAFF.read(spark, f"{tmp_path}/log"), f"{tmp_path}/job", *store).run()
+    found = query_source(spark, *store, "SELECT empid, salary FROM employees", view="employees")
+    assert found.dtypes == [("empid", "bigint"), ("salary", "bigint")] and found.collect() == []

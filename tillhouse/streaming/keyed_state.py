@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.times import epoch_micros, from_epoch_micros
 from tillhouse.streaming.jobs import stored_state
@@ -25,6 +26,7 @@ from tillhouse.workers import prepare_workers
 
 _SECOND = 1_000_000
 _GROUPS_PER_PARTITION = 4
+_EVENTS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -32,7 +34,7 @@ class StateRule:
     """How a key's state, a tuple of the columns in `schema`, follows from its events.
 
     Attributes:
-        update: Takes the state, None at first, and the next event as a tuple; returns the new state.
+        update: Takes the state, None at first, and the next event; returns the new state.
         merge: Takes the states of two consecutive stretches of events, and returns that of both.
             With it a key sends the state store one row per second at most. Without it, all of a
             key's events of one batch must fit in a worker's memory.
@@ -52,14 +54,19 @@ class StateRule:
         return content if state is None else self.merge(state, content)
 
 
-def _stretches(rule: StateRule, events: pa.Table) -> pa.Table:
-    """One row for each key and second of these events."""
+def _in_order(events: pa.Table) -> Iterator[tuple]:
+    """The key, second, time and values of each event. Few are Python objects at any moment."""
     ties = [name for name in events.column_names if name.startswith("tie_")]
     events = events.sort_by([(name, "ascending") for name in ("key", "time", *ties)])
-    values = zip(*(field.to_pylist() for field in events["event"].flatten()))
-    rows = zip(*(events[name].to_pylist() for name in ("key", "second", "time")), values)
+    for some in events.to_batches(_EVENTS_AT_ONCE):
+        values = zip(*(field.to_pylist() for field in some["event"].flatten()))
+        yield from zip(*(some[name].to_pylist() for name in ("key", "second", "time")), values)
+
+
+def _stretches(rule: StateRule, events: pa.Table) -> pa.Table:
+    """One row for each key and second of these events."""
     found = []
-    for (key, _), stretch in groupby(rows, itemgetter(0, 1)):
+    for (key, _), stretch in groupby(_in_order(events), itemgetter(0, 1)):
         _, _, times, in_order = zip(*stretch)
         found.append((key, times[0], times[-1], rule.condensed(in_order)))
     kinds = events["key"].type, pa.int64(), pa.int64(), pa.binary()
@@ -67,7 +74,12 @@ def _stretches(rule: StateRule, events: pa.Table) -> pa.Table:
 
 
 def _advance(
-    rule: StateRule, quiet: int, key: tuple, arrived: Iterator[pd.DataFrame], stored: GroupState
+    rule: StateRule,
+    quiet: int,
+    names: list[str],
+    key: tuple,
+    arrived: Iterator[pd.DataFrame],
+    stored: GroupState,
 ) -> Iterator[pd.DataFrame]:
     """Apply one key's stretches of a batch, or its timeout; yield the states that have ended."""
     if stored.hasTimedOut:
@@ -87,16 +99,16 @@ def _advance(
         stored.update((since, until, *state))
         stored.setTimeoutTimestamp(max((until + quiet) // 1000, stored.getCurrentWatermarkMs(), 1))
     if ended:
-        yield pd.DataFrame(ended, dtype=object)
+        yield pd.DataFrame(ended, columns=names, dtype=object)
 
 
 @dataclass(frozen=True)
 class KeyedState:
-    """The states of a stream's keys, as rows of the key, `first_ts`, `last_ts` and the rule's columns.
+    """The states of a stream's keys: the key, `first_ts`, `last_ts` and the rule's columns.
 
-    Events reach the rule by rising `time` and then by the `order` columns, as tuples of the `values`
-    columns. Batches should come in that order too. An event that comes late is never dropped: it
-    joins its key's open state, or starts one. Events must have a time.
+    Events reach the rule by rising `time` and then by the `order` columns, as tuples of the
+    `values` columns. Batches should come in that order too. An event that comes late is never
+    dropped: it joins its key's open state, or starts one. Events must have a time.
     """
 
     events: DataFrame
@@ -130,11 +142,13 @@ class KeyedState:
         # once it has been taken from the clock, the clock is blanked.
         timed = stretches.withColumn("clock", F.timestamp_micros("until"))
         timed = timed.withWatermark("clock", "0 seconds")
-        blank = F.lit(None).cast("timestamp").alias("clock", metadata=timed.schema["clock"].metadata)
+        marking = timed.schema["clock"].metadata
+        blank = F.lit(None).cast("timestamp").alias("clock", metadata=marking)
         state_schema = f"since bigint, until bigint, {rule.schema}"
+        result = StructType.fromDDL(f"{self._key_field}, {state_schema}")
         ended = (timed.select(*stretches.columns, blank).groupBy("key")).applyInPandasWithState(
-            partial(_advance, rule, self.quiet_seconds * _SECOND),
-            f"{self._key_field}, {state_schema}",
+            partial(_advance, rule, self.quiet_seconds * _SECOND, result.names),
+            result,
             state_schema,
             "append",
             GroupStateTimeout.EventTimeTimeout,

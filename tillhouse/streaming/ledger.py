@@ -1,8 +1,8 @@
 """A stored ledger of a consumer's runs, batches and idle spells.
 
-A `StreamingQueryListener` enters how long each batch took and when the consumer was idle. Its events
-come after the fact and are lost in a crash, so a batch's own figures are entered by the batch,
-before Spark acknowledges it. That is why the ledger's totals always agree with the message log.
+A `StreamingQueryListener` enters how long each batch took and when the consumer was idle. Its
+events come after the fact and are lost in a crash, so a batch's own figures are entered by the
+batch, before Spark acknowledges it. That is why the ledger's totals always agree with the log.
 """
 
 from threading import Event

@@ -50,7 +50,8 @@ def _to_table(table: BatchTable, rejects: str) -> Output:
 
 def _to_store(table: BatchTable, connector: str, options: Mapping[str, str]) -> Output:
     def upsert(employees: DataFrame) -> None:
-        keyed_store.upsert(employees.select(*EMPLOYEE_MESSAGE.fields), ["empid"], connector, options)
+        rows = employees.select(*EMPLOYEE_MESSAGE.fields)
+        keyed_store.upsert(rows, ["empid"], connector, options)
 
     # Writing no rows creates a missing table, so that it can be queried before the first batch.
     upsert(table.read().limit(0))

@@ -93,6 +93,6 @@ def follow_clients(
 
 
 def client_visits(messages: LogMessages, folder: str, pause_seconds: int = 60) -> StreamJob:
-    """Deliver each web client's visit once it has gone quiet: requests, bytes and runs of errors."""
+    """Deliver each web client's visit once it is over: requests, bytes and runs of errors."""
     job = follow_clients(messages, folder, VISIT_RULE, pause_seconds)
     return job.showing(lambda visits: visits.drop("errors_at_start", "errors_at_end"))

@@ -25,8 +25,8 @@ def is_access_line() -> Column:
 
 
 def access_fields() -> dict[str, Column]:
-    """The `client`, `request` line, `status` and `n_bytes` of a `payload` that is an access line."""
-    client, request, status, size = (F.regexp_extract("payload", _REQUEST, no) for no in range(1, 5))
+    """The `client`, `request` line, `status` and `n_bytes` of an access line in `payload`."""
+    client, request, status, size = (F.regexp_extract("payload", _REQUEST, n) for n in range(1, 5))
     n_bytes = F.replace(size, F.lit("-"), F.lit("0")).cast("bigint")
     return {"client": client, "request": request, "status": status.cast("int"), "n_bytes": n_bytes}
 
