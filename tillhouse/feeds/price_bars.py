@@ -72,7 +72,8 @@ def _dated_quotes(lines: DataFrame, rejects: str | None) -> DataFrame:
     day = parse_day_month_year(F.trim("quote_date"))
     quotes = with_computed_once(COMPLETE_QUOTE.parse(lines), "day", day)
     is_dated = F.nvl(F.year("day") >= FIRST_YEAR, F.lit(False))
-    undated = quotes.where(~is_dated).select(*lines.columns, F.lit("malformed date").alias("reason"))
+    reason = F.lit("malformed date").alias("reason")
+    undated = quotes.where(~is_dated).select(*lines.columns, reason)
     set_aside(COMPLETE_QUOTE.rejected(lines).unionByName(undated), rejects, "quote lines")
 
     cents = {name: (F.col(name) * 100).cast("bigint") for name in ("open", "close", "high", "low")}
@@ -97,7 +98,8 @@ def store_quote_summaries(quotes: QuoteLines, table: str, rejects: str | None =
 
     Lines that are not a complete quote with a real date from 1900 on go to `rejects`.
     """
-    summaries = PRICE_BAR.summarize(_dated_quotes(quotes, rejects), ["drop_date", "symbol", "period"])
+    keys = ["drop_date", "symbol", "period"]
+    summaries = PRICE_BAR.summarize(_dated_quotes(quotes, rejects), keys)
     _summary_table(quotes.sparkSession, table).replace(summaries)
 
 

@@ -170,11 +170,13 @@ class Aggregator:
                 owners = np.cumsum(turns == 0) - 1
                 values = zero.take(np.zeros(owners[-1] + 1, int))
                 for turn in range(turns.max() + 1):
-                    values = _applied(add, values, owners[turns == turn], batch.filter(turns == turn))
+                    is_due = turns == turn
+                    values = _applied(add, values, owners[is_due], batch.filter(is_due))
                 yield _side_by_side(batch.select(keys).filter(turns == 0), values)
 
         return _fold(rows, keys, summaries, summary, self.merge, held_bytes)
 
     def combine(self, summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Merge summaries, such as stored ones, into one per key of a coarser level."""
-        return reduce_by_key(summaries.select(*keys, *as_struct(self.schema).names), keys, self.merge)
+        columns = *keys, *as_struct(self.schema).names
+        return reduce_by_key(summaries.select(*columns), keys, self.merge)

@@ -11,6 +11,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +47,9 @@ def key_numbers(keys: pa.RecordBatch) -> np.ndarray:
     """Number the distinct rows from 0 as they first appear. Null is a value, as in a group-by."""
     numbers = np.zeros(len(keys), np.int64)
     for column in keys.columns:
+        if pa.types.is_floating(column.type):
+            # Spark knows one zero and one NaN, where Arrow tells their bit patterns apart.
+            column = pc.if_else(pc.is_nan(column), np.nan, pc.add(column, 0.0))
         codes = column.dictionary_encode(null_encoding="encode")
         combined = numbers * len(codes.dictionary) + codes.indices.to_numpy()
         numbers = pa.array(combined).dictionary_encode().indices.to_numpy().astype(np.int64)
@@ -73,8 +77,8 @@ def groups_of(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Ba
         group, last_key = (0, ()), None
         for batch in batches:
             own = batch.select(keys)
-            numbers = key_numbers(pa.concat_batches([own[:1] if last_key is None else last_key, own]))
-            begins = np.diff(numbers) != 0
+            before = own[:1] if last_key is None else last_key
+            begins = np.diff(key_numbers(pa.concat_batches([before, own]))) != 0
             begins[0] |= last_key is None
             starts = np.union1d([0], np.flatnonzero(begins)).tolist()
             for start, end, key in zip(starts, [*starts[1:], None], own.take(starts).to_pylist()):
@@ -100,7 +104,8 @@ def map_groups(
     result = StructType([*rows.select(keys).schema, *as_struct(schema)])
 
     def run(batches: Batches) -> Iterator[Columns]:
-        found = ((*key, *row) for key, group in groups_of(batches, keys) for row in rule(key, group))
+        groups = groups_of(batches, keys)
+        found = ((*key, *row) for key, group in groups for row in rule(key, group))
         while some := list(islice(found, _RESULT_ROWS)):
             yield dict(zip(result.names, zip(*some), strict=True))
 

@@ -11,7 +11,9 @@ from tillhouse.functions.numbers import is_finite
 from tillhouse.operators.user_rules import Batches, Columns, map_groups, map_partitions
 from tillhouse.shop.tables import Bids
 
-_OUTCOME = "n_bids bigint, n_accepted bigint, n_lead_changes bigint, winner string, winning_bid double"
+_OUTCOME = (
+    "n_bids bigint, n_accepted bigint, n_lead_changes bigint, winner string, winning_bid double"
+)
 
 
 def without_hopeless_bids(batches: Batches) -> Iterator[Columns]:

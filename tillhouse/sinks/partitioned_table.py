@@ -33,7 +33,7 @@ class PartitionedTable:
     levels: Sequence[str]
 
     def replace(self, rows: DataFrame, load_no: int | None = None) -> int:
-        """Put the rows in the place of the partitions that they belong to; return the load's number.
+        """Put the rows in the place of their partitions, and return the load's number.
 
         Numbers must rise, and by default do so by one. A load under the number of a finished one is
         a repetition, and changes nothing.

@@ -31,8 +31,8 @@ def read_input_format(
 
     `input_format` is a class of Hadoop's `mapreduce` interface; its own need no package. `options`
     are Hadoop settings for this read alone. The files are cut into at least `min_splits` splits, a
-    single one too, unless they are compressed or have fewer bytes. The types are bigint, int, string
-    or binary, as the format's keys and values require.
+    single one too, unless they are compressed or have fewer bytes. The types are bigint, int,
+    string or binary, as the format's keys and values require.
     """
     settings = spark._jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
     defaults = {
