@@ -1,3 +1,6 @@
+from itertools import compress
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +9,7 @@ from tests.llm.corpus import ODD_ROWS, corpus, edited, prose
 from tests.llm.test_bpe import library_ids
 from tests.llm.test_quality import graded_text
 from tests.support import frame, rows_of
+from tillhouse.llm import quality
 from tillhouse.llm.queries import WORD_TOKENIZER
 from tillhouse.llm.tables import BENCHMARK, CORPUS, LABELS
 from tillhouse.plans.workflow import job_details
@@ -59,3 +63,13 @@ def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, name, stage):
     if name != "quality_classifier":
         assert len(ids) == len(ODD_ROWS) - 3 * (name == "minhash_near_dedup")
     assert stage(spark, documents.limit(0), corpus_dir).collect() == []
+
+
+def test_the_first_stage_keeps_just_the_odd_rows_that_are_graded_good(spark, corpus_dir):
+    documents = corpus(spark, [*ODD_ROWS, *[(None, graded_text(seed)) for seed in (0, 1, 2, 2)]])
+    ratings = quality.grades_from_labels(LABELS.load(spark, corpus_dir))
+    model = quality.train_quality_model(CORPUS.load(spark, corpus_dir), ratings)
+    rows = rows_of(documents.select("doc_id", "text"))
+    _, tails = model.predict(pa.array([text or "" for _, text in rows]), quality.GOOD)
+    kept = corpus_pipeline.keep_good_documents(spark, documents, corpus_dir)
+    assert rows_of(kept.select("doc_id", "text")) == list(compress(rows, tails >= 0.5)) != rows

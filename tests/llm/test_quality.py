@@ -1,5 +1,9 @@
+import math
 import os
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +54,59 @@ def test_the_fit_recovers_weights_and_ordered_thresholds():
     draw = np.random.default_rng(1)
     features, weights, thresholds = draw.normal(size=(20_000, 2)), [2, -1], [-2, 0, 0.5, 3]
     levels = np.searchsorted(thresholds, features @ weights + draw.logistic(size=len(features)))
-    fitted = ordinal.fit_cumulative_link([dense_rows(features)], levels, np.full(2, 3.0), 100)
+    fitted = ordinal.fit_cumulative_link([dense_rows(features)], levels, 5, np.full(2, 3.0), 100)
     assert np.concatenate(fitted) == pytest.approx(weights + thresholds, abs=0.1)
 
 
+def test_the_sparse_fit_equals_newton_s_method_on_dense_rows():
+    draw = np.random.default_rng(3)
+    features = draw.normal(size=(120, 4)) * (draw.random((120, 4)) < 0.5)
+    levels = np.searchsorted([-1, 1], features @ [2, -1, 0, 1] + draw.logistic(size=120))
+    spreads = np.array([0.5, 1, 2, 4])
+
+    def loss(point):
+        weights, thresholds = np.split(point, [4])
+        total = np.sum((weights / spreads) ** 2) / 2
+        for score, level in zip(features @ weights, levels):
+            tails = [1, *(1 / (1 + math.exp(cut - score)) for cut in thresholds), 0]
+            total -= math.log(tails[level] - tails[level + 1])
+        return total
+
+    def slopes(function, point):
+        return np.array([function(point + h) - function(point - h) for h in np.eye(6) / 1e4]) / 2e-4
+
+    point = np.array([0, 0, 0, 0, -1.0, 1])
+    for _ in range(7):
+        point -= np.linalg.solve(slopes(lambda at: slopes(loss, at), point), slopes(loss, point))
+    rows, columns = np.nonzero(features)
+    sparse = ordinal.SparseRows(columns, features[rows, columns], rows.searchsorted(range(121)))
+    fitted = ordinal.fit_cumulative_link([sparse], levels, 3, spreads, 100)
+    assert np.concatenate(fitted) == pytest.approx(point, abs=0.01)
+
+
+def plain_features(text: str) -> Counter:
+    words = re.findall("[a-z0-9]+", text.lower())
+    shapes = re.sub("[0-9]", "0", re.sub("[A-Z]", "A", re.sub("[a-z]", "a", text)))
+    counts = Counter(words)
+    counts.update(pair for pair in pairwise(shapes) if pair != ("a", "a"))
+    counts.update((size, word[:size]) for size in (4, 6) for word in words if len(word) > size)
+    values = Counter({key: math.sqrt(n / max(len(words), 1)) for key, n in counts.items()})
+    triples = list(zip(words, words[1:], words[2:]))
+    values[10 * (len(triples) - len(set(triples))) // max(len(triples), 1)] = 1
+    return values
+
+
+def test_hashed_features_have_the_inner_products_of_plain_ones():
+    texts = ["", "?!", "Buy NOW, buy now, buy now 1000x", "understand understood under", "Under 9"]
+    texts += [prose(seed, 25) for seed in range(4)]
+    found, hashed = quality.text_features(pa.array(texts)), np.zeros((len(texts), 2**20))
+    for row, (start, end) in zip(hashed, pairwise(found.bounds)):
+        row[found.columns[start:end]] = found.values[start:end]
+    plain = list(map(plain_features, texts))
+    products = [[sum(a[key] * b[key] for key in a) for b in plain] for a in plain]
+    assert hashed @ hashed.T == pytest.approx(np.array(products), rel=1e-5)
+
+
 def test_calibration_makes_probabilities_hold_for_new_rows():
     """One telling feature among more noisy ones than there are rows to learn from."""
     draw = np.random.default_rng(2)
@@ -62,14 +115,14 @@ def test_calibration_makes_probabilities_hold_for_new_rows():
     parts, folds = list(map(dense_rows, np.split(features[:200], 4))), np.arange(200) // 50
 
     def fit(parts, levels):
-        return ordinal.fit_cumulative_link(parts, levels, np.full(300, 3.0), 100)
+        return ordinal.fit_cumulative_link(parts, levels, 3, np.full(300, 3.0), 100)
 
     def loss_on_new_rows(weights, thresholds):
         top = ordinal.sigmoid(features[200:] @ weights - thresholds[-1])
         return -np.log(np.where(levels[200:] == 2, top, 1 - top)).mean()
 
     plain = fit(parts, levels[:200])
-    calibrated = ordinal.fit_calibrated(fit, parts, levels[:200], folds, 200)
+    calibrated = ordinal.fit_calibrated(fit, parts, levels[:200], folds)
     assert loss_on_new_rows(*calibrated) < 0.8 * loss_on_new_rows(*plain)
     assert np.diff(calibrated[1]) > 0
 
@@ -126,6 +179,25 @@ def test_the_sample_keeps_its_bounds(spark, bound):
     assert len(quality.train_quality_model(documents, ratings, max_steps=1, **bound).grades) == 10
 
 
+def test_ratings_without_documents_leave_the_model_unchanged(spark, model):
+    documents = corpus(spark, [(seed, graded_text(seed)) for seed in range(300)])
+    ratings = spark.range(10 * quality.MAX_EXAMPLES).selectExpr("id doc_id", "int(id % 3) grade")
+    trained = quality.train_quality_model(documents, ratings)
+    assert np.allclose(trained.weights, model.weights)
+    assert np.allclose(trained.thresholds, model.thresholds)
+
+
+@pytest.mark.parametrize("rare", [-1, 1, 3], ids=["lowest", "middle", "highest"])
+def test_a_grade_given_only_once_gets_its_threshold(spark, rare):
+    seeds = [seed for seed in range(150) if seed % 3 != quality.TOXIC]
+    documents = corpus(spark, [(seed, graded_text(seed)) for seed in [*seeds, 1]])
+    ratings = frame(spark, RATINGS, [*((seed, seed % 3) for seed in seeds), (1, rare)])
+    trained = quality.train_quality_model(documents, ratings)
+    assert trained.grades.tolist() == sorted([0, 2, rare]) and np.diff(trained.thresholds) > 0
+    _, (junk, good) = trained.predict(pa.array(map(graded_text, [300, 302])), quality.GOOD)
+    assert junk < 0.5 < good
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
     documents = CORPUS.load(spark, data_dir)

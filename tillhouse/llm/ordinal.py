@@ -9,6 +9,7 @@ order and no grade gets a negative probability.
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import compress
 
 import numpy as np
@@ -19,6 +20,8 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _SCALE_SPREAD = 3.0
 _CALIBRATION_STEPS = 100
+# Keeps the loss finite where a trial step makes two thresholds meet.
+_LEAST_GAP = 1e-30
 
 
 @dataclass(frozen=True)
@@ -88,14 +91,15 @@ def negative_log_likelihood(
         scores = np.concatenate([part.times(weights) for part in parts])
         cuts = np.concatenate([[-np.inf], _thresholds(steps), [np.inf]])
         below, above = cuts[levels] - scores, cuts[levels + 1] - scores
-        between = -np.expm1(below - above)
+        between = np.maximum(-np.expm1(below - above), _LEAST_GAP)
         loss = (np.logaddexp(0, below) + np.logaddexp(0, -above) - np.log(between)).sum()
 
         by_below, by_above = sigmoid(below) + 1 / between - 1, 1 - sigmoid(-above) - 1 / between
         by_weight = np.zeros_like(weights)
         for part, factors in zip(parts, by_part(-(by_below + by_above), parts)):
             part.add_to(by_weight, factors.astype(weights.dtype))
-        by_cut = np.bincount(np.append(levels, levels + 1), np.append(by_below, by_above))[1:-1]
+        sides = np.append(levels, levels + 1)
+        by_cut = np.bincount(sides, np.append(by_below, by_above), len(cuts))[1:-1]
         by_step = np.cumsum(by_cut[::-1])[::-1] * np.append(1, sigmoid(steps[1:]))
         gradient = np.append(by_weight * spreads + scaled, by_step)
         return (loss + scaled @ scaled / 2) / len(levels), gradient / len(levels)
@@ -104,14 +108,14 @@ def negative_log_likelihood(
 
 
 def fit_cumulative_link(
-    parts: list[SparseRows], levels: np.ndarray, spreads: np.ndarray, max_steps: int
+    parts: list[SparseRows], levels: np.ndarray, n_levels: int, spreads: np.ndarray, max_steps: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds for rows with levels from 0 on, each level present.
+    """The weights, and a threshold between any two of the levels from 0 on, present or not.
 
     Each weight has a normal prior with its spread as the standard deviation.
     """
     objective = negative_log_likelihood(parts, levels, spreads)
-    point = _minimize(objective, np.zeros(len(spreads) + levels.max()), max_steps)
+    point = _minimize(objective, np.zeros(len(spreads) + n_levels - 1), max_steps)
     scaled, steps = np.split(point, [len(spreads)])
     return scaled * spreads, _thresholds(steps)
 
@@ -121,29 +125,28 @@ def fit_calibrated(
     parts: list[SparseRows],
     levels: np.ndarray,
     folds: np.ndarray,
-    min_held_out: int,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Fit the weights on all rows, but their scale and the thresholds on scores of unseen rows.
 
     With more features than rows, a fit sets the grades of its own rows much further apart than
-    those of new ones, and thresholds placed by the former favour the commonest grade. So one fold
-    after another is scored by a fit without it, until `min_held_out` rows or all have a score.
-    `folds` has each row's fold, and no part spans two. If a fold that is due holds all rows of some
-    level, the plain fit stands.
+    those of new ones, and thresholds placed by the former favour the commonest grade. So every fold
+    is scored by a fit without it, which takes two folds at least. `folds` has each row's fold, and
+    no part spans two.
     """
     weights, thresholds = fit(parts, levels)
+    if folds.min() == folds.max():
+        return weights, thresholds
+    # Fits are lined up by their mean threshold. One with few rows on a side is too loose to count.
+    below = np.cumsum(np.bincount(levels))[:-1]
+    centre = partial(np.average, weights=np.minimum(below, len(levels) - below))
+
     part_folds = np.array([each[0] for each in by_part(folds, parts)])
-    scores, scored = np.zeros(len(levels)), np.zeros(len(levels), bool)
+    scores = np.zeros(len(levels))
     for fold in np.unique(folds):
-        if len(np.unique(levels[folds != fold])) <= levels.max():
-            return weights, thresholds
         without, cuts = fit(list(compress(parts, part_folds != fold)), levels[folds != fold])
         unseen = [part.times(without) for part in compress(parts, part_folds == fold)]
-        scores[folds == fold] = np.concatenate(unseen) - cuts.mean()
-        scored |= folds == fold
-        if scored.sum() >= min_held_out:
-            break
-    rows = SparseRows(np.zeros(scored.sum(), int), scores[scored], np.arange(scored.sum() + 1))
-    spread = np.array([_SCALE_SPREAD])
-    (scale,), cuts = fit_cumulative_link([rows], levels[scored], spread, _CALIBRATION_STEPS)
-    return scale * weights, cuts + scale * thresholds.mean()
+        scores[folds == fold] = np.concatenate(unseen) - centre(cuts)
+    rows = SparseRows(np.zeros(len(scores), int), scores, np.arange(len(scores) + 1))
+    n_levels, spread = len(thresholds) + 1, np.array([_SCALE_SPREAD])
+    (scale,), cuts = fit_cumulative_link([rows], levels, n_levels, spread, _CALIBRATION_STEPS)
+    return scale * weights, cuts + scale * centre(thresholds)

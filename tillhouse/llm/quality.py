@@ -26,7 +26,6 @@ from tillhouse.operators.placement import materialize
 JUNK, TOXIC, GOOD = 0, 1, 2
 MAX_EXAMPLES = 12_000
 MAX_EXAMPLE_FEATURES = 16_000_000
-MIN_HELD_OUT = 2_000
 
 _FEATURE_BITS = 20
 _PREFIX_BYTES = (4, 6)
@@ -124,7 +123,8 @@ def _examples(
 ) -> pa.Table:
     """Fold by fold, the grades and features of a sample drawn by a hash of the id."""
     ratings = ratings.select("doc_id", "grade", F.xxhash64("doc_id").alias("draw")).dropna()
-    drawn = ratings.distinct().orderBy("draw", "grade").limit(max_examples)
+    usable = ratings.join(documents.select("doc_id"), "doc_id", "semi").distinct()
+    drawn = usable.orderBy("draw", "grade").limit(max_examples)
     rated = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     schema = "columns binary, values binary"
     examples = materialize(map_texts(rated, _packed_features, schema, ["draw", "grade"]).distinct())
@@ -164,6 +164,7 @@ def _prior_spreads(parts: list[SparseRows], levels: np.ndarray, n_columns: int)
     for part, part_levels in zip(parts, by_part(levels, parts)):
         cells = part_levels[owners(part.bounds)] * n_columns + part.columns
         np.add.at(present.ravel(), cells, np.float32(1))
+    present = present[np.unique(levels)]
     # The square root of a count has a standard error of about one half.
     roots, margin, totals = np.sqrt(present), _STANDARD_ERRORS / 2, present.sum(axis=1)[:, None]
     at_least = (np.maximum(roots - margin, 0) ** 2 / totals).max(axis=0)
@@ -177,17 +178,17 @@ def train_quality_model(
     max_examples: int = MAX_EXAMPLES,
     max_features: int = MAX_EXAMPLE_FEATURES,
     max_steps: int = 60,
-    min_held_out: int = MIN_HELD_OUT,
 ) -> QualityModel:
     """Fit the model on the documents that have a whole-number `grade` in `ratings`.
 
     The sample holds at most `max_examples` ratings, and fewer if their documents have more than
-    `max_features` features together (8 bytes each). Ratings with a null id or grade are ignored, a
-    repeated one counts once, and a document with two grades teaches both. With a single grade the
-    model gives that grade to everything, and with none it gives `GOOD`.
+    `max_features` features together (8 bytes each). Ratings without a document or a grade are
+    ignored, a repeated one counts once, and a document with two grades teaches both. However rare
+    a grade is in the sample, it gets its threshold. With a single grade the model gives that grade
+    to everything, and with none it gives `GOOD`.
 
-    The thresholds are placed by cross-validation over at least `min_held_out` of the examples, or
-    all if there are fewer, so that the probabilities hold for new documents.
+    The thresholds are placed by cross-validation over the whole sample, so that the probabilities
+    hold for new documents.
     """
     examples = _examples(documents, ratings, max_examples, max_features)
     grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
@@ -199,10 +200,9 @@ def train_quality_model(
 
     def fit(parts: list[SparseRows], levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         spreads = _prior_spreads(parts, levels, is_used.sum())
-        return fit_cumulative_link(parts, levels, spreads, max_steps)
+        return fit_cumulative_link(parts, levels, len(grades), spreads, max_steps)
 
-    folds = examples["fold"].to_numpy()
-    weights[is_used], thresholds = fit_calibrated(fit, parts, levels, folds, min_held_out)
+    weights[is_used], thresholds = fit_calibrated(fit, parts, levels, examples["fold"].to_numpy())
     return QualityModel(grades, weights, thresholds)
 
 
