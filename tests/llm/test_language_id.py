@@ -1,4 +1,7 @@
+import re
 import zlib
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +40,44 @@ def test_the_whole_text_decides(filters):
     assert (names[0].as_py(), scores[0]) == ("l3", pytest.approx(0.75, abs=0.02))
 
 
+def ngrams(text: str) -> list[bytes]:
+    spaced = " ".join(["", *re.findall(r"[^\W\d_]+", text.casefold()), ""]).encode()
+    return [spaced[at : at + size] for size in (3, 5) for at in range(len(spaced) - size + 1)]
+
+
+@pytest.mark.parametrize(("max_bytes", "tolerance"), [(2**20, 0.01), (2**12, 0.12)])
+def test_the_filters_agree_with_exact_sets_of_all_ngrams(spark, max_bytes, tolerance):
+    def mixed(seed: int, n_words: int) -> str:
+        return prose(seed, n_words, 4 * SYLLABLES[f"l{seed % 3}"] + SYLLABLES[f"l{seed % 3 + 1}"])
+
+    rows = [(no, f"{mixed(no, 3000 - 500 * no)}, Ünique{'xyz'[no]}!", f"l{no}") for no in range(3)]
+    counts = [Counter(ngrams(text)) for _, text, _ in rows]
+    shares = [Counter(dict(zip(c, np.array([*c.values()]) / c.total()))) for c in counts]
+
+    def exact_rates(text: str, own: Counter) -> list[float]:
+        needed = ((gram, max(1e-3, *(each[gram] / 5 for each in shares))) for gram in ngrams(text))
+        return np.mean([(own[gram] > 0, own[gram] >= least) for gram, least in needed], axis=0)
+
+    texts = [text for _, text, _ in rows] + [mixed(seed, 300) for seed in range(3, 9)]
+    exact = np.array([[exact_rates(text, own) for own in shares] for text in texts])
+    learned = language_id.learn_languages(corpus(spark, rows), 1e-3, max_bytes)
+    assert learned.languages == ["l0", "l1", "l2"] and learned.masks.nbytes <= max_bytes
+    assert (learned.hit_rates(pa.array(texts)) >= exact - 1e-12).all()
+    assert learned.shares(pa.array(texts)).argmax(1).tolist() == exact.mean(2).argmax(1).tolist()
+    weights = 1 - learned.false_positive_rates.max(axis=0)
+    expected = np.average(exact, axis=2, weights=weights)
+    assert learned.shares(pa.array(texts)) == pytest.approx(expected, abs=tolerance)
+
+
+def test_hundreds_of_languages_are_told_apart(spark):
+    words = ["".join(letters) for letters in product("abcdefghi", repeat=3)]
+    learned = language_id.learn_languages(corpus(spark, [(0, word, word) for word in words]))
+    assert learned.predict(pa.array(words))[0].to_pylist() == words
+
+
 def test_false_positives_of_a_crowded_filter_are_taken_off():
-    masks = (np.random.default_rng(0).random((1, 2**20)) < 0.8).astype(np.uint8)
-    crowded = language_id.LanguageFilters(["noise"], masks, np.array([0.8**3]))
+    masks = 3 * (np.random.default_rng(0).random((1, 2**20)) < 0.8).astype(np.uint8)
+    crowded = language_id.LanguageFilters.of(["noise"], masks)
     assert crowded.shares(pa.array([prose(1, 5000, sum(SYLLABLES.values(), []))])).max() < 0.05
 
 

@@ -1,13 +1,13 @@
 """Language identification by bit-sliced Bloom filters of byte n-grams.
 
-Each language has a Bloom filter of its typical n-grams. The filters are stored side by side, one
-bit per language in every cell, so three lookups give the mask of all languages that have an
-n-gram. A text's masks are counted per language, the counts are corrected for each filter's false
-positives, and the largest share wins.
-
-An n-gram is typical of a language if it has at least `min_share` of the language's n-grams, which
-bounds a filter's load at any corpus size, and is not much rarer there than in another language,
-which keeps quotations from teaching every language everything.
+Each language has a Bloom filter of all its n-grams. The filters are stored side by side, a bit for
+each in every cell, so three lookups give the mask of all languages that have an n-gram. A text's
+masks are counted per language, the counts are corrected for each filter's false positives, and the
+largest share wins.
+
+In a large corpus, quotations and wrong labels put nearly every n-gram into every language. So each
+language has a second bit, for the n-grams that are typical of it: frequent there, and not much
+rarer than in any other language. A typical n-gram counts twice.
 """
 
 from collections import defaultdict
@@ -29,11 +29,12 @@ from tillhouse.llm.words import eight_byte_view, plain_words
 from tillhouse.operators.placement import materialize
 
 UNDETERMINED = "und"
-MIN_SHARE = 1e-5
-MAX_LANGUAGES = 512
+TYPICAL_SHARE = 1e-5
+MAX_FILTER_BYTES = 32 * 2**20
 
 _GRAM_BYTES = (3, 5)
-_CELL_BITS = 20
+_CELLS_PER_GRAM = 12
+_LEAST_CELLS = 2**10
 _N_PROBES = 3
 _LEAST_OF_BEST_SHARE = 0.2
 _WAITING_GRAMS = 2**21
@@ -54,33 +55,55 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams, owners(bounds_of(counts))
 
 
-def _cells(grams: np.ndarray) -> Iterator[np.ndarray]:
+def _cells(grams: np.ndarray, n_cells: int) -> Iterator[np.ndarray]:
+    """The cells of each probe, by double hashing. Their number is a power of two."""
     hashes = mix(grams).view(np.int64)
-    return ((hashes >> (probe * _CELL_BITS)) & (2**_CELL_BITS - 1) for probe in range(_N_PROBES))
+    step = hashes >> 32 | 1
+    return ((hashes + probe * step) & (n_cells - 1) for probe in range(_N_PROBES))
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit b of `masks[s, cell]` belongs to language 8s + b. Languages with more text come first."""
+    """Bit b of `masks[s, cell]` belongs to filter 8s + b.
+
+    Language n has all its n-grams in filter 2n, and the typical ones in filter 2n + 1 too.
+    Languages with more text come first.
+    """
 
     languages: list[str]
     masks: np.ndarray
     false_positive_rates: np.ndarray
 
-    def shares(self, texts: pa.Array) -> np.ndarray:
-        """For each text and language, the estimated share of its n-grams that the language has."""
+    @classmethod
+    def of(cls, languages: list[str], masks: np.ndarray) -> "LanguageFilters":
+        n_set = [np.count_nonzero(row & (1 << bit)) for row in masks for bit in range(8)]
+        loads = np.array(n_set[: 2 * len(languages)]).reshape(-1, 2) / masks.shape[1]
+        return cls(languages, masks, loads**_N_PROBES)
+
+    def hit_rates(self, texts: pa.Array) -> np.ndarray:
+        """By text, language and filter: the share of the text's n-grams that the filter accepts."""
         n_texts = len(texts)
         hits, totals = np.zeros((n_texts, len(self.masks), 8)), np.zeros(n_texts)
         bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
         for grams, rows in _ngrams(texts):
             totals += np.bincount(rows, minlength=n_texts)
-            cells = list(_cells(grams))
+            cells = list(_cells(grams, self.masks.shape[1]))
             for number, masks in enumerate(self.masks):
                 found = np.bitwise_and.reduce([masks[probe] for probe in cells])
                 histogram = np.bincount(256 * rows + found, minlength=256 * n_texts)
                 hits[:, number] += histogram.reshape(n_texts, 256).astype(float) @ bits
-        raw = hits.reshape(n_texts, -1)[:, : len(self.languages)] / np.maximum(totals, 1)[:, None]
-        return np.clip((raw - self.false_positive_rates) / (1 - self.false_positive_rates), 0, 1)
+        by_language = hits.reshape(n_texts, 4 * len(self.masks), 2)[:, : len(self.languages)]
+        return by_language / np.maximum(totals, 1)[:, None, None]
+
+    def shares(self, texts: pa.Array) -> np.ndarray:
+        """For each text and language, the mean of its two hit rates without the false positives.
+
+        The fuller a kind of filter gets, the less it can tell, and the less it counts.
+        """
+        rates = self.false_positive_rates
+        room = np.maximum(1 - rates, np.finfo(float).eps)
+        corrected = np.clip((self.hit_rates(texts) - rates) / room, 0, 1)
+        return np.average(corrected, axis=2, weights=room.min(axis=0, initial=1))
 
     def predict(self, texts: pa.Array) -> Columns:
         has_letter = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False)
@@ -114,38 +137,56 @@ def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     yield from combined()
 
 
-def _filter_of(typical: pa.Table) -> pa.Table:
-    bits = np.zeros(2**_CELL_BITS, bool)
-    for cells in _cells(typical["gram"].to_numpy()):
-        bits[cells] = True
-    return pa.table({"lang": typical["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _filled_masks(entries: DataFrame, n_bytes: int, n_cells: int) -> np.ndarray:
+    """Put each `gram` into its `filter`. Tasks fill bitmaps of their own, which Spark then ORs."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        masks = np.zeros(n_bytes * n_cells, np.uint8)
+        for batch in batches:
+            rows, bits = np.divmod(batch["filter"].to_numpy(), 8)
+            for cells in _cells(batch["gram"].to_numpy(), n_cells):
+                np.bitwise_or.at(masks, rows * n_cells + cells, (1 << bits).astype(np.uint8))
+        places = np.flatnonzero(masks.view(np.int64))
+        yield places, masks.view(np.int64)[places]
+
+    bitmaps = map_slices(entries, fill, "place int, bits bigint")
+    merged = bitmaps.groupBy("place").agg(F.bit_or("bits").alias("bits")).toArrow()
+    masks = np.zeros(n_bytes * n_cells, np.uint8)
+    masks.view(np.int64)[merged["place"].to_numpy()] = merged["bits"].to_numpy()
+    return masks.reshape(n_bytes, n_cells)
 
 
-def learn_languages(documents: DataFrame, min_share: float = MIN_SHARE) -> LanguageFilters:
-    """Build the filters from the `text` and `lang` of all documents whose `lang` is not null."""
+def learn_languages(
+    documents: DataFrame,
+    typical_share: float = TYPICAL_SHARE,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+) -> LanguageFilters:
+    """Build the filters from the `text` and `lang` of all documents whose `lang` is not null.
+
+    Every n-gram is inserted. The filters are sized for the n-grams of the richest language, up to
+    `max_filter_bytes` in all; beyond that, false positives grow and are corrected for. To be
+    typical, an n-gram needs `typical_share` of its language's text.
+    """
     labelled = documents.where(F.isnotnull("lang")).select("lang", whole_text())
     counts = map_slices(labelled, _gram_counts, "lang string, gram bigint, n bigint")
     counts = materialize(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
-    by_size = totals.orderBy(F.desc("total"), "lang").take(MAX_LANGUAGES + 1)
-    if len(by_size) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
+    sizes = counts.groupBy("lang").agg(F.sum("n").alias("total"), F.count("*").alias("n_grams"))
+    most_languages = 4 * (max_filter_bytes // _LEAST_CELLS)
+    sizes = sizes.orderBy(F.desc("total"), "lang").limit(most_languages + 1).toArrow()
+    if len(sizes) > most_languages:
+        raise ValueError(f"max_filter_bytes leaves room for only {most_languages} languages")
+    n_bytes = max(-(-len(sizes) // 4), 1)
+    wanted = _CELLS_PER_GRAM * max(sizes["n_grams"].to_pylist(), default=0) + _LEAST_CELLS
+    n_cells = 2 ** (min(2 * wanted, max_filter_bytes // n_bytes).bit_length() - 1)
+
+    numbered = sizes.append_column("filter", pa.array(2 * np.arange(len(sizes))))
+    known = counts.join(F.broadcast(documents.sparkSession.createDataFrame(numbered)), "lang")
     share = F.col("n") / F.col("total")
-    frequent = counts.join(F.broadcast(totals), "lang").where(share >= min_share)
-    rated = frequent.withColumn("best", F.max(share).over(Window.partitionBy("gram")))
-    typical = rated.where(share >= _LEAST_OF_BEST_SHARE * F.col("best")).select("lang", "gram")
-    # A language has at most 1 / min_share typical n-grams.
-    filters = typical.groupBy("lang").applyInArrow(_filter_of, "lang string, bits binary")
-
-    languages = [row.lang for row in by_size]
-    masks = np.zeros((-(-len(languages) // 8), 2**_CELL_BITS), np.uint8)
-    loads = np.zeros(len(languages))
-    for language, packed in filters.collect():
-        number, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
-        masks[number // 8] |= bits << (number % 8)
-        loads[number] = bits.mean()
-    return LanguageFilters(languages, masks, loads**_N_PROBES)
+    best = F.max(share).over(Window.partitionBy("gram"))
+    frequent = known.where(share >= typical_share).withColumn("best", best)
+    typical = frequent.where(share >= _LEAST_OF_BEST_SHARE * F.col("best"))
+    entries = known.select("gram", "filter").union(typical.select("gram", F.col("filter") + 1))
+    return LanguageFilters.of(sizes["lang"].to_pylist(), _filled_masks(entries, n_bytes, n_cells))
 
 
 def predict_languages(
