@@ -2,6 +2,9 @@
 
 Each test gives the chance that a truly random token of the same length and alphabet would look at
 least this orderly. Words, names, paths and counters get tiny values; keys do not.
+
+The general tests notice any kind of order, but need long tokens. One more looks only for the order
+that written names have, in the classes of neighbouring characters, and sees it in short ones too.
 """
 
 import math
@@ -12,6 +15,38 @@ from functools import cached_property
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
+import numpy as np
+
+# Rough chances, in names and words, that a character of a row's class is followed by one of a
+# column's. The shapes are capitals, small letters, digits and separators.
+_SHAPES = ascii_uppercase, ascii_lowercase, digits, "+/-_"
+_NEXT_SHAPE = (
+    (0.33, 0.60, 0.02, 0.05),
+    (0.10, 0.84, 0.01, 0.05),
+    (0.20, 0.10, 0.55, 0.15),
+    (0.25, 0.60, 0.10, 0.05),
+)
+# The sounds are vowels, and common, less common and rare consonants.
+_SOUNDS = "aeiou", "cdlnrst", "bfghmpvy", "jkqwxz"
+_NEXT_SOUND = (
+    (0.13, 0.64, 0.19, 0.04),
+    (0.52, 0.34, 0.12, 0.02),
+    (0.54, 0.34, 0.11, 0.01),
+    (0.52, 0.31, 0.15, 0.02),
+)
+
+
+def _chance_in_a_name(symbol: str, following: str) -> float:
+    def class_of(character: str, classes: Sequence[str]) -> int:
+        return next((no for no, members in enumerate(classes) if character in members), 1)
+
+    shape = class_of(following, _SHAPES)
+    chance = _NEXT_SHAPE[class_of(symbol, _SHAPES)][shape]
+    if not following.isalpha():
+        return chance / len(_SHAPES[shape])
+    sound = class_of(following.lower(), _SOUNDS)
+    return chance * _NEXT_SOUND[class_of(symbol.lower(), _SOUNDS)][sound] / len(_SOUNDS[sound])
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -25,6 +60,17 @@ class Encoding:
     def values(self) -> dict[str, int]:
         return {symbol: value for value, symbol in enumerate("".join(self.groups))}
 
+    @cached_property
+    def name_scores(self) -> np.ndarray:
+        """How much each two neighbouring values speak for a name.
+
+        Over a random token they add up to 0, with a variance of 1 for each pair.
+        """
+        scores = np.log([[_chance_in_a_name(a, b) for b in self.values] for a in self.values])
+        scores -= scores.mean()
+        overlap = np.mean(scores.mean(axis=0) * scores.mean(axis=1))
+        return scores / math.sqrt(scores.var() + 2 * overlap)
+
 
 # Narrowest first. Without a digit, any word in one case would pass for base32 or base36.
 ENCODINGS = (
@@ -93,8 +139,14 @@ def serial_correlation_test(values: Sequence[int]) -> float:
     return chi_squared_tail(length * (correlation + 1 / length) ** 2, 1)
 
 
+def class_serial_test(values: Sequence[int], encoding: Encoding) -> float:
+    """Names have runs of one case, and vowels in turn with common consonants. Keys do not."""
+    total = encoding.name_scores[values[:-1], values[1:]].sum()
+    return math.erfc(total / math.sqrt(2 * (len(values) - 1))) / 2
+
+
 def randomness(token: str, encoding: Encoding) -> float:
-    """The battery's p-value: its tests combined by Fisher's method."""
+    """The battery's p-value. Fisher's method joins the general tests, and Tippett's the last."""
     values = [encoding.values[symbol] for symbol in token]
     chances = [
         *uniformity_tests(token, encoding),
@@ -103,7 +155,9 @@ def randomness(token: str, encoding: Encoding) -> float:
     ]
     if not min(chances):
         return 0.0
-    return chi_squared_tail(-2 * sum(map(math.log, chances)), 2 * len(chances))
+    general = chi_squared_tail(-2 * sum(map(math.log, chances)), 2 * len(chances))
+    least = min(general, class_serial_test(values, encoding))
+    return least * (2 - least)
 
 
 def discovery_cutoff(counts: Mapping[float, int], rate: float) -> float:

@@ -4,7 +4,8 @@ Every long token is put through the battery in `randomness`. A token is dismisse
 discovers order in it, and reported otherwise. A false discovery is therefore a real key that gets
 away, and the Benjamini-Hochberg procedure limits their share among the dismissed tokens. The
 battery's power grows with length, so each encoding and length band has a cutoff of its own, drawn
-from all tokens of the corpus.
+from all tokens of the corpus. Where keys far outnumber names that procedure would dismiss nothing,
+so no cutoff is below `LEAST_CUTOFF`, which costs one key in 200.
 
 The corpus is scanned twice. Only a histogram of p-values is shuffled.
 """
@@ -34,6 +35,7 @@ KNOWN_FORMS = {
     "hex": (r"([0-9a-f]{24,})", 24),
 }
 DISCOVERY_RATE = 0.02
+LEAST_CUTOFF = 0.005
 
 # Below 16 characters the battery has too little to tell keys from words and names.
 _LONG_TOKEN = r"([A-Za-z0-9+/_-]{16,})={0,2}"
@@ -130,7 +132,7 @@ def secret_spans(texts: pa.Array, cutoffs: Cutoffs) -> list[list[Span]]:
             if len(match[1]) >= least:
                 found[row].append(Span(kind, *match.span(), match.start(1)))
     for row, start, end, encoding, band, p_value in _candidates(texts):
-        if p_value > max(cutoffs.get((encoding, band), 0.0), _rounded_up(0.0)):
+        if p_value > max(cutoffs.get((encoding, band), 0.0), _rounded_up(LEAST_CUTOFF)):
             found[row].append(Span(f"random_{encoding}", start, end, start))
     return [list(_without_repeats(spans)) for spans in found]
 
