@@ -1,11 +1,13 @@
 import random
+import re
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, corpus, prose
+from tests.llm.corpus import ODD_ROWS, corpus, edited, prose
 from tests.support import assert_matches_sql, frame, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.duckdb_sql import LICENSE_PHRASE_PLACES
+from tillhouse.llm.license_templates import TEMPLATES
 from tillhouse.llm.licenses import containment_join, license_report, scan_licenses
 
 
@@ -15,7 +17,8 @@ def test_the_filtered_join_equals_comparing_all_pairs(spark, threshold):
     templates = [(f"t{n}", set(draw.sample(range(14), draw.randint(1, 10)))) for n in range(25)]
     blocks = [(n, draw.sample(range(14), draw.randint(0, 12))) for n in range(200)]
     rows = frame(spark, "block int, tokens array<int>", blocks)
-    assert rows_of(containment_join(rows, templates, threshold)) == sorted(
+    matches = containment_join(rows, templates, threshold).drop("shared", "missing")
+    assert rows_of(matches) == sorted(
         (block, label, share)
         for block, tokens in blocks
         for label, template in templates
@@ -36,7 +39,66 @@ def test_notices_are_found_when_wrapped_or_reworded(spark):
     report = license_report(corpus(spark, enumerate(texts.values())))
     found = rows_of(report.select("doc_id", "labels", "score"))
     assert [labels for _, labels, _ in found] == list(texts)
-    assert [score for *_, score in found] == [1.0, 0.9, 1.0, 1.0, 1.0, 0.0]
+    assert [score for *_, score in found] == [1.0, 16 / 19, 1.0, 1.0, 1.0, 0.0]
+
+
+def test_the_most_specific_template_decides(spark):
+    gpl, lgpl = (TEMPLATES[label][0] for label in ("gpl", "lgpl"))
+    texts = {
+        "creativecommons.org/licenses/by-nc-nd/4.0/": ["cc-by-nc-nd"],
+        "https://creativecommons.org/licenses/by/4.0/": ["cc-by"],
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+        "International License": ["cc-by-nc-sa"],
+        "SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],
+        "   Apache License\n Version 2.0, January 2004": ["apache-2.0"],
+        "This is not under the GPL, and we never used the MIT License": [],
+        gpl: ["gpl"],
+        lgpl: ["lgpl"],
+        f"The tool {gpl}; the library {lgpl}": ["gpl", "lgpl"],
+    }
+    scanned = scan_licenses(corpus(spark, enumerate(texts))).select("doc_id", "notices.label")
+    assert rows_of(scanned) == list(enumerate(texts.values()))
+
+
+def plain_notices(text: str) -> list[tuple]:
+    """Every block against every template, and every match against every other."""
+
+    def words(part: str) -> list[str]:
+        return re.findall("[a-z0-9]+", part.lower())
+
+    def tokens(part: str) -> set[tuple]:
+        return set(zip(*(words(part)[skipped:] for skipped in range(3))))
+
+    templates = [(label, tokens(each)) for label in TEMPLATES for each in TEMPLATES[label]]
+    best, start = {}, 0
+    for block in re.split(r"(?<=[.!?\n])\n", text):
+        held = tokens(block)
+        matches = [(label, own) for label, own in templates if 5 * len(own & held) >= 4 * len(own)]
+        for label, own in matches:
+            if not any(
+                other_label != label
+                and own & other & held
+                and (len(own & held), -len(own)) < (len(other & held), -len(other))
+                and 2 * len((own - other) & held) <= len(own - other)
+                for other_label, other in matches
+            ):
+                best[start, label] = max(best.get((start, label), 0), len(own & held) / len(own))
+        start += len(words(block))
+    return sorted((*key, containment) for key, containment in best.items())
+
+
+def test_notices_equal_those_of_plain_python_from_text_to_labels(spark):
+    draw, wordings = random.Random(2), [text for texts in TEMPLATES.values() for text in texts[:5]]
+
+    def passage(seed: int) -> str:
+        notice = edited(draw.choice(wordings), seed % 2, seed)
+        return notice + draw.choice([" ", "\n", ".\n", "\n\n", f" {prose(seed, 3)}"])
+
+    texts = ["".join(passage(10 * row + no) for no in range(5)) for row in range(100)]
+    expected = list(enumerate(map(plain_notices, texts)))
+    found = scan_licenses(corpus(spark, enumerate(texts))).select("doc_id", "notices")
+    assert rows_of(found) == expected
+    assert {label for _, notices in expected for _, label, _ in notices} == set(TEMPLATES)
 
 
 def test_own_templates_and_phrases_are_located(spark):
@@ -45,8 +107,8 @@ def test_own_templates_and_phrases_are_located(spark):
     assert rows_of(scanned) == [
         (1, 10, [(3, "only"), (8, "only")], [(1, "closed", 1.0), (5, "closed", 1.0)])
     ]
-    with pytest.raises(ValueError, match="two words"):
-        scan_licenses(documents, {"short": ["word"]})
+    with pytest.raises(ValueError, match="three words"):
+        scan_licenses(documents, {"short": ["two words"]})
 
 
 def test_odd_rows_match_the_sql(spark, tmp_path):

@@ -1,50 +1,140 @@
-"""Sentences by which a text states its licence, under the label that each earns.
+"""The wordings by which a text states its licence, under the label that each earns.
 
-They are the customary wordings of the licences' notices. Templates are matched by their pairs of
-neighbouring words, without case and punctuation.
+Every licence has the sentences of its own standard notice, its title, its address, its SPDX tag and
+the customary short statements. A template is one sentence at most, since a block of text may end
+with any. Templates are matched by their runs of three words, without case and punctuation.
 """
 
+from collections.abc import Sequence
+
+# The customary ways to lead up to a licence's name.
+_LEAD_INS = (
+    "licensed under",
+    "released under",
+    "distributed under",
+    "published under",
+    "available under",
+    "under the terms of",
+)
+
+
+def _wordings(spdx_tag: str, names: Sequence[str], *notice: str) -> list[str]:
+    statements = [f"{lead_in} {name}" for name in names for lead_in in _LEAD_INS]
+    return [*notice, *statements, f"SPDX-License-Identifier: {spdx_tag}"]
+
+
+def _gnu(short: str, name: str, *editions: str) -> list[str]:
+    return _wordings(
+        short,
+        [f"the {name}", f"the GNU {short}", f"the {short}"],
+        f"is free software: you can redistribute it and/or modify it under the terms of the {name} "
+        "as published by the Free Software Foundation",
+        f"You should have received a copy of the {name} along with this",
+        f"www.gnu.org/licenses/{short}",
+        *(f"{name} {edition}" for edition in editions),
+    )
+
+
+def _creative_commons(code: str) -> list[str]:
+    terms = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+    title = "Creative Commons " + "-".join(terms[term] for term in code.split("-"))
+    titles = sorted({title, title.replace("NoDerivatives", "NoDerivs")})
+    return _wordings(
+        f"CC-{code}",
+        [f"CC {code}", *(f"{article} {each}" for each in titles for article in ("a", "the"))],
+        f"This work is licensed under a {title} 4.0 International License",
+        f"creativecommons.org/licenses/{code}",
+        *(f"CC {code} {version}" for version in ("2.0", "2.5", "3.0", "4.0")),
+    )
+
+
 TEMPLATES = {
-    "agpl": ["GNU Affero General Public License"],
-    "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
+    "agpl": _gnu("AGPL", "GNU Affero General Public License", "Version 3, 19 November 2007"),
+    "apache-2.0": _wordings(
+        "Apache-2.0",
+        ["the Apache License, Version 2.0", "the Apache License 2.0", "the Apache 2.0 License"],
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License",
+        "Apache License Version 2.0, January 2004",
         "www.apache.org/licenses/LICENSE-2.0",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "bsd": [
+    ),
+    "bsd": _wordings(
+        "BSD",
+        ["the BSD License", "the BSD 2-Clause License", "the BSD 3-Clause License"],
         "Redistribution and use in source and binary forms, with or without modification, are "
         "permitted provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD",
-    ],
-    "cc-by": ["CC BY", "Creative Commons Attribution", "creativecommons.org/licenses/by"],
-    "cc-by-nc": ["CC BY-NC", "Creative Commons Attribution-NonCommercial"],
-    "cc-by-nd": ["CC BY-ND", "Creative Commons Attribution-NoDerivatives"],
-    "cc-by-sa": ["CC BY-SA", "Creative Commons Attribution-ShareAlike"],
-    "cc0": ["CC0 1.0 Universal", "creativecommons.org/publicdomain/zero"],
-    "gfdl": ["GNU Free Documentation License"],
-    "gpl": ["GNU General Public License", "SPDX-License-Identifier: GPL"],
-    "isc": [
+        "Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of "
+        "conditions and the following disclaimer in the documentation and/or other materials "
+        "provided with the distribution",
+        "Use of this source code is governed by a BSD-style license",
+    ),
+    **{
+        f"cc-{code}": _creative_commons(code)
+        for code in ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
+    },
+    "cc0": _wordings(
+        "CC0",
+        ["CC0", "the CC0"],
+        "has waived all copyright and related or neighboring rights to",
+        "CC0 1.0 Universal",
+        "creativecommons.org/publicdomain/zero",
+    ),
+    "gfdl": _wordings(
+        "GFDL",
+        ["the GNU Free Documentation License", "the GFDL"],
+        "Permission is granted to copy, distribute and/or modify this document under the terms of "
+        "the GNU Free Documentation License",
+    ),
+    "gpl": _gnu(
+        "GPL", "GNU General Public License", "Version 2, June 1991", "Version 3, 29 June 2007"
+    ),
+    "isc": _wordings(
+        "ISC",
+        ["the ISC License"],
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted"
-    ],
-    "lgpl": ["GNU Lesser General Public License", "SPDX-License-Identifier: LGPL"],
-    "mit": [
-        "under the MIT License",
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies",
+    ),
+    "lgpl": _gnu(
+        "LGPL",
+        "GNU Lesser General Public License",
+        "Version 2.1, February 1999",
+        "Version 3, 29 June 2007",
+    ),
+    "mit": _wordings(
+        "MIT",
+        ["the MIT License"],
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files (the Software), to deal in the Software "
-        "without restriction",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "mpl": [
+        'software and associated documentation files (the "Software"), to deal in the Software '
+        "without restriction, including without limitation the rights to use, copy, modify, merge, "
+        "publish, distribute, sublicense, and/or sell copies of the Software",
+        "The above copyright notice and this permission notice shall be included in all copies or "
+        "substantial portions of the Software",
+    ),
+    "mpl": _wordings(
+        "MPL",
+        ["the Mozilla Public License", "the MPL"],
         "This Source Code Form is subject to the terms of the Mozilla Public License",
-        "SPDX-License-Identifier: MPL",
-    ],
+        "If a copy of the MPL was not distributed with this file, You can obtain one at",
+        "Mozilla Public License Version 2.0",
+    ),
     "reserved": [
         "All rights reserved",
         "No part of this publication may be reproduced, distributed, or transmitted in any form or "
         "by any means",
+        "No part of this publication may be reproduced, stored in a retrieval system, or "
+        "transmitted in any form or by any means",
     ],
-    "unlicense": ["This is free and unencumbered software released into the public domain"],
+    "unlicense": _wordings(
+        "Unlicense",
+        ["the Unlicense"],
+        "This is free and unencumbered software released into the public domain",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, "
+        "either in source code form or as a compiled binary, for any purpose, commercial or "
+        "non-commercial, and by any means",
+    ),
 }
 
 # Phrases whose every occurrence is counted and located, with their labels.

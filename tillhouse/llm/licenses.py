@@ -1,15 +1,17 @@
 """Finding licence notices, by an exact set-similarity join of text blocks with templates.
 
-A token is a pair of neighbouring words. A block matches a template if it holds at least a given
-share of the template's tokens. The join is that of Xiao et al. (WWW 2008), for containment: tokens
-are ordered by their frequency in the whole corpus, rarest first, and length, prefix and positional
+A token is a run of three words. A block matches a template if it holds at least a given share of
+the template's tokens. The join is that of Xiao et al. (WWW 2008), for containment: tokens are
+ordered by their frequency in the whole corpus, rarest first, and length, prefix and positional
 filters rule out pairs before their overlap is counted. The filters never lose a match.
 
+Related licences have nearly the same notice, so where several match, the most specific decides.
+
 One scan reduces each text to the template tokens in its blocks; only those are stored and joined.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,7 @@ from tillhouse.operators.placement import materialize
 
 MIN_CONTAINMENT = 0.8
 MAX_TEMPLATE_TOKENS = 1_000_000
+TOKEN_WORDS = 3
 
 # Every ASCII character but the digits and the lower-case letters.
 _SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
@@ -54,9 +57,9 @@ class _Scanner:
 
     def __init__(self, templates: Sequence[str], phrases: Mapping[str, str]):
         words = _words(pa.array(templates, pa.string()))
-        hashes, _, bounds = shingles(words.hashes(), words.bounds, 2)
+        hashes, _, bounds = shingles(words.hashes(), words.bounds, TOKEN_WORDS)
         if not np.diff(bounds).all() or len(hashes) > MAX_TEMPLATE_TOKENS:
-            raise ValueError(f"templates need two words each and {MAX_TEMPLATE_TOKENS} at most")
+            raise ValueError(f"templates need three words each and {MAX_TEMPLATE_TOKENS} at most")
         self._vocabulary, tokens = np.unique(hashes, return_inverse=True)
         self.template_tokens = [set(part.tolist()) for part in np.split(tokens, bounds)[1:-1]]
         self._phrases = [(_words(pa.array([text])).hashes(), phrases[text]) for text in phrases]
@@ -79,10 +82,10 @@ class _Scanner:
         return places
 
     def _blocks(self, words: Words, hashes: np.ndarray) -> pa.ListArray:
-        starts, tokens = _block_starts(words), find(self._vocabulary, run_hashes(hashes, 2))
-        firsts = np.flatnonzero(tokens >= 0)
+        tokens = find(self._vocabulary, run_hashes(hashes, TOKEN_WORDS))
+        starts, firsts = _block_starts(words), np.flatnonzero(tokens >= 0)
         blocks = np.searchsorted(starts, firsts, "right") - 1
-        inside = firsts + 1 < starts[blocks + 1]
+        inside = firsts + TOKEN_WORDS <= starts[blocks + 1]
         entries = np.unique((blocks * len(self._vocabulary) + tokens[firsts])[inside])
         blocks, tokens = np.divmod(entries, len(self._vocabulary))
         blocks, bounds = np.unique(blocks, return_index=True)
@@ -100,6 +103,8 @@ def containment_join(
 ) -> DataFrame:
     """Each block with the `label` and `containment` of each template that it contains enough of.
 
+    `shared` and `missing` stand for the template's tokens that the block has and lacks.
+
     A block's `tokens` are distinct and drawn from the templates' tokens, so their counts and the
     prefix index are bounded by the templates' size and are broadcast.
     """
@@ -130,7 +135,32 @@ def containment_join(
     # A pair meets once for each token that it shares in the prefix; the rarest one speaks for it.
     verified = candidates.where((common[0] == F.col("token")) & (F.size(common) >= F.col("needed")))
     containment = (F.size(common) / F.size("template")).alias("containment")
-    return verified.select(*blocks.drop("tokens").columns, "label", containment)
+    evidence = common.alias("shared"), F.array_except("template", "tokens").alias("missing")
+    return verified.select(*blocks.drop("tokens").columns, "label", containment, *evidence)
+
+
+def _most_specific(matches: Column) -> Column:
+    """Of one block's matches, the best of each label that no other label's match explains away.
+
+    A match gives way to one that shares more of the same tokens, unless the block also holds most
+    of what tells the two templates apart, as it does where both licences are stated.
+    """
+
+    def gives_way(match: Column, other: Column) -> Column:
+        own, absent = (F.size(F.array_except(match[n], other[n])) for n in ("shared", "missing"))
+        less, more = (F.array(F.size(one.shared), -F.size(one.missing)) for one in (match, other))
+        is_rival = (match.label != other.label) & (own < F.size(match.shared))
+        return is_rival & (less < more) & (own <= absent)
+
+    def repeats(match: Column, other: Column) -> Column:
+        return (match.label == other.label) & (match.containment < other.containment)
+
+    def without(found: Column, loses: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(found, lambda match: ~F.exists(found, lambda other: loses(match, other)))
+
+    # The one-element array names the standing matches, so that they are worked out only once.
+    standing = F.array(without(matches, gives_way))
+    return F.transform(standing, lambda found: without(found, repeats))[0]
 
 
 def scan_licenses(
@@ -143,8 +173,9 @@ def scan_licenses(
 
     `places` has the first word (from 0) and label of every occurrence of a phrase. `notices` has
     the first word of each block that matches a template, with label and containment; a block may
-    match several. Both are sorted, and empty for a null or empty text. Only A-Z is lower-cased,
-    and any non-ASCII character is part of a word.
+    state several licences, and templates that fit equally well all count. Both are sorted, and
+    empty for a null or empty text. Only A-Z is lower-cased, and any non-ASCII character is part of
+    a word.
 
     Texts of any length are scanned whole. Every row gives one row, also if it repeats or has a null
     id, and other columns are ignored.
@@ -156,7 +187,10 @@ def scan_licenses(
     blocks = scanned.select("row", F.inline("blocks"))
     matches = containment_join(blocks, list(zip(labels, scanner.template_tokens)), min_containment)
     notice = F.struct("block_start", "label", "containment")
-    notices = matches.groupBy("row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    match = F.struct("label", "containment", "shared", "missing")
+    by_block = matches.groupBy("row", "block_start").agg(F.collect_list(match).alias("matches"))
+    decided = by_block.select("row", "block_start", F.inline(_most_specific(F.col("matches"))))
+    notices = decided.groupBy("row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     return scanned.join(notices, "row", "left").select(
         "doc_id",
         "n_words",
