@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -7,15 +8,10 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, corpus, edited, in_order, prose
 from tests.support import frame, physical_plan, rows_of
-from tillhouse.llm import queries
-from tillhouse.llm.decontamination import (
-    BenchmarkIndex,
-    WeightedShingles,
-    drop_contaminated,
-    find_leaks,
-    radius_for,
-)
+from tillhouse.llm import leak_search, queries
+from tillhouse.llm.decontamination import MAX_BROADCAST_BYTES, drop_contaminated, find_leaks
 from tillhouse.llm.hamming import HammingIndex
+from tillhouse.llm.leak_search import BenchmarkIndex, WeightedShingles, radius_for
 from tillhouse.llm.tables import BENCHMARK, CORPUS
 
 ITEMS = [prose(100 + number, length) for number, length in enumerate([14, 25, 25, 40, 60])]
@@ -25,8 +21,9 @@ def benchmark(spark, rows=None):
     return frame(spark, BENCHMARK.schema, enumerate(ITEMS) if rows is None else rows)
 
 
-def shingles_of(text: str) -> list[tuple[int, int]]:
-    found = WeightedShingles.of(pa.array([text]), 3)
+@cache
+def shingles_of(text: str, width: int) -> list[tuple[int, int]]:
+    found = WeightedShingles.of(pa.array([text]), width)
     return list(zip(found.hashes.tolist(), found.weights.tolist()))
 
 
@@ -38,7 +35,8 @@ def simhash(shingles: list[tuple[int, int]]) -> np.ndarray:
 
 def best_window(text: str, item: str, radius: int, threshold: float) -> tuple | None:
     """Fingerprint and verify every window."""
-    document, wanted, found = shingles_of(text), shingles_of(item), []
+    width = min(len(item.split()), 3)
+    document, wanted, found = shingles_of(text, width), shingles_of(item, width), []
     for start in range(max(len(document) - len(wanted), 0) + 1):
         window = document[start : start + len(wanted)]
         if window and (simhash(window) != simhash(wanted)).sum() <= radius:
@@ -54,24 +52,26 @@ def test_the_hamming_index_finds_all_within_the_radius(radius):
     filed = [draw.getrandbits(64) for _ in range(50)] * 2
     flips = (sum(1 << bit for bit in draw.sample(range(64), n % 24)) for n in range(500))
     probes = [draw.choice(filed) ^ flip for flip in flips]
-    found = HammingIndex(np.array(filed, np.uint64), radius).search(np.array(probes, np.uint64))
+    index = HammingIndex(np.array(filed, np.uint64), np.arange(len(filed)) % 2, radius)
+    found = index.search(np.array(probes, np.uint64), np.arange(len(probes)) % 2)
     assert list(zip(*found)) == [
         (i, j)
         for i, probe in enumerate(probes)
         for j, other in enumerate(filed)
-        if (probe ^ other).bit_count() <= radius
+        if i % 2 == j % 2 and (probe ^ other).bit_count() <= radius
     ]
 
 
 @pytest.mark.parametrize(("radius", "threshold"), [(15, 0.6), (9, 0.8), (23, 0.3)])
-def test_the_search_equals_trying_every_window(radius, threshold):
-    items = [*ITEMS, "so so so so so so tu tu tu so so so"]
+def test_the_search_equals_trying_every_window(monkeypatch, radius, threshold):
+    monkeypatch.setattr(leak_search, "_SLAB_CELLS", 1000)
+    same_opening = [f"{prose(50, 12)} {prose(60 + number, number)}" for number in range(11)]
+    items = [*ITEMS, *same_opening, "so so so so so so tu tu tu so so so", "so so", "tu"]
     texts = [
         f"{prose(seed, seed % 3 * 20)} {edited(item, seed % 5, seed)} {prose(-seed, seed % 2 * 9)}"
-        for seed, item in enumerate(items * 7)
-    ] + [f"{ITEMS[0]} {ITEMS[1]} {ITEMS[0]}", "so " * 40, ""]
-    table = pa.table({"item_id": range(len(items)), "text": items})
-    found = BenchmarkIndex(table, 3, radius, threshold).search(pa.array(texts))
+        for seed, item in enumerate(items[:-2] * 3)
+    ] + [f"{ITEMS[0]} {ITEMS[1]} {ITEMS[0]}", "so " * 40, "", "tu", prose(50, 11)]
+    found = BenchmarkIndex(pa.array(items), 3, radius, threshold).search(pa.array(texts))
     expected = [
         (row, number, *best)
         for row, text in enumerate(texts)
@@ -82,6 +82,22 @@ def test_the_search_equals_trying_every_window(radius, threshold):
     assert len(expected) > 10
 
 
+def test_items_of_many_sizes_cost_about_one_fingerprint_for_each_leak(monkeypatch):
+    """All shingles of these texts are known from some item, as they are with a large benchmark."""
+    draw, words = random.Random(0), [f"word{number}" for number in range(20)]
+    items = [" ".join(draw.choices(words, k=size)) for size in range(20, 320)]
+    texts = [" ".join([*draw.choices(words, k=2000), item]) for item in items[::30]]
+    index, search, n_probes = BenchmarkIndex(pa.array(items), 3, None, 0.6), HammingIndex.search, []
+
+    def counted(self, probes, groups):
+        n_probes.append(len(probes))
+        return search(self, probes, groups)
+
+    monkeypatch.setattr(HammingIndex, "search", counted)
+    assert index.search(pa.array(texts))[1].tolist() == list(range(0, 300, 30))
+    assert sum(n_probes) < 2 * len(texts)
+
+
 def test_the_radius_grows_as_the_threshold_falls():
     assert [radius_for(threshold) for threshold in (1.0, 0.8, 0.6)] == [0, 17, 23]
 
@@ -92,9 +108,8 @@ def test_the_default_radius_keeps_edited_items(threshold):
         f"{prose(seed, 9)} {edited(item, 1 + seed % 4, seed)} {prose(1000 + seed, 9)}"
         for seed, item in enumerate(ITEMS * 120)
     ]
-    table = pa.table({"item_id": range(len(ITEMS)), "text": ITEMS})
     within_radius, at_any_distance = (
-        len(BenchmarkIndex(table, 3, radius, threshold).search(pa.array(texts))[0])
+        len(BenchmarkIndex(pa.array(ITEMS), 3, radius, threshold).search(pa.array(texts))[0])
         for radius in (None, 64)
     )
     assert within_radius >= 0.99 * at_any_distance > 50
@@ -117,16 +132,23 @@ def test_leaks_are_found_anywhere_and_in_any_case(spark):
     assert verbatim == [(None, 2, 1.0, 0)] * 2 + [(1, 0, 1.0, 200_000), (2, 1, 1.0, 0)]
     assert reworded[:2] == (3, 4) and 0.6 < reworded[2] < 1
     assert "Exchange" not in physical_plan(leaks)
-    in_parts = find_leaks(documents, benchmark(spark), max_broadcast_bytes=400)
-    assert "Union" in physical_plan(in_parts) and rows_of(in_parts) == [*verbatim, reworded]
-
-
-def test_odd_documents_and_items_are_left_alone(spark):
-    documents = corpus(spark, [*ODD_ROWS, (50, ITEMS[0]), (51, ITEMS[1])])
-    odd_items = [(0, ITEMS[0]), (0, ITEMS[0]), (None, ITEMS[1]), (2, None), (3, ""), (4, "word")]
-    items = benchmark(spark, odd_items)
-    assert rows_of(find_leaks(documents, items)) == [(50, 0, 1.0, 0), (51, None, 1.0, 0)]
-    clean = drop_contaminated(documents, items)
+    joined = find_leaks(documents, benchmark(spark), max_broadcast_bytes=400)
+    assert "Join" in physical_plan(joined) and rows_of(joined) == [*verbatim, reworded]
+
+
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, 0], ids=["broadcast", "joined"])
+def test_odd_documents_are_left_alone_and_odd_items_are_found(spark, limit):
+    leaked = [(50, ITEMS[0]), (None, ITEMS[1]), (52, "Two, words"), (53, "it is Mumbai")]
+    documents = corpus(spark, [*ODD_ROWS, *leaked])
+    odd_items = [(0, ITEMS[0]), (0, ITEMS[0]), (None, ITEMS[1]), (2, None), (3, ""), (4, "?!")]
+    items = benchmark(spark, [*odd_items, (5, "two words"), (6, "mumbai")])
+    assert rows_of(find_leaks(documents, items, max_broadcast_bytes=limit)) == [
+        (None, None, 1.0, 0),
+        (50, 0, 1.0, 0),
+        (52, 5, 1.0, 0),
+        (53, 6, 1.0, 2),
+    ]
+    clean = drop_contaminated(documents, items, max_broadcast_bytes=limit)
     assert clean.columns == documents.columns
     assert rows_of(clean.select("doc_id", "text")) == in_order(ODD_ROWS)
 

@@ -1,211 +1,122 @@
-"""Finding benchmark items inside documents, by SimHash over item-sized windows.
+"""Finding benchmark items inside documents. `leak_search` has the method.
 
-A window as long as an item slides over a document one word at a time. Windows whose SimHash lies
-within a Hamming radius of the item's are candidates, and the exact weighted Jaccard similarity of
-their shingles decides. A shingle weighs as much as its words are long, which keeps "of the and"
-from counting like a technical phrase.
-
-The benchmark goes to the documents, so the corpus is scanned and never shuffled.
+A benchmark of a checked size goes to the documents, so the corpus is scanned once and never
+shuffled. A larger one stays a table. One scan then joins the documents' shingles to its postings,
+and only the documents and items that share enough are fetched and searched.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import bounds_of, find, owners, ranges, sums
+from tillhouse.llm.arrays import find, occurrence_numbers, owners, sums
 from tillhouse.llm.batches import Columns, map_slices, text_column, whole_text
-from tillhouse.llm.hamming import HammingIndex
+from tillhouse.llm.leak_search import (
+    ROUNDING,
+    SPARED_PART,
+    BenchmarkIndex,
+    WeightedShingles,
+    by_width,
+)
 from tillhouse.llm.tables import Benchmark, Corpus
-from tillhouse.llm.words import plain_words, shingles
+from tillhouse.operators.joins import join_splittable
+from tillhouse.operators.placement import materialize
+from tillhouse.operators.user_rules import Batches
 
 SHINGLE_WORDS = 3
 MIN_SIMILARITY = 0.6
 MAX_BROADCAST_BYTES = 8 * 2**20
 
-_MAX_WORD_WEIGHT = 12
-_SLAB_CELLS = 2**17
-_ROUNDING = 1e-9
+_LEAKS = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
 
 
-def radius_for(min_similarity: float, miss_rate: float = 0.01) -> int:
-    """The Hamming radius that holds all but `miss_rate` of the windows right at the threshold.
+@dataclass(frozen=True)
+class _Search:
+    """What counts as a leak, and the work inside tasks that depends on it."""
 
-    Two SimHashes differ in each bit with a chance of their angle over pi (Charikar, STOC 2002).
-    """
-    differs = math.acos(2 * min_similarity / (1 + min_similarity)) / math.pi
-    chances = [math.comb(64, n) * differs**n * (1 - differs) ** (64 - n) for n in range(64)]
-    return int(np.searchsorted(np.cumsum(chances), 1 - miss_rate))
+    shingle_words: int
+    radius: int | None
+    min_similarity: float
 
+    def index(self, items: pa.Array) -> BenchmarkIndex:
+        return BenchmarkIndex(items, self.shingle_words, self.radius, self.min_similarity)
 
-@dataclass(frozen=True)
-class WeightedShingles:
-    hashes: np.ndarray
-    weights: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, width: int) -> "WeightedShingles":
-        words = plain_words(texts)
-        hashes, firsts, bounds = shingles(words.hashes(), words.bounds, width)
-        running = bounds_of(np.minimum(words.ends - words.starts, _MAX_WORD_WEIGHT))
-        return cls(hashes, running[firsts + width] - running[firsts], bounds)
-
-    def simhashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The SimHash of each stretch of shingles. Starts and ends must both be in rising order.
-
-        A shingle votes with its weight on each of the 64 bits. Stretches overlap, so the votes are
-        summed once, and each stretch is the difference of two running totals.
-        """
-        fresh = np.maximum(starts, np.append(0, ends[:-1]))
-        covered = ranges(fresh, ends - fresh)
-        bits = np.unpackbits(self.hashes[covered].view(np.uint8)).view(np.int8).reshape(-1, 64)
-        votes = np.zeros((len(covered) + 1, 64), np.int32)
-        np.multiply(2 * bits - 1, self.weights[covered, None].astype(np.int32), out=votes[1:])
-        np.cumsum(votes, axis=0, out=votes)
-        firsts = np.searchsorted(covered, starts)
-        return np.packbits(votes[firsts + ends - starts] > votes[firsts]).view(np.uint64)
+    def item_shingles(self, batches: Batches) -> Iterator[Columns]:
+        """Each item's shingles, with their width and their share of its weight."""
+        for batch in batches:
+            for width, members in by_width(batch["text"], self.shingle_words):
+                text = WeightedShingles.of(batch["text"].take(members), width)
+                rows = owners(text.bounds)
+                shares = text.weights / sums(text.weights, text.bounds)[rows]
+                hashes = text.hashes.view(np.int64)
+                yield batch["item"].take(members[rows]), hashes, np.full(len(rows), width), shares
 
+    def paired_leaks(self, batches: Batches) -> Iterator[Columns]:
+        """Of rows with a document's `text` and an `item_text`, those where it holds the item."""
+        for batch in batches:
+            texts, items = (batch[name].dictionary_encode() for name in ("text", "item_text"))
+            rows, numbers, *measures = self.index(items.dictionary).search(texts.dictionary)
+            pairs = texts.indices.to_numpy().astype(int) * len(batch) + items.indices.to_numpy()
+            found = find(rows * len(batch) + numbers, pairs)
+            named = batch.filter(found >= 0).select(["version", "doc_id", "item_id"])
+            yield *named.columns, *(measure[found[found >= 0]] for measure in measures)
 
-@dataclass(frozen=True)
-class _SizeGroup:
-    """The items that have the same number of shingles, and so share their windows."""
-
-    size: int
-    items: np.ndarray
-    least_weight: int
-    fingerprints: HammingIndex
-
-
-def _slabs(values: np.ndarray, cost: int) -> Iterator[np.ndarray]:
-    step = max(_SLAB_CELLS // cost, 1)
-    return (values[start : start + step] for start in range(0, len(values), step))
-
-
-class BenchmarkIndex:
-    """The fingerprints and shingles of as many items as fit in one broadcast."""
-
-    def __init__(
-        self, items: pa.Table, shingle_words: int, radius: int | None, min_similarity: float
-    ):
-        radius = radius_for(min_similarity) if radius is None else radius
-        self.item_ids = items["item_id"].combine_chunks()
-        self.shingle_words, self.min_similarity = shingle_words, min_similarity
-        text = WeightedShingles.of(items["text"].combine_chunks(), shingle_words)
-        self._weights = sums(text.weights, text.bounds)
-        self._shingles, numbers = np.unique(text.hashes, return_inverse=True)
-        self._contents, self._counts = np.unique(
-            owners(text.bounds) * len(self._shingles) + numbers, return_counts=True
-        )
-        self._seen = np.zeros(16 << len(self._shingles).bit_length(), bool)
-        self._seen[self._slots(self._shingles)] = True
-
-        self._groups, sizes = [], np.diff(text.bounds)
-        for size in np.unique(sizes[sizes > 0]).tolist():
-            members = np.flatnonzero(sizes == size)
-            prints = [text.simhashes(at, at + size) for at in _slabs(text.bounds[members], size)]
-            index = HammingIndex(np.concatenate(prints), radius)
-            self._groups.append(_SizeGroup(size, members, self._weights[members].min(), index))
-
-    def _slots(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self._seen) - 1)
-
-    def _numbers(self, hashes: np.ndarray) -> np.ndarray:
-        """Each shingle's number in the benchmark, or -1."""
-        numbers = np.full(len(hashes), -1)
-        likely = np.flatnonzero(self._seen[self._slots(hashes)])
-        numbers[likely] = find(self._shingles, hashes[likely])
-        return numbers
-
-    def _windows(
-        self, text: WeightedShingles, known: np.ndarray
-    ) -> Iterator[tuple[_SizeGroup, np.ndarray, np.ndarray]]:
-        """The starts and ends of the windows of each size, without those that must fail.
-
-        A window shares with one item at most the weight of its shingles that are `known` from any
-        item. If even that is too little, its fingerprint cannot matter.
-        """
-        threshold = self.min_similarity - _ROUNDING
-        known_weights = text.weights * known
-        lightest = min((group.least_weight for group in self._groups), default=np.inf)
-        suspects = np.flatnonzero(sums(known_weights, text.bounds) >= threshold * lightest)
-        sizes = np.diff(text.bounds)[suspects]
-        places, bounds = ranges(text.bounds[suspects], sizes), bounds_of(sizes)
-        running, running_known = bounds_of(text.weights[places]), bounds_of(known_weights[places])
-        for group in self._groups if len(suspects) else ():
-            n_windows = np.maximum(sizes - group.size, 0) + 1
-            starts = ranges(bounds[:-1], n_windows)
-            ends = starts + np.repeat(np.minimum(sizes, group.size), n_windows)
-            shared = running_known[ends] - running_known[starts]
-            union = running[ends] - running[starts] + np.maximum(group.least_weight - shared, 0)
-            possible = np.flatnonzero(shared >= threshold * union)
-            cost = max(group.size, len(group.items), group.fingerprints.n_lookups)
-            for slab in _slabs(possible, cost):
-                yield group, places[starts[slab]], places[ends[slab] - 1] + 1
-
-    def _similarities(
-        self,
-        text: WeightedShingles,
-        numbers: np.ndarray,
-        starts: np.ndarray,
-        ends: np.ndarray,
-        items: np.ndarray,
-    ) -> np.ndarray:
-        """The weighted Jaccard similarity of each window to its item, counting repeats."""
-        places, bounds = ranges(starts, ends - starts), bounds_of(ends - starts)
-        weights, known = text.weights[places], numbers[places] >= 0
-        keys = (owners(bounds) * len(self._shingles) + numbers[places])[known]
-        keys, firsts, in_window = np.unique(keys, return_index=True, return_counts=True)
-        window, number = np.divmod(keys, len(self._shingles))
-        entry = find(self._contents, items[window] * len(self._shingles) + number)
-        in_both = np.minimum(in_window, np.where(entry >= 0, self._counts[entry], 0))
-        shared = np.bincount(window, in_both * weights[known][firsts], len(items))
-        return shared / (sums(weights, bounds) + self._weights[items] - shared)
-
-    def search(self, texts: pa.Array) -> list[np.ndarray]:
-        """The best window of each text for each item in it: text, item, similarity, first word."""
-        text = WeightedShingles.of(texts, self.shingle_words)
-        numbers = self._numbers(text.hashes)
-        verified = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for group, starts, ends in self._windows(text, numbers >= 0):
-            window, entry = group.fingerprints.search(text.simhashes(starts, ends))
-            starts, ends, items = starts[window], ends[window], group.items[entry]
-            similarities = self._similarities(text, numbers, starts, ends, items)
-            alike = similarities >= self.min_similarity
-            verified.append((starts[alike], items[alike], similarities[alike]))
-        starts, items, similarities = map(np.concatenate, zip(*verified))
-        rows = np.searchsorted(text.bounds, starts, "right") - 1
-        order = np.lexsort((starts, -similarities))
-        _, firsts = np.unique((rows * len(self.item_ids) + items)[order], return_index=True)
-        found = rows, items, similarities, starts - text.bounds[rows]
-        return [values[order[firsts]] for values in found]
-
-    def is_clean(self, texts: pa.Array) -> np.ndarray:
-        return np.bincount(self.search(texts)[0], minlength=len(texts)) == 0
-
-
-def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, in parts that hold at most `max_bytes` besides their longest item."""
-    items = benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
-    size, n_parts = F.octet_length("text") + 8, 1
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
-        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size"))
-        largest = sizes.agg(F.max("size")).first()[0] or 0
-        if largest <= max_bytes:
-            return (items.where(part == number).toArrow() for number in range(n_parts))
-        n_parts = n_parts * largest // max_bytes + 1
-
-
-def _leaks(index: BenchmarkIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    return benchmark.select(F.col("item_id").cast("bigint"), whole_text()).distinct()
+
+
+def _collected(items: DataFrame, max_bytes: int) -> tuple[pa.Array, pa.Array] | None:
+    """The items' ids and texts, unless they take more than so many bytes."""
+    if items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0] > max_bytes:
+        return None
+    return tuple(column.combine_chunks() for column in items.toArrow().columns)
+
+
+def _version() -> Column:
+    """A short key for a document's id and text. Two that collide only share their candidates."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), whole_text()).alias("version")
+
+
+def _rare_shingles(shingles: DataFrame, spared_share: float) -> DataFrame:
+    """Each `item` with the `share` of each `shingle`, but for its commonest up to a total share."""
+    shares = shingles.groupBy("item", "shingle").agg(F.sum("share").alias("share"))
+    rated = join_splittable(shares, shares.groupBy("shingle").count(), "shingle")
+    so_far = F.sum("share").over(Window.partitionBy("item").orderBy(F.desc("count"), "shingle"))
+    kept = rated.withColumn("is_posted", so_far > spared_share).where("is_posted")
+    return materialize(kept.select(*shares.columns))
+
+
+def _document_shingles(widths: list[int], batches: Batches) -> Iterator[Columns]:
     for batch in batches:
-        rows, items, *measures = index.search(batch["text"])
-        yield batch["doc_id"].take(rows), index.item_ids.take(items), *measures
+        for text in (WeightedShingles.of(batch["text"], width) for width in widths):
+            is_new = occurrence_numbers(text.hashes, text.bounds) == 0
+            versions = batch["version"].take(owners(text.bounds)[is_new])
+            yield versions, text.hashes[is_new].view(np.int64)
+
+
+def _joined_leaks(documents: DataFrame, items: DataFrame, search: _Search) -> DataFrame:
+    """The leaks, with their document's `version`, of a benchmark that is too large to broadcast."""
+    rows = documents.select(_version(), F.col("doc_id").cast("bigint"), whole_text())
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    schema = "item bigint, shingle bigint, width int, share double"
+    shingles = materialize(map_slices(items, search.item_shingles, schema))
+    widths = [row.width for row in shingles.select("width").distinct().collect()]
+    spared_share = SPARED_PART * search.min_similarity
+
+    probes = map_slices(rows, partial(_document_shingles, widths), "version bigint, shingle bigint")
+    shared = probes.join(_rare_shingles(shingles, spared_share), "shingle")
+    is_enough = F.sum("share") + spared_share + ROUNDING >= search.min_similarity
+    pairs = shared.groupBy("version", "item").agg(is_enough.alias("is_enough")).where("is_enough")
+    # Written out so that its size is known: if Spark can broadcast it, no text is shuffled.
+    fetched = rows.join(materialize(pairs), "version")
+    both = fetched.join(items.withColumnRenamed("text", "item_text"), "item")
+    return map_slices(both, search.paired_leaks, f"version bigint, {_LEAKS}")
 
 
 def find_leaks(
@@ -220,23 +131,26 @@ def find_leaks(
 
     Returns doc_id, item_id, and the `similarity` and `first_word` (from 0) of the best window; of
     equally good ones, the first. Case and punctuation do not matter. A document shorter than an
-    item is one window. Texts and items that are null or shorter than a shingle match nothing, and
-    a repeated item counts once. Unless it is given, the `radius` follows from `min_similarity`.
+    item is one window. An item shorter than a shingle is found wherever its words stand, so leave
+    trivial answers out of the benchmark. Texts and items without words, null ones too, match
+    nothing, and a repeated item counts once. By default the `radius` follows `min_similarity`.
 
-    Every window of a text is tried, however long it is. A null id is reported as null and a
-    repeated document twice, other columns are ignored, and an empty table on either side gives no
-    rows.
+    Every window of a text counts, however long it is. A null id is reported as null and a repeated
+    document twice, other columns are ignored, and an empty table on either side gives no rows.
 
-    A benchmark of more than `max_broadcast_bytes` is searched in parts, with one scan of the
-    documents for each and the same result.
+    A benchmark of more than `max_broadcast_bytes` is joined instead, with the same result.
     """
-    rows = documents.select(F.col("doc_id").cast("bigint"), whole_text())
-    schema = "doc_id bigint, item_id bigint, similarity double, first_word bigint"
-    scans = []
-    for items in _benchmark_parts(benchmark, max_broadcast_bytes):
-        index = BenchmarkIndex(items, shingle_words, radius, min_similarity)
-        scans.append(map_slices(rows, partial(_leaks, index), schema))
-    return reduce(DataFrame.unionByName, scans)
+    search, items = _Search(shingle_words, radius, min_similarity), _distinct_items(benchmark)
+    if not (small := _collected(items, max_broadcast_bytes)):
+        return _joined_leaks(documents, items, search).drop("version")
+    item_ids, index = small[0], search.index(small[1])
+
+    def leaks(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            rows, numbers, *measures = index.search(batch["text"])
+            yield batch["doc_id"].take(rows), item_ids.take(numbers), *measures
+
+    return map_slices(documents.select(F.col("doc_id").cast("bigint"), whole_text()), leaks, _LEAKS)
 
 
 def drop_contaminated(
@@ -248,7 +162,11 @@ def drop_contaminated(
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Keep the documents in which `find_leaks` finds no item, null and empty texts among them."""
-    for items in _benchmark_parts(benchmark, max_broadcast_bytes):
-        index = BenchmarkIndex(items, shingle_words, radius, min_similarity)
-        documents = documents.where(text_column(documents.sparkSession, index.is_clean, "boolean"))
-    return documents
+    search, items = _Search(shingle_words, radius, min_similarity), _distinct_items(benchmark)
+    if small := _collected(items, max_broadcast_bytes):
+        index = search.index(small[1])
+        return documents.where(text_column(documents.sparkSession, index.is_clean, "boolean"))
+    leaked = _joined_leaks(documents, items, search).select(F.struct("doc_id", "version"))
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), _version())
+    keyed = documents.select(key.alias("key"), F.struct("*").alias("row"))
+    return keyed.join(materialize(leaked.toDF("key").distinct()), "key", "anti").select("row.*")

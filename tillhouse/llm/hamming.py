@@ -1,7 +1,5 @@
 """Multi-index search for all 64-bit fingerprints within a Hamming radius."""
 
-from itertools import combinations
-
 import numpy as np
 
 from tillhouse.llm.arrays import bounds_of, ranges
@@ -9,40 +7,35 @@ from tillhouse.llm.arrays import bounds_of, ranges
 _N_BLOCKS = 8
 
 
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """One row per fingerprint: each of its bytes, tagged with the byte's place."""
+def _block_keys(fingerprints: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """One row per fingerprint: each of its bytes, tagged with its group and the byte's place."""
     blocks = fingerprints.astype("<u8").view(np.uint8).reshape(-1, _N_BLOCKS)
-    return blocks + 256 * np.arange(_N_BLOCKS, dtype=np.uint16)
+    return blocks + 256 * (np.arange(_N_BLOCKS) + _N_BLOCKS * groups[:, None])
 
 
 class HammingIndex:
-    """Fingerprints filed under each of their eight blocks.
+    """Fingerprints filed under each of their eight blocks, in groups that are numbered from 0.
 
     Two fingerprints that differ in at most `radius` bits differ in at most `radius // 8` bits in
     one of the blocks. A probe looks up all values that close to each of its blocks, so it misses
     nothing, and the index keeps its size whatever the radius.
     """
 
-    def __init__(self, fingerprints: np.ndarray, radius: int):
+    def __init__(self, fingerprints: np.ndarray, groups: np.ndarray, radius: int):
         self.fingerprints, self.radius = fingerprints, radius
-        flips = [
-            sum(1 << bit for bit in bits)
-            for n_bits in range(radius // _N_BLOCKS + 1)
-            for bits in combinations(range(8), n_bits)
-        ]
-        self._flips, self.n_lookups = np.array(flips, np.uint16), _N_BLOCKS * len(flips)
-        keys = _block_keys(fingerprints).ravel()
-        order = np.argsort(keys, kind="stable")
-        self._keys, self._entries = keys[order], (order // _N_BLOCKS).astype(np.int32)
-
-    def search(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every pair of a probe and a filed fingerprint within the radius, as two index arrays."""
-        sizes = np.bincount(self._keys, minlength=256 * _N_BLOCKS)
-        keys = (_block_keys(probes)[:, :, None] ^ self._flips).ravel()
-        hits = np.flatnonzero((sizes > 0)[keys])
-        firsts, n_found = bounds_of(sizes)[keys[hits]], sizes[keys[hits]]
-        probe = np.repeat(hits // self.n_lookups, n_found)
-        entry = self._entries[ranges(firsts, n_found)]
+        self._flips = np.flatnonzero(np.bitwise_count(np.arange(256)) <= radius // _N_BLOCKS)
+        self.n_lookups = _N_BLOCKS * len(self._flips)
+        keys = _block_keys(fingerprints, groups).ravel()
+        self._bounds = bounds_of(np.bincount(keys, minlength=256 * _N_BLOCKS * (groups.max() + 1)))
+        self._entries = (np.argsort(keys, kind="stable") // _N_BLOCKS).astype(np.int32)
+
+    def search(self, probes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted pairs of a probe and a fingerprint of its group that is within the radius."""
+        keys = (_block_keys(probes, groups)[:, :, None] ^ self._flips).ravel()
+        n_found = self._bounds[keys + 1] - self._bounds[keys]
+        hits = np.flatnonzero(n_found)
+        probe = np.repeat(hits // self.n_lookups, n_found[hits])
+        entry = self._entries[ranges(self._bounds[keys[hits]], n_found[hits])]
         close = np.bitwise_count(probes[probe] ^ self.fingerprints[entry]) <= self.radius
         pairs = np.unique(probe[close] * len(self.fingerprints) + entry[close])
         return np.divmod(pairs, len(self.fingerprints))
