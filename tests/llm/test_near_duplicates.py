@@ -1,6 +1,6 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +34,18 @@ def least_connected(nodes, links) -> dict:
     return least
 
 
+def is_covered(words: list[str], other: list[str]) -> bool:
+    runs = {tuple(other[at : at + 5]) for at in range(len(other) - 4)}
+    starts = [at for at in range(len(words) - 4) if tuple(words[at : at + 5]) in runs]
+    return 5 * len({at + step for at in starts for step in range(5)}) >= 4 * len(words)
+
+
 def classes_by_all_pairs(texts: list[str], shares_sketch=lambda *pair: True) -> list[tuple]:
-    words = [text.split() for text in texts]
-    kmers = [[hash(tuple(each[at : at + 5])) for at in range(len(each) - 4)] for each in words]
     links = [
         (i, j)
-        for (i, first), (j, second) in combinations(enumerate(kmers), 2)
-        if set(first) & set(second)
+        for (i, first), (j, second) in combinations(enumerate(map(str.split, texts)), 2)
+        if is_covered(first, second)
+        and is_covered(second, first)
         and shares_sketch(i, j)
         and 5 * edit_distance(first, second) <= max(len(first), len(second))
     ]
@@ -96,9 +101,9 @@ def test_components_of_chains_stars_and_loops(spark, many_partitions):
     assert rows_of(found) == [(node, root) for node, root in least.items() if node != root]
 
 
-def hard_texts() -> list[str]:
+def hard_texts(max_edits: int) -> list[str]:
     """A loose family, a chain of drifting copies, and texts that only share a long passage."""
-    texts = [edited(prose(1, 150), seed % 9, seed) for seed in range(60)] + [prose(2, 120)]
+    texts = [edited(prose(1, 150), seed % max_edits, seed) for seed in range(60)] + [prose(2, 120)]
     for seed in range(30):
         texts.append(edited(texts[-1], 3, 100 + seed))
     texts += [f"{prose(3, 70)} {prose(200 + seed, 12 + seed % 20)}" for seed in range(40)]
@@ -108,7 +113,7 @@ def hard_texts() -> list[str]:
 
 
 def test_classes_equal_aligning_all_pairs(spark):
-    texts = hard_texts()
+    texts = hard_texts(max_edits=15)
     found = duplicate_classes(corpus(spark, enumerate(texts)))
     assert rows_of(found) == classes_by_all_pairs(texts)
 
@@ -117,12 +122,24 @@ def test_no_link_inside_a_bucket_is_lost(spark, configure, monkeypatch):
     """With one weak sketch, buckets are large and mixed, and their pivots settle little."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(near_duplicates, "TILE_WORDS", 600)
-    texts, weak = hard_texts(), {"n_sketches": 1, "kmers_per_sketch": 1}
+    texts, weak = hard_texts(max_edits=40), {"n_sketches": 1, "kmers_per_sketch": 1}
     sketches = sketches_of(texts, **weak)
     expected = classes_by_all_pairs(texts, lambda i, j: sketches[i] == sketches[j])
     assert rows_of(duplicate_classes(corpus(spark, enumerate(texts)), **weak)) == expected
 
 
+def test_a_changed_word_is_one_edit_but_moved_halves_are_no_copy(spark):
+    rows = []
+    for seed in range(100):
+        words = prose(seed, 200).split()
+        changed = [f"new{place}" if place % 12 == 11 else word for place, word in enumerate(words)]
+        versions = words, changed, words[100:] + words[:100]
+        rows += [(3 * seed + no, " ".join(version)) for no, version in enumerate(versions)]
+    found = duplicate_classes(corpus(spark, rows)).where("doc_id != class_id").collect()
+    assert len(found) >= 90
+    assert all(row.doc_id - 1 == row.class_id == row.doc_id // 3 * 3 for row in found)
+
+
 def test_odd_rows_get_classes(spark):
     long_copy = (10, edited(prose(0, 60_000), 40, 1))
     found = duplicate_classes(corpus(spark, [*ODD_ROWS, long_copy, (11, "WORD!")]))
@@ -139,5 +156,11 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert [row[0] for row in rows_of(kept)] == [None, -8, 1, 3, 4, 5, 6, 7, 7, 9, 20, 2**62]
 
 
+def test_the_survivor_of_rows_equal_in_id_and_text_does_not_depend_on_their_order(spark):
+    orders = enumerate(permutations(["de", "en", None]))
+    rows = [(no, prose(no, 9), lang) for no, order in orders for lang in order]
+    assert rows_of(drop_near_duplicates(corpus(spark, rows)).select("lang")) == [("de",)] * 6
+
+
 def test_no_documents_have_no_classes(spark):
     assert duplicate_classes(corpus(spark, [])).count() == 0

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillhouse.llm.arrays import find
-
 _STRIP = 256
 _FIRST_BAND = 256
 
@@ -55,9 +53,6 @@ def banded_distance(first: Sequence[int], second: Sequence[int], band: int) -> i
 def is_similar(first: np.ndarray, second: np.ndarray, min_similarity: float) -> bool:
     """Whether one minus the edit distance over the greater length reaches the similarity."""
     limit = int(allowed_edits(max(len(first), len(second)), min_similarity))
-    # Every symbol that the other sequence lacks costs an edit, which settles most pairs at once.
-    if np.count_nonzero(find(np.sort(second), first) < 0) > limit:
-        return False
     first, second, band = first.tolist(), second.tolist(), min(_FIRST_BAND, limit)
     # A narrow band overstates the distance, so any alignment within the limit settles the matter.
     while banded_distance(first, second, band) > limit or abs(len(first) - len(second)) > band:

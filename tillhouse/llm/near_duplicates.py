@@ -1,15 +1,18 @@
 """Classes of exact and near copies, by Order MinHash and banded alignment.
 
-Two texts are linked if they share a sketch (see `order_minhash`) and the edit similarity of their
-k-mer sequences reaches the threshold. A class is a connected component of those links. The texts
-that share a sketch form a bucket, and a bucket may hold a third of the corpus, so its pairs are
-never listed. The classes are nevertheless the same as if every pair had been aligned:
+Two texts are linked if they share a sketch (see `order_minhash`) and are alike in two ways: the
+edit similarity of their words reaches the threshold, and so does the share of each text's words
+that lie in k-mers which the other has too. That keeps chance matches of single words from counting.
+
+A class is a connected component of those links. The texts that share a sketch form a bucket, and a
+bucket may hold a third of the corpus, so its pairs are never listed. The classes are nevertheless
+the same as if every pair had been aligned:
 
 1. Exact copies become one node.
 2. Each bucket's most central text, its pivot, is aligned with the others. That settles the buckets
    that hold one family of copies.
-3. In the buckets that still span classes, a text is let go if too many of its k-mers occur in no
-   other class. That settles the texts which only share boilerplate.
+3. In the buckets that still span classes, a text is let go if the k-mers that other classes have
+   too cover too little of it. That settles the texts which only share boilerplate.
 4. What is left is cut into tiles of bounded size, where the remaining pairs are aligned.
 
 Steps 1 to 3 take linear work. Texts are shuffled once, to fetch the words of bucket members.
@@ -17,6 +20,7 @@ Steps 1 to 3 take linear work. Texts are shuffled once, to fetch the words of bu
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import order_minhash
 from tillhouse.llm.alignment import allowed_edits, is_similar
-from tillhouse.llm.arrays import from_binaries, owners, sums, to_binaries, to_lists
+from tillhouse.llm.arrays import bounds_of, find, from_binaries, owners, sums, to_binaries, to_lists
 from tillhouse.llm.batches import Columns, map_slices, map_texts, whole_text
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.tables import Corpus
@@ -36,11 +40,14 @@ from tillhouse.operators.ranking import first_per_group
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# Texts at the threshold share one sketch with a chance of (2/3)^3, and some sketch with 99.98%.
-N_SKETCHES = 24
+# With one word in ten changed, two texts share some sketch with a chance of 95%; with one in 25,
+# all but always.
+N_SKETCHES = 40
 KMERS_PER_SKETCH = 3
 
+# The most words and texts on a side of a tile, which bound its memory and its pairs.
 TILE_WORDS = 200_000
+TILE_TEXTS = 48
 
 
 def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +55,11 @@ def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes().astype(np.uint32), words.bounds
 
 
+class _Text(NamedTuple):
+    words: np.ndarray
+    kmers: np.ndarray
+
+
 @dataclass(frozen=True)
 class Likeness:
     """What counts as a near copy, and the work inside tasks that depends on it."""
@@ -61,44 +73,56 @@ class Likeness:
         kmers = order_minhash.kmers(*_word_ids(texts), self.shingle_words)
         return [to_lists(*order_minhash.sketches(*kmers, self.n_sketches, self.kmers_per_sketch))]
 
-    def _kmers(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return order_minhash.kmers(*from_binaries(words, np.uint32), self.shingle_words)
-
-    def _sequences(self, words: pa.Array) -> list[np.ndarray]:
-        kmers, bounds = self._kmers(words)
-        return np.split(kmers, bounds[1:-1])
+    def _texts(self, words: pa.Array) -> list[_Text]:
+        words, bounds = from_binaries(words, np.uint32)
+        kmers, kmer_bounds = order_minhash.kmers(words, bounds, self.shingle_words)
+        return list(map(_Text, np.split(words, bounds[1:-1]), np.split(kmers, kmer_bounds[1:-1])))
+
+    def _is_covered(self, is_shared: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For each text, whether enough of its words lie in the k-mers that are marked as shared."""
+        k, sizes = self.shingle_words, np.diff(bounds) + self.shingle_words - 1
+        places = np.flatnonzero(is_shared)
+        shared_bounds = np.searchsorted(places, bounds)
+        steps = np.diff(places + k * owners(shared_bounds), prepend=-k)
+        covered = sums(np.minimum(steps, k), shared_bounds)
+        return sizes - covered <= allowed_edits(sizes, self.min_similarity)
+
+    def _are_alike(self, first: _Text, second: _Text) -> bool:
+        for own, other in (first.kmers, second.kmers), (second.kmers, first.kmers):
+            if not self._is_covered(find(np.sort(other), own) >= 0, np.array([0, len(own)]))[0]:
+                return False
+        return is_similar(first.words, second.words, self.min_similarity)
 
     def aligned_pairs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            pairs = zip(self._sequences(batch["words"]), self._sequences(batch["pivot_words"]))
-            linked = batch.filter([is_similar(*pair, self.min_similarity) for pair in pairs])
+            sides = self._texts(batch["words"]), self._texts(batch["pivot_words"])
+            linked = batch.filter(list(map(self._are_alike, *sides)))
             yield linked["node"], linked["pivot"]
 
     def kmer_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each labelled k-mer of each node, with the node's number of them."""
+        """Each k-mer of each node and its place, with the node's number of words."""
         for batch in batches:
-            kmers, bounds = self._kmers(batch["words"])
-            rows, sizes = owners(bounds), np.diff(bounds)
-            labelled = order_minhash.labelled(kmers, bounds).view(np.int64)
-            yield batch["node"].take(rows), batch["root"].take(rows), sizes[rows], labelled
+            words, word_bounds = from_binaries(batch["words"], np.uint32)
+            kmers, bounds = order_minhash.kmers(words, word_bounds, self.shingle_words)
+            rows = owners(bounds)
+            nodes = batch["node"].take(rows), batch["root"].take(rows), np.diff(word_bounds)[rows]
+            yield *nodes, kmers.view(np.int64), np.arange(len(kmers)) - bounds[rows]
 
     def tile_links(self, tile: pa.Table) -> pa.Table:
         """Align each probe with the rows that share a bucket with it and are not yet its class."""
-        kmers, bounds = self._kmers(tile["words"].combine_chunks())
-        distinct, numbers = np.unique(order_minhash.labelled(kmers, bounds), return_inverse=True)
-        sequences, sizes = np.split(kmers, bounds[1:-1]), np.diff(bounds)
+        texts = self._texts(tile["words"].combine_chunks())
+        kmers = np.concatenate([text.kmers for text in texts])
+        bounds = bounds_of([len(text.kmers) for text in texts])
+        distinct, numbers = np.unique(kmers, return_inverse=True)
         roots, is_probe = tile["root"].to_numpy().copy(), tile["is_probe"].to_numpy()
         buckets, links = list(map(set, tile["buckets"].to_pylist())), []
         for probe in np.flatnonzero(is_probe):
             in_probe = np.zeros(len(distinct), bool)
             in_probe[numbers[bounds[probe] : bounds[probe + 1]]] = True
-            longer = np.maximum(sizes, sizes[probe])
-            least_edits = longer - sums(in_probe[numbers], bounds)
-            possible = ~is_probe & (least_edits <= allowed_edits(longer, self.min_similarity))
-            for other in np.flatnonzero(possible):
+            for other in np.flatnonzero(~is_probe & self._is_covered(in_probe[numbers], bounds)):
                 if roots[probe] == roots[other] or buckets[probe].isdisjoint(buckets[other]):
                     continue
-                if is_similar(sequences[probe], sequences[other], self.min_similarity):
+                if self._are_alike(texts[probe], texts[other]):
                     links.append((roots[probe], roots[other]))
                     roots[roots == roots[probe]] = roots[other]
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "root"])
@@ -165,15 +189,18 @@ def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _linkable(nodes: DataFrame, likeness: Likeness) -> DataFrame:
-    """The nodes, with their `size`, that have enough k-mers which other classes have too.
+    """The nodes, with their `size`, that the k-mers of all other classes together cover enough.
 
-    Every k-mer that a partner lacks costs an edit, so no other node can gain a link.
+    No other node can gain a link.
     """
-    schema = "node bigint, root bigint, size int, kmer bigint"
+    schema = "node bigint, root bigint, size int, kmer bigint, place int"
     kmers = materialize(map_slices(nodes, likeness.kmer_rows, schema))
-    shared = _spanning_classes(kmers, "kmer").groupBy("node", "size").count()
+    step = F.col("place") - F.lag("place").over(Window.partitionBy("node").orderBy("place"))
+    n_new = F.least(step, F.lit(likeness.shingle_words)).alias("n_new")
+    shared = _spanning_classes(kmers, "kmer").select("node", "size", n_new)
+    covered = shared.groupBy("node", "size").agg(F.sum("n_new").alias("n_words"))
     needed = F.floor(likeness.min_similarity * F.col("size"))
-    return shared.where(F.col("count") >= needed).select("node", "size")
+    return covered.where(F.col("n_words") >= needed).select("node", "size")
 
 
 def _families(members: DataFrame) -> DataFrame:
@@ -195,10 +222,11 @@ def _tiles(members: DataFrame) -> DataFrame:
     and all members over its columns. Few probes are cheap to copy, and so get many small tiles.
     """
     is_probe = F.col("root") != F.col("family")
-    probe_words = F.sum(F.when(is_probe, F.col("size")))
-    side = F.least(F.greatest(probe_words, F.lit(TILE_WORDS // 32)), F.lit(TILE_WORDS))
+    room = F.greatest("size", F.lit(TILE_WORDS // TILE_TEXTS))
+    probe_room = F.sum(F.when(is_probe, room))
+    side = F.least(F.greatest(probe_room, F.lit(TILE_WORDS // 4)), F.lit(TILE_WORDS))
     grids = members.groupBy("family").agg(
-        F.ceil(probe_words / side).alias("n_rows"), F.ceil(F.sum("size") / side).alias("n_columns")
+        F.ceil(probe_room / side).alias("n_rows"), F.ceil(F.sum(room) / side).alias("n_columns")
     )
 
     def line_of_tiles(own: str, every: str) -> Column:
@@ -282,11 +310,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each class of `duplicate_classes`: the one with the least doc_id.
 
-    Between texts with the same id, their digests decide. Of rows equal in id and text, one stays.
+    Between texts with the same id, their digests decide. Of rows equal in id and text, the one
+    stays whose other columns come first as JSON text, so the order of the input never matters.
     """
     likeness = Likeness(shingle_words, min_similarity, n_sketches, kmers_per_sketch)
     leaders = _classified_texts(documents, likeness).where("leads")
     keyed = documents.select(_row_key(_digest()), F.struct("*").alias("document"))
-    once = first_per_group(keyed, ["row_key"], ["row_key"])
+    once = first_per_group(keyed, ["row_key"], [F.to_json(F.col("document").dropFields("text"))])
     kept = once.join(leaders.select(_row_key(F.col("digest"))), "row_key", "semi")
     return kept.select("document.*")
