@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import partial
 from itertools import pairwise
 
 import duckdb
@@ -10,7 +11,8 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, corpus, in_order
 from tests.support import arrow_table, rows_of
-from tillhouse.llm import queries, word_classes
+from tillhouse.llm import count_shuffle, queries, word_classes
+from tillhouse.llm.arrays import unpack
 from tillhouse.llm.duckdb_sql import UNIGRAM_SCORES
 from tillhouse.llm.language_model import score_documents, score_with_held_out, train_language_model
 from tillhouse.llm.tables import CORPUS
@@ -67,24 +69,64 @@ def test_a_sweep_whose_moves_spoil_each_other_is_tried_with_fewer(spark):
     assert swept > dealt
 
 
-def test_shards_and_the_broadcast_limit_change_no_score(spark, model, monkeypatch):
+def test_shards_and_the_broadcast_limits_change_no_score(spark, model, monkeypatch):
     monkeypatch.setattr(word_classes, "_SHARD_TOKENS", 500)
     documents = corpus(spark, enumerate(TRAINING))
-    joined = train_language_model(documents, n_classes=4, n_endings=8, max_broadcast_words=2)
+    limits = {"max_broadcast_words": 2, "max_broadcast_classes": 12}
+    joined = train_language_model(documents, n_classes=4, n_endings=8, **limits)
     assert np.array_equal(joined.bigrams.transitions, model.bigrams.transitions)
     expected = rows_of(score_documents(documents, model))
     assert rows_of(score_documents(documents, joined)) == list(map(pytest.approx, expected))
 
 
-def test_a_light_unit_moves_as_it_would_alone_in_a_sweep():
-    draw = np.random.default_rng(0)
-    profiles, classes = draw.poisson(0.4, (200, 10)).astype(float), draw.integers(1, 5, 200)
-    totals = profiles.T @ np.eye(5)[classes]
-    alone = [
-        word_classes.exchange_sweep(np.outer([0, 1], profile), np.array([0, own]), totals)[1]
-        for profile, own in zip(profiles, classes)
-    ]
-    assert word_classes.best_classes(profiles, classes, totals).tolist() == alone
+def test_each_unit_picks_the_class_whose_recounted_likelihood_is_greatest():
+    draw, n_units, n_classes = np.random.default_rng(0), 30, 5
+    bigrams = list(pairwise([0, *(draw.zipf(1.3, 600) % n_units), 0]))
+    classes = np.append(0, draw.integers(1, n_classes, n_units - 1))
+    contexts = [(first, classes[second]) for first, second in bigrams]
+    contexts += [(second, n_classes + classes[first]) for first, second in bigrams]
+
+    def likelihood(moved: int, to: int) -> float:
+        pairs = [(to if unit == moved else classes[unit], context) for unit, context in contexts]
+        sizes = Counter(own for own, _ in pairs)
+        return sum(n * math.log(n / sizes[own]) for (own, _), n in Counter(pairs).items())
+
+    profiles = np.zeros((n_units, 2 * n_classes))
+    np.add.at(profiles, tuple(zip(*contexts)), 1)
+    best = word_classes.best_classes(profiles, classes, profiles.T @ np.eye(n_classes)[classes])
+    recounted = [max(range(1, n_classes), key=partial(likelihood, u)) for u in range(1, n_units)]
+    assert best.tolist() == [word_classes.BOUNDARY, *recounted]
+
+
+def test_of_equally_good_classes_a_unit_takes_the_lowest():
+    profiles, classes = np.array([[2.0, 0, 0, 0, 2, 0, 0, 0]] * 4), np.array([1, 2, 3, 3])
+    assert word_classes.best_classes(profiles, classes, profiles.T @ np.eye(4)[classes])[-1] == 1
+
+
+def test_a_word_with_a_third_of_all_tokens_is_spread_over_the_shards(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "_SHARD_TOKENS", 1000)
+    line = np.random.default_rng(0).integers(2, 20_000, 30_000)
+    line[::3], line[[0, -1]] = 1, word_classes.BOUNDARY
+    units = word_classes.Units(n_units=20_000, n_unranked=1, n_broadcast=100, n_tokens=len(line))
+    shards = word_classes._context_shards(spark.range(1), lambda rows: (line for _ in rows), units)
+    sizes = [unpack(shard.counts).sum() for shard in shards.collect()]
+    assert sum(sizes) == 2 * (len(line) - 1) and max(sizes) < 1.5 * np.median(sizes)
+
+
+@pytest.mark.parametrize("n_groups", [1, 7, 100_000])
+def test_counts_are_summed_in_any_number_of_groups(spark, n_groups):
+    def count(batches):
+        for batch in batches:
+            keys, counts = np.unique(batch["id"].to_numpy() % 60, return_counts=True)
+            yield 2**keys - 1, counts << keys // 2
+
+    def finish(group, keys, totals):
+        return np.full(len(keys), group), keys, totals
+
+    rows, schema = spark.range(0, 600, 1, 4), "group int, key bigint, total bigint"
+    found = count_shuffle.sum_in_groups(rows, count, lambda keys: keys % n_groups, finish, schema)
+    totals = {2**n - 1: 10 << n // 2 for n in range(60)}
+    assert rows_of(found) == sorted((key % n_groups, key, total) for key, total in totals.items())
 
 
 def test_scores_equal_the_formula_word_by_word(spark, model):

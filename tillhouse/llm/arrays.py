@@ -106,3 +106,29 @@ def from_binaries(binaries: pa.Array, dtype=np.uint8) -> tuple[np.ndarray, np.nd
     bounds = np.frombuffer(offsets, np.int64, len(binaries) + 1, 8 * binaries.offset)
     values = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]].view(dtype)
     return values, (bounds - bounds[0]) // values.itemsize
+
+
+def to_varints(values: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
+    """Lists of whole numbers of 0 or more, at seven bits a byte. A top bit announces more."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    places = bounds_of(sizes)
+    data, at = np.empty(places[-1], np.uint8), places[:-1]
+    while len(at):
+        data[at] = values.astype(np.uint8) | 0x80
+        more = np.flatnonzero(values > 0x7F)
+        at, values = at[more] + 1, values[more] >> 7
+    data[places[1:] - 1] &= 0x7F
+    return to_binaries(data, places[bounds])
+
+
+def from_varints(binaries: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = from_binaries(binaries)
+    lasts = np.flatnonzero(data < 0x80)
+    values, longer, at = data[lasts].astype(np.int64), np.arange(len(lasts)), lasts - 1
+    while len(more := np.flatnonzero(data[at] > 0x7F)):
+        longer, at = longer[more], at[more]
+        values[longer] = values[longer] << 7 | data[at] & 0x7F
+        at -= 1
+    return values, np.searchsorted(lasts, offsets)

@@ -36,13 +36,13 @@ from tillhouse.llm.arrays import (
 from tillhouse.llm.batches import Columns, map_slices, map_texts, whole_text
 from tillhouse.llm.model_files import trained_once
 from tillhouse.llm.tables import Corpus, held_out
-from tillhouse.llm.word_classes import BOUNDARY, cluster_units
+from tillhouse.llm.word_classes import BOUNDARY, Units, cluster_units, first_classes
 from tillhouse.llm.words import Words, split_words
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import with_position
 
 _WHITE_SPACE = r"\x20\x09-\x0D"
-_SLICE_BYTES = 4 * 2**20
+_COUNTED_BYTES = 4 * 2**20
 _ENDING_BYTES = 3
 _OTHERS = "other_places array<int>, other_words array<string>"
 
@@ -185,7 +185,7 @@ def _with_other_words(
     known = uses.toDF("row", "place", "word").join(vocabulary, "word")
     entries = F.collect_list(F.when(F.col(value).isNotNull(), F.struct("place", value)))
     lists = entries["place"].alias("places"), entries[value].alias("values")
-    rest = known.groupBy("row").agg(*lists, *totals)
+    rest = materialize(known.groupBy("row").agg(*lists, *totals))
     return begun.join(rest, "row", "left").drop("row", "other_places", "other_words")
 
 
@@ -196,16 +196,6 @@ def _whole_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         yield units
 
 
-def _with_classes(own: DataFrame, classes: np.ndarray) -> DataFrame:
-    shared = own.sparkSession.sparkContext.broadcast(classes)
-
-    def classified(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            yield batch["word"], batch["count"], shared.value[batch["unit"].to_numpy()]
-
-    return map_slices(own, classified, "word string, count bigint, word_class int")
-
-
 def train_language_model(
     documents: DataFrame,
     n_classes: int = 64,
@@ -213,16 +203,18 @@ def train_language_model(
     n_endings: int = 512,
     max_sweeps: int = 6,
     max_broadcast_words: int = 500_000,
+    max_broadcast_classes: int = 2**22,
 ) -> LanguageModel:
     """Count the words and bigrams of all texts, and cluster the words into classes.
 
     All words that occur `min_count` times or more are clustered one by one, and rarer ones in
-    `n_endings` groups. `max_broadcast_words` changes only how words are looked up, not the model's
-    classes or scores. A repeated text counts each time.
+    `n_endings` groups. Of equally good classes, a word takes the one with the lowest number. The
+    two broadcast limits bound what passes through the driver; they change only how words are looked
+    up, not the model's classes or scores. A repeated text counts each time.
     No texts give a model that knows no word and finds all classes equally likely.
     """
     texts = documents.select(whole_text())
-    counts = map_slices(texts, _word_counts, "word string, count bigint", _SLICE_BYTES)
+    counts = map_slices(texts, _word_counts, "word string, count bigint", _COUNTED_BYTES)
     vocabulary = materialize(counts.groupBy("word").agg(F.sum("count").alias("count")))
     n_words, n_distinct = vocabulary.agg(F.nvl(F.sum("count"), F.lit(0)), F.count("*")).first()
 
@@ -232,16 +224,14 @@ def train_language_model(
     is_common = F.col("rank") <= max_broadcast_words
     lexicon = Lexicon.of(own.where(is_common), n_endings)
 
-    begun = map_slices(texts, lexicon.partial_sequences, f"units binary, {_OTHERS}", _SLICE_BYTES)
+    begun = map_slices(texts, lexicon.partial_sequences, f"units binary, {_OTHERS}")
     joined = _with_other_words(begun, own.where(~is_common), "unit")
-    n_units = 1 + n_endings + own.count()
-    classes, transitions = cluster_units(
-        joined, _whole_sequences, n_units, n_words, n_classes, max_sweeps
-    )
+    units = Units(1 + n_endings + own.count(), 1 + n_endings, max_broadcast_classes, n_words)
+    classes, transitions = cluster_units(joined, _whole_sequences, units, n_classes, max_sweeps)
 
-    classified, rare = materialize(_with_classes(own, classes)), vocabulary.where(~has_own_unit)
-    vocabulary = classified.unionByName(rare, allowMissingColumns=True)
-    bigrams = ClassBigrams(lexicon, classes[: lexicon.n_units].copy(), transitions)
+    classified = materialize(own.join(classes, "unit").select("word", "count", "word_class"))
+    vocabulary = classified.unionByName(vocabulary.where(~has_own_unit), allowMissingColumns=True)
+    bigrams = ClassBigrams(lexicon, first_classes(classes, lexicon.n_units, n_classes), transitions)
     n_texts = int(transitions[BOUNDARY].sum())
     n_tokens, n_distinct = n_words + n_texts, n_distinct + min(n_texts, 1)
     return LanguageModel(vocabulary, bigrams, n_texts, n_tokens, n_distinct)
@@ -276,7 +266,7 @@ def score_documents(
     Every row gives one row, also if it repeats or has a null id, and other columns are ignored.
     """
     bigrams = model.bigrams
-    begun = map_texts(documents, bigrams.partial_scores, bigrams.SCHEMA, keep, _SLICE_BYTES)
+    begun = map_texts(documents, bigrams.partial_scores, bigrams.SCHEMA, keep)
     joined = _with_other_words(
         begun,
         model.vocabulary,

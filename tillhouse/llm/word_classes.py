@@ -2,36 +2,52 @@
 
 A sweep takes each word out of its class and puts it where the likelihood gains most. For that it
 needs the counts of class pairs, and the word's profile: how often it follows and precedes each
-class. The bigrams stay on the cluster, in shards that each hold all contexts of some words, and
-tasks pick those words' classes. The coordinator passes the classes on, at one byte a word.
+class. As in Uszkoreit and Brants (ACL 2008), all words choose at once and only a part of them
+moves, which keeps them from chasing each other.
 
-Tasks do not see each other's moves. That is harmless for light words, but heavy ones would crowd
-into the same classes, so the coordinator moves these one after another.
+Bigrams and classes are tables. The bigrams are counted once, into shards of even size, and a
+frequent word's are spread over many. In a sweep each shard reduces its neighbours to their classes,
+and only those partial profiles are gathered by word.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import from_lists, pack, to_lists, unpack
 from tillhouse.llm.batches import Columns, map_slices
+from tillhouse.llm.count_shuffle import Counts, in_portions, sum_in_groups, summed
 from tillhouse.operators.placement import materialize
+from tillhouse.operators.user_rules import Batches
 
 # The unit, and the class, that stands for the start and end of a text.
 BOUNDARY = 0
 
-_SHARD_TOKENS = 2**19
-_WAITING_BIGRAMS = 2**21
-_HEAVY_UNITS = 4096
+_SHARD_TOKENS = 2**18
 _UNITS_AT_ONCE = 256
+# Every unit sits out one sweep of so many.
+_TURNS = 4
 
 # Reads rows as sequences: the units of some texts, with a boundary before, between and after them.
-SequenceReader = Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]
+SequenceReader = Callable[[Batches], Iterator[np.ndarray]]
+
+
+@dataclass(frozen=True)
+class Units:
+    """What is clustered, numbered from 0.
+
+    Attributes:
+        n_unranked: So many units at the start have any count; the others follow by falling count.
+        n_broadcast: The classes of so many at the start go to every task. The others' are joined.
+    """
+
+    n_units: int
+    n_unranked: int
+    n_broadcast: int
+    n_tokens: int
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
@@ -47,32 +63,13 @@ def log_likelihood(transitions: np.ndarray) -> float:
     return _n_log_n(transitions).sum() - 2 * _n_log_n(transitions.sum(axis=1)).sum()
 
 
-def exchange_sweep(profiles: np.ndarray, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Move each unit, most frequent first, to its best class given its neighbours' old classes.
+def best_classes(profiles: np.ndarray, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Each unit's best class if its neighbours keep theirs; of equally good ones, the lowest.
 
     A profile has a unit's counts before each class, then its counts after each class. A column of
-    `totals` is the profile of a whole class.
+    `totals` is the profile of a whole class. The boundary's class is neither left nor joined. Nor
+    is an empty class joined, since it would draw all units at once.
     """
-    classes, totals, sizes = classes.copy(), totals.copy(), profiles.sum(axis=1)
-    class_sizes = totals.sum(axis=0)
-    for unit in np.argsort(-sizes, kind="stable")[: np.count_nonzero(sizes)]:
-        if unit == BOUNDARY:
-            continue
-        contexts = np.flatnonzero(profiles[unit])
-        counts = profiles[unit, contexts]
-        totals[contexts, classes[unit]] -= counts
-        class_sizes[classes[unit]] -= sizes[unit]
-        gains = _growth(totals[contexts], counts[:, None]).sum(axis=0)
-        gains -= _growth(class_sizes, sizes[unit])
-        gains[BOUNDARY] = -np.inf
-        classes[unit] = gains.argmax()
-        totals[contexts, classes[unit]] += counts
-        class_sizes[classes[unit]] += sizes[unit]
-    return classes
-
-
-def best_classes(profiles: np.ndarray, classes: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The class to which `exchange_sweep` would move each unit if no other unit moved."""
     sizes, class_sizes = profiles.sum(axis=1), totals.sum(axis=0)
     units, contexts = np.nonzero(profiles)
     counts, own = profiles[units, contexts], classes[units]
@@ -85,163 +82,157 @@ def best_classes(profiles: np.ndarray, classes: np.ndarray, totals: np.ndarray)
     gains[np.arange(len(classes)), classes] = _growth(class_sizes[classes], -sizes)
     seen, firsts = np.unique(units, return_index=True)
     gains[seen] += np.add.reduceat(terms, firsts)
-    gains[:, BOUNDARY] = -np.inf
-    return np.where(sizes > 0, gains.argmax(axis=1), classes)
-
-
-def _summed(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up lists of sorted keys and their counts, in memory for about twice the distinct keys."""
-
-    def merged() -> tuple[np.ndarray, np.ndarray]:
-        keys, counts = map(np.concatenate, zip(*waiting))
-        order = np.argsort(keys)
-        firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
-        return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+    gains[:, BOUNDARY] = gains[:, class_sizes == 0] = -np.inf
+    return np.where((sizes > 0) & (classes != BOUNDARY), gains.argmax(axis=1), classes)
 
-    waiting, n_new = [], 0
-    for keys, counts in parts:
-        waiting.append((keys, counts))
-        n_new += len(keys)
-        if n_new > max(_WAITING_BIGRAMS, len(waiting[0][0])):
-            waiting, n_new = [merged()], 0
-    return merged()
 
+def _context_shards(rows: DataFrame, sequences: SequenceReader, units: Units) -> DataFrame:
+    """One row per shard of counted contexts, with its `others`: the units that are not broadcast.
 
-def _context_shards(
-    rows: DataFrame, sequences: SequenceReader, n_units: int, n_shards: int
-) -> DataFrame:
-    """One row per shard: the successors (side 0) and predecessors (side 1) of its units, counted.
-
-    Unit u has the place `u // n_shards` in the shard `u % n_shards`. A context's key is
-    `(2 * place + side) * n_units + neighbour`, and the sorted keys are stored as their `gaps`.
+    A context is a unit with a successor (side 0) or a predecessor (side 1). Its key is
+    `(2 * unit + side) * n_units + neighbour`, and the sorted keys are stored as their `gaps`.
+    """
+    n_units, n_shards = units.n_units, 1 + units.n_tokens // _SHARD_TOKENS
+
+    def count(batches: Batches) -> Iterator[Counts]:
+        for some in in_portions(sequences(batches), len):
+            # A sequence begins with the boundary that the one before it ends in.
+            line = np.concatenate([[BOUNDARY], *(sequence[1:] for sequence in some)])
+            for side, own, neighbours in (0, line[:-1], line[1:]), (1, line[1:], line[:-1]):
+                yield np.unique((2 * own + side) * n_units + neighbours, return_counts=True)
+
+    def shard_of(keys: np.ndarray) -> np.ndarray:
+        # The unit of rank r has at most 1 / r of the tokens, and gets that share of the shards.
+        own = keys // (2 * n_units)
+        n_pieces = n_shards // np.maximum(own - units.n_unranked + 1, 1) + 1
+        return (own + keys % n_units % n_pieces) % n_shards
+
+    def store(shard: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
+        named = np.append(keys // (2 * n_units), keys % n_units)
+        others = np.unique(named[named >= units.n_broadcast])
+        gaps = np.diff(keys, prepend=0)
+        return [shard], [pack(gaps)], [pack(counts)], to_lists(others, np.array([0, len(others)]))
+
+    schema = "shard int, gaps binary, counts binary, others array<bigint>"
+    return materialize(sum_in_groups(rows, count, shard_of, store, schema))
+
+
+def first_classes(classes: DataFrame, n_units: int, n_classes: int) -> np.ndarray:
+    """The classes of the first units. One that never occurs gets the first after the boundary's."""
+    found = np.full(n_units, BOUNDARY + 1, np.min_scalar_type(n_classes - 1))
+    listed = classes.where(F.col("unit") < n_units).toArrow()
+    found[listed["unit"].to_numpy()] = listed["word_class"].to_numpy()
+    found[: BOUNDARY + 1] = BOUNDARY
+    return found
+
+
+def _classified_contexts(shards: Batches, shared: np.ndarray, n_units: int) -> Iterator[tuple]:
+    """For each shard, its contexts' unit, side, class, neighbour's class and count."""
+    for shard in (batch.slice(no, 1) for batch in shards for no in range(len(batch))):
+        others, other_classes = (from_lists(shard[name])[0] for name in ("others", "other_classes"))
+
+        def classes_of(units: np.ndarray) -> np.ndarray:
+            classes = shared[np.minimum(units, len(shared) - 1)].astype(np.int64)
+            joined = np.flatnonzero(units >= len(shared))
+            classes[joined] = other_classes[np.searchsorted(others, units[joined])]
+            return classes
+
+        gaps, counts = (unpack(shard[name][0].as_py()) for name in ("gaps", "counts"))
+        sided, neighbours = np.divmod(gaps.cumsum(), n_units)
+        yield sided >> 1, sided & 1, classes_of(sided >> 1), classes_of(neighbours), counts
+
+
+class _Assignment:
+    """A `word_class` for each `unit`, and the `transitions`: how often each class precedes each."""
+
+    def __init__(self, classes: DataFrame, shards: DataFrame, units: Units, n_classes: int):
+        self.classes, self._n_units, self._n_classes = classes, units.n_units, n_classes
+        shared = first_classes(classes, min(units.n_units, units.n_broadcast), n_classes)
+        self._contexts = lambda batches: _classified_contexts(batches, shared, units.n_units)
+        self._shards = shards.withColumn("other_classes", F.array().cast("array<int>"))
+        if units.n_units > units.n_broadcast:
+            wanted = shards.select("shard", F.explode("others").alias("unit")).join(classes, "unit")
+            in_order = F.sort_array(F.collect_list(F.struct("unit", "word_class")))
+            lists = wanted.groupBy("shard").agg(in_order.word_class.alias("other_classes"))
+            self._shards = materialize(shards.join(lists, "shard", "left"))
+        self.transitions = self._count_transitions()
+
+    def _count_transitions(self) -> np.ndarray:
+        contexts, n_classes = self._contexts, self._n_classes
+
+        def count(batches: Batches) -> Iterator[Columns]:
+            totals = np.zeros(n_classes**2)
+            for _, sides, own, neighbours, counts in contexts(batches):
+                totals += np.bincount(neighbours * n_classes + own, counts * sides, len(totals))
+            yield np.flatnonzero(totals), totals[totals > 0]
+
+        counts = map_slices(self._shards, count, "pair bigint, n double")
+        found = counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+        transitions = np.zeros((n_classes, n_classes))
+        transitions.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
+        return transitions
+
+    def choices(self) -> DataFrame:
+        """Each `unit` that occurs, with its `word_class`, its `best` one and its `weight`."""
+        contexts, n_classes, width = self._contexts, self._n_classes, 2 * self._n_classes
+        totals = np.vstack([self.transitions.T, self.transitions])
+        n_groups = 1 + self._n_units // _UNITS_AT_ONCE
+
+        def partial_profiles(batches: Batches) -> Iterator[Counts]:
+            cells = (
+                ((units * n_classes + own) * width + sides * n_classes + neighbours, counts)
+                for units, sides, own, neighbours, counts in contexts(batches)
+            )
+            return map(summed, in_portions(cells, lambda part: len(part[0])))
+
+        def group_of(keys: np.ndarray) -> np.ndarray:
+            return keys // (n_classes * width) % n_groups
+
+        def choose(_group: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
+            members, rows = np.unique(keys // width, return_inverse=True)
+            profiles = np.zeros((len(members), width))
+            profiles[rows, keys % width] = counts
+            units, own = np.divmod(members, n_classes)
+            return units, own, best_classes(profiles, own, totals), profiles.sum(axis=1)
+
+        schema = "unit int, word_class int, best int, weight double"
+        return materialize(sum_in_groups(self._shards, partial_profiles, group_of, choose, schema))
+
+
+def _ever_fewer_moves(choices: DataFrame, sweep: int) -> Iterator[DataFrame]:
+    """The classes after the moves of all units whose turn it is, of half of them, and so on.
+
+    Heavy units spoil the most, so the halving begins with them and takes in ever lighter ones.
     """
-    schema = "shard int, gaps binary, counts binary"
-    shard_keys = 2 * (n_units // n_shards + 1) * n_units
-
-    def counted(waiting: list[np.ndarray]) -> Iterator[Columns]:
-        # A sequence begins with the boundary that the one before it ends in.
-        units = np.concatenate([[BOUNDARY], *(sequence[1:] for sequence in waiting)])
-        starts = units % n_shards * shard_keys + units // n_shards * 2 * n_units
-        for side in starts[:-1] + units[1:], starts[1:] + n_units + units[:-1]:
-            keys, counts = np.unique(side, return_counts=True)
-            shards, keys = np.divmod(keys, shard_keys)
-            firsts = np.flatnonzero(np.diff(shards, prepend=-1))
-            gaps = [pack(np.diff(part, prepend=0)) for part in np.split(keys, firsts[1:])]
-            yield shards[firsts], gaps, list(map(pack, np.split(counts, firsts[1:])))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        waiting = []
-        for units in sequences(batches):
-            waiting.append(units)
-            if sum(map(len, waiting)) >= _WAITING_BIGRAMS:
-                yield from counted(waiting)
-                waiting = []
-        if waiting:
-            yield from counted(waiting)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        arriving = (tuple(row.values()) for batch in batches for row in batch.to_pylist())
-        for shard, parts in groupby(arriving, lambda row: row[0]):
-            keys, counts = _summed((unpack(gaps).cumsum(), unpack(n)) for _, gaps, n in parts)
-            yield [shard], [pack(np.diff(keys, prepend=0))], [pack(counts)]
-
-    parts = map_slices(rows, count, schema).repartition("shard").sortWithinPartitions("shard")
-    return map_slices(parts, add_up, schema)
-
-
-def _profiles(
-    shards: Iterator[pa.RecordBatch], classes: np.ndarray, n_classes: int, n_shards: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The units of each shard, and their profiles."""
-    for shard in (row for batch in shards for row in batch.to_pylist()):
-        units = np.arange(shard["shard"], len(classes), n_shards)
-        sides, neighbours = np.divmod(unpack(shard["gaps"]).cumsum(), len(classes))
-        cells, counts = sides * n_classes + classes[neighbours], unpack(shard["counts"])
-        yield units, np.bincount(cells, counts, len(units) * 2 * n_classes).reshape(len(units), -1)
-
-
-def _transitions(shards: DataFrame, shared: Broadcast, n_classes: int, n_shards: int) -> np.ndarray:
-    """How often each class precedes each class."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        classes, totals = shared.value, np.zeros((n_classes, n_classes))
-        for units, profiles in _profiles(batches, classes, n_classes, n_shards):
-            np.add.at(totals, classes[units], profiles[:, :n_classes])
-        yield np.arange(totals.size), totals.ravel()
-
-    counts = map_slices(shards, count, "pair bigint, n double")
-    found = counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    transitions = np.zeros((n_classes, n_classes))
-    transitions.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return transitions
-
-
-def _swept(
-    shards: DataFrame, shared: Broadcast, transitions: np.ndarray, n_shards: int
-) -> np.ndarray:
-    """The class of each unit after one sweep."""
-    n_classes, totals = len(transitions), np.vstack([transitions.T, transitions])
-    n_heavy = min(_HEAVY_UNITS, len(shared.value))
-
-    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for units, profiles in _profiles(batches, shared.value, n_classes, n_shards):
-            classes, first_light = shared.value[units], np.searchsorted(units, n_heavy)
-            for start, end in pairwise([*range(first_light, len(units), _UNITS_AT_ONCE), None]):
-                classes[start:end] = best_classes(profiles[start:end], classes[start:end], totals)
-            heavy = profiles[:first_light].ravel()
-            yield units[:1], [pack(classes)], to_lists(heavy, np.array([0, len(heavy)]))
-
-    found = map_slices(shards, move, "shard int, classes binary, heavy array<double>").toArrow()
-    moved, heavy = shared.value.copy(), np.zeros((n_heavy, 2 * n_classes))
-    for row in found.to_batches(max_chunksize=1):
-        shard = row["shard"][0].as_py()
-        moved[shard::n_shards] = unpack(row["classes"][0].as_py())
-        heavy[shard::n_shards] = from_lists(row["heavy"])[0].reshape(-1, 2 * n_classes)
-    moved[:n_heavy] = exchange_sweep(heavy, moved[:n_heavy], totals)
-    return moved
-
-
-def _ever_fewer_moves(classes: np.ndarray, moved: np.ndarray) -> Iterator[np.ndarray]:
-    """The classes after all moves, after a random half of them, after a quarter, and so on."""
-    movers = np.random.default_rng(0).permutation(np.flatnonzero(moved != classes))
-    while len(movers):
-        partly = classes.copy()
-        partly[movers] = moved[movers]
-        yield partly
-        movers = movers[: len(movers) // 2]
+    movers = choices.where("best != word_class")
+    n_movers, heaviest = movers.agg(F.count("*"), F.max("weight")).first()
+    has_turn = F.pmod(F.hash("unit"), F.lit(_TURNS)) != sweep % _TURNS
+    for halvings in range(n_movers.bit_length()):
+        is_drawn = F.hash("unit", F.lit(sweep)) % 2**halvings == 0
+        moves = has_turn & (is_drawn | (F.col("weight") < heaviest / 8**halvings))
+        word_class = F.when(moves, F.col("best")).otherwise(F.col("word_class"))
+        yield choices.select("unit", word_class.alias("word_class"))
 
 
 def cluster_units(
-    rows: DataFrame,
-    sequences: SequenceReader,
-    n_units: int,
-    n_tokens: int,
-    n_classes: int,
-    max_sweeps: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class pairs.
-
-    The rows' sequences have about `n_tokens` in all, and frequent units have the low numbers.
+    rows: DataFrame, sequences: SequenceReader, units: Units, n_classes: int, max_sweeps: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The `word_class` of each `unit`, and the counts of class pairs.
 
     The units are first dealt out to the classes in turn. Sweeps go on while they raise the
     likelihood. Neighbours that move at once can spoil each other's gain, so a sweep that does not
     raise it is tried again with ever fewer of its moves.
     """
-    n_shards, share = 1 + n_tokens // _SHARD_TOKENS, rows.sparkSession.sparkContext.broadcast
-    shards = materialize(_context_shards(rows, sequences, n_units, n_shards))
-    in_turn = np.arange(1, n_classes, dtype=np.min_scalar_type(n_classes - 1))
-    classes = np.insert(np.resize(in_turn, n_units - 1), 0, BOUNDARY)
-    shared = share(classes)
-    transitions = _transitions(shards, shared, n_classes, n_shards)
-    for _ in range(max_sweeps):
-        for moved in _ever_fewer_moves(classes, _swept(shards, shared, transitions, n_shards)):
-            shared.destroy()
-            shared = share(moved)
-            after_moves = _transitions(shards, shared, n_classes, n_shards)
-            if log_likelihood(after_moves) > log_likelihood(transitions):
-                classes, transitions = moved, after_moves
+    shards, unit = _context_shards(rows, sequences, units), F.col("id").cast("int")
+    in_turn = F.when(unit == BOUNDARY, BOUNDARY).otherwise(1 + (unit - 1) % (n_classes - 1))
+    dealt = rows.sparkSession.range(units.n_units).select(unit, in_turn).toDF("unit", "word_class")
+    current = _Assignment(dealt, shards, units, n_classes)
+    for sweep in range(max_sweeps):
+        for classes in _ever_fewer_moves(current.choices(), sweep):
+            trial = _Assignment(classes, shards, units, n_classes)
+            if log_likelihood(trial.transitions) > log_likelihood(current.transitions):
+                current = trial
                 break
         else:
             break
-    shared.destroy()
-    return classes, transitions
+    return current.classes, current.transitions
