@@ -32,7 +32,8 @@ def brute_force(rows, min_documents=3, min_length=20):
         lines = (text or "").split("\n")
         stays = [keepers.get(key(line), doc_id) == doc_id for line in lines]
         kept = "\n".join(line for line, is_kept in zip(lines, stays) if is_kept)
-        results.append((doc_id, len(lines), [n for n, is_kept in enumerate(stays) if not is_kept], kept))
+        dropped = [n for n, is_kept in enumerate(stays) if not is_kept]
+        results.append((doc_id, len(lines), dropped, kept))
     return in_order(results)
 
 

@@ -63,7 +63,8 @@ def test_no_usable_vectors_give_no_rows(spark):
 
 
 def test_the_report_equals_plain_k_means(spark, sample_dir):
-    rows = [tuple(row.values()) for row in pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()]
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet")
+    rows = [tuple(row.values()) for row in table.to_pylist()]
     expected = [(row[0], row[2].hex(), row[3], row[5], row[4]) for row in brute_force(rows)]
     assert rows_of(queries.vector_code_report(spark, sample_dir)) == expected
 

@@ -58,7 +58,8 @@ def _agglomerate(balls: list[_Nesting], centres: np.ndarray, radii: np.ndarray)
         kept, gone = divmod(spans.argmin(), len(balls))
         radius = max(spans[kept, gone] / 2, radii[kept], radii[gone])
         if apart := math.dist(centres[kept], centres[gone]):
-            centres[kept] += (centres[gone] - centres[kept]) * min((radius - radii[kept]) / apart, 1)
+            pull = min((radius - radii[kept]) / apart, 1)
+            centres[kept] += pull * (centres[gone] - centres[kept])
         balls[kept], radii[kept], radii[gone] = (balls[kept], balls[gone]), radius, np.inf
         joined = np.sqrt(_squared_lengths(centres - centres[kept])) + radii + radius
         spans[kept] = spans[:, kept] = joined
@@ -101,7 +102,7 @@ def _laid_out(root: _Nesting) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _without_small_splits(balls: np.ndarray, leaf_points: int) -> np.ndarray:
-    """Make a leaf of every ball that is small enough; a walk would spend more below than it saves."""
+    """Make a leaf of every small ball; a walk would spend more below it than it saves."""
     is_split = (balls[:, 1] - balls[:, 0] > leaf_points) & (balls[:, 2] > 0)
     is_kept = np.arange(len(balls)) == 0
     is_kept[balls[is_split, 2:]] = True
@@ -129,8 +130,8 @@ class BallTree:
     @classmethod
     def build(cls, points: np.ndarray, leaf_points: int = LEAF_POINTS) -> "BallTree":
         """The tree of one or more points. Equal points share a leaf, however many they are."""
-        nesting = _middle_out(points.astype(exact_type(points)), np.arange(len(points)), leaf_points)
-        rows, balls = _laid_out(nesting)
+        exact = points.astype(exact_type(points))
+        rows, balls = _laid_out(_middle_out(exact, np.arange(len(points)), leaf_points))
         points, balls = points[rows], _without_small_splits(balls, leaf_points)
         starts, ends = balls[:, 0], balls[:, 1]
         running = np.cumsum(np.insert(points, 0, 0, axis=0), axis=0)
@@ -140,8 +141,8 @@ class BallTree:
             _squared_lengths(points[start:end] - pivot).max()
             for start, end, pivot in zip(starts, ends, pivots)
         ]
-        narrow = np.min_scalar_type(-np.abs(points).max(initial=0) - 1)
-        return cls(points.astype(narrow), rows.astype(np.int32), balls, sums, pivots, np.sqrt(reaches))
+        narrow = points.astype(np.min_scalar_type(-np.abs(points).max(initial=0) - 1))
+        return cls(narrow, rows.astype(np.int32), balls, sums, pivots, np.sqrt(reaches))
 
     def to_bytes(self) -> bytes:
         content = io.BytesIO()
@@ -200,8 +201,8 @@ class BallTree:
         owners = np.empty(len(self.points), np.int64)
         for ball, owner in self.walk(codebook):
             owners[slice(*self.balls[ball, :2])] = owner
-        errors, places = _squared_lengths(self.points - codebook.entries[owners]), self.rows.argsort()
-        return owners[places], errors[places]
+        places = self.rows.argsort()
+        return owners[places], _squared_lengths(self.points - codebook.entries[owners])[places]
 
 
 class Codebook:

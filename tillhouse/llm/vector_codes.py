@@ -66,8 +66,8 @@ def _forest(rows: DataFrame, codebooks: Codebooks) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            trees = [BallTree.build(part).to_bytes() for part in codebooks.parts_of(batch["embedding"])]
-            whole = np.array([0, len(batch)])
+            parts, whole = codebooks.parts_of(batch["embedding"]), np.array([0, len(batch)])
+            trees = [BallTree.build(part).to_bytes() for part in parts]
             yield to_lists(batch["vec_id"], whole), to_lists(batch["label"], whole), [trees]
 
     kinds = dict(rows.dtypes)
@@ -84,7 +84,7 @@ def _refined(forest: DataFrame, codebooks: Codebooks) -> Codebooks:
         books, totals = list(map(Codebook, codebooks.entries)), np.zeros(shape, np.int64)
         for batch in batches:
             for trees in batch["trees"].to_pylist():
-                totals += [BallTree.from_bytes(tree).totals(book) for tree, book in zip(trees, books)]
+                totals += list(map(BallTree.totals, map(BallTree.from_bytes, trees), books))
         cells = np.flatnonzero(totals)
         yield cells, totals.ravel()[cells]
 
@@ -108,7 +108,7 @@ def _codes(forest: DataFrame, codebooks: Codebooks) -> DataFrame:
                 bounds = np.arange(len(ids) + 1) * len(books)
                 yield ids.values, labels.values, to_binaries(codes, bounds), sum(errors)
 
-    carried = (f"{each.name} {each.dataType.elementType.simpleString()}" for each in forest.schema[:2])
+    carried = (f"{f.name} {f.dataType.elementType.simpleString()}" for f in forest.schema[:2])
     codes = map_slices(forest, assign, ", ".join([*carried, "code binary, error bigint"]))
     return codes.withColumn("codebooks_sha256", F.lit(codebooks.sha256()))
 
@@ -124,9 +124,9 @@ def compress_vectors(
     """Learn codebooks from all vectors, and encode each with one byte per part.
 
     A codebook starts as that part of the `n_entries` rows with the smallest ids (all, if fewer),
-    and is refined `n_rounds` times. Nearness is squared Euclidean distance, and ties go to the lower
-    entry. The codebooks are stored in `model_folder`; those that are there already are used as they
-    are, which is how later vectors get codes that match.
+    and is refined `n_rounds` times. Nearness is squared Euclidean distance, and ties go to the
+    lower entry. The codebooks are stored in `model_folder`; those that are there already are used
+    as they are, which is how later vectors get codes that match.
 
     Returns vec_id, label, `code`, `error` (the squared distance on the grid between the vector and
     what its code stands for) and `codebooks_sha256`.

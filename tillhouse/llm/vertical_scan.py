@@ -70,7 +70,7 @@ class ColumnBlock:
 
 
 def _can_prune(scores: np.ndarray, least: int, most: int, windows: Sequence[ScoreWindow]) -> bool:
-    """False while the bounds are so wide that some window keeps every row, which is cheap to see."""
+    """A cheap look at whether the bounds are still so wide that a window keeps every row."""
     if not len(scores):
         return False
     worst, best = int(scores.min()), int(scores.max())
