@@ -56,6 +56,24 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[places] == keys, places, -1)
 
 
+class HashDirectory:
+    """A faster `find` for 64-bit hashes. Being evenly spread, their top bits tell where to look."""
+
+    def __init__(self, sorted_hashes: np.ndarray):
+        n_bits = len(sorted_hashes).bit_length() + 1
+        self._shift, self._hashes = 64 - n_bits, np.append(sorted_hashes, np.uint64(2**64 - 1))
+        sizes = np.bincount((sorted_hashes >> self._shift).view(np.int64), minlength=2**n_bits)
+        self._starts = bounds_of(sizes).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        places = self._starts[(hashes >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._hashes[places] < hashes)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._hashes[places[behind]] < hashes[behind]]
+        return np.where(self._hashes[places] == hashes, places, -1)
+
+
 def occurrence_numbers(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each hash, how often it came before in its list."""
     keys = hashes + owners(bounds).astype(np.uint64) * GOLDEN

@@ -14,7 +14,7 @@ is broadcast; all others get their counts and classes by a join.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import (
-    find,
+    HashDirectory,
     from_binaries,
     from_lists,
     owners,
@@ -84,10 +84,13 @@ class Lexicon:
     def n_units(self) -> int:
         return 1 + self.n_endings + len(self.hashes)
 
+    @cached_property
+    def _directory(self) -> HashDirectory:
+        return HashDirectory(self.hashes)
+
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The unit and count of each common word. Any other gets its ending's unit, and 0."""
-        distinct = pa.array(words.hashes()).dictionary_encode()
-        entries = find(self.hashes, distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
+        entries = self._directory.find(words.hashes())
         others = np.flatnonzero(entries < 0)
         starts, ends = words.starts[others], words.ends[others]
         endings = replace(words, starts=np.maximum(starts, ends - _ENDING_BYTES), ends=ends)

@@ -23,7 +23,7 @@ def save_model(spark: SparkSession, model: object, folder: str) -> None:
     """Store the model whole or not at all."""
     arrays, content = {}, io.BytesIO()
     with folders.publishing(spark, folder) as staging:
-        for name, value in vars(model).items():
+        for name, value in ((field.name, getattr(model, field.name)) for field in fields(model)):
             if isinstance(value, DataFrame):
                 value.write.parquet(f"{staging}/{name}")
             elif is_dataclass(value):

@@ -12,6 +12,8 @@ and only those partial profiles are gathered by word.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import starmap
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -31,6 +33,8 @@ _UNITS_AT_ONCE = 256
 # Every unit sits out one sweep of so many.
 _TURNS = 4
 
+_PACKED = "units", "sizes", "neighbours", "counts"
+
 # Reads rows as sequences: the units of some texts, with a boundary before, between and after them.
 SequenceReader = Callable[[Batches], Iterator[np.ndarray]]
 
@@ -87,10 +91,10 @@ def best_classes(profiles: np.ndarray, classes: np.ndarray, totals: np.ndarray)
 
 
 def _context_shards(rows: DataFrame, sequences: SequenceReader, units: Units) -> DataFrame:
-    """One row per shard of counted contexts, with its `others`: the units that are not broadcast.
+    """One row per shard, with the successors (`side` 0) or predecessors (1) of some `units`.
 
-    A context is a unit with a successor (side 0) or a predecessor (side 1). Its key is
-    `(2 * unit + side) * n_units + neighbour`, and the sorted keys are stored as their `gaps`.
+    Each of these has as many `neighbours` and `counts` as its entry in `sizes` says. `others` lists
+    the shard's units and neighbours whose classes are not broadcast.
     """
     n_units, n_shards = units.n_units, 1 + units.n_tokens // _SHARD_TOKENS
 
@@ -103,17 +107,19 @@ def _context_shards(rows: DataFrame, sequences: SequenceReader, units: Units) ->
 
     def shard_of(keys: np.ndarray) -> np.ndarray:
         # The unit of rank r has at most 1 / r of the tokens, and gets that share of the shards.
-        own = keys // (2 * n_units)
-        n_pieces = n_shards // np.maximum(own - units.n_unranked + 1, 1) + 1
-        return (own + keys % n_units % n_pieces) % n_shards
+        sided, neighbours = np.divmod(keys, n_units)
+        n_pieces = n_shards // np.maximum((sided >> 1) - units.n_unranked + 1, 1) + 1
+        return (sided + 2 * (neighbours % n_pieces)) % (2 * n_shards)
 
     def store(shard: int, keys: np.ndarray, counts: np.ndarray) -> Columns:
-        named = np.append(keys // (2 * n_units), keys % n_units)
-        others = np.unique(named[named >= units.n_broadcast])
-        gaps = np.diff(keys, prepend=0)
-        return [shard], [pack(gaps)], [pack(counts)], to_lists(others, np.array([0, len(others)]))
-
-    schema = "shard int, gaps binary, counts binary, others array<bigint>"
+        sided, neighbours = np.divmod(keys, n_units)
+        own, sizes = np.unique(sided >> 1, return_counts=True)
+        others = np.union1d(*(named[named >= units.n_broadcast] for named in (own, neighbours)))
+        packed = ([pack(values)] for values in (own, sizes, neighbours, counts))
+        return [shard], [shard & 1], *packed, to_lists(others, np.array([0, len(others)]))
+
+    packed_columns = ", ".join(f"{name} binary" for name in _PACKED)
+    schema = f"shard int, side int, {packed_columns}, others array<bigint>"
     return materialize(sum_in_groups(rows, count, shard_of, store, schema))
 
 
@@ -126,20 +132,21 @@ def first_classes(classes: DataFrame, n_units: int, n_classes: int) -> np.ndarra
     return found
 
 
-def _classified_contexts(shards: Batches, shared: np.ndarray, n_units: int) -> Iterator[tuple]:
-    """For each shard, its contexts' unit, side, class, neighbour's class and count."""
+def _shard_profiles(shared: np.ndarray, n_classes: int, shards: Batches) -> Iterator[tuple]:
+    """For each shard: its side, its units, their classes, and their counts beside each class."""
     for shard in (batch.slice(no, 1) for batch in shards for no in range(len(batch))):
+        units, sizes, neighbours, counts = (unpack(shard[name][0].as_py()) for name in _PACKED)
         others, other_classes = (from_lists(shard[name])[0] for name in ("others", "other_classes"))
 
-        def classes_of(units: np.ndarray) -> np.ndarray:
-            classes = shared[np.minimum(units, len(shared) - 1)].astype(np.int64)
-            joined = np.flatnonzero(units >= len(shared))
-            classes[joined] = other_classes[np.searchsorted(others, units[joined])]
+        def classes_of(named: np.ndarray) -> np.ndarray:
+            classes, joined = shared.take(named, mode="clip"), np.flatnonzero(named >= len(shared))
+            classes[joined] = other_classes[np.searchsorted(others, named[joined])]
             return classes
 
-        gaps, counts = (unpack(shard[name][0].as_py()) for name in ("gaps", "counts"))
-        sided, neighbours = np.divmod(gaps.cumsum(), n_units)
-        yield sided >> 1, sided & 1, classes_of(sided >> 1), classes_of(neighbours), counts
+        cells = np.repeat(np.arange(len(units)) * n_classes, sizes)
+        cells += classes_of(neighbours)
+        profiles = np.bincount(cells, counts, len(units) * n_classes).reshape(-1, n_classes)
+        yield shard["side"][0].as_py(), units, classes_of(units), profiles
 
 
 class _Assignment:
@@ -148,7 +155,7 @@ class _Assignment:
     def __init__(self, classes: DataFrame, shards: DataFrame, units: Units, n_classes: int):
         self.classes, self._n_units, self._n_classes = classes, units.n_units, n_classes
         shared = first_classes(classes, min(units.n_units, units.n_broadcast), n_classes)
-        self._contexts = lambda batches: _classified_contexts(batches, shared, units.n_units)
+        self._profiles = partial(_shard_profiles, shared, n_classes)
         self._shards = shards.withColumn("other_classes", F.array().cast("array<int>"))
         if units.n_units > units.n_broadcast:
             wanted = shards.select("shard", F.explode("others").alias("unit")).join(classes, "unit")
@@ -158,15 +165,15 @@ class _Assignment:
         self.transitions = self._count_transitions()
 
     def _count_transitions(self) -> np.ndarray:
-        contexts, n_classes = self._contexts, self._n_classes
+        profiles_of, n_classes = self._profiles, self._n_classes
 
         def count(batches: Batches) -> Iterator[Columns]:
-            totals = np.zeros(n_classes**2)
-            for _, sides, own, neighbours, counts in contexts(batches):
-                totals += np.bincount(neighbours * n_classes + own, counts * sides, len(totals))
+            totals = np.zeros((n_classes, n_classes))
+            for _, _, own, profiles in profiles_of(batches):
+                np.add.at(totals, own, profiles)
             yield np.flatnonzero(totals), totals[totals > 0]
 
-        counts = map_slices(self._shards, count, "pair bigint, n double")
+        counts = map_slices(self._shards.where("side = 0"), count, "pair bigint, n double")
         found = counts.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
         transitions = np.zeros((n_classes, n_classes))
         transitions.flat[found["pair"].to_numpy()] = found["n"].to_numpy()
@@ -174,16 +181,18 @@ class _Assignment:
 
     def choices(self) -> DataFrame:
         """Each `unit` that occurs, with its `word_class`, its `best` one and its `weight`."""
-        contexts, n_classes, width = self._contexts, self._n_classes, 2 * self._n_classes
+        profiles_of, n_classes, width = self._profiles, self._n_classes, 2 * self._n_classes
         totals = np.vstack([self.transitions.T, self.transitions])
         n_groups = 1 + self._n_units // _UNITS_AT_ONCE
 
+        def sparse(side: int, units: np.ndarray, own: np.ndarray, profiles: np.ndarray) -> Counts:
+            rows, contexts = np.nonzero(profiles)
+            starts = (units * n_classes + own) * width + side * n_classes
+            return starts[rows] + contexts, profiles[rows, contexts].astype(np.int64)
+
         def partial_profiles(batches: Batches) -> Iterator[Counts]:
-            cells = (
-                ((units * n_classes + own) * width + sides * n_classes + neighbours, counts)
-                for units, sides, own, neighbours, counts in contexts(batches)
-            )
-            return map(summed, in_portions(cells, lambda part: len(part[0])))
+            parts = starmap(sparse, profiles_of(batches))
+            return map(summed, in_portions(parts, lambda part: len(part[0])))
 
         def group_of(keys: np.ndarray) -> np.ndarray:
             return keys // (n_classes * width) % n_groups
