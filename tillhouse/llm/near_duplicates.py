@@ -49,6 +49,8 @@ KMERS_PER_SKETCH = 3
 TILE_WORDS = 200_000
 TILE_TEXTS = 48
 
+_SEVERAL = -1
+
 
 def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = plain_words(texts)
@@ -60,6 +62,31 @@ class _Text(NamedTuple):
     kmers: np.ndarray
 
 
+class _Bundle:
+    """A stored slice of nodes, whose k-mers are combined before any of them is shuffled.
+
+    `numbers` gives each node's k-mers as places in `kmers`. `roots` has the class in which each of
+    those occurs here, or `_SEVERAL`.
+    """
+
+    SCHEMA = "node array<bigint>, root array<bigint>, words array<binary>"
+
+    def __init__(self, row: pa.StructScalar, k: int):
+        self.number, self.nodes = row["bundle"].as_py(), row["node"].values
+        words, word_bounds = from_binaries(row["words"].values, np.uint32)
+        kmers, self.bounds = order_minhash.kmers(words, word_bounds, k)
+        self.sizes = np.diff(word_bounds)
+        self.kmers, firsts, self.numbers = np.unique(kmers, return_index=True, return_inverse=True)
+        roots = row["root"].values.to_numpy()[owners(self.bounds)]
+        self.roots = roots[firsts]
+        self.roots[self.numbers[roots != self.roots[self.numbers]]] = _SEVERAL
+
+    @staticmethod
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            yield [to_lists(column, np.array([0, len(batch)])) for column in batch.columns]
+
+
 @dataclass(frozen=True)
 class Likeness:
     """What counts as a near copy, and the work inside tasks that depends on it."""
@@ -79,7 +106,7 @@ class Likeness:
         return list(map(_Text, np.split(words, bounds[1:-1]), np.split(kmers, kmer_bounds[1:-1])))
 
     def _is_covered(self, is_shared: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each text, whether enough of its words lie in the k-mers that are marked as shared."""
+        """For each text, whether enough of its words lie in the k-mers marked as shared."""
         k, sizes = self.shingle_words, np.diff(bounds) + self.shingle_words - 1
         places = np.flatnonzero(is_shared)
         shared_bounds = np.searchsorted(places, bounds)
@@ -100,13 +127,20 @@ class Likeness:
             yield linked["node"], linked["pivot"]
 
     def kmer_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each k-mer of each node and its place, with the node's number of words."""
-        for batch in batches:
-            words, word_bounds = from_binaries(batch["words"], np.uint32)
-            kmers, bounds = order_minhash.kmers(words, word_bounds, self.shingle_words)
-            rows = owners(bounds)
-            nodes = batch["node"].take(rows), batch["root"].take(rows), np.diff(word_bounds)[rows]
-            yield *nodes, kmers.view(np.int64), np.arange(len(kmers)) - bounds[rows]
+        """Each distinct k-mer of each bundle, with its number and its class there."""
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            bundle = _Bundle(row, self.shingle_words)
+            kmers = bundle.kmers.view(np.int64)
+            yield np.full(len(kmers), bundle.number), np.arange(len(kmers)), kmers, bundle.roots
+
+    def covered_nodes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """The nodes that are covered by k-mers of several classes, here or `shared` elsewhere."""
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            bundle = _Bundle(row, self.shingle_words)
+            is_shared = bundle.roots == _SEVERAL
+            is_shared[row["shared"].values.to_numpy()] = True
+            is_covered = self._is_covered(is_shared[bundle.numbers], bundle.bounds)
+            yield bundle.nodes.filter(is_covered), bundle.sizes[is_covered]
 
     def tile_links(self, tile: pa.Table) -> pa.Table:
         """Align each probe with the rows that share a bucket with it and are not yet its class."""
@@ -183,24 +217,24 @@ def _with_roots(nodes: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in more than one class."""
-    keys = rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("spans")).where("spans")
-    return join_splittable(rows, keys, key, "semi")
+    """The keys that occur in more than one class."""
+    return rows.groupBy(key).agg((F.min("root") < F.max("root")).alias("spans")).where("spans")
 
 
 def _linkable(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes, with their `size`, that the k-mers of all other classes together cover enough.
 
-    No other node can gain a link.
+    No other node can gain a link. However common a k-mer is, it makes one row per bundle.
     """
-    schema = "node bigint, root bigint, size int, kmer bigint, place int"
-    kmers = materialize(map_slices(nodes, likeness.kmer_rows, schema))
-    step = F.col("place") - F.lag("place").over(Window.partitionBy("node").orderBy("place"))
-    n_new = F.least(step, F.lit(likeness.shingle_words)).alias("n_new")
-    shared = _spanning_classes(kmers, "kmer").select("node", "size", n_new)
-    covered = shared.groupBy("node", "size").agg(F.sum("n_new").alias("n_words"))
-    needed = F.floor(likeness.min_similarity * F.col("size"))
-    return covered.where(F.col("n_words") >= needed).select("node", "size")
+    bundles = map_slices(nodes.select("node", "root", "words"), _Bundle.packed, _Bundle.SCHEMA)
+    bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+    schema = "bundle bigint, number int, kmer bigint, root bigint"
+    kmers = materialize(map_slices(bundles, likeness.kmer_rows, schema))
+    unknown = kmers.where(F.col("root") != _SEVERAL)
+    shared = join_splittable(unknown, _spanning_classes(kmers, "kmer"), "kmer", "semi")
+    lists = shared.groupBy("bundle").agg(F.collect_list("number").alias("shared"))
+    told = bundles.join(lists, "bundle", "left").withColumn("shared", F.nvl("shared", F.array()))
+    return map_slices(told, likeness.covered_nodes, "node bigint, size int")
 
 
 def _families(members: DataFrame) -> DataFrame:
@@ -247,7 +281,9 @@ def _remaining_links(
     members: DataFrame, classes: DataFrame, words: DataFrame, likeness: Likeness
 ) -> DataFrame:
     """The links between classes that no pivot has made."""
-    unsettled = materialize(_spanning_classes(_with_roots(members, classes), "bucket"))
+    rooted = _with_roots(members, classes)
+    buckets = _spanning_classes(rooted, "bucket")
+    unsettled = materialize(join_splittable(rooted, buckets, "bucket", "semi"))
     nodes = unsettled.select("node", "root").distinct().join(words, "node")
     remaining = materialize(unsettled.join(_linkable(nodes, likeness), "node"))
     # The words join last, so that they travel to the tiles and never gather by bucket or family.
