@@ -84,3 +84,19 @@ def test_key_value_options(spark, tmp_path, capsys):
         *("--sql", "SELECT epoch_to_date_text(at) FROM source"),
     )
     assert "1/1/70 12:00 AM" in capsys.readouterr().out
+
+
+def test_a_rule_of_the_user_s_is_named_by_its_module(spark, tmp_path, monkeypatch, capsys):
+    rule = "def joined():\n    return lambda _, rows: [(''.join(next(rows)['page'].tolist()),)]\n"
+    files = {"site_rules.py": f"{rule}trail = joined()\n", "in/a": "al,2,y\nbo,1,z\nal,1,x\n"}
+    monkeypatch.syspath_prepend(write_files(tmp_path, files))
+    arguments = (
+        *("map-groups", "--rows", tmp_path / "in", "--rows-file-format", "csv"),
+        *("--rows-schema", "client string, no int, page string", "--keys", "client"),
+        *("--order", "no", "--schema", "trail string", "--save", tmp_path / "out", "--rule"),
+    )
+    run(spark, *arguments, "site_rules:trail")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("al", "xy"), ("bo", "z")]
+    with pytest.raises(SystemExit):
+        run(spark, *arguments, "site_rules:missing")
+    assert "cannot load site_rules:missing" in capsys.readouterr().err

@@ -2,12 +2,14 @@
 
 A job's options are its function's parameters. A parameter annotated with a source, such as
 `orders: Orders`, takes the paths to read, and the source's own settings follow its name:
-`--orders /data/orders --orders-file-format parquet`.
+`--orders /data/orders --orders-file-format parquet`. A rule or writer of your own is named as
+`module:name`; on a cluster, submit that module with `--py-files`.
 """
 
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from types import NoneType, UnionType
 from typing import get_args, get_origin
@@ -18,6 +20,7 @@ from tillhouse.commands import COMMANDS
 from tillhouse.session import build_session
 from tillhouse.sinks.files import save
 from tillhouse.streaming.jobs import StreamJob
+from tillhouse.streaming.keyed_state import StateRule
 
 
 class _KeyValues(argparse.Action):
@@ -40,13 +43,28 @@ def _source_of(parameter: inspect.Parameter):
     return getattr(parameter.annotation, "__metadata__", [None])[0]
 
 
-def _add_option(parser: argparse.ArgumentParser, name: str, parameter: inspect.Parameter) -> None:
-    kind = parameter.annotation
+def _imported(name: str) -> object:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"cannot load {name}: {error}") from error
+
+
+def _plainest(kind: type) -> type:
+    """Of the types that a parameter allows, the one that a command line gives: the last."""
     if isinstance(kind, UnionType):
-        kind = [each for each in get_args(kind) if each is not NoneType][-1]
+        return [each for each in get_args(kind) if each is not NoneType][-1]
+    return kind
+
+
+def _add_option(parser: argparse.ArgumentParser, name: str, parameter: inspect.Parameter) -> None:
+    kind = _plainest(parameter.annotation)
+    by_name = {"type": _imported, "metavar": "MODULE:NAME"}
     form = {
         bool: {"action": argparse.BooleanOptionalAction},
-        Sequence: {"nargs": "+", "type": (get_args(kind) or [str])[0]},
+        Callable: by_name,
+        StateRule: by_name,
+        Sequence: {"nargs": "+", "type": _plainest((get_args(kind) or [str])[0])},
         Mapping: {"nargs": "+", "action": _KeyValues, "metavar": "KEY=VALUE"},
     }.get(get_origin(kind) or kind, {"type": kind})
     if parameter.default is parameter.empty:

@@ -16,6 +16,7 @@ from tillhouse.feeds import (
     stocks,
 )
 from tillhouse.feeds.products import ingest_products
+from tillhouse.operators import folds, user_rules
 from tillhouse.plans import reports, workflow
 from tillhouse.pos import analysis, codes, extracts, hub, insights, partners
 from tillhouse.shop import auctions, best_purchases, bid_replay, orders, products
@@ -142,7 +143,7 @@ COMMANDS = {
     "to-sequence-files": files.to_sequence_files,
     "read-sequence-files": read_sequence_files,
     "read-input-format": read_input_format,
-    "deliver": deliveries.deliver_to_folder,
+    "deliver-to-folder": deliveries.deliver_to_folder,
     "export-pairs": files.export_pairs,
     "field-names": files.field_names,
     "describe-source": files.describe_source,
@@ -177,4 +178,10 @@ COMMANDS = {
     "stream-upsert-employees": staff_stream.upsert_employees,
     "stream-fan-out": staff_stream.fan_out,
     "publish-sample-staff": staff_stream.publish_sample_staff,
+    # Your own rules
+    "reduce-by-key": folds.reduce_by_key,
+    "map-partitions": user_rules.map_partitions,
+    "map-groups": user_rules.map_groups,
+    "deliver": deliveries.deliver,
+    "stream-follow-clients": visits.follow_clients,
 }

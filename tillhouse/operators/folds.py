@@ -27,6 +27,7 @@ from tillhouse.operators.user_rules import (
     key_numbers,
     map_partitions,
 )
+from tillhouse.sources.formats import AnyTable
 
 Rule = Callable[[pa.RecordBatch, pa.RecordBatch], Columns]
 
@@ -125,7 +126,7 @@ def _keyed(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
 
 
 def reduce_by_key(
-    rows: DataFrame, keys: Sequence[str], merge: Rule, held_bytes: int = HELD_BYTES
+    rows: AnyTable, keys: Sequence[str], merge: Rule, held_bytes: int = HELD_BYTES
 ) -> DataFrame:
     """One row per key, whose other columns are those of the key's rows merged two at a time.
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.ranking import Order
+from tillhouse.sources.formats import AnyTable
 from tillhouse.workers import prepare_workers
 
 Batches = Iterator[pa.RecordBatch]
@@ -57,7 +58,7 @@ def key_numbers(keys: pa.RecordBatch) -> np.ndarray:
 
 
 def map_partitions(
-    rows: DataFrame, rule: PartitionRule, schema: StructType | str, order: Order = ()
+    rows: AnyTable, rule: PartitionRule, schema: StructType | str, order: Order = ()
 ) -> DataFrame:
     """Run the rule once over each partition, whose rows come in `order` if one is given."""
     prepare_workers(rows.sparkSession)
@@ -92,7 +93,7 @@ def groups_of(batches: Batches, keys: Sequence[str]) -> Iterator[tuple[tuple, Ba
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], order: Order, rule: GroupRule, schema: StructType | str
+    rows: AnyTable, keys: Sequence[str], order: Order, rule: GroupRule, schema: StructType | str
 ) -> DataFrame:
     """Run the rule over each group's rows in `order`; return the keys and the rows that it yields.
 

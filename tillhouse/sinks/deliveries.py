@@ -125,7 +125,7 @@ def _hand_over(batches: Batches, writer: PartWriter) -> int:
 
 
 def deliver(
-    rows: DataFrame,
+    rows: AnyTable,
     open_writer: Callable[[Part], PartWriter],
     target: str,
     name: str,

@@ -54,7 +54,7 @@ VISIT_RULE = StateRule(
 
 
 def follow_clients(
-    messages: DataFrame, folder: str, rule: StateRule, pause_seconds: int = 60
+    messages: LogMessages, folder: str, rule: StateRule, pause_seconds: int = 60
 ) -> StreamJob:
     """Keep each web client's state by a rule over its requests, as (request line, status, bytes).
 
