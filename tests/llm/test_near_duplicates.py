@@ -118,10 +118,11 @@ def test_classes_equal_aligning_all_pairs(spark):
     assert rows_of(found) == classes_by_all_pairs(texts)
 
 
-def test_no_link_inside_a_bucket_is_lost(spark, configure, monkeypatch):
+def test_no_link_inside_a_bucket_is_lost(spark, configure, many_partitions, monkeypatch):
     """With one weak sketch, buckets are large and mixed, and their pivots settle little."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(near_duplicates, "TILE_WORDS", 600)
+    monkeypatch.setattr(near_duplicates, "RANGE_KMERS", 500)
     texts, weak = hard_texts(max_edits=40), {"n_sketches": 1, "kmers_per_sketch": 1}
     sketches = sketches_of(texts, **weak)
     expected = classes_by_all_pairs(texts, lambda i, j: sketches[i] == sketches[j])

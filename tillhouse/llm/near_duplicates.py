@@ -20,6 +20,7 @@ Steps 1 to 3 take linear work. Texts are shuffled once, to fetch the words of bu
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,7 @@ from tillhouse.llm.words import plain_words
 from tillhouse.operators.joins import join_lookup, join_splittable
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import first_per_group
+from tillhouse.operators.user_rules import groups_of
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -48,6 +50,8 @@ KMERS_PER_SKETCH = 3
 # The most words and texts on a side of a tile, which bound its memory and its pairs.
 TILE_WORDS = 200_000
 TILE_TEXTS = 48
+# About so many k-mers are compared in one place to see which of them several classes have.
+RANGE_KMERS = 2**16
 
 _SEVERAL = -1
 
@@ -62,29 +66,40 @@ class _Text(NamedTuple):
     kmers: np.ndarray
 
 
-class _Bundle:
-    """A stored slice of nodes, whose k-mers are combined before any of them is shuffled.
+def _distinct_kmers(kmers: np.ndarray, roots: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The sorted k-mers, the class of each or `_SEVERAL`, and each given one's place there."""
+    distinct, firsts, numbers = np.unique(kmers, return_index=True, return_inverse=True)
+    classes = roots[firsts]
+    classes[numbers[roots != classes[numbers]]] = _SEVERAL
+    return distinct, classes, numbers
 
-    `numbers` gives each node's k-mers as places in `kmers`. `roots` has the class in which each of
-    those occurs here, or `_SEVERAL`.
-    """
 
-    SCHEMA = "node array<bigint>, root array<bigint>, words array<binary>"
+class _Bundle:
+    """A stored slice of nodes, whose k-mers are combined before any of them is shuffled."""
+
+    SCHEMA = "node array<bigint>, root array<bigint>, words array<binary>, n_words bigint"
 
     def __init__(self, row: pa.StructScalar, k: int):
         self.number, self.nodes = row["bundle"].as_py(), row["node"].values
         words, word_bounds = from_binaries(row["words"].values, np.uint32)
         kmers, self.bounds = order_minhash.kmers(words, word_bounds, k)
-        self.sizes = np.diff(word_bounds)
-        self.kmers, firsts, self.numbers = np.unique(kmers, return_index=True, return_inverse=True)
-        roots = row["root"].values.to_numpy()[owners(self.bounds)]
-        self.roots = roots[firsts]
-        self.roots[self.numbers[roots != self.roots[self.numbers]]] = _SEVERAL
+        self.sizes, roots = np.diff(word_bounds), row["root"].values.to_numpy()
+        self.kmers, self.roots, self.numbers = _distinct_kmers(kmers, roots[owners(self.bounds)])
 
     @staticmethod
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield [to_lists(column, np.array([0, len(batch)])) for column in batch.columns]
+            lists = (to_lists(column, np.array([0, len(batch)])) for column in batch.columns)
+            yield *lists, [len(from_binaries(batch["words"], np.uint32)[0])]
+
+
+def _shared_kmers(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """For a bundle's k-mers in a hash range, whether several classes have each, in any bundles."""
+    for _, parts in groups_of(batches, ["range"]):
+        rows = pa.concat_batches(list(parts))
+        kmers, bounds = from_binaries(rows["kmers"], np.uint64)
+        _, roots, numbers = _distinct_kmers(kmers, from_binaries(rows["roots"], np.int64)[0])
+        yield rows["bundle"], rows["range"], to_binaries(roots[numbers] == _SEVERAL, bounds)
 
 
 @dataclass(frozen=True)
@@ -126,19 +141,19 @@ class Likeness:
             linked = batch.filter(list(map(self._are_alike, *sides)))
             yield linked["node"], linked["pivot"]
 
-    def kmer_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """Each distinct k-mer of each bundle, with its number and its class there."""
+    def kmer_ranges(self, n_ranges: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """Each bundle's distinct k-mers and their classes, cut into even ranges of their hashes."""
         for row in (row for batch in batches for row in batch.to_struct_array()):
             bundle = _Bundle(row, self.shingle_words)
-            kmers = bundle.kmers.view(np.int64)
-            yield np.full(len(kmers), bundle.number), np.arange(len(kmers)), kmers, bundle.roots
+            ranges, sizes = np.unique((bundle.kmers >> 32) * n_ranges >> 32, return_counts=True)
+            cut = (to_binaries(values, bounds_of(sizes)) for values in (bundle.kmers, bundle.roots))
+            yield np.full(len(ranges), bundle.number), ranges, *cut
 
     def covered_nodes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """The nodes that are covered by k-mers of several classes, here or `shared` elsewhere."""
+        """The nodes of each bundle that its `shared` k-mers cover."""
         for row in (row for batch in batches for row in batch.to_struct_array()):
             bundle = _Bundle(row, self.shingle_words)
-            is_shared = bundle.roots == _SEVERAL
-            is_shared[row["shared"].values.to_numpy()] = True
+            is_shared, _ = from_binaries(row["shared"].values, bool)
             is_covered = self._is_covered(is_shared[bundle.numbers], bundle.bounds)
             yield bundle.nodes.filter(is_covered), bundle.sizes[is_covered]
 
@@ -224,16 +239,17 @@ def _spanning_classes(rows: DataFrame, key: str) -> DataFrame:
 def _linkable(nodes: DataFrame, likeness: Likeness) -> DataFrame:
     """The nodes, with their `size`, that the k-mers of all other classes together cover enough.
 
-    No other node can gain a link. However common a k-mer is, it makes one row per bundle.
+    No other node can gain a link. However common a k-mer is, each bundle sends it only once.
     """
     bundles = map_slices(nodes.select("node", "root", "words"), _Bundle.packed, _Bundle.SCHEMA)
     bundles = materialize(bundles.withColumn("bundle", F.monotonically_increasing_id()))
-    schema = "bundle bigint, number int, kmer bigint, root bigint"
-    kmers = materialize(map_slices(bundles, likeness.kmer_rows, schema))
-    unknown = kmers.where(F.col("root") != _SEVERAL)
-    shared = join_splittable(unknown, _spanning_classes(kmers, "kmer"), "kmer", "semi")
-    lists = shared.groupBy("bundle").agg(F.collect_list("number").alias("shared"))
-    told = bundles.join(lists, "bundle", "left").withColumn("shared", F.nvl("shared", F.array()))
+    n_ranges = bundles.agg(F.zeroifnull(F.sum("n_words"))).first()[0] // RANGE_KMERS + 1
+    schema = "bundle bigint, range int, kmers binary, roots binary"
+    dealt = map_slices(bundles, partial(likeness.kmer_ranges, n_ranges), schema)
+    gathered = dealt.repartition("range").sortWithinPartitions("range")
+    answers = map_slices(gathered, _shared_kmers, "bundle bigint, range int, shared binary")
+    in_order = F.sort_array(F.collect_list(F.struct("range", "shared"))).shared.alias("shared")
+    told = bundles.join(answers.groupBy("bundle").agg(in_order), "bundle")
     return map_slices(told, likeness.covered_nodes, "node bigint, size int")
 
 
