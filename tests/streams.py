@@ -1,15 +1,20 @@
 """Helpers for feeding a stream job piece by piece, and for crashing it."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from types import ModuleType
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.support import arrow_table
 from tillhouse.sources.messages import MESSAGE_LOG, Messages
+from tillhouse.streaming.jobs import to_each
 
 NOON = datetime(2024, 3, 1, 12)
 
@@ -53,3 +58,16 @@ def forget_last_commit(folder: Path) -> None:
     last = max(int(path.name) for path in commits.glob("[0-9]*"))
     (commits / str(last)).unlink()
     (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
+@contextmanager
+def crashing_after_outputs(module: ModuleType) -> Iterator[None]:
+    """Expect a job of the module to die when its next batch has written all of its outputs."""
+
+    def crash(_batch: DataFrame, _number: int) -> None:
+        raise OSError("made-up crash")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(module, "to_each", lambda *outputs: to_each(*outputs, crash))
+        with pytest.raises(StreamingQueryException, match="made-up crash"):
+            yield

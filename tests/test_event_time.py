@@ -7,11 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.streams import TopicLog, at, forget_last_commit
+from tests.streams import TopicLog, at, crashing_after_outputs, forget_last_commit
 from tests.support import data_files, rows_of
 from tillhouse.sinks.side_table import SideTable
+from tillhouse.streaming import peak_load as peaks
 from tillhouse.streaming.jobs import last_finished_batch, stored_state
-from tillhouse.streaming.peak_load import peak_load
 
 INTERVAL, LENGTH, DELAY = 5, 30, 20
 CENTURY = 100 * 365 * 86_400
@@ -29,7 +29,7 @@ def run(spark, tmp_path, log):
 
     def deliver(times):
         log.append((sent, arrived, None) for sent, arrived in times)
-        job = peak_load(log.read(spark), str(tmp_path / "job"), INTERVAL, LENGTH, DELAY)
+        job = peaks.peak_load(log.read(spark), str(tmp_path / "job"), INTERVAL, LENGTH, DELAY)
         return rows_of(job.run())
 
     return deliver
@@ -97,6 +97,18 @@ def test_a_batch_that_failed_after_moving_the_mark_is_judged_as_before(run, monk
     assert run(deliveries[2]) == plain_windows(deliveries)
 
 
+def test_a_batch_whose_outputs_were_all_written_before_a_crash_is_replayed(tmp_path, run):
+    deliveries = [[(10, 10), (100, 100)], [(3, 101), (102, 102)], [(200, 200)]]
+    run(deliveries[0])
+    # Without the empty batch that published the first window, the next delivery's batch does so.
+    forget_last_commit(tmp_path / "job")
+    for name in ("1", ".1.crc"):
+        (tmp_path / "job/checkpoint/offsets" / name).unlink(missing_ok=True)
+    with crashing_after_outputs(peaks):
+        run(deliveries[1])
+    assert run(deliveries[2]) == plain_windows(deliveries)
+
+
 def test_a_window_must_be_whole_intervals(spark, tmp_path, log):
     with pytest.raises(ValueError, match="whole intervals"):
-        peak_load(log.read(spark), str(tmp_path), interval=7)
+        peaks.peak_load(log.read(spark), str(tmp_path), interval=7)

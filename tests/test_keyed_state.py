@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.streams import TopicLog, at, catch_up, forget_last_commit
+from tests.streams import TopicLog, at, catch_up, crashing_after_outputs, forget_last_commit
 from tests.support import rows_of
 from tillhouse.streaming import visits
 from tillhouse.streaming.jobs import last_finished_batch, stored_state
@@ -88,6 +88,17 @@ def test_a_quiet_client_is_delivered_and_freed_while_the_stream_runs(spark, tmp_
     assert "batch 0: added 2 rows to rejects" in job_log.text
 
 
+def test_a_batch_whose_outputs_were_all_written_before_a_crash_is_replayed(spark, tmp_path, log):
+    def run():
+        return visits.follow_clients(log.read(spark), str(tmp_path / "job"), TRAIL, PAUSE).run()
+
+    log.append([message(0, "ann", "a"), (0, 1, "junk"), message(100, "ann", "b")])
+    with crashing_after_outputs(visits):
+        run()
+    log.append([message(110, "ann", "c")])
+    assert rows_of(run().select("trail", "is_expired")) == [("a", True), ("bc", False)]
+
+
 def test_an_event_behind_the_stream_s_time_is_not_dropped(spark, tmp_path, log):
     job = visits.follow_clients(log.read(spark), str(tmp_path / "job"), TRAIL, PAUSE)
     for delivery in [message(900, "bo", "x")], [message(901, "bo", "y")], [message(0, "ann", "a")]:

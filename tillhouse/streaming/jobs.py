@@ -98,6 +98,15 @@ def saving(name: str, folder: str) -> Output:
     return append
 
 
+def advance_state(batch: DataFrame, _number: int) -> None:
+    """The output that every job with state needs beside its own.
+
+    Spark saves the state only as the batch is computed, and refuses to go on otherwise. A replay
+    whose outputs were all written before the crash would compute nothing.
+    """
+    batch.write.format("noop").mode("append").save()
+
+
 def counted(messages: DataFrame) -> DataFrame:
     """Have `StreamJob.run` log how many of these messages each batch received."""
     return messages.observe(_RECEIVED, F.count("*").alias("n_messages"))

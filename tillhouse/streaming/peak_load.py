@@ -20,6 +20,7 @@ from tillhouse.sinks.batch_table import read_saved_batches, save_batch
 from tillhouse.sinks.side_table import SideTable
 from tillhouse.streaming.jobs import (
     StreamJob,
+    advance_state,
     branch,
     last_finished_batch,
     saving,
@@ -137,6 +138,6 @@ def peak_load(
         )
 
     both = side_by_side(published=_closed_windows(judged.where(is_timely), timing), arrived=judged)
-    outputs = to_each(saving("published", folder), count_missed_and_move_mark)
+    outputs = to_each(advance_state, saving("published", folder), count_missed_and_move_mark)
     writer = both.writeStream.foreachBatch(outputs)
     return StreamJob(writer, folder, accounts, asdict(timing), before_start=resume)

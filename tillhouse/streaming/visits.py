@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import epoch_micros
 from tillhouse.sinks.batch_table import read_saved_batches
 from tillhouse.streaming import web_traffic
-from tillhouse.streaming.jobs import StreamJob, last_finished_batch, saving, side_by_side, to_each
+from tillhouse.streaming.jobs import (
+    StreamJob,
+    advance_state,
+    last_finished_batch,
+    saving,
+    side_by_side,
+    to_each,
+)
 from tillhouse.streaming.keyed_state import KeyedState, StateRule
 from tillhouse.streaming.routing import LogMessages
 
@@ -87,7 +94,7 @@ def follow_clients(
         return visits.withColumnsRenamed({"first_ts": "visit_start", "last_ts": "visit_end"})
 
     both = side_by_side(visits=expired, rejects=messages.where(~is_request))
-    outputs = to_each(saving("visits", folder), saving("rejects", folder))
+    outputs = to_each(advance_state, saving("visits", folder), saving("rejects", folder))
     settings = {"pause_seconds": pause_seconds, "state": rule.schema}
     return StreamJob(both.writeStream.foreachBatch(outputs), folder, all_visits, settings)
 
