@@ -30,6 +30,7 @@ from tillhouse.streaming import (
     monitoring,
     peak_load,
     routing,
+    salaries,
     visits,
     web_traffic,
     word_counts,
@@ -176,6 +177,7 @@ COMMANDS = {
     "publish-directory": departments.publish_directory,
     "stream-departments": departments.add_departments,
     "stream-upsert-employees": staff_stream.upsert_employees,
+    "stream-pay-histories": salaries.pay_histories,
     "stream-fan-out": staff_stream.fan_out,
     "publish-sample-staff": staff_stream.publish_sample_staff,
     # Your own rules
@@ -184,4 +186,5 @@ COMMANDS = {
     "map-groups": user_rules.map_groups,
     "deliver": deliveries.deliver,
     "stream-follow-clients": visits.follow_clients,
+    "stream-follow-employees": salaries.follow_employees,
 }

@@ -115,6 +115,21 @@ QUALIFY 1 = row_number() OVER (
     PARTITION BY empid ORDER BY arrived_ts DESC, partition_no DESC, offset_no DESC)
 """
 
+PAY_HISTORIES = f"""
+WITH messages AS (
+    SELECT {integer("f[1]")} AS empid, f[2] AS name, {integer("f[3]")} AS pay, arrived_ts,
+           (arrived_ts, partition_no, offset_no) AS place
+    FROM (SELECT *, string_split(payload, '|') AS f FROM topic_messages WHERE topic = 'staff')
+    WHERE empid IS NOT NULL AND pay IS NOT NULL)
+SELECT empid, min(arrived_ts) AS first_ts, max(arrived_ts) AS last_ts,
+       last(name ORDER BY place) AS emp_name, first(pay ORDER BY place) AS first_salary,
+       last(pay ORDER BY place) AS salary, count(*) AS n_messages,
+       count(*) FILTER (step <> 0) AS n_changes,
+       greatest(max(step), 0) AS largest_raise, greatest(max(-step), 0) AS largest_cut
+FROM (SELECT *, pay - lag(pay) OVER (PARTITION BY empid ORDER BY place) AS step FROM messages)
+GROUP BY empid
+"""
+
 FAN_OUT = f"""
 SELECT 'files' AS sink, line AS record_text, n_copies FROM ({ARCHIVE_TO_FILES})
 WHERE topic = 'staff'

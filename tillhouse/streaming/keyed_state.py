@@ -1,11 +1,13 @@
-"""State per key that follows a caller's own rule, and is delivered when the key goes quiet.
+"""State per key that follows a caller's own rule, and is delivered as it changes or expires.
 
 A batch takes two steps. First each key's events are put in order and condensed second by second,
 which spreads even a hot key over all tasks. Then these stretches meet the key's state in Spark's
 state store. A state expires when the stream's time has passed its last event by the quiet period;
-it is then emitted once and removed, and the key's next event starts a new one.
+it is then emitted once and removed, and the key's next event starts a new one. Without a quiet
+period a state lasts for ever. Either way, a batch calls the rule only for the keys that it names.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -25,9 +27,13 @@ from tillhouse.streaming.jobs import stored_state
 from tillhouse.workers import prepare_workers
 
 _SECOND = 1_000_000
-_GROUPS_PER_PARTITION = 4
 _EVENTS_AT_ONCE = 10_000
 
+# A worker sorts one group of a batch's events in memory. However few the shuffle partitions, there
+# are enough groups to cut the largest batch that `Messages` takes into pieces of about 256 MB.
+_GROUPS_PER_PARTITION = 4
+_LEAST_GROUPS = 256
+
 
 @dataclass(frozen=True)
 class StateRule:
@@ -75,31 +81,51 @@ def _stretches(rule: StateRule, events: pa.Table) -> pa.Table:
 
 def _advance(
     rule: StateRule,
-    quiet: int,
+    quiet: float,
+    with_open: bool,
     names: list[str],
     key: tuple,
     arrived: Iterator[pd.DataFrame],
     stored: GroupState,
 ) -> Iterator[pd.DataFrame]:
-    """Apply one key's stretches of a batch, or its timeout; yield the states that have ended."""
+    """Apply one key's stretches of a batch, or its timeout.
+
+    Yields the states that have expired and, if `with_open`, the one that stays.
+    """
     if stored.hasTimedOut:
-        ended = [(*key, *stored.get)]
+        found = [(*key, *stored.get, True)]
         stored.remove()
     else:
-        ended, since, until, state = [], None, None, None
+        found, since, until, state = [], None, None, None
         if stored.exists:
             (since, until), state = stored.get[:2], stored.get[2:]
         columns = (zip(each["since"], each["until"], each["content"]) for each in arrived)
         for first, last, content in sorted(stretch for some in columns for stretch in some):
             if state is not None and first - until > quiet:
-                ended.append((*key, since, until, *state))
+                found.append((*key, since, until, *state, True))
                 state = None
             since, until = (first, last) if state is None else (min(since, first), max(until, last))
             state = rule.extended(state, content)
         stored.update((since, until, *state))
-        stored.setTimeoutTimestamp(max((until + quiet) // 1000, stored.getCurrentWatermarkMs(), 1))
-    if ended:
-        yield pd.DataFrame(ended, columns=names, dtype=object)
+        if quiet < math.inf:
+            deadline = (until + quiet) // 1000
+            stored.setTimeoutTimestamp(max(deadline, stored.getCurrentWatermarkMs(), 1))
+        if with_open:
+            found.append((*key, since, until, *state, False))
+    if found:
+        yield pd.DataFrame(found, columns=names, dtype=object)
+
+
+def _with_stream_time(stretches: DataFrame) -> DataFrame:
+    """Add the watermark that drives the timeouts.
+
+    Spark would also drop the rows that are behind it, so once it has been taken from the clock, the
+    clock is blanked.
+    """
+    timed = stretches.withColumn("clock", F.timestamp_micros("until"))
+    timed = timed.withWatermark("clock", "0 seconds")
+    blank = F.lit(None).cast("timestamp").alias("clock", metadata=timed.schema["clock"].metadata)
+    return timed.select(*stretches.columns, blank)
 
 
 @dataclass(frozen=True)
@@ -108,7 +134,8 @@ class KeyedState:
 
     Events reach the rule by rising `time` and then by the `order` columns, as tuples of the
     `values` columns. Batches should come in that order too. An event that comes late is never
-    dropped: it joins its key's open state, or starts one. Events must have a time.
+    dropped: it joins its key's open state, or starts one. An event without a time stops the stream,
+    so set those aside first. If `quiet_seconds` is None, no state ever expires.
     """
 
     events: DataFrame
@@ -117,48 +144,53 @@ class KeyedState:
     order: Sequence[str]
     values: Sequence[str]
     rule: StateRule
-    quiet_seconds: int
+    quiet_seconds: int | None = None
 
     def __post_init__(self) -> None:
-        if self.quiet_seconds < 1:
+        if self.quiet_seconds is not None and self.quiet_seconds < 1:
             raise ValueError("the quiet period must be at least one second")
 
     def expired(self) -> DataFrame:
         """The stream, for append mode, of the states whose key was quiet for too long."""
+        return self._states(with_open=False).drop("is_expired")
+
+    def changes(self) -> DataFrame:
+        """The stream, for append mode, of each state that a batch changed or that `is_expired`."""
+        return self._states(with_open=True)
+
+    def still_open(self, folder: str, batch_no: int) -> DataFrame:
+        """The states that the checkpoint of the job in `folder` holds after a finished batch."""
+        states = stored_state(self.events.sparkSession, folder, batch_no)
+        return self._named(states.select("key.key", "value.groupState.*"))
+
+    def _condensed(self) -> DataFrame:
         spark, rule = self.events.sparkSession, self.rule
         prepare_workers(spark)
+        undated = F.raise_error(f"an event has no {self.time}")
         rows = self.events.select(
             F.col(self.key).alias("key"),
-            epoch_micros(F.col(self.time)).alias("time"),
+            F.coalesce(epoch_micros(F.col(self.time)), undated).alias("time"),
             *(F.col(name).alias(f"tie_{number}") for number, name in enumerate(self.order)),
             F.struct(*self.values).alias("event"),
         ).withColumn("second", F.col("time") - F.pmod("time", F.lit(_SECOND)))
-        n_groups = _GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_groups = max(_GROUPS_PER_PARTITION * n_partitions, _LEAST_GROUPS)
         groups = rows.groupBy(F.pmod(F.xxhash64("key", "second"), F.lit(n_groups)).alias("group"))
         schema = f"{self._key_field}, since bigint, until bigint, content binary"
-        stretches = groups.applyInArrow(lambda events: _stretches(rule, events), schema)
-
-        # The watermark drives the timeouts. Spark would also drop the rows that are behind it, so
-        # once it has been taken from the clock, the clock is blanked.
-        timed = stretches.withColumn("clock", F.timestamp_micros("until"))
-        timed = timed.withWatermark("clock", "0 seconds")
-        marking = timed.schema["clock"].metadata
-        blank = F.lit(None).cast("timestamp").alias("clock", metadata=marking)
-        state_schema = f"since bigint, until bigint, {rule.schema}"
-        result = StructType.fromDDL(f"{self._key_field}, {state_schema}")
-        ended = (timed.select(*stretches.columns, blank).groupBy("key")).applyInPandasWithState(
-            partial(_advance, rule, self.quiet_seconds * _SECOND, result.names),
-            result,
-            state_schema,
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
+        return groups.applyInArrow(lambda events: _stretches(rule, events), schema)
+
+    def _states(self, with_open: bool) -> DataFrame:
+        stretches, quiet, timeout = self._condensed(), math.inf, GroupStateTimeout.NoTimeout
+        if self.quiet_seconds is not None:
+            stretches, quiet = _with_stream_time(stretches), self.quiet_seconds * _SECOND
+            timeout = GroupStateTimeout.EventTimeTimeout
+        state_schema = f"since bigint, until bigint, {self.rule.schema}"
+        result = StructType.fromDDL(f"{self._key_field}, {state_schema}, is_expired boolean")
+        advance = partial(_advance, self.rule, quiet, with_open, result.names)
+        states = stretches.groupBy("key").applyInPandasWithState(
+            advance, result, state_schema, "append", timeout
         )
-        return self._named(ended)
-
-    def still_open(self, folder: str, batch_no: int) -> DataFrame:
-        """The states that the checkpoint of the job in `folder` holds after a finished batch."""
-        states = stored_state(self.events.sparkSession, folder, batch_no)
-        return self._named(states.select("key.key", "value.groupState.*"))
+        return self._named(states)
 
     @property
     def _key_field(self) -> str:

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.folders import scratch_path
-from tillhouse.streaming import hashtags, monitoring, routing, staff, web_traffic, word_counts
+from tillhouse.streaming import (
+    hashtags,
+    monitoring,
+    routing,
+    salaries,
+    staff,
+    web_traffic,
+    word_counts,
+)
 from tillhouse.streaming.hashtags import STATUSES
 from tillhouse.streaming.routing import ALL_TOPICS, WEB_LOG
 from tillhouse.streaming.staff import STAFF
@@ -88,6 +96,11 @@ def staff_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff.upsert_employees(STAFF.load(spark, data_dir), _folder(spark)).run()
 
 
+def pay_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each employee's salary has moved since the stream began."""
+    return salaries.pay_histories(STAFF.load(spark, data_dir), _folder(spark)).run()
+
+
 def fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the table and the text files hold after the staff messages were fed to both."""
     return staff.fan_out(STAFF.load(spark, data_dir), _folder(spark)).run()
