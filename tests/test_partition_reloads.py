@@ -3,6 +3,7 @@
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, rows_of
 from tillhouse import folders
@@ -87,11 +88,74 @@ def test_a_killed_load_stays_unseen_until_the_next_undoes_it(spark, table, monke
     assert table.replace(frame(spark, SCHEMA, SECOND)) == 2 and content(table) == AFTER
 
 
-def test_days_of_a_hub_that_was_loaded_whole_can_be_reloaded(spark, tmp_path):
-    def sales(*days_and_orders):
+def test_partitions_in_the_scope_that_get_no_rows_are_emptied(spark, tmp_path, table):
+    table.replace(frame(spark, SCHEMA, SECOND[:1]), scope=F.col("shop") == "a")
+    assert content(table) == [BEFORE[3], (5, "a", "mon", 2)]
+    assert rows_of(table.replaced_counts()) == [("a", "mon", 2, 2), ("a", "tue", 2, 1)]
+    table.replace(frame(spark, SCHEMA, []), scope=F.col("day") == "x/y %z")
+    assert content(table) == [(5, "a", "mon", 2)]
+    assert spark.read.parquet(str(tmp_path)).count() == 1
+
+
+@pytest.mark.parametrize("stray", SECOND[1:], ids=["another value", "null"])
+def test_a_row_outside_the_scope_fails_the_load(spark, tmp_path, table, stray):
+    files = data_files(tmp_path)
+    with pytest.raises(Exception, match="outside the scope"):
+        table.replace(frame(spark, SCHEMA, [SECOND[0], stray]), scope=F.col("shop") == "a")
+    assert data_files(tmp_path) == files and content(table) == BEFORE
+
+
+def test_a_killed_load_gives_back_the_partitions_that_it_emptied(spark, table, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        failing_renames(patch, lambda number: number >= 3)
+        table.replace(frame(spark, SCHEMA, []), scope=F.lit(True))
+    assert content(table) == BEFORE
+    table.roll_back()
+    assert content(table) == BEFORE
+
+
+def test_a_load_is_taken_back_without_touching_later_ones_elsewhere(spark, table):
+    table.replace(frame(spark, SCHEMA, SECOND))
+    table.replace(frame(spark, SCHEMA, [(8, "a", "tue")]))
+    assert table.take_back(2) == 4
+    restored = [(*row, 4) for row in FIRST if row[2] != "tue"]
+    assert content(table) == [*restored, (8, "a", "tue", 3)]
+    with pytest.raises(ValueError, match="would undo load 4"):
+        table.take_back(2)
+    with pytest.raises(ValueError, match="has no load 9"):
+        table.take_back(9)
+
+
+def test_a_load_whose_replaced_rows_were_cleared_cannot_be_taken_back(spark, tmp_path, table):
+    table.replace(frame(spark, SCHEMA, SECOND))
+    next(tmp_path.glob("_loads/*/replaced/*/*/part-*")).unlink()
+    with pytest.raises(FileNotFoundError, match="cleared"):
+        table.take_back(2)
+    assert content(table) == AFTER
+
+
+@pytest.fixture
+def sales(spark):
+    def of_one_territory(*days_and_orders):
         rows = ({"pos_busn_dt": day, "pos_ord_key_id": order} for day, order in days_and_orders)
         return frame(spark, HUB.schema, [row | {"terr_cd": "840"} for row in rows])
 
+    return of_one_territory
+
+
+def test_sales_of_a_reset_till_move_to_their_true_date_and_back(spark, tmp_path, sales):
+    def stored():
+        return rows_of(hub.read_stored_hub(spark, path).select("pos_busn_dt", "pos_ord_key_id"))
+
+    path, misdated = str(tmp_path / "hub"), [("2000-01-01", "a"), ("2024-03-02", "b")]
+    hub.reload_days(sales(*misdated), path, territories=["840"])
+    load_no = hub.reload_days(sales(("2024-03-01", "a")), path, dates=["2000-01-01", "2024-03-01"])
+    assert stored() == [("2024-03-01", "a"), ("2024-03-02", "b")]
+    hub.take_back_load(spark, path, load_no)
+    assert stored() == misdated
+
+
+def test_days_of_a_hub_that_was_loaded_whole_can_be_reloaded(spark, tmp_path, sales):
     path = str(tmp_path / "hub")
     hub.load_hub(sales(("2024-03-01", "a"), ("2024-03-02", "b"), ("2024-03-02", "c")), path)
     hub.reload_days(sales(("2024-03-02", "d"), (None, "e")), path)

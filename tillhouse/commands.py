@@ -43,6 +43,7 @@ COMMANDS = {
     # Point of sale
     "load-hub": hub.load_hub,
     "reload-hub-days": hub.reload_days,
+    "take-back-hub-load": hub.take_back_load,
     "hub-load-report": hub.load_report,
     "read-hub": hub.read_stored_hub,
     "merge-hub": hub.merge_load,

@@ -35,6 +35,15 @@ def _placed(rows: DataFrame) -> DataFrame:
     )
 
 
+def _among(territories: Sequence[str], dates: Sequence[str]) -> Column:
+    """Whether a row's folders are those of these territories and dates; none named means all."""
+    condition = F.lit(True)
+    for (level, (_, sound)), wanted in zip(_FOLDERS.items(), (territories, dates), strict=True):
+        if wanted:
+            condition &= F.col(level).isin([_folder_name(F.lit(value), sound) for value in wanted])
+    return condition
+
+
 def _stored_hub(spark: SparkSession, path: str) -> PartitionedTable:
     schema = ", ".join([HUB.schema, *(f"{level} string" for level in _FOLDERS)])
     return PartitionedTable(spark, path, schema, list(_FOLDERS))
@@ -50,14 +59,30 @@ def load_hub(hub: Hub, output: str) -> DataFrame:
     return control_totals(read_stored_hub(hub.sparkSession, output))
 
 
-def reload_days(hub: Hub, table: str, load_no: int | None = None) -> int:
+def reload_days(
+    hub: Hub,
+    table: str,
+    load_no: int | None = None,
+    territories: Sequence[str] = (),
+    dates: Sequence[str] = (),
+) -> int:
     """Replace the stored business dates of each territory that a delivery holds, and no others.
 
     The delivery must bring those dates whole: stored rows that it lacks are gone afterwards. The
     table may be new, or one that `load_hub` stored. A failed load leaves it as it was, and so does
     repeating a finished `load_no`. Returns the load's number.
+
+    Name the `territories` or `dates` that the delivery is meant for, and it is refused if it holds
+    a sale of another; one late sale would else replace its whole date. Named dates without a sale
+    in the delivery are emptied.
     """
-    return _stored_hub(hub.sparkSession, table).replace(_placed(hub), load_no)
+    scope = _among(territories, dates) if territories or dates else None
+    return _stored_hub(hub.sparkSession, table).replace(_placed(hub), load_no, scope)
+
+
+def take_back_load(spark: SparkSession, table: str, load_no: int) -> int:
+    """Undo a wrong delivery: put back the dates that it replaced, as a new load."""
+    return _stored_hub(spark, table).take_back(load_no)
 
 
 def load_report(spark: SparkSession, table: str) -> DataFrame:
@@ -78,11 +103,7 @@ def read_stored_hub(
     """The table that `load_hub` stored, or only the folders of some territories and dates."""
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"no hub is stored in {path}")
-    stored = _stored_hub(spark, path).read()
-    for (level, (name, sound)), wanted in zip(_FOLDERS.items(), (territories, dates), strict=True):
-        if wanted:
-            in_folders = F.col(level).isin([_folder_name(F.lit(value), sound) for value in wanted])
-            stored = stored.where(in_folders & F.col(name).isin(list(wanted)))
+    stored = _stored_hub(spark, path).read().where(_among(territories, dates))
     return stored.drop(*_FOLDERS, "load_no")
 
 

@@ -7,10 +7,11 @@ lets a failed load be undone. The table stays plain Parquet that any engine can
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
@@ -32,33 +33,42 @@ class PartitionedTable:
     schema: str
     levels: Sequence[str]
 
-    def replace(self, rows: DataFrame, load_no: int | None = None) -> int:
+    def replace(
+        self, rows: DataFrame, load_no: int | None = None, scope: Column | None = None
+    ) -> int:
         """Put the rows in the place of their partitions, and return the load's number.
 
         Numbers must rise, and by default do so by one. A load under the number of a finished one is
         a repetition, and changes nothing.
+
+        `scope` is a condition on the levels that says which partitions the load is meant for. Those
+        for which it has no rows are emptied. A row outside them fails the load, where otherwise
+        that one stray row would take the place of its whole partition.
         """
-        self.roll_back()
-        finished = self._finished_loads()
-        last = max(finished, default=0)
-        load_no = last + 1 if load_no is None else load_no
-        if load_no in finished:
-            log.info("load %d is in %s already", load_no, self.path)
-            return load_no
-        if load_no <= last:
-            raise ValueError(f"load {load_no} would undo load {last} of {self.path}")
+        if scope is None:
+            return self._load(rows, load_no, list)
+        stray = F.concat(F.lit("a row lies outside the scope: "), F.to_json(F.struct(*self.levels)))
+        checked = rows.where(F.when(scope, True).otherwise(F.raise_error(stray)))
+        return self._load(checked, load_no, lambda: self._stored_partitions(scope))
 
-        partitions = self._prepare(rows, load_no)
-        try:
-            for partition in partitions:
-                self._move(partition, self.path, f"{self._pending}/replaced")
-                self._move(partition, f"{self._pending}/new", self.path)
-            folders.rename(self.spark, self._pending, self._load_folder(load_no))
-        except BaseException:
-            self.roll_back()
-            raise
-        log.info("load %d wrote %d partitions of %s", load_no, len(partitions), self.path)
-        return load_no
+    def take_back(self, load_no: int) -> int:
+        """Put back what a finished load replaced, as a new load, and return that one's number.
+
+        Partitions that the load added are emptied. It is refused if a later load has touched any of
+        the same partitions, or if replaced rows have been cleared.
+        """
+        finished = self._finished_loads()
+        if load_no not in finished:
+            raise ValueError(f"{self.path} has no load {load_no}")
+        touched = self._touched_by(load_no)
+        for later in finished[finished.index(load_no) + 1 :]:
+            if touched & self._touched_by(later):
+                raise ValueError(f"taking back load {load_no} would undo load {later} too")
+        earlier = self._scan(f"{self._load_folder(load_no)}/replaced")
+        counts = self.replaced_counts().where(F.col("load_no") == load_no)
+        if earlier.count() != counts.agg(F.zeroifnull(F.sum("n_replaced"))).first()[0]:
+            raise FileNotFoundError(f"rows that load {load_no} replaced have been cleared")
+        return self._load(earlier, None, lambda: sorted(touched))
 
     def roll_back(self) -> None:
         """Undo a load that was stopped while it exchanged folders. Without one, do nothing."""
@@ -67,6 +77,8 @@ class PartitionedTable:
                 if not folders.exists(self.spark, f"{self._pending}/new/{partition}"):
                     self._move(partition, self.path, f"{self._pending}/new")
                 self._move(partition, f"{self._pending}/replaced", self.path)
+            for partition in note["emptied"]:
+                self._move(partition, f"{self._pending}/replaced", self.path)
             failed = f"{self.path}/_loads/failed-{folders.unique_name()}"
             folders.rename(self.spark, self._pending, failed)
 
@@ -96,7 +108,45 @@ class PartitionedTable:
     def _finished_loads(self) -> list[int]:
         return folders.numbers(self.spark, f"{self.path}/_loads", "load-")
 
-    def _prepare(self, rows: DataFrame, load_no: int) -> list[str]:
+    def _touched_by(self, load_no: int) -> set[str]:
+        note = folders.read_note(self.spark, f"{self._load_folder(load_no)}/note.json")
+        return {*note["partitions"], *note["emptied"]}
+
+    def _stored_partitions(self, scope: Column) -> list[str]:
+        """The folders, named as Spark wrote them, whose levels meet the condition."""
+        if not folders.entries(self.spark, self.path):
+            return []
+        stored = self.spark.read.schema(self.schema).parquet(self.path)
+        last_folders = f"/((?:[^/]+/){{{len(self.levels)}}})[^/]+$"
+        folder = F.regexp_extract("_metadata.file_path", last_folders, 1).alias("_folder")
+        chosen = stored.select(*self.levels, folder).where(scope).select("_folder").distinct()
+        return [unquote(name) for (name,) in chosen.collect()]
+
+    def _load(self, rows: DataFrame, load_no: int | None, covered: Callable[[], list[str]]) -> int:
+        """Exchange the rows' partitions and those `covered`, which is asked after a roll-back."""
+        self.roll_back()
+        finished = self._finished_loads()
+        last = max(finished, default=0)
+        load_no = last + 1 if load_no is None else load_no
+        if load_no in finished:
+            log.info("load %d is in %s already", load_no, self.path)
+            return load_no
+        if load_no <= last:
+            raise ValueError(f"load {load_no} would undo load {last} of {self.path}")
+
+        partitions = self._prepare(rows, load_no, covered())
+        try:
+            for partition in partitions:
+                self._move(partition, self.path, f"{self._pending}/replaced")
+                self._move(partition, f"{self._pending}/new", self.path)
+            folders.rename(self.spark, self._pending, self._load_folder(load_no))
+        except BaseException:
+            self.roll_back()
+            raise
+        log.info("load %d replaced %d partitions of %s", load_no, len(partitions), self.path)
+        return load_no
+
+    def _prepare(self, rows: DataFrame, load_no: int, covered: list[str]) -> list[str]:
         """Do all of a load's Spark work without touching the table; return its partitions."""
         numbered = balanced(rows.withColumn("load_no", F.lit(load_no).cast("int")), *self.levels)
         with folders.publishing(self.spark, self._pending, replace=False) as staging:
@@ -108,10 +158,11 @@ class PartitionedTable:
                     for parent in partitions
                     for name in folders.entries(self.spark, f"{staging}/new/{parent}")
                 ]
-            self._counts(partitions, load_no).write.parquet(f"{staging}/counts")
-            note = {"load_no": load_no, "partitions": partitions}
+            emptied = sorted(set(covered).difference(partitions))
+            self._counts(partitions + emptied, load_no).write.parquet(f"{staging}/counts")
+            note = {"load_no": load_no, "partitions": partitions, "emptied": emptied}
             folders.write_note(self.spark, f"{staging}/note.json", note)
-        return partitions
+        return partitions + emptied
 
     def _counts(self, partitions: Sequence[str], load_no: int) -> DataFrame:
         stored = self._scan(self.path, partitions).withColumn("load_no", F.lit(load_no))
