@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, corpus, in_order, prose
 from tests.support import assert_matches_sql, physical_plan, rows_of
 from tillhouse.llm import duckdb_sql, queries
-from tillhouse.llm.line_dedup import drop_repeated_lines, find_repeated_lines
+from tillhouse.llm.line_dedup import drop_repeated_lines, find_repeated_lines, list_repeated_lines
 
 FOOTER = "Subscribe to our made-up newsletter"
 OWN_NAMES = ["version", "position", "line", "lines", "dropped", "kept", "keeper", "n_lines"]
 
 
-def brute_force(rows, min_documents=3, min_length=20):
-    def key(line):
-        return re.sub("[A-Z]", lambda letter: letter[0].lower(), line.strip(" \t\n\v\f\r"))
+def key(line):
+    return re.sub("[A-Z]", lambda letter: letter[0].lower(), line.strip(" \t\n\v\f\r"))
+
 
+def brute_force(rows, min_documents=3, min_length=20):
     holders = defaultdict(set)
     for doc_id, text in rows:
         for line in (text or "").split("\n"):
@@ -92,3 +93,19 @@ def test_the_report_matches_its_sql_without_python(spark, sample_dir):
     report = queries.repeated_line_report(spark, sample_dir)
     assert_matches_sql(report, duckdb_sql.TEXTS_WITHOUT_REPEATED_LINES, sample_dir)
     assert not re.search("Python|Arrow", physical_plan(report))
+
+
+@pytest.mark.parametrize("rows", [mixed_rows(), []], ids=["mixed", "empty"])
+def test_the_listed_lines_are_those_of_brute_force(spark, rows):
+    places = defaultdict(lambda: defaultdict(list))
+    for doc_id, text in rows:
+        for position, line in enumerate((text or "").split("\n")):
+            places[key(line)][doc_id is not None, doc_id].append((position, line))
+    expected = sorted(
+        (min(holders[max(holders)])[1], max(holders)[1], len(holders))
+        for line, holders in places.items()
+        if len(line) >= 20 and len(holders) >= 3
+    )
+    documents = corpus(spark, rows).withColumns({name: F.lit("extra") for name in OWN_NAMES})
+    assert rows_of(list_repeated_lines(documents)) == expected
+    assert bool(expected) == bool(rows)

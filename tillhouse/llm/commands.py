@@ -22,6 +22,7 @@ COMMANDS = {
     "score-perplexity": language_model.score_with_held_out,
     "duplicate-classes": near_duplicates.duplicate_classes,
     "drop-near-duplicates": near_duplicates.drop_near_duplicates,
+    "list-repeated-lines": line_dedup.list_repeated_lines,
     "find-repeated-lines": line_dedup.find_repeated_lines,
     "drop-repeated-lines": line_dedup.drop_repeated_lines,
     "find-leaks": decontamination.find_leaks,

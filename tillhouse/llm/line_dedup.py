@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.tables import Corpus
 from tillhouse.operators.joins import join_summary
 from tillhouse.operators.placement import materialize, with_computed_once
+from tillhouse.operators.ranking import first_per_group
 
 MIN_DOCUMENTS = 3
 MIN_LENGTH = 20
@@ -49,7 +50,7 @@ def _occurrences(documents: DataFrame, min_length: int) -> DataFrame:
 
 
 def _common_keys(occurrences: DataFrame, min_documents: int) -> DataFrame:
-    """The digests in enough documents, each with its `keeper`.
+    """The digests in enough documents, each with its `n_documents` and its `keeper`.
 
     The first shuffle is by digest and document, which spreads a line that is everywhere, and the
     second carries one count per digest and task.
@@ -58,13 +59,14 @@ def _common_keys(occurrences: DataFrame, min_documents: int) -> DataFrame:
     counts = holders.groupBy("digest").agg(
         F.count("*").alias("n_documents"), F.max("doc_id").alias("keeper")
     )
-    return counts.where(F.col("n_documents") >= min_documents).drop("n_documents")
+    return counts.where(F.col("n_documents") >= min_documents)
 
 
 def _reassembled(documents: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     """Each document as the struct `row`, with `n_lines`, the `dropped` positions and `kept`."""
     occurrences = materialize(_occurrences(documents, min_length))
-    common = join_summary(occurrences, _common_keys(occurrences, min_documents), ["digest"])
+    keepers = _common_keys(occurrences, min_documents).drop("n_documents")
+    common = join_summary(occurrences, keepers, ["digest"])
     lost = common.where(~F.col("version.doc_id").eqNullSafe(F.col("keeper")))
     # Written out so that its size is known: if Spark can broadcast it, no text is shuffled.
     losses = materialize(lost.groupBy("version").agg(F.collect_set("position").alias("dropped")))
@@ -116,3 +118,27 @@ def drop_repeated_lines(
         row = row.withField("n_chars", recounted.otherwise(F.col("row.n_chars")))
     found = _reassembled(documents, min_documents, min_length)
     return found.select(row.alias("row")).select("row.*")
+
+
+def list_repeated_lines(
+    documents: Corpus, min_documents: int = MIN_DOCUMENTS, min_length: int = MIN_LENGTH
+) -> DataFrame:
+    """The lines that `find_repeated_lines` takes for boilerplate, for judging its settings.
+
+    One row per key: the `line` as it first stands in the document that keeps it, that `keeper`, and
+    `n_documents`. Of several texts under the keeper's id, the earliest and then least line is
+    shown. Odd rows count as they do there.
+    """
+    texts = documents.select("doc_id", "text")
+    occurrences = materialize(_occurrences(texts, min_length))
+    common = join_summary(occurrences, _common_keys(occurrences, min_documents), ["digest"])
+    kept = common.where(F.col("version.doc_id").eqNullSafe(F.col("keeper")))
+    place = F.struct("position", "digest", "n_documents")
+    places = materialize(kept.groupBy("version").agg(F.collect_set(place).alias("places")))
+
+    versions = texts.select("text", _version(F.col("doc_id"), F.col("text")))
+    keepers = with_computed_once(versions.join(places, "version"), "lines", _lines(F.col("text")))
+    filled = F.transform("places", lambda at: at.withField("line", F.col("lines")[at.position]))
+    lines = keepers.select(F.col("version.doc_id").alias("keeper"), F.inline(filled))
+    first = first_per_group(lines, ["digest"], ["position", "line"])
+    return first.select("line", "keeper", "n_documents")
