@@ -6,9 +6,9 @@ import pytest
 
 from tests.llm.embeddings import ODD_VECTORS, embeddings, is_finite, random_vectors
 from tests.support import physical_plan, rows_of
-from tillhouse.llm.hard_negatives import mine_hard_negatives
-from tillhouse.llm.vectors import exact_type, on_grid
-from tillhouse.llm.vertical_scan import ANY_SCORE, ColumnBlock
+from tillhouse.llm.hard_negatives import block_counts, mine_hard_negatives
+from tillhouse.llm.vectors import Extent, exact_type, on_grid
+from tillhouse.llm.vertical_scan import ANY_SCORE, ColumnBlock, Search
 
 
 def brute_force(rows, n_positives=5, n_negatives=5, min_percent=80, max_percent=100):
@@ -32,7 +32,9 @@ def brute_force(rows, n_positives=5, n_negatives=5, min_percent=80, max_percent=
     return sorted(triples)
 
 
-@pytest.mark.parametrize("blocks", [{}, {"block_components": 300, "block_anchors": 12}], ids=len)
+@pytest.mark.parametrize(
+    "blocks", [{}, {"row_components": 2400, "anchor_components": 800}], ids=len
+)
 def test_equals_brute_force_in_any_blocks(spark, blocks):
     rows = random_vectors(240) + ODD_VECTORS
     mined = mine_hard_negatives(embeddings(spark, rows), "vec_id % 10 = 0", **blocks)
@@ -40,6 +42,20 @@ def test_equals_brute_force_in_any_blocks(spark, blocks):
     assert "Cartesian" not in physical_plan(mined) and "NestedLoop" not in physical_plan(mined)
 
 
+def test_equals_brute_force_when_a_block_is_scanned_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    # One long vector widens all others, so that a piece holds 64 rows.
+    rows = [*random_vectors(240), (999, [0.125] * 2**14, 1)]
+    mined = mine_hard_negatives(embeddings(spark, rows), "vec_id % 10 = 0")
+    assert rows_of(mined) == brute_force(rows) != []
+
+
+def test_blocks_are_large_unless_cores_would_be_idle():
+    assert block_counts(Extent(10**8, 64), 10**6, n_cores=4000) == (763, 31)
+    assert block_counts(Extent(10**6, 64), 10**4, n_cores=32) == (32, 1)
+    assert block_counts(Extent(0, 0), 0, n_cores=32) == (1, 1)
+
+
 def test_weak_positives_and_other_windows(spark):
     rows, settings = random_vectors(40, seed=3) + ODD_VECTORS, (50, 2, 33, 120)
     mined = mine_hard_negatives(embeddings(spark, rows), "vec_id % 10 = 0", *settings)
@@ -77,6 +93,24 @@ def test_a_query_with_a_few_strong_dimensions_reads_few_columns():
     assert block.n_values_read < vectors.size / 4
 
 
+@pytest.mark.parametrize("magnitude", [1, 50])
+def test_a_search_over_blocks_is_exact_and_reads_ever_less(magnitude):
+    draw = np.random.default_rng(magnitude)
+    vectors = draw.integers(-magnitude, magnitude + 1, (8000, 24))
+    pieces = np.split(np.arange(8000), 8)
+    blocks = [ColumnBlock(vectors[ids], np.float64) for ids in pieces]
+    for query in vectors[:20]:
+        scores = vectors @ query
+        windows = [(int(0.8 * top), int(top)) for top in np.sort(scores)[[-400, -200]]] + [(5, 4)]
+        search = Search(query, windows, 5)
+        for block, ids in zip(blocks, pieces):
+            search.scan(block, ids, np.ones(len(ids), bool))
+        ranked = [(row, scores[row]) for row in np.argsort(-scores, kind="stable")]
+        for (low, high), found in zip(windows, search.found, strict=True):
+            assert found == [hit for hit in ranked if low <= hit[1] <= high][:5]
+    assert blocks[-1].n_values_read < blocks[0].n_values_read
+
+
 def test_components_too_large_for_exact_scores_are_refused():
     with pytest.raises(ValueError, match="64 bits"):
         on_grid(pa.array([[1e30]]), 256, 1)

@@ -5,6 +5,9 @@ Both searches are exact, by the scan in `vertical_scan`. Rows and anchors are ha
 bounded size, and a task searches one block of anchors against one block of rows. Nothing is
 broadcast, and the blocks ignore labels and values, so a huge label or a much-copied vector makes no
 task larger. Each task passes on only the best few rows of each search.
+
+Either side is shuffled once for each block of the other, so the blocks are as large as a worker can
+well hold. Within one, the rows are scanned in pieces that fit the processor's cache.
 """
 
 from collections.abc import Callable
@@ -17,18 +20,43 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.tables import Embeddings
 from tillhouse.llm.vectors import Extent, exact_type, on_grid, with_finite_vectors
-from tillhouse.llm.vertical_scan import ANY_SCORE, ColumnBlock
+from tillhouse.llm.vertical_scan import ANY_SCORE, ColumnBlock, Search
 from tillhouse.operators.placement import materialize
 from tillhouse.operators.ranking import first_per_group, top_per_group
 from tillhouse.workers import prepare_workers
 
 SCALE = 256
-BLOCK_COMPONENTS = 2**20
-BLOCK_ANCHORS = 2**12
+ROW_COMPONENTS = 2**23
+ANCHOR_COMPONENTS = 2**21
+SCAN_COMPONENTS = 2**20
+
+# Ids, labels and hits take room too, so shorter vectors count as if they had this many components.
+_LEAST_COMPONENTS = 64
 
 _HIT_COLUMNS = "anchor_id", "window_no", "row_id", "score"
 
 
+def _rows_in(n_components: int, n_dimensions: int) -> int:
+    return max(n_components // max(n_dimensions, _LEAST_COMPONENTS), 1)
+
+
+def block_counts(
+    extent: Extent,
+    n_anchors: int,
+    n_cores: int,
+    row_components: int = ROW_COMPONENTS,
+    anchor_components: int = ANCHOR_COMPONENTS,
+) -> tuple[int, int]:
+    """How many blocks of rows and of anchors to make: as few as fit, unless cores would be idle."""
+
+    def n_blocks(n_vectors: int, n_components: int) -> int:
+        return n_vectors // _rows_in(n_components, extent.n_dimensions) + 1
+
+    n_anchor_blocks = n_blocks(n_anchors, anchor_components)
+    for_all_cores = min(n_cores // n_anchor_blocks, n_blocks(extent.n_rows, SCAN_COMPONENTS))
+    return max(n_blocks(extent.n_rows, row_components), for_all_cores), n_anchor_blocks
+
+
 def _window(low: Column, high: Column) -> Column:
     return F.array(low, high).cast("array<bigint>")
 
@@ -72,21 +100,27 @@ class _BlockSearch:
 def _search_tile(
     rows: pa.Table, anchors: pa.Table, scale: int, n_dimensions: int, admits: Callable, k: int
 ) -> pa.Table:
-    hits = []
+    """The `_HIT_COLUMNS` of every anchor's best rows, found a few thousand rows at a time."""
+    hits = ()
     if len(rows) and len(anchors):
-        rows = rows.sort_by("vec_id")
-        ids, labels = rows["vec_id"].to_numpy(), rows["label"].to_numpy()
-        vectors, queries = (
-            on_grid(side["embedding"].combine_chunks(), scale, n_dimensions)
-            for side in (rows, anchors)
+        queries = on_grid(anchors["embedding"].combine_chunks(), scale, n_dimensions)
+        anchor_ids, own_labels, windows = (
+            anchors[name].to_pylist() for name in ("vec_id", "label", "windows")
+        )
+        searches = [Search(*wanted, k) for wanted in zip(queries, windows)]
+        for some in rows.sort_by("vec_id").to_batches(_rows_in(SCAN_COMPONENTS, n_dimensions)):
+            ids, labels = (np.asarray(some[name]) for name in ("vec_id", "label"))
+            vectors = on_grid(some["embedding"], scale, n_dimensions)
+            block = ColumnBlock(vectors, exact_type(vectors, queries))
+            for search, anchor_id, own_label in zip(searches, anchor_ids, own_labels):
+                search.scan(block, ids, admits(labels, own_label) & (ids != anchor_id))
+        hits = (
+            (anchor_id, window_no, *hit)
+            for anchor_id, search in zip(anchor_ids, searches)
+            for window_no, found in enumerate(search.found)
+            for hit in found
         )
-        block = ColumnBlock(vectors, exact_type(vectors, queries))
-        for anchor, query in zip(anchors.drop_columns("embedding").to_pylist(), queries):
-            eligible = admits(labels, anchor["label"]) & (ids != anchor["vec_id"])
-            answers = block.best_in_windows(query, eligible, anchor["windows"], k)
-            for window_no, (found, scores) in enumerate(answers):
-                hits += [(anchor["vec_id"], window_no, *hit) for hit in zip(ids[found], scores)]
-    columns = np.array(hits, np.int64).reshape(-1, len(_HIT_COLUMNS)).T
+    columns = np.fromiter(hits, (np.int64, len(_HIT_COLUMNS))).T
     return pa.table(list(columns), names=_HIT_COLUMNS)
 
 
@@ -104,8 +138,8 @@ def mine_hard_negatives(
     min_percent: int = 80,
     max_percent: int = 100,
     scale: int = SCALE,
-    block_components: int = BLOCK_COMPONENTS,
-    block_anchors: int = BLOCK_ANCHORS,
+    row_components: int = ROW_COMPONENTS,
+    anchor_components: int = ANCHOR_COMPONENTS,
 ) -> DataFrame:
     """For each anchor and each of its positives, find the hardest negatives.
 
@@ -122,12 +156,13 @@ def mine_hard_negatives(
     rows with one id, only the least by label and vector does, so a repeated row counts once. Short
     and empty vectors are filled up with zeros. Only `anchors` can read other columns.
     """
+    if min(n_positives, n_negatives) < 1:
+        raise ValueError("a triple takes at least one positive and one negative")
     rows = materialize(_usable_rows(embeddings, F.expr(anchors)))
     chosen, rows = rows.where("is_anchor").drop("is_anchor"), rows.drop("is_anchor")
-    extent = Extent.of(rows)
-    n_row_blocks = extent.n_rows * max(extent.n_dimensions, 1) // block_components + 1
-    n_anchor_blocks = chosen.count() // block_anchors + 1
-    search = _BlockSearch(rows, scale, extent.n_dimensions, n_row_blocks, n_anchor_blocks)
+    extent, n_cores = Extent.of(rows), rows.sparkSession.sparkContext.defaultParallelism
+    counts = block_counts(extent, chosen.count(), n_cores, row_components, anchor_components)
+    search = _BlockSearch(rows, scale, extent.n_dimensions, *counts)
 
     anywhere = F.array(_window(*map(F.lit, ANY_SCORE)))
     nearest = search.best(chosen.withColumn("windows", anywhere), np.equal, n_positives)

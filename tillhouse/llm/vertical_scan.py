@@ -93,3 +93,34 @@ def _candidates(
                 floor = np.partition(sure, -k)[-k] + least - most
         bitmap |= (scores >= floor) & (scores <= high - least)
     return bitmap
+
+
+class Search:
+    """One query's k best rows in each of its windows, over blocks that come by rising id.
+
+    Once a window has k rows, only a higher score than the last can enter. So the windows narrow
+    from block to block and strike out candidates sooner, and one that has closed costs nothing.
+
+    Attributes:
+        found: For each window, the id and score of its rows so far, the best first.
+    """
+
+    def __init__(self, query: np.ndarray, windows: Sequence[ScoreWindow], k: int):
+        self._query, self._k = query, k
+        self._open = {no: (low, high) for no, (low, high) in enumerate(windows) if low <= high}
+        self.found: list[list[tuple[int, int]]] = [[] for _ in windows]
+
+    def scan(self, block: ColumnBlock, ids: np.ndarray, eligible: np.ndarray) -> None:
+        if not self._open:
+            return
+        numbers, windows = zip(*self._open.items())
+        answers = block.best_in_windows(self._query, eligible, windows, self._k)
+        for number, (_, high), (rows, scores) in zip(numbers, windows, answers):
+            offered = [*self.found[number], *zip(ids[rows].tolist(), scores.tolist())]
+            self.found[number] = best = sorted(offered, key=lambda hit: -hit[1])[: self._k]
+            if len(best) < self._k:
+                continue
+            if (floor := best[-1][1] + 1) <= high:
+                self._open[number] = floor, high
+            else:
+                del self._open[number]
