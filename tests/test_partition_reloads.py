@@ -100,11 +100,17 @@ def test_partitions_in_the_scope_that_get_no_rows_are_emptied(spark, tmp_path, t
 @pytest.mark.parametrize("stray", SECOND[1:], ids=["another value", "null"])
 def test_a_row_outside_the_scope_fails_the_load(spark, tmp_path, table, stray):
     files = data_files(tmp_path)
-    with pytest.raises(Exception, match="outside the scope"):
+    with pytest.raises(ValueError, match="outside the scope"):
         table.replace(frame(spark, SCHEMA, [SECOND[0], stray]), scope=F.col("shop") == "a")
     assert data_files(tmp_path) == files and content(table) == BEFORE
 
 
+def test_rows_that_the_caller_s_join_leaves_out_are_not_strays(spark, table):
+    wanted = frame(spark, "value int", [(5,)])
+    table.replace(frame(spark, SCHEMA, SECOND).join(wanted, "value"), scope=F.col("shop") == "a")
+    assert content(table) == [BEFORE[3], (5, "a", "mon", 2)]
+
+
 def test_a_killed_load_gives_back_the_partitions_that_it_emptied(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         failing_renames(patch, lambda number: number >= 3)

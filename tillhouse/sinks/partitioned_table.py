@@ -7,7 +7,7 @@ lets a failed load be undone. The table stays plain Parquet that any engine can
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -45,11 +45,7 @@ class PartitionedTable:
         for which it has no rows are emptied. A row outside them fails the load, where otherwise
         that one stray row would take the place of its whole partition.
         """
-        if scope is None:
-            return self._load(rows, load_no, list)
-        stray = F.concat(F.lit("a row lies outside the scope: "), F.to_json(F.struct(*self.levels)))
-        checked = rows.where(F.when(scope, True).otherwise(F.raise_error(stray)))
-        return self._load(checked, load_no, lambda: self._stored_partitions(scope))
+        return self._load(rows, load_no, scope)
 
     def take_back(self, load_no: int) -> int:
         """Put back what a finished load replaced, as a new load, and return that one's number.
@@ -68,7 +64,7 @@ class PartitionedTable:
         counts = self.replaced_counts().where(F.col("load_no") == load_no)
         if earlier.count() != counts.agg(F.zeroifnull(F.sum("n_replaced"))).first()[0]:
             raise FileNotFoundError(f"rows that load {load_no} replaced have been cleared")
-        return self._load(earlier, None, lambda: sorted(touched))
+        return self._load(earlier, covered=touched)
 
     def roll_back(self) -> None:
         """Undo a load that was stopped while it exchanged folders. Without one, do nothing."""
@@ -122,8 +118,20 @@ class PartitionedTable:
         chosen = stored.select(*self.levels, folder).where(scope).select("_folder").distinct()
         return [unquote(name) for (name,) in chosen.collect()]
 
-    def _load(self, rows: DataFrame, load_no: int | None, covered: Callable[[], list[str]]) -> int:
-        """Exchange the rows' partitions and those `covered`, which is asked after a roll-back."""
+    def _refuse_strays(self, staged: str, scope: Column) -> None:
+        """Judge the rows as written: Spark could move a check ahead of a caller's own join."""
+        strays = self._scan(staged).where(~F.nvl(scope, F.lit(False))).select(*self.levels)
+        if stray := strays.first():
+            raise ValueError(f"the load has rows outside the scope, such as of {stray.asDict()}")
+
+    def _load(
+        self,
+        rows: DataFrame,
+        load_no: int | None = None,
+        scope: Column | None = None,
+        covered: Iterable[str] = (),
+    ) -> int:
+        """Exchange the rows' partitions, and empty the others that are in scope or `covered`."""
         self.roll_back()
         finished = self._finished_loads()
         last = max(finished, default=0)
@@ -134,7 +142,7 @@ class PartitionedTable:
         if load_no <= last:
             raise ValueError(f"load {load_no} would undo load {last} of {self.path}")
 
-        partitions = self._prepare(rows, load_no, covered())
+        partitions = self._prepare(rows, load_no, scope, covered)
         try:
             for partition in partitions:
                 self._move(partition, self.path, f"{self._pending}/replaced")
@@ -146,11 +154,16 @@ class PartitionedTable:
         log.info("load %d replaced %d partitions of %s", load_no, len(partitions), self.path)
         return load_no
 
-    def _prepare(self, rows: DataFrame, load_no: int, covered: list[str]) -> list[str]:
+    def _prepare(
+        self, rows: DataFrame, load_no: int, scope: Column | None, covered: Iterable[str]
+    ) -> list[str]:
         """Do all of a load's Spark work without touching the table; return its partitions."""
         numbered = balanced(rows.withColumn("load_no", F.lit(load_no).cast("int")), *self.levels)
         with folders.publishing(self.spark, self._pending, replace=False) as staging:
             numbered.write.partitionBy(*self.levels).parquet(f"{staging}/new")
+            if scope is not None:
+                self._refuse_strays(f"{staging}/new", scope)
+                covered = self._stored_partitions(scope)
             partitions = [""]
             for _ in self.levels:
                 partitions = [
