@@ -150,6 +150,22 @@ def test_a_shard_is_compacted_when_its_parts_pile_up(spark, tmp_path, versions,
     assert rows_of(versions.read().groupBy("version").count()) == [(1, 19_999), (4, 1)]
 
 
+@pytest.mark.parametrize(("n_keys", "n_rows"), [(5_000, 5_000), (20_000, 20_000), (2_000, 10_000)])
+def test_the_tasks_of_a_merge_stay_small(spark, tmp_path, monkeypatch, n_keys, n_rows):
+    def newest(rows):
+        task_sizes.extend(n for _, n in rows.groupBy(F.spark_partition_id()).count().collect())
+        return latest_wins(["id"], [F.desc("version")])(rows)
+
+    monkeypatch.setattr(upsert_table, "_CELLS_PER_TASK", 2 * 1_000, raising=False)
+    schema, task_sizes, last = "id bigint, version bigint", [], n_keys - 1
+    table = upsert_table.UpsertTable(spark, str(tmp_path), schema, ["id"], newest, n_shards=4)
+    # All rows beyond the number of keys are versions of the last key, read in many splits.
+    numbers = spark.range(0, n_keys, 1, 1).union(spark.range(n_keys, n_rows, 1, 80))
+    table.merge(numbers.selectExpr(f"least(id, {last}) AS id", "id AS version"))
+    assert sum(task_sizes) == n_rows and max(task_sizes) < 2_000
+    assert rows_of(table.read()) == [*((key, key) for key in range(last)), (last, n_rows - 1)]
+
+
 def test_a_keyed_folder_is_created_and_keeps_the_last_write(spark, tmp_path):
     store = keyed_store.KEYED_FOLDER, {"path": str(tmp_path / "store")}
     keyed_store.upsert(frame(spark, COUNTS, []), ["word"], *store)

@@ -3,8 +3,9 @@
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import folders
@@ -19,6 +20,8 @@ _MAX_LATER_PARTS = 32
 _MAX_LATER_SHARE = 0.25
 # Below this size a shard is cheaper to merge on reading than to rewrite after every load.
 _LEAST_BYTES_TO_COMPACT = 2**24
+# Rows times columns that one task sorts. Of short values, that is about 200 MB.
+_CELLS_PER_TASK = 2**24
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -98,13 +101,29 @@ class UpsertTable:
         last = max(folders.entries(self.spark, f"{self.path}/data"), default="0").split("-")[0]
         folder = f"{self.path}/data/{int(last) + 1:012d}-{kind}"
         shard = F.pmod(F.hash(*self.keys), F.lit(self.n_shards))
-        # The merge rule's shuffle uses the same hash. With a multiple of the shards as its
-        # partitions, each partition lies within one shard and becomes one file.
-        wanted = int(self.spark.conf.get(_PARTITIONS))
-        aligned = with_settings(rows, {_PARTITIONS: wanted + -wanted % self.n_shards})
-        self._save_as_buckets(self.merge_rule(aligned).withColumn("shard", shard), folder)
+        merged = self.merge_rule(self._dealt(rows, shard))
+        self._save_as_buckets(merged.withColumn("shard", shard), folder)
         return folder
 
+    def _dealt(self, rows: DataFrame, shard: Column) -> DataFrame:
+        """The rows in as many tasks as their number needs, each small enough to sort in memory.
+
+        They are shuffled before the merge rule sees them. It would else sort each input split
+        whole, and wide rows take some thirty times the room that they take in Parquet.
+        """
+        per_key = rows.groupBy(*self.keys).agg(F.count("*").alias("_n"))
+        per_shard = per_key.groupBy(shard).agg(F.sum("_n").alias("rows"), F.max("_n").alias("most"))
+        largest_shard, largest_key = per_shard.agg(F.max("rows"), F.max("most")).first()
+        rows_per_task = _CELLS_PER_TASK // len(rows.columns)
+        # A shuffle by the keys uses the shards' hash. With a multiple of the shards as its
+        # partitions, each partition lies within one shard and becomes one file.
+        n_tasks = self.n_shards * ceil((largest_shard or 1) / rows_per_task)
+        aligned = with_settings(rows, {_PARTITIONS: n_tasks})
+        if (largest_key or 0) <= rows_per_task:
+            return aligned.repartition(n_tasks, *self.keys)
+        # A key too large for a task stays as spread out as it was read, for the rule to thin it.
+        return aligned.repartition(n_tasks, *self.keys, F.spark_partition_id())
+
     def _save_as_buckets(self, rows: DataFrame, folder: str) -> None:
         """Spark writes buckets only through the catalog. The entry is external, and goes again."""
         with folders.publishing(self.spark, folder, replace=False) as staging:
