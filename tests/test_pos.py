@@ -46,6 +46,28 @@ def test_the_hub_is_stored_by_territory_and_date(spark, tmp_path):
     assert "PartitionFilters: [territory" in physical_plan(chosen)
 
 
+def test_the_large_dates_of_a_stored_hub_are_read_by_different_tasks(spark, tmp_path):
+    output, n_dates = str(tmp_path / "hub"), 3 * spark.sparkContext.defaultParallelism
+    sizes = enumerate([2_000] * 3 + [1] * (n_dates - 3), start=2000)
+    sales = (
+        {"pos_busn_dt": f"{year}-01-01", "pos_ord_key_id": str(order)}
+        for year, n_orders in sizes
+        for order in range(n_orders)
+    )
+    hub.load_hub(hub_of(spark, *sales), output)
+    tasks = hub.read_stored_hub(spark, output).groupBy(F.spark_partition_id()).count()
+    assert 2_000 <= max(n_rows for _, n_rows in tasks.collect()) < 4_000
+
+
+def test_naming_the_folders_takes_no_copy_of_the_rows(spark, tmp_path):
+    (tmp_path / "export").write_text("\t".join(SALE.get(name, "") for name in HUB_COLUMNS))
+    placed = hub._placed(HUB.read(spark, str(tmp_path)))
+    assert physical_plan(placed).count("Project") == 1
+    names = placed.select("territory", "business_date")
+    assert rows_of(names) == [("840", "2024-02-29")]
+    assert not any(field.nullable for field in names.schema)
+
+
 def test_loads_merge_in_any_order_and_twice(spark, tmp_path):
     table, rejects = str(tmp_path / "table"), str(tmp_path / "rejects")
     sent = {"last_isrt_ts": "2024-03-01", "pos_itm_sds": "as sent"}

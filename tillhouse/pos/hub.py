@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tillhouse import folders
 from tillhouse.operators.ranking import first_per_group
 from tillhouse.pos.tables import HUB, HUB_COLUMNS, Hub
+from tillhouse.session import with_settings
 from tillhouse.sinks.files import balanced, save, set_aside
 from tillhouse.sinks.partitioned_table import PartitionedTable
 from tillhouse.sinks.upsert_table import UpsertTable
 from tillhouse.sources.formats import read_files
+from tillhouse.sources.wide_tables import wide_scan
 
 LINE_KEY = ("pos_ord_key_id", "pos_itm_line_seq_nu")
 N_SHARDS = 64
@@ -22,15 +24,20 @@ _FOLDERS = {
     "territory": ("terr_cd", r"\A[0-9]{1,6}\z"),
     "business_date": ("pos_busn_dt", r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
 }
+_ONE_PROJECTION = {"spark.sql.optimizer.collapseProjectAlwaysInline": "true"}
+# A sixth of the stored columns is narrow enough for Spark to count without building rows.
+_N_SCANS = 6
 
 
 def _folder_name(value: Column, pattern: str) -> Column:
     digest = F.concat(F.lit("other-"), F.sha2(value, 256))
-    return F.when(value.rlike(pattern), value).otherwise(F.nvl(digest, F.lit("missing")))
+    # In this form Spark knows that there is always a name, and copies no rows to look for nulls.
+    return F.coalesce(F.when(value.rlike(pattern), value), digest, F.lit("missing"))
 
 
 def _placed(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
+    """Add the folder names in the step that makes the rows, which spares a copy of each."""
+    return with_settings(rows, _ONE_PROJECTION).withColumns(
         {level: _folder_name(F.col(name), sound) for level, (name, sound) in _FOLDERS.items()}
     )
 
@@ -49,6 +56,10 @@ def _stored_hub(spark: SparkSession, path: str) -> PartitionedTable:
     return PartitionedTable(spark, path, schema, list(_FOLDERS))
 
 
+def _stored_rows(spark: SparkSession, path: str) -> DataFrame:
+    return wide_scan(spark, lambda session: _stored_hub(session, path).read())
+
+
 def load_hub(hub: Hub, output: str) -> DataFrame:
     """Store the hub export as Parquet by territory and business date; return its control totals.
 
@@ -56,7 +67,7 @@ def load_hub(hub: Hub, output: str) -> DataFrame:
     bad export cannot create names that a file system refuses.
     """
     save(balanced(_placed(hub), *_FOLDERS), output, partition_by=list(_FOLDERS))
-    return control_totals(read_stored_hub(hub.sparkSession, output))
+    return control_totals(read_stored_hub(hub.sparkSession, output), _N_SCANS)
 
 
 def reload_days(
@@ -88,9 +99,9 @@ def take_back_load(spark: SparkSession, table: str, load_no: int) -> int:
 def load_report(spark: SparkSession, table: str) -> DataFrame:
     """Per stored territory and date: its load, rows and filled cells, and the rows it replaced."""
     stored, origin = _stored_hub(spark, table), [*_FOLDERS, "load_no"]
-    cells = stored.read().select("terr_cd", "pos_busn_dt", *origin, _filled_cells())
+    cells = _filled_cells(stored.read(), 1, ["terr_cd", "pos_busn_dt", *origin])
     totals = cells.groupBy("terr_cd", "pos_busn_dt", *origin).agg(
-        F.count("*").alias("n_rows"), F.sum("filled").alias("n_filled")
+        F.count("row").alias("n_rows"), F.sum("filled").alias("n_filled")
     )
     joined = totals.join(stored.replaced_counts(), origin, "left")
     n_replaced = F.zeroifnull("n_replaced").alias("n_replaced")
@@ -103,21 +114,36 @@ def read_stored_hub(
     """The table that `load_hub` stored, or only the folders of some territories and dates."""
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"no hub is stored in {path}")
-    stored = _stored_hub(spark, path).read().where(_among(territories, dates))
+    stored = _stored_rows(spark, path).where(_among(territories, dates))
     return stored.drop(*_FOLDERS, "load_no")
 
 
-def _filled_cells() -> Column:
-    # Written as one long sum, this would compile to a method too large for the JVM to optimise.
-    flags = ", ".join(f"{name} IS NOT NULL" for name in HUB_COLUMNS)
-    return F.size(F.array_remove(F.expr(f"array({flags})"), False)).alias("filled")
+def _filled_cells(hub: DataFrame, n_scans: int, keys: Sequence[str], *once: str) -> DataFrame:
+    """Per row and share of its columns: the `keys` and how many cells are `filled`.
+
+    Each share is a scan of its own. Only the first has the columns `once` and a mark in `row`.
+    """
+
+    def filled(share: int) -> Column:
+        # Written as one long sum, this would compile to a method too large for the JVM to optimise.
+        start, end = (no * len(HUB_COLUMNS) // n_scans for no in (share, share + 1))
+        flags = ", ".join(f"{name} IS NOT NULL" for name in HUB_COLUMNS[start:end])
+        return F.size(F.array_remove(F.expr(f"array({flags})"), False)).alias("filled")
+
+    cells = hub.select(*keys, *once, F.lit(True).alias("row"), filled(0))
+    for share in range(1, n_scans):
+        cells = cells.unionByName(hub.select(*keys, filled(share)), allowMissingColumns=True)
+    return cells
 
 
-def control_totals(hub: DataFrame) -> DataFrame:
-    """Rows, orders and filled cells per territory and date, to check a load against its source."""
-    cells = hub.select("terr_cd", "pos_busn_dt", "pos_ord_key_id", _filled_cells())
+def control_totals(hub: DataFrame, n_scans: int = 1) -> DataFrame:
+    """Rows, orders and filled cells per territory and date, to check a load against its source.
+
+    A source that is stored by column is counted sooner in several scans of a few columns each.
+    """
+    cells = _filled_cells(hub, n_scans, ["terr_cd", "pos_busn_dt"], "pos_ord_key_id")
     return cells.groupBy("terr_cd", "pos_busn_dt").agg(
-        F.count("*").alias("n_rows"),
+        F.count("row").alias("n_rows"),
         F.count_distinct("pos_ord_key_id").alias("n_orders"),
         F.sum("filled").alias("n_filled"),
     )

@@ -38,9 +38,13 @@ def _unescaped(text: Column) -> Column:
 def escaped_line(names: Sequence[str]) -> Column:
     """The named text columns as one line with escapes. A null is an empty field."""
     fields = F.array(*names)
-    needs_escapes = F.concat_ws("", fields).rlike(r"[\\\t\n\r]")
-    fields = F.when(needs_escapes, F.transform(fields, _escaped)).otherwise(fields)
-    return F.array_join(fields, "\t", "")
+    plain = F.array_join(fields, "\t", "")
+    escaped = F.array_join(F.transform(fields, _escaped), "\t", "")
+    # The finished line is searched, so that the fields of most rows are gathered only once.
+    needs_escapes = F.substring_index(plain, "\t", len(names)) != plain
+    for character in _BACKSLASH, "\n", "\r":
+        needs_escapes |= plain.contains(character)
+    return F.when(needs_escapes, escaped).otherwise(plain)
 
 
 def _data_lines(
