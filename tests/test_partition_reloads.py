@@ -5,10 +5,10 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, rows_of
+from tests.support import data_files, frame, physical_plan, rows_of
 from tillhouse import folders
 from tillhouse.pos import hub
-from tillhouse.pos.tables import HUB
+from tillhouse.pos.tables import HUB, HUB_COLUMNS
 from tillhouse.sinks.partitioned_table import PartitionedTable
 
 SCHEMA = "value int, shop string, day string"
@@ -172,3 +172,14 @@ def test_days_of_a_hub_that_was_loaded_whole_can_be_reloaded(spark, tmp_path, sa
     ]
     reloaded = hub.read_stored_hub(spark, path, dates=["2024-03-02"])
     assert rows_of(reloaded.select("pos_ord_key_id")) == [("d",)]
+
+
+def test_the_load_report_counts_each_cell_once_and_builds_no_wide_rows(spark, tmp_path, configure):
+    path, day = str(tmp_path / "hub"), {"terr_cd": "840", "pos_busn_dt": "2024-03-01"}
+    assert rows_of(hub.load_report(spark, path)) == []
+    hub.reload_days(frame(spark, HUB.schema, [dict.fromkeys(HUB_COLUMNS, "x") | day, day]), path)
+    configure("spark.sql.adaptive.enabled", "false")
+    report = hub.load_report(spark, path)
+    assert rows_of(report) == [("840", "2024-03-01", 1, 2, 204 + 2, 0)]
+    plan = physical_plan(report)
+    assert plan.count("ColumnarToRow") == plan.count("Scan parquet")

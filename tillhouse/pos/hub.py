@@ -99,7 +99,7 @@ def take_back_load(spark: SparkSession, table: str, load_no: int) -> int:
 def load_report(spark: SparkSession, table: str) -> DataFrame:
     """Per stored territory and date: its load, rows and filled cells, and the rows it replaced."""
     stored, origin = _stored_hub(spark, table), [*_FOLDERS, "load_no"]
-    cells = _filled_cells(stored.read(), 1, ["terr_cd", "pos_busn_dt", *origin])
+    cells = _filled_cells(_stored_rows(spark, table), _N_SCANS, ["terr_cd", "pos_busn_dt", *origin])
     totals = cells.groupBy("terr_cd", "pos_busn_dt", *origin).agg(
         F.count("row").alias("n_rows"), F.sum("filled").alias("n_filled")
     )
